@@ -58,6 +58,13 @@ class TypedColumn:
         if self.data_type not in _TYPE_PATTERNS:
             raise ValueError(f"data_type must be one of {list(_TYPE_PATTERNS)}, got {self.data_type!r}")
 
+    @classmethod
+    def parse(cls, text: str) -> "TypedColumn":
+        """Read ``family:qualifier:type``; the qualifier may itself hold colons."""
+        family, _, rest = text.partition(":")
+        qualifier, _, data_type = rest.rpartition(":")
+        return cls(family, qualifier, data_type)
+
     def holds_cell(self) -> Column:
         return (F.col("family") == self.family) & (F.col("qualifier") == self.qualifier)
 

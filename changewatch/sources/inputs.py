@@ -54,6 +54,23 @@ def stream_table(spark: SparkSession, source: str, table: str, **options: str |
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
 
 
+def stream_text_chunks(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """Read files of raw socket text, named ``<conn_id>-<seq>.txt``, as a stream of ``wire_messages``.
+
+    A file may hold any stretch of its connection's text that splits no character. Its time of last change
+    stands in for the time of sending. Files with other names are passed over.
+    """
+    numbers = F.regexp_extract_all("name", F.lit("[0-9]+"), 0)
+    return (
+        spark.readStream.options(**options)
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("name"), "_metadata.file_modification_time", "value")
+        .where(F.col("name").rlike(r"\A[0-9]{1,18}-[0-9]{1,18}\.txt\z"))
+        .select(numbers[0].cast("bigint"), numbers[1].cast("bigint"), "file_modification_time", "value")
+        .toDF("conn_id", "seq", "ts", "msg")
+    )
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Return an empty frame that the optimizer knows to be empty, so joins and unions with it vanish."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]

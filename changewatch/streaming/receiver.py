@@ -9,7 +9,7 @@ from changewatch.operators import framing
 from changewatch.operators.skew import lookup
 from changewatch.sources.commits import AppendTable, UpsertTable
 from changewatch.sources.folders import materialize
-from changewatch.sources.inputs import SCHEMAS
+from changewatch.sources.inputs import SCHEMAS, stream_text_chunks
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import MicroBatch, covering
 
@@ -75,6 +75,20 @@ class EveryLine:
         return materialize(affected, "reframed-messages")
 
 
+def capture_socket_text(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Land raw socket text as ``wire_messages``, so that ``target`` can be the source of other jobs.
+
+    A socket cannot be read again after a failure, so a listener outside Spark drops what it receives into
+    ``source`` as files named ``<conn_id>-<seq>.txt``.
+    """
+    job = StreamJob(spark, source, target, pace)
+    messages = stream_text_chunks(spark, source, **pace.source_options())
+    job.run(job.to_files(messages, "wire_messages.parquet"))
+    return job.read_files(messages, "wire_messages.parquet")
+
+
 def stream_receive_first_line(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:

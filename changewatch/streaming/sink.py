@@ -1,7 +1,7 @@
 """The sink, live: each call once, rendered and delivered to a log and to the wire."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -51,7 +51,19 @@ class FanOut:
         self._outbox = outbox
         self._targets = {name: AppendTable(path, schema) for name, path in paths.items()}
 
-    def deliver(self, spark: SparkSession) -> None:
+    def relay(self, job: StreamJob, table: str, fill_outbox: Callable[[MicroBatch], None]) -> DataFrame:
+        """Follow an input table, delivering at the start and after each batch; return what the targets hold."""
+
+        def send(batch: MicroBatch) -> None:
+            fill_outbox(batch)
+            self._deliver(batch.spark)
+
+        self._deliver(job.spark)
+        job.process(table, send)
+        held = (rows.read(job.spark).select(F.lit(name).alias("target"), "*") for name, rows in self._targets.items())
+        return reduce(DataFrame.union, held)
+
+    def _deliver(self, spark: SparkSession) -> None:
         due = self._outbox.next_commit(spark)
         for name, target in self._targets.items():
             try:
@@ -61,11 +73,6 @@ class FanOut:
             except (PySparkException, Py4JJavaError):
                 logger.exception("target %r at %s failed; its rows wait in %s", name, target.path, self._outbox.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return what the targets hold, each row with the name of its ``target``."""
-        held = (table.read(spark).select(F.lit(name).alias("target"), "*") for name, table in self._targets.items())
-        return reduce(DataFrame.union, held)
-
 
 def stream_change_sink(
     spark: SparkSession,
@@ -85,14 +92,24 @@ def stream_change_sink(
     log = MessageLog(job)
     paths = {"log": log_target or job.path("log"), "wire": wire_target or job.path("wire")}
     fan_out = FanOut(log.messages, "change_id BIGINT, conn_id BIGINT, msg STRING", paths)
+    return fan_out.relay(job, "change_events", log.add)
 
-    def send(batch: MicroBatch) -> None:
-        log.add(batch)
-        fan_out.deliver(batch.spark)
 
-    fan_out.deliver(spark)
-    job.process("change_events", send)
-    return fan_out.read(spark)
+def fanout_lines(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    log_target: str | None = None,
+    wire_target: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Relay received lines to a log target and a wire target, with the guarantees of ``stream_change_sink``."""
+    job = StreamJob(spark, source, target, pace)
+    schema = "line_id BIGINT, line STRING"
+    outbox = AppendTable(job.path("outbox"), schema)
+    fan_out = FanOut(outbox, schema, {"log": log_target or job.path("log"), "wire": wire_target or job.path("wire")})
+    return fan_out.relay(job, "feed_lines", lambda batch: outbox.append(batch.rows, batch.commit))
 
 
 def stream_dedup_changes(

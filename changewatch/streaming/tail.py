@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changewatch.operators import encoding, paging
 from changewatch.operators.skew import lookup
-from changewatch.sources.commits import UpsertTable
+from changewatch.sources.commits import AppendTable, UpsertTable
 from changewatch.sources.console import ROWS_PER_TICK, print_pages
 from changewatch.streaming.receiver import FirstLines
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -15,6 +15,22 @@ from changewatch.streaming.state import MicroBatch, covering
 _PAGE_KEY = ["batch_end", "place"]
 
 
+def tail_lines(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+    """Pass the feed through unchanged to ``lines`` and print ten lines of each micro-batch, as they come.
+
+    This is the cheapest sign that the feed is alive: nothing is ordered and nothing is shuffled.
+    """
+    job = StreamJob(spark, source, target, pace)
+    table = AppendTable(job.path("lines"), "line_id BIGINT, ts TIMESTAMP, line STRING")
+
+    def show(batch: MicroBatch) -> None:
+        table.append(batch.rows, batch.commit)
+        batch.written(table).select("line").show(ROWS_PER_TICK, truncate=False)
+
+    job.process("feed_lines", show)
+    return table.read(spark)
+
+
 def stream_tail(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Print the first ten lines of every batch interval and keep them in ``shown_lines``.
 

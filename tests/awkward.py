@@ -8,14 +8,14 @@ import random
 
 from tests.support import call, cell, second, update_text
 
-ROW_KEYS = ["hot"] * 6 + ["a", "A", "a b", "a|b", "", "é+😀", "￿", "sum#all", "sum#alx"]
+ROW_KEYS = ["hot"] * 6 + ["a", "A", "a b", "a|b", "", "é+😀", "\uffff", "sum#all", "sum#alx"]
 FAMILIES = ["meter", "meter", "meter", "tally", "log", "", "two words"]
 QUALIFIERS = ["temp", "temp", "temp", "logins", "msg", "", "Temp"]
-VALUES = ["1", "1", "-2.50", "3.141", " 4", "5\n", "", "x|y", "a\r\nb", "up\rdate:=|", "flush", '"\\\0', "😀", "￿"]
+VALUES = ["1", "1", "-2.50", "3.141", " 4", "5\n", "", "x|y", "a\r\nb", "up\rdate:=|", "flush", '"\\\0', "😀", "\uffff"]
 VERSIONS = [0, 1, 2, 2, 3, 3, 1738626590000, 1738626600000, -5]
 OPS = ["update"] * 14 + ["compare"] * 4 + ["flush"] * 3 + ["deleteColumn"] * 2
 OPS += ["delete", "deleteColumnFamily", "close", "UPDATE", ""]
-WORDS = ["hot"] * 8 + ["a", "A", "b", "c", "é", "😀", "￿", "a\xa0b", "a b", "a\x85b", "x|y", ""]
+WORDS = ["hot"] * 8 + ["a", "A", "b", "c", "é", "😀", "\uffff", "a\xa0b", "a b", "a\x85b", "x|y", ""]
 MARKERS = ["flush", "close: ", "close:", "delete: k 1", "compare: ", "deleteColumnFamily: k", "deleteColumn: k f"]
 MARKERS += ["deleteColumnFamily: a b f", "deleteColumn: a b f ", "deleteColumn:   ", "delete: k\n", "delete: reflush"]
 BREAKS = ["\n", "\r", "\r\n", "\n\r", "x\r", "\ny", "\n\n", "\r\r\n"]

@@ -77,6 +77,11 @@ def forget_last_commit(target):
             entry.unlink()
 
 
+def read_commits(spark, target, name):
+    """Read everything that was ever written to a commit table."""
+    return spark.read.parquet(f"{target}/{name}/commits-*")
+
+
 def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
@@ -111,8 +116,9 @@ def sql_rows(sql, source):
     return _tuples(_run_sql(sql, source))
 
 
-def assert_matches_sql(frame, sql, source):
+def assert_matches_sql(frame, sql, source, may_be_empty=False):
     expected = _run_sql(sql, source)
+    assert may_be_empty or expected.num_rows > 0
     assert frame.columns == expected.column_names
     found, wanted = Counter(_tuples(frame.toArrow())), Counter(_tuples(expected))
     assert {"extra": found - wanted, "missing": wanted - found} == {"extra": {}, "missing": {}}

@@ -86,4 +86,4 @@ def test_odd_rows_with_hot_keys_split(spark, job, awkward_source):
 
 
 def test_empty_tables(spark, job, empty_source):
-    assert_matches_sql(job(spark, empty_source), STATED_BY[job], empty_source)
+    assert_matches_sql(job(spark, empty_source), STATED_BY[job], empty_source, may_be_empty=True)

@@ -79,4 +79,4 @@ def test_odd_rows_out_of_order_across_a_crash(spark, job, awkward_tables, tmp_pa
 
 def test_empty_tables(spark, job, empty_source):
     _, sql = INPUT_AND_SQL[job]
-    assert_matches_sql(job(spark, empty_source), sql, empty_source)
+    assert_matches_sql(job(spark, empty_source), sql, empty_source, may_be_empty=True)

@@ -45,9 +45,9 @@ def op_carries(name: str) -> Column:
     return op_in(*(op for op, names in NAMES_OF_OP.items() if name in names))
 
 
-def carried_names() -> list[Column]:
-    """Return the three names, each null unless the call's op carries it."""
-    return [F.when(op_carries(name), F.col(name)).alias(name) for name in COLUMN]
+def carried_name(name: str) -> Column:
+    """Return the top-level ``name``, or null unless the call's op carries it."""
+    return F.when(op_carries(name), F.col(name))
 
 
 def is_keyed_mutation() -> Column:

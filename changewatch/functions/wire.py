@@ -29,9 +29,6 @@ BANNER_FORMAT = "connected to host:port {sink_host}:{sink_port}"
 MARKER_TAGS = {op: text.partition("{")[0] for op, text in MARKER_FORMATS.items()}
 BANNER_TAG = BANNER_FORMAT.partition("{")[0]
 
-# What ends a line for a reader of the wire.
-LINE_BREAK = r"\r\n|\r|\n"
-
 
 def fill(text_format: str, field: Callable[[str], Column]) -> Column:
     """Return ``text_format`` with each ``{name}`` replaced by ``field(name)``; null if any of them is."""
@@ -85,11 +82,16 @@ def has_line_break(text: Column) -> Column:
 
 
 def line_pieces(text: Column) -> Column:
-    """Cut ``text`` at its line breaks. The last piece is what follows the last break and may be empty."""
-    return F.split(text, LINE_BREAK)
+    """Cut ``text`` at each LF, CR or CRLF. The last piece is what follows the last break and may be empty."""
+    return F.split(_with_line_feeds(text), "\n")
 
 
 def text_lines(text: Column) -> Column:
     """Return the lines of a complete text: empty ones count, and so does a nonempty unterminated rest."""
-    without_last_break = F.regexp_replace(text, rf"(?:{LINE_BREAK})\z", "")
-    return F.when(text != "", line_pieces(without_last_break)).otherwise(F.array())
+    without_last_break = F.regexp_replace(_with_line_feeds(text), r"\n\z", "")
+    return F.when(text != "", F.split(without_last_break, "\n")).otherwise(F.array())
+
+
+def _with_line_feeds(text: Column) -> Column:
+    """Turn every line break into LF, which is several times cheaper than a pattern for all three kinds."""
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))

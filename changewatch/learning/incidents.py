@@ -18,7 +18,7 @@ _UNDECIDED = 0.5
 
 # The distinct runs of letters. Numbers and codes differ from fault to fault, so they teach nothing.
 _WORDS = r"""
-SELECT *, array_distinct(regexp_extract_all(lower(coalesce(line, '')), '\\b\\p{L}{2,}\\b', 0)) AS words
+SELECT *, array_distinct(regexp_extract_all(coalesce(line, ''), '\\b\\p{L}{2,}\\b', 0)) AS words
 FROM __THIS__
 """
 

@@ -28,12 +28,13 @@ def learn_thresholds(lines: DataFrame, window: SlidingWindow, until_ms: int) ->
     ticks = history.agg(window.slides_between(window.first_tick(F.min("ts")), last_tick) + 1).scalar()
     # Every pane has one first tick, so summing there counts each occurrence once.
     newly_seen = F.when(F.col("tick") == F.col("first_tick"), F.col("cnt"))
+    in_training = F.when(F.col("tick") <= last_tick, F.col("cnt"))
     busier_ticks = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("cnt"))) - 1
     usual_peak = F.coalesce(F.max(F.when(F.col("is_usual"), F.col("cnt"))), F.lit(0))
     return (
-        counting.panes_by_tick(counting.pane_counts(history, window), window)
+        counting.panes_by_tick(counting.panes_above(history, window, _MIN_OCCURRENCES - 1), window)
         .groupBy("token", "tick")
-        .agg(F.sum(F.when(F.col("tick") <= last_tick, F.col("cnt"))).alias("cnt"), F.sum(newly_seen).alias("occurrences"))
+        .agg(F.sum(in_training).alias("cnt"), F.sum(newly_seen).alias("occurrences"))
         .withColumn("is_usual", busier_ticks >= F.floor(ticks / _TICKS_PER_FALSE_ALARM))
         .groupBy("token")
         .agg(
@@ -47,9 +48,10 @@ def learn_thresholds(lines: DataFrame, window: SlidingWindow, until_ms: int) ->
 def count_alerts(lines: DataFrame, thresholds: DataFrame, window: SlidingWindow, after_ms: int) -> DataFrame:
     """Add to ``thresholds`` the ``alert_ticks`` after ``after_ms`` whose window count exceeds the token's."""
     later = lines.where(F.col("ts") >= at(after_ms - window.window_ms))
-    counts = counting.window_counts(later, window).where(F.col("tick") > at(after_ms))
+    counts = counting.window_counts(counting.pane_counts(later, window), window)
+    candidates = counts.where((F.col("tick") > at(after_ms)) & (F.col("cnt") > THRESHOLD))
     return (
-        thresholds.join(counts, "token", "left")
+        thresholds.join(candidates, "token", "left")
         .groupBy(thresholds.columns)
         .agg(F.count_if(F.col("cnt") > F.col("threshold")).alias("alert_ticks"))
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from changewatch.functions import parsing
 from changewatch.functions.ticks import SlidingWindow
-from changewatch.functions.tokens import tokens
 from changewatch.operators import counting, graphs
-from changewatch.operators.skew import lookup
+from changewatch.operators.skew import HotKeys, lookup, thin_sample, with_group_totals
 from changewatch.sources.folders import materialize
 
 # A token is an anomaly once its running count is strictly above this, and is reported with this text.
@@ -19,28 +18,30 @@ def with_message(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("message", F.concat(F.lit(ALERT_PREFIX), "token"))
 
 
-def over_threshold(running: DataFrame, threshold: int) -> DataFrame:
-    """Return ``(token, tick, running_count)`` where the count is strictly above ``threshold``."""
-    return running.where(F.col("running_count") > threshold).select("token", "tick", "running_count")
+def counts_over_threshold(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:
+    """Return the running counts that are strictly above ``threshold``, at ticks whose window holds the token."""
+    running = counting.running_counts(counting.panes_above(lines, window, threshold), window)
+    return running.where(F.col("running_count") > threshold)
 
 
 def anomalies(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:
     """Return an alert per token and tick from its crossing on; counts never expire, so idle ticks too."""
-    active = over_threshold(counting.running_counts(lines, window), threshold)
+    active = counts_over_threshold(lines, window, threshold)
     return with_message(counting.fill_idle_ticks(active, window, counting.final_tick(lines, window)))
 
 
-def first_crossings(running: DataFrame, threshold: int) -> DataFrame:
-    """Return ``(token, first_tick, running_count)`` for the tick that lifts a token over ``threshold``."""
+def first_crossings(over_threshold: DataFrame, threshold: int) -> DataFrame:
+    """Of the counts above ``threshold``, return each token's first as ``(token, first_tick, running_count)``."""
     was_below = F.col("running_count") - F.col("cnt") <= max(threshold, 0)
-    return over_threshold(running.where(was_below), threshold).withColumnRenamed("tick", "first_tick")
+    return over_threshold.where(was_below).select("token", F.col("tick").alias("first_tick"), "running_count")
 
 
 def evidence(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:
     """Return a row per token and line that holds it within the window of the token's first alert."""
-    described = lines.withColumn("row_key", parsing.first_row_key(F.col("line")))
+    row_key = parsing.first_row_key(F.col("line")).alias("row_key")
+    described = lines.select("line_id", "ts", "gateway_id", "line", row_key)
     return (
-        _occurrences_at_crossing(described, ["line_id", "gateway_id", "row_key"], window, threshold)
+        _occurrences_at_crossing(described, window, threshold)
         .groupBy("token", "line_id", "first_tick", "gateway_id", "row_key")
         .agg(F.count("*").alias("occurrences"))
         .select("token", "line_id", "first_tick", "gateway_id", "occurrences", "row_key")
@@ -53,32 +54,25 @@ def groups(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame
     The tokens of a line are each linked to its least token, which connects the same groups as linking
     them pairwise with as many links as there are tokens.
     """
-    occurrences = _occurrences_at_crossing(lines, ["line_id"], window, threshold)
-    linked = occurrences.select(
+    linked = _occurrences_at_crossing(lines.select("line_id", "ts", "line"), window, threshold).select(
         "token", "first_tick", F.min("token").over(Window.partitionBy("line_id")).alias("least_token")
     )
     linked = materialize(linked.distinct(), "alert-links")
-    leaders = graphs.least_connected(linked.select("token", "least_token")).toDF("token", "leader")
+    leaders = graphs.least_connected(linked.select("token", "least_token")).toDF("token", "group_token")
     members = (
         linked.select("token", "first_tick")
         .distinct()
         .join(leaders, "token", "left")
-        .select("token", "first_tick", F.coalesce("leader", "token").alias("group_token"))
-    )
-    summaries = members.groupBy("group_token").agg(
-        F.count("*").alias("group_size"), F.min("first_tick").alias("group_start")
-    )
-    return lookup(members, summaries, ["group_token"], "inner").select(
-        "token", "first_tick", "group_token", "group_size", "group_start"
+        .withColumn("group_token", F.coalesce("group_token", "token"))
     )
+    summary = {"group_size": F.count("*"), "group_start": F.min("first_tick")}
+    grouped = with_group_totals(members, ["group_token"], summary, HotKeys.find(leaders, ["group_token"]))
+    return grouped.select("token", "first_tick", "group_token", *summary)
 
 
-def _occurrences_at_crossing(
-    lines: DataFrame, line_columns: list[str], window: SlidingWindow, threshold: int
-) -> DataFrame:
-    """Return ``line_columns``, ``token`` and ``first_tick`` for each occurrence in a first alert's window."""
-    crossings = first_crossings(counting.running_counts(lines, window), threshold).drop("running_count")
-    occurrences = lines.withColumn("token", F.explode(tokens(F.col("line")))).select(
-        *line_columns, "token", F.explode(window.ticks_holding(F.col("ts"))).alias("first_tick")
-    )
-    return lookup(occurrences, materialize(crossings, "crossings"), ["token", "first_tick"], "left_semi")
+def _occurrences_at_crossing(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:
+    """Return each occurrence that lies in the window of its token's first alert, with that ``first_tick``."""
+    crossings = first_crossings(counts_over_threshold(lines, window, threshold), threshold).drop("running_count")
+    hot_tokens = HotKeys.in_sample(counting.occurrences(thin_sample(lines)), ["token"])
+    crossing = lookup(counting.occurrences(lines), materialize(crossings, "crossings"), ["token"], "inner", hot_tokens)
+    return crossing.where(F.col("first_tick").between(window.first_tick(F.col("ts")), window.last_tick(F.col("ts"))))

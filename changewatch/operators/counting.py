@@ -1,8 +1,8 @@
 """Token counts: over the whole feed, per sliding window, and running.
 
-Tokens are counted before any shuffle, after which even the commonest token has one row per tick. The
-per-token windows here and in the modules built on this one therefore grow with the length of the
-timeline, never with the traffic.
+Tokens are first counted per pane, a stretch of time that lies in the same windows, and that happens before
+any shuffle. From then on even the commonest token has one row per tick, so the per-token steps here and in
+the modules built on this one grow with the length of the timeline, never with the traffic.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import SlidingWindow, shifted
 from changewatch.functions.tokens import tokens
+from changewatch.session import shuffle_partitions
 
+PANE_COUNT = "last_tick TIMESTAMP, token STRING, first_tick TIMESTAMP, cnt BIGINT"
 WINDOW_COUNT = "token STRING, tick TIMESTAMP, cnt BIGINT"
 RUNNING_COUNT = f"{WINDOW_COUNT}, running_count BIGINT"
 
@@ -26,6 +28,11 @@ def tokenize(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", F.posexplode(tokens(F.col("line"))).alias("pos", "token"), "ts")
 
 
+def occurrences(lines: DataFrame) -> DataFrame:
+    """Repeat each line for every ``token`` that it holds, in place of its text."""
+    return lines.withColumn("token", F.explode(tokens(F.col("line")))).drop("line")
+
+
 def token_totals(lines: DataFrame) -> DataFrame:
     """Return each token's occurrences, the lines that hold it, and when it was first and last seen.
 
@@ -46,22 +53,33 @@ def token_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_pane(lines: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Add ``first_tick`` and ``last_tick``: the ticks between these are the ones whose window holds ``ts``."""
+    return lines.withColumns({"first_tick": window.first_tick(F.col("ts")), "last_tick": window.last_tick(F.col("ts"))})
+
+
+def times_counted(window: SlidingWindow) -> Column:
+    """Return what an occurrence in a pane adds to its running count in the end: one for each of its windows."""
+    return window.slides_between(F.col("first_tick"), F.col("last_tick")) + 1
+
+
 def pane_counts(lines: DataFrame, window: SlidingWindow, weight: str | None = None) -> DataFrame:
-    """Return ``(token, first_tick, last_tick, cnt)``: counts per stretch of time that shares its windows.
+    """Return a ``PANE_COUNT`` row per token and pane.
 
     ``weight`` names a column that says how often a line counts; -1 takes a line back.
     """
-    timed = lines.select(
-        window.first_tick(F.col("ts")).alias("first_tick"),
-        window.last_tick(F.col("ts")).alias("last_tick"),
-        (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        "line",
-    )
-    return (
-        timed.withColumn("token", F.explode(tokens(F.col("line"))))
-        .groupBy("token", "first_tick", "last_tick")
-        .agg(F.sum("weight").alias("cnt"))
-    )
+    count = F.sum(weight) if weight else F.count("*")
+    return occurrences(with_pane(lines, window)).groupBy("token", "first_tick", "last_tick").agg(count.alias("cnt"))
+
+
+def panes_above(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:
+    """Return the pane counts of just the tokens whose running count ever exceeds ``threshold``.
+
+    Nearly all tokens hold a key or a timestamp and occur once, so this spares the later steps most rows.
+    """
+    final_count = F.sum(F.col("cnt") * times_counted(window)).over(Window.partitionBy("token"))
+    panes = pane_counts(lines, window).withColumn("final_count", final_count)
+    return panes.where(F.col("final_count") > threshold).drop("final_count")
 
 
 def panes_by_tick(panes: DataFrame, window: SlidingWindow) -> DataFrame:
@@ -70,38 +88,40 @@ def panes_by_tick(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     return panes.repartition("token").withColumn("tick", F.explode(ticks))
 
 
-def window_counts(lines: DataFrame, window: SlidingWindow, weight: str | None = None) -> DataFrame:
+def window_counts(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     """Return ``(token, tick, cnt)`` for every token and every tick whose window holds it."""
-    panes = panes_by_tick(pane_counts(lines, window, weight), window)
-    return panes.groupBy("token", "tick").agg(F.sum("cnt").alias("cnt"))
+    return panes_by_tick(panes, window).groupBy("token", "tick").agg(F.sum("cnt").alias("cnt"))
 
 
-def running_counts(lines: DataFrame, window: SlidingWindow) -> DataFrame:
+def running_counts(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     """Return the window counts with ``running_count``, their sum through each tick.
 
     Whole windows are added, so an occurrence is counted once for each window that holds it: twice when
     the window is two slides wide.
     """
-    return window_counts(lines, window).withColumn("running_count", F.sum("cnt").over(token_timeline()))
+    return window_counts(panes, window).withColumn("running_count", F.sum("cnt").over(token_timeline()))
 
 
-def revised_counts(stored: DataFrame, changes: DataFrame, totals: DataFrame) -> DataFrame:
-    """Return the ``RUNNING_COUNT`` rows that ``changes`` to some window counts make new or different.
+def revised_counts(stored: DataFrame, added: DataFrame, totals: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Return the ``RUNNING_COUNT`` rows that pane counts ``added`` to the ``stored`` ones make new or different.
 
-    ``totals`` has ``(token, total)``, the sum of all window counts of each changed token after the change.
-    Running counts are worked out backwards from there, so ``stored`` need only reach back to the earliest
-    changed tick. A window that the changes empty comes out with ``cnt`` 0.
+    ``totals`` has ``(token, total)``, the sum of all window counts after the addition, for the tokens of
+    interest. Running counts are worked out backwards from there, so ``stored`` need only reach back to the
+    earliest tick that changes. A window that the addition empties comes out with ``cnt`` 0.
     """
-    later_ticks = Window.partitionBy("token").orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
-    whole_token = Window.partitionBy("token")
+    newest_first = Window.partitionBy("token").orderBy(F.desc("tick"))
+    later_ticks = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    all_ticks = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    revision = {
+        "running_count": F.col("total") - F.coalesce(F.sum("cnt").over(later_ticks), F.lit(0)),
+        "changed_since": F.min("changed_tick").over(all_ticks),
+    }
+    panes = added.withColumn("changed_tick", F.col("first_tick")).unionByName(stored, allowMissingColumns=True)
     return (
-        changes.withColumn("changed_tick", F.col("tick"))
-        .unionByName(stored.select("token", "tick", "cnt"), allowMissingColumns=True)
-        .join(totals, "token")
+        panes_by_tick(panes.join(totals, "token"), window)
         .groupBy("token", "total", "tick")
         .agg(F.sum("cnt").alias("cnt"), F.min("changed_tick").alias("changed_tick"))
-        .withColumn("running_count", F.col("total") - F.coalesce(F.sum("cnt").over(later_ticks), F.lit(0)))
-        .withColumn("changed_since", F.min("changed_tick").over(whole_token))
+        .withColumns(revision)
         .where(F.col("tick") >= F.col("changed_since"))
         .select("token", "tick", "cnt", "running_count")
     )
@@ -120,7 +140,8 @@ def holds_until(window: SlidingWindow, through: Column) -> Column:
 def fill_idle_ticks(running: DataFrame, window: SlidingWindow, through: Column) -> DataFrame:
     """Repeat each ``(token, tick, running_count)`` at the idle ticks that follow, up to ``through``.
 
-    A long idle stretch is unrolled in chunks, so no row holds a long array.
+    A long idle stretch is unrolled in chunks, so no row holds a long array. Few bytes go in and many come
+    out, so the chunks are spread over a fixed number of tasks, which Spark would otherwise merge.
     """
     chunk, until = F.col("chunk"), F.col("until")
     chunks = window.ticks_between(F.col("tick"), until, stride=_TICKS_PER_CHUNK)
@@ -128,5 +149,6 @@ def fill_idle_ticks(running: DataFrame, window: SlidingWindow, through: Column)
     return (
         running.withColumn("until", holds_until(window, through))
         .withColumn("chunk", F.explode(chunks))
+        .repartition(shuffle_partitions(running.sparkSession), "token", "chunk")
         .select("token", F.explode(window.ticks_between(chunk, chunk_end)).alias("tick"), "running_count")
     )

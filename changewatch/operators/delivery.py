@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changewatch.functions import calls, parsing, wire
 from changewatch.operators import framing, graphs
-from changewatch.operators.ordered import OrderedScan, greatest, total
+from changewatch.operators.ordered import OrderedScan, greatest, in_key_order, total
 from changewatch.operators.skew import lookup, lookup_settings
 
 
@@ -17,9 +17,11 @@ def connection_origins(connections: DataFrame, gateways: DataFrame) -> DataFrame
 
 def call_gaps(changes: DataFrame) -> DataFrame:
     """Return each run of call numbers that a connection skipped, and when the call after it was made."""
-    numbered = changes.where(F.col("call_no") >= 0)
+    return in_key_order(changes.where(F.col("call_no") >= 0), ["conn_id"], "call_no", _gaps)
+
+
+def _gaps(numbered: DataFrame, scan: OrderedScan) -> DataFrame:
     seen = numbered.groupBy("conn_id", "call_no").agg(F.min("ts").alias("resumed_at"))
-    scan = OrderedScan.plan(numbered, ["conn_id"], "call_no")
     call_no, first_missing = F.col("call_no"), F.coalesce(F.col("previous_no") + 1, F.lit(0))
     return (
         scan.running(seen, {"previous_no": greatest("call_no")}, exclusive=True)
@@ -58,10 +60,14 @@ def connection_summary(changes: DataFrame, origins: DataFrame) -> DataFrame:
 
 def flush_batches(changes: DataFrame) -> DataFrame:
     """Group each connection's mutations by the flush or close that sealed them, if any did."""
+    relevant = changes.where(calls.op_in(*calls.SEALS, *calls.MUTATIONS))
+    return in_key_order(relevant, ["conn_id"], "change_id", _sealed_batches)
+
+
+def _sealed_batches(relevant: DataFrame, scan: OrderedScan) -> DataFrame:
     is_seal, is_mutation = calls.op_in(*calls.SEALS), calls.op_in(*calls.MUTATIONS)
-    relevant = changes.where(is_seal | is_mutation).select("change_id", "conn_id", "ts", "op", "row_key")
-    scan = OrderedScan.plan(relevant, ["conn_id"], "change_id")
-    counted = scan.running(relevant.distinct(), {"seals": total(is_seal.cast("int"))})
+    once = relevant.select("change_id", "conn_id", "ts", "op", "row_key").distinct()
+    counted = scan.running(once, {"seals": total(is_seal.cast("int"))})
     sealed_by = F.coalesce(*(F.when(F.bool_or(calls.op_in(op)), op) for op in calls.SEALS))
     call_us = F.unix_micros("ts")
     return (
@@ -105,7 +111,7 @@ def reconcile(logs: DataFrame, messages: DataFrame) -> DataFrame:
     paired regardless of place.
     """
     logged = framing.log_lines(logs, parsing.without_banner(F.col("body")))
-    sent = framing.frame_lines(lookup(messages, logs.select("conn_id"), ["conn_id"], "left_semi"))
+    sent = framing.frame_lines(lookup(messages, logs.select("conn_id"), ["conn_id"], "left_semi"), messages)
     places = logged.select("conn_id", "line_no", F.col("line").alias("logged")).join(
         sent.select("conn_id", "line_no", F.col("line").alias("sent")), ["conn_id", "line_no"], "full"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from changewatch.functions import calls, wire
 from changewatch.functions.calls import CELL_FIELDS, COLUMN
 from changewatch.operators import replica
-from changewatch.operators.ordered import OrderedScan, total
-from changewatch.operators.skew import HotKeys, lookup
+from changewatch.operators.ordered import OrderedScan, in_key_order, total
+from changewatch.operators.skew import HotKeys, with_group_totals
 from changewatch.sources.folders import materialize
 
 _DIGEST_WORDS = 4
@@ -54,41 +54,39 @@ def repair_messages(source: DataFrame, replica_export: DataFrame) -> DataFrame:
             (_differs() & F.col("replica").isNotNull()).alias("to_erase"),
             F.when(_differs(), F.col("source")).alias("to_write"),
         ),
-        "drifted-columns",
+        "compared-columns",
     )
-    sending_order = F.lit([*calls.DELETES, calls.UPDATE])
-    position = F.struct(F.array_position(sending_order, F.col("op")).alias("kind"), "family", "qualifier")
     updates = (
         columns.where(F.col("to_write").isNotNull())
         .select(*COLUMN, "to_write.*")
         .groupBy("row_key")
         .agg(F.lit(calls.UPDATE).alias("op"), wire.collected_update().alias("msg"))
     )
-    messages = materialize(
-        _widest_deletes(columns)
-        .withColumn("msg", wire.marker_message())
-        .unionByName(updates, allowMissingColumns=True)
-        .select("row_key", position.alias("position"), "msg"),
-        "repair-messages",
+    deletes = _widest_deletes(columns).withColumn("msg", wire.marker_message())
+    kind = F.array_position(F.lit([*calls.DELETES, calls.UPDATE]), F.col("op")).alias("kind")
+    messages = deletes.unionByName(updates, allowMissingColumns=True).select(
+        "row_key", F.struct(kind, "family", "qualifier").alias("position"), "msg"
     )
-    numbered = OrderedScan.plan(messages, ["row_key"], "position").running(messages, {"sent": total(F.lit(1))})
+    return in_key_order(materialize(messages, "repair-messages"), ["row_key"], "position", _numbered_steps)
+
+
+def _numbered_steps(messages: DataFrame, scan: OrderedScan) -> DataFrame:
+    numbered = scan.running(messages, {"sent": total(F.lit(1))})
     return numbered.select("row_key", (F.col("sent") - 1).cast("int").alias("step"), "msg")
 
 
 def _widest_deletes(columns: DataFrame) -> DataFrame:
     """Erase each column with its whole row or family if the source lacks that, else on its own."""
-    doomed = columns.where("to_erase").select(*COLUMN)
-    hot_rows = HotKeys.find(doomed, ["row_key"])
-    for op in (calls.DELETE_ROW, calls.DELETE_FAMILY):
-        names = calls.NAMES_OF_OP[op]
-        leftovers = columns.groupBy(*names).agg((~F.bool_or("in_source")).alias(op)).where(F.col(op))
-        doomed = lookup(doomed, leftovers, names, "left", hot_rows)
+    hot_rows, in_source = HotKeys.find(columns, ["row_key"]), F.bool_or("in_source")
+    columns = with_group_totals(columns.drop("to_write"), ["row_key"], {"row_in_source": in_source}, hot_rows)
+    columns = with_group_totals(columns, ["row_key", "family"], {"family_in_source": in_source}, hot_rows)
     op = (
-        F.when(F.col(calls.DELETE_ROW), calls.DELETE_ROW)
-        .when(F.col(calls.DELETE_FAMILY), calls.DELETE_FAMILY)
+        F.when(~F.col("row_in_source"), calls.DELETE_ROW)
+        .when(~F.col("family_in_source"), calls.DELETE_FAMILY)
         .otherwise(calls.DELETE_COLUMN)
     )
-    return doomed.withColumn("op", op).select("op", *calls.carried_names()).distinct()
+    names = [calls.carried_name(name).alias(name) for name in COLUMN]
+    return columns.where("to_erase").withColumn("op", op).select("op", *names).distinct()
 
 
 def range_digests(export: DataFrame, prefix_length: int) -> DataFrame:

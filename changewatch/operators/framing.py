@@ -4,39 +4,41 @@ A connection's text is never put together as a whole. Messages are cut into piec
 of one line meet in one group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.functions import wire
-from changewatch.operators.ordered import OrderedScan, greatest, total
-from changewatch.operators.skew import HotKeys, lookup
+from changewatch.operators.ordered import OrderedScan, greatest, in_key_order, total
+from changewatch.operators.skew import HotKeys
 
 
-def frame_lines(messages: DataFrame) -> DataFrame:
+def frame_lines(messages: DataFrame, spread_like: DataFrame | None = None) -> DataFrame:
     """Return every line of every connection: ``(conn_id, line_no, line, terminated, first_seq, ts)``.
 
     Lines end at LF, CR or CRLF, also where a CRLF spans two messages. A nonempty rest without a
-    terminator is a line too. A line's ``ts`` is that of the latest message that added to it.
+    terminator is a line too. A line's ``ts`` is that of the latest message that added to it. Repeated
+    messages count once. ``spread_like`` is as in ``in_key_order``.
     """
-    scan = OrderedScan.plan(messages, ["conn_id"], "seq")
-    msg = F.col("msg")
-    sent = messages.where(msg != "").dropDuplicates(["conn_id", "seq"])
+    return in_key_order(messages, ["conn_id"], "seq", _lines, spread_like)
 
-    ending = F.struct("seq", msg.endswith("\r").alias("in_cr"))
-    sent = scan.running(sent, {"previous_ends": greatest(ending)}, exclusive=True)
-    completes_crlf = F.col("previous_ends.in_cr") & msg.startswith("\n")
-    cut = sent.withColumn("pieces", wire.line_pieces(F.when(completes_crlf, F.substr(msg, F.lit(2))).otherwise(msg)))
-    cut = scan.running(cut.withColumn("breaks", F.size("pieces") - 1), {"breaks_so_far": total("breaks")})
 
+def _lines(messages: DataFrame, scan: OrderedScan) -> DataFrame:
+    msg, breaks, piece_no = F.col("msg"), F.col("breaks"), F.col("piece_no")
+    ending = F.when(msg != "", F.struct("seq", msg.endswith("\r").alias("in_cr")))
+    cut = (
+        messages.distinct()
+        .withColumns({"pieces": wire.line_pieces(msg), "starts_with_lf": msg.startswith("\n"), "ending": ending})
+        .withColumn("breaks", F.size("pieces") - 1)
+        .drop("msg")
+    )
+    # An LF that completes the previous message's CR ends no line of its own.
+    completes_crlf = F.when(F.col("previous_ending.in_cr") & F.col("starts_with_lf"), 1).otherwise(0)
+    cut = scan.running(cut, {"previous_ending": greatest("ending")}, exclusive=True)
+    cut = scan.running(cut, {"lines_ended": total(breaks - completes_crlf)})
     return (
         cut.select("*", F.posexplode("pieces").alias("piece_no", "piece"))
-        .withColumns(
-            {
-                "line_no": F.col("breaks_so_far") - F.col("breaks") + F.col("piece_no"),
-                "terminated": F.col("piece_no") < F.col("breaks"),
-            }
-        )
-        .where(F.col("terminated") | (F.col("piece") != ""))
+        .withColumns({"line_no": F.col("lines_ended") - breaks + piece_no, "terminated": piece_no < breaks})
+        .where((piece_no >= completes_crlf) & (F.col("terminated") | (F.col("piece") != "")))
         .groupBy("conn_id", "line_no")
         .agg(
             _joined_in_order("piece").alias("line"),
@@ -50,22 +52,26 @@ def frame_lines(messages: DataFrame) -> DataFrame:
 def first_line_messages(messages: DataFrame) -> DataFrame:
     """Return the messages that make up each connection's first line, the last one cut after its break.
 
-    The result is messages again, so it can stand in for the input when later deliveries are added. The
-    first terminated message is found by aggregation; only the short unterminated ones are shuffled.
+    The result is messages again, so it can stand in for the input when later deliveries are added. Of the
+    messages with a line break, each task passes on only a connection's first. A hot connection loses all
+    that follows its first line before anything is shuffled.
     """
-    msg = F.col("msg")
-    through_break = F.regexp_extract(msg, r"\A[^\r\n]*+[\r\n]", 0).alias("msg")
-    ends = (
-        messages.where(wire.has_line_break(msg))
-        .groupBy("conn_id")
-        .agg(F.min(F.struct("seq", "ts", through_break)).alias("end"))
-    )
-    unterminated = messages.where((msg != "") & ~wire.has_line_break(msg)).distinct()
-    limits = ends.select("conn_id", F.col("end.seq").alias("end_seq"))
-    leading = lookup(unterminated, limits, ["conn_id"], "left", HotKeys.find(messages, ["conn_id"])).where(
-        F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq"))
+    msg, seq = F.col("msg"), F.col("seq")
+    first_break = F.min(F.when(wire.has_line_break(msg), seq))
+    in_first_line = F.col("end_seq").isNull() | (seq <= F.col("end_seq"))
+    if hot := HotKeys.find(messages, ["conn_id"]):
+        # One short row per hot connection, of which there are at most a few per shuffle partition.
+        hot_ends = messages.where(hot.holds_row()).groupBy("conn_id").agg(first_break.alias("end_seq"))
+        messages = messages.join(F.broadcast(hot_ends), "conn_id", "left").where(in_first_line)
+    return (
+        messages.where(msg != "")
+        .groupBy("conn_id", F.when(~wire.has_line_break(msg), seq))
+        .agg(F.min(F.struct("seq", "ts", "msg")).alias("first"))
+        .select("conn_id", "first.*")
+        .withColumn("end_seq", first_break.over(Window.partitionBy("conn_id")))
+        .where(in_first_line)
+        .select("conn_id", "seq", "ts", F.regexp_extract(msg, r"\A[^\r\n]*+[\r\n]?", 0).alias("msg"))
     )
-    return leading.drop("end_seq").unionByName(ends.select("conn_id", "end.*"))
 
 
 def join_first_lines(parts: DataFrame) -> DataFrame:
@@ -74,7 +80,8 @@ def join_first_lines(parts: DataFrame) -> DataFrame:
     return (
         parts.groupBy("conn_id")
         .agg(F.max("ts").alias("ts"), _joined_in_order("msg").alias("text"))
-        .select("conn_id", "ts", F.rtrim(text, F.lit("\r\n")).alias("line"), wire.has_line_break(text).alias("terminated"))
+        .withColumns({"line": F.rtrim(text, F.lit("\r\n")), "terminated": wire.has_line_break(text)})
+        .drop("text")
     )
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewatch.operators.skew import HotKeys, lookup
+from changewatch.operators.skew import HotKeys, lookup, with_group_totals
 from changewatch.sources.folders import materialize
 
 _JUMPS_PER_PASS = 3
@@ -61,31 +61,31 @@ def least_connected(pairs: DataFrame) -> DataFrame:
     """
     edges = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
-    edge_count = None
     while True:
-        edges = materialize(_small_star(_large_star(edges, edge_count), edge_count), "component-edges")
         edge_count, only_stars = _census(edges)
         if only_stars:
             return edges.toDF("node", "least")
+        edges = materialize(_small_star(_large_star(edges, edge_count), edge_count), "component-edges")
 
 
-def _with_lowest_neighbour(edges: DataFrame, end: str, edge_count: int | None) -> DataFrame:
-    """Add ``lowest``, the least lower neighbour of the given end of each edge."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low")).toDF(end, "lowest")
-    return lookup(edges, lowest, [end], "left", HotKeys.find(edges, [end], edge_count))
+def _with_lowest_neighbour(adjacent: DataFrame, edge_count: int) -> DataFrame:
+    """Return pairs as ``(node, neighbour, lowest)``, where ``lowest`` is the node's least neighbour."""
+    adjacent = adjacent.toDF("node", "neighbour")
+    hot = HotKeys.find(adjacent, ["node"], edge_count)
+    return with_group_totals(adjacent, ["node"], {"lowest": F.min("neighbour")}, hot)
 
 
-def _large_star(edges: DataFrame, edge_count: int | None) -> DataFrame:
-    """Hang each node's higher neighbours on its lowest neighbour."""
-    rehung = _with_lowest_neighbour(edges, "low", edge_count)
-    return rehung.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
+    """Hang each node's higher neighbours on its lowest neighbour, unless the node itself is lower."""
+    both_ways = _with_lowest_neighbour(edges.union(edges.select("low", "high")), edge_count)
+    higher = both_ways.where(F.col("neighbour") > F.col("node"))
+    return higher.select(F.col("neighbour").alias("high"), F.least("lowest", "node").alias("low"))
 
 
-def _small_star(edges: DataFrame, edge_count: int | None) -> DataFrame:
+def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    rehung = _with_lowest_neighbour(edges, "high", edge_count)
-    return rehung.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+    high = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
+    return _with_lowest_neighbour(edges, edge_count).select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _census(edges: DataFrame) -> tuple[int, bool]:

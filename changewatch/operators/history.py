@@ -11,45 +11,25 @@ from pyspark.sql import functions as F
 from changewatch.functions import calls
 from changewatch.functions.calls import COLUMN
 from changewatch.operators import replica
-from changewatch.operators.encoding import each_once
-from changewatch.operators.ordered import OrderedScan, greatest, least
+from changewatch.operators.ordered import OrderedScan, greatest, in_key_order, least
 
 _SAME_LIFETIME = ["family", "qualifier", "erased_at"]
 
 
-def _one_per_change(events: DataFrame) -> DataFrame:
-    """Keep each change's winning version of a column, which also drops repeated deliveries."""
-    others = [name for name in events.columns if name not in ("value", "ts_ms")]
-    best = events.groupBy(*others).agg(F.max(F.struct("ts_ms", "value")).alias("best"))
-    return best.select(*others, "best.*").select(events.columns)
-
-
-def _with_next_delete(events: DataFrame, scan: OrderedScan) -> DataFrame:
-    """Replace the deletes by ``erased_at`` and ``erased_by`` on the events that they cover."""
-    for op in calls.DELETES:
-        next_delete = {op: least(F.when(calls.op_in(op), F.col("change_id")))}
-        events = scan.running(events, next_delete, within=calls.NAMES_OF_OP[op][1:], backwards=True)
-    erased_at = F.least(*calls.DELETES)
-    erased_by = F.coalesce(*(F.when(F.col(op) == erased_at, op) for op in calls.DELETES))
-    labelled = events.withColumns({"erased_at": erased_at, "erased_by": erased_by})
-    return labelled.where(~calls.op_in(*calls.DELETES)).drop(*calls.DELETES)
-
-
 def cell_history(changes: DataFrame) -> DataFrame:
     """Return each version that became current, with the changes that began and ended its time."""
-    events = replica.writes_and_deletes(changes)
-    scan = OrderedScan.plan(events, ["row_key"], "change_id")
-    writes = _with_next_delete(scan.staged(_one_per_change(events)), scan)
+    return in_key_order(replica.feed_events(changes), ["row_key"], "change_id", _version_spans)
+
 
-    writes = scan.running(writes, {"held": greatest(replica.version())}, within=_SAME_LIFETIME, exclusive=True)
+def _version_spans(events: DataFrame, scan: OrderedScan) -> DataFrame:
+    writes = _with_next_delete(events, scan)
+    writes = scan.running(writes, {"held": greatest(replica.version(), _SAME_LIFETIME)}, exclusive=True)
     held, ts_ms = F.col("held"), F.col("ts_ms")
     overwrites = (ts_ms == held["ts_ms"]) & (F.col("value") != held["value"])
     starts = writes.where(held.isNull() | (ts_ms > held["ts_ms"]) | overwrites)
 
-    spans = scan.running(
-        starts, {"replaced_at": least("change_id")}, within=_SAME_LIFETIME, exclusive=True, backwards=True
-    )
-    return spans.select(
+    next_start = {"replaced_at": least("change_id", _SAME_LIFETIME)}
+    return scan.running(starts, next_start, exclusive=True, backwards=True).select(
         *COLUMN,
         F.col("change_id").alias("from_change_id"),
         "value",
@@ -61,32 +41,51 @@ def cell_history(changes: DataFrame) -> DataFrame:
 
 def answer_compares(export: DataFrame, changes: DataFrame) -> DataFrame:
     """Check the cells of each compare call against the table as it stood at that point of the feed."""
-    compares = each_once(changes.where(calls.op_in(calls.COMPARE)))
-    stored = replica.as_versions(export).withColumn("op", F.lit(calls.UPDATE))
-    table_events = stored.unionByName(replica.writes_and_deletes(changes))
-    scan = OrderedScan.plan(
-        table_events.unionByName(replica.listed_cells(changes, calls.COMPARE, ["op"])), ["row_key"], "change_id"
-    )
-    events = _one_per_change(table_events).unionByName(replica.listed_cells(compares, calls.COMPARE, ["op"]))
-
-    written = greatest(F.when(calls.op_in(calls.UPDATE), replica.version()))
-    answered = scan.running(_with_next_delete(scan.staged(events), scan), {"held": written}, within=_SAME_LIFETIME)
-    is_match = (F.col("held.ts_ms") == F.col("ts_ms")) & (F.col("held.value") == F.col("value"))
-    matches = answered.where(calls.op_in(calls.COMPARE) & is_match).groupBy("change_id").agg(F.count("*").alias("matching"))
+    is_compare = calls.op_in(calls.COMPARE)
+    # Each cell of a compare is answered on its own, so these keep their place in the list.
+    fed = replica.feed_events(changes, ["cell_no"], [calls.UPDATE, calls.COMPARE])
+    fed = fed.withColumn("cell_no", F.when(is_compare, F.col("cell_no")))
+    events = fed.unionByName(replica.as_writes(replica.as_versions(export)), allowMissingColumns=True)
+    matches = in_key_order(events, ["row_key"], "change_id", _matching_cells)
 
     checked = F.array_size(F.filter("cells", calls.is_complete)).cast("bigint")
     return (
-        compares.select("change_id", "row_key", checked.alias("checked"))
-        .join(matches, "change_id", "left")
+        changes.where(is_compare)
+        .select("change_id", "row_key", checked.alias("checked"))
+        .distinct()
+        .join(matches.groupBy("change_id").agg(F.count("*").alias("matching")), "change_id", "left")
         .fillna(0, ["checked", "matching"])
         .withColumn("in_sync", F.col("checked") == F.col("matching"))
     )
 
 
+def _matching_cells(events: DataFrame, scan: OrderedScan) -> DataFrame:
+    """Return the ``change_id`` of each compared cell that is its column's current version."""
+    written = greatest(F.when(replica.is_write(), replica.version()), _SAME_LIFETIME)
+    answered = scan.running(_with_next_delete(events, scan), {"held": written})
+    is_match = (F.col("held.ts_ms") == F.col("ts_ms")) & (F.col("held.value") == F.col("value"))
+    return answered.where(calls.op_in(calls.COMPARE) & is_match).select("change_id")
+
+
+def _with_next_delete(events: DataFrame, scan: OrderedScan) -> DataFrame:
+    """Replace the deletes by ``erased_at`` and ``erased_by`` on the events that they cover, each once."""
+    next_deletes = {
+        op: least(F.when(calls.op_in(op), F.col("change_id")), within=calls.NAMES_OF_OP[op][1:]) for op in calls.DELETES
+    }
+    events = scan.running(replica.one_per_change(events), next_deletes, backwards=True)
+    erased_at = F.least(*calls.DELETES)
+    erased_by = F.coalesce(*(F.when(F.col(op) == erased_at, op) for op in calls.DELETES))
+    labelled = events.withColumns({"erased_at": erased_at, "erased_by": erased_by})
+    return labelled.where(~calls.op_in(*calls.DELETES)).drop(*calls.DELETES)
+
+
 def stale_writes(changes: DataFrame) -> DataFrame:
     """Return the writes whose version is no newer than their rival, the best earlier write of the column."""
-    writes = replica.listed_cells(changes, calls.UPDATE, ["cell_no"])
-    scan = OrderedScan.plan(writes, COLUMN, "change_id")
+    writes = replica.feed_events(changes.where(replica.is_write()), ["cell_no"]).drop("op")
+    return in_key_order(writes, COLUMN, "change_id", _outranked_writes)
+
+
+def _outranked_writes(writes: DataFrame, scan: OrderedScan) -> DataFrame:
     rivalled = scan.running(writes.distinct(), {"rival": greatest(replica.version())}, exclusive=True)
     rival = F.col("rival")
     kind = (
@@ -102,15 +101,3 @@ def stale_writes(changes: DataFrame) -> DataFrame:
         rival["ts_ms"].alias("rival_ts_ms"),
         kind.alias("kind"),
     )
-
-
-def possible_successors(versions: DataFrame) -> DataFrame:
-    """Keep the versions that are current or would become so if a delete were still to arrive.
-
-    A version with a later change of at least its ``ts_ms`` never will: a delete that erases that one
-    erases both. What is left is the current version and the stale writes after it, usually none.
-    """
-    scan = OrderedScan.plan(versions, COLUMN, "change_id")
-    best_from_here = {"best": greatest(F.struct("ts_ms", "change_id"))}
-    ranked = scan.running(_one_per_change(versions), best_from_here, backwards=True)
-    return ranked.where(F.col("best.change_id").eqNullSafe(F.col("change_id"))).select(versions.columns)

@@ -8,7 +8,6 @@ from changewatch.functions.ticks import DAY_MS, MINUTE_MS, SlidingWindow, period
 from changewatch.operators import sketches
 from changewatch.operators.ordered import OrderedScan, total
 from changewatch.operators.skew import HotKeys, lookup
-from changewatch.sources.folders import materialize
 
 _LAG_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -91,9 +90,10 @@ def split_points(changes: DataFrame, ranges: int) -> DataFrame:
     so a hot key serves for several splits.
     """
     once = mutations(changes).select("change_id", "row_key").distinct()
-    weights = materialize(once.groupBy("row_key").agg(F.count("*").alias("key_mutations")), "key-weights")
-    running = OrderedScan.plan(weights, [], "row_key").running(weights, {"so_far": total("key_mutations")})
-    overall = weights.agg(F.sum("key_mutations")).scalar()
+    weights = once.groupBy(F.col("row_key").alias("split_key")).agg(F.count("*").alias("key_mutations"))
+    range_by_range = OrderedScan([], "split_key", block=F.spark_partition_id())
+    running = range_by_range.running(weights.repartitionByRange("split_key"), {"so_far": total("key_mutations")})
+    overall = running.agg(F.sum("key_mutations")).scalar()
 
     def splits_reached(count: Column) -> Column:
         return F.least(F.call_function("div", count * ranges, overall), F.lit(ranges - 1)).cast("int")
@@ -102,5 +102,5 @@ def split_points(changes: DataFrame, ranges: int) -> DataFrame:
     return (
         running.withColumns({"first": first, "last": splits_reached(F.col("so_far"))})
         .where(F.col("first") <= F.col("last"))
-        .select(F.explode(F.sequence("first", "last")).alias("split_no"), F.col("row_key").alias("split_key"), "key_mutations")
+        .select(F.explode(F.sequence("first", "last")).alias("split_no"), "split_key", "key_mutations")
     )

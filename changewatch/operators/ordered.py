@@ -1,143 +1,156 @@
 """Running aggregates in key order that never put a whole hot key into one task.
 
-``sum(...).over(partitionBy(key).orderBy(position))`` sorts each key in a single task. ``OrderedScan``
-cuts the hot keys into blocks of consecutive positions, runs the window inside each block, and adds what
-the earlier blocks carry over. Keys of ordinary size stay whole, and without hot keys the plan is the
-plain window.
+``sum(...).over(partitionBy(key).orderBy(position))`` sorts each key in a single task. ``in_key_order``
+uses that plain window for keys of ordinary size. It cuts the hot keys into blocks of consecutive positions,
+runs the window inside each block, and adds what the earlier blocks carry over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from changewatch.functions.ticks import HOUR_MS, period_start
-from changewatch.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, HotKeys
+from changewatch.functions.ticks import HOUR_MS
+from changewatch.operators.skew import SAMPLE_SEED, HotKeys, kept_sample
+from changewatch.session import shuffle_partitions
 from changewatch.sources.folders import materialize
 
 _BLOCK = "_block"
+_SAMPLES_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of ``value`` whose partial results, either of which may be null, can be merged."""
+    """An aggregate of ``value`` whose partial results, either of which may be null, can be merged.
+
+    ``within`` names columns that subdivide a key, so that each of their values is folded on its own.
+    """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
+    within: Sequence[str] = ()
 
 
-def total(value: Column | str) -> Fold:
-    return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+def total(value: Column | str, within: Sequence[str] = ()) -> Fold:
+    return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right), within)
 
 
-def greatest(value: Column | str) -> Fold:
-    return Fold(value, F.max, F.greatest)
+def greatest(value: Column | str, within: Sequence[str] = ()) -> Fold:
+    return Fold(value, F.max, F.greatest, within)
 
 
-def least(value: Column | str) -> Fold:
-    return Fold(value, F.min, F.least)
+def least(value: Column | str, within: Sequence[str] = ()) -> Fold:
+    return Fold(value, F.min, F.least, within)
 
 
 @dataclass(frozen=True)
 class OrderedScan:
     """A way to walk the rows of each key by ``position``.
 
-    ``block`` never falls as the position rises within a key, and ``split`` marks the keys that have more
-    than one block. Both are None if no key has.
+    ``block`` numbers the parts of a key and never falls as the position rises. If it is None, keys stay whole.
     """
 
     keys: Sequence[str]
     position: str
     block: Column | None = None
-    split: Column | None = None
-
-    @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "OrderedScan":
-        """Choose blocks for the hot keys of ``rows``, or of any cheaper frame that is spread like it."""
-        hot = HotKeys.find(rows, keys)
-        if not hot:
-            return cls(keys, position)
-        cuts = _even_cuts(rows.where(hot.holds_row()).select(position), hot)
-        block = F.when(hot.holds_row(), _cuts_at_or_below(cuts, hot.parts, F.col(position))).otherwise(0)
-        return cls(keys, position, block, hot.holds_row())
 
     @classmethod
     def hourly(cls, time_column: str) -> "OrderedScan":
         """Walk a timeline that has one row per tick, an hour to a block."""
-        return cls([], time_column, period_start(F.col(time_column), HOUR_MS), F.lit(True))
-
-    def staged(self, rows: DataFrame) -> DataFrame:
-        """Store costly ``rows`` ahead of several ``running`` steps, each of which reads split keys again."""
-        return rows if self.block is None else materialize(rows.withColumn(_BLOCK, self.block), "blocks")
+        return cls([], time_column, F.floor(F.unix_millis(time_column) / HOUR_MS).cast("int"))
 
     def running(
-        self,
-        rows: DataFrame,
-        folds: dict[str, Fold],
-        *,
-        within: Sequence[str] = (),
-        exclusive: bool = False,
-        backwards: bool = False,
+        self, rows: DataFrame, folds: Mapping[str, Fold], *, exclusive: bool = False, backwards: bool = False
     ) -> DataFrame:
         """Add a column per fold: its aggregate over the key's rows up to each row's position.
 
-        ``within`` names further columns that subdivide a key. ``exclusive`` leaves out the rows at the
-        position itself, which must then be an integer. ``backwards`` walks from the last position.
+        ``exclusive`` leaves out the rows at the position itself, which must then be an integer.
+        ``backwards`` walks from the last position.
         """
-        group = [*self.keys, *within]
         direction = F.desc if backwards else F.asc
         frame = Window.orderBy(direction(self.position)).rangeBetween(
             Window.unboundedPreceding, -1 if exclusive else Window.currentRow
         )
-        if self.block is None:
-            whole_key = frame.partitionBy(*group)
-            return rows.withColumns({name: f.aggregate(f.value).over(whole_key) for name, f in folds.items()})
 
-        # The block column is left in place, so that a following step needs no shuffle of its own.
-        blocked = rows if _BLOCK in rows.columns else rows.withColumn(_BLOCK, self.block)
-        carried = _carried_over(blocked.where(self.split), group, folds, direction(_BLOCK))
-        same_block = [F.col(name).eqNullSafe(F.col(_carried(name))) for name in [*group, _BLOCK]]
-        one_block = frame.partitionBy(*group, _BLOCK)
-        merged = {
-            name: fold.merge(F.col(_carried(name)), fold.aggregate(fold.value).over(one_block))
-            for name, fold in folds.items()
-        }
-        return blocked.join(carried, same_block, "left").withColumns(merged).drop(*carried.columns)
+        def so_far(fold: Fold, *part: str) -> Column:
+            return fold.aggregate(fold.value).over(frame.partitionBy(*part, *self.keys, *fold.within))
+
+        if self.block is None:
+            return rows.withColumns({name: so_far(fold) for name, fold in folds.items()})
+
+        # The rows are read again for what they carry over, so the first step stores them. Later steps find
+        # the block column in place, and the rows partitioned by it.
+        in_blocks = rows
+        if _BLOCK not in rows.columns:
+            rows = materialize(rows.withColumn(_BLOCK, self.block), "blocks")
+            in_blocks = rows.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
+        for within, alike in groupby(folds.items(), key=lambda named: named[1].within):
+            group = [*self.keys, *within]
+            same_block = [F.col(name).eqNullSafe(F.col(_carried(name))) for name in [*group, _BLOCK]]
+            carried = _carried_over(rows, group, dict(alike), direction(_BLOCK))
+            in_blocks = in_blocks.join(carried, same_block, "left").drop(*map(_carried, [*group, _BLOCK]))
+        merged = {name: fold.merge(F.col(_carried(name)), so_far(fold, _BLOCK)) for name, fold in folds.items()}
+        return in_blocks.withColumns(merged).drop(*map(_carried, folds))
+
+
+def in_key_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    work: Callable[[DataFrame, OrderedScan], DataFrame],
+    spread_like: DataFrame | None = None,
+) -> DataFrame:
+    """Return the result of ``work``, which must treat each key on its own, on all keys of ``rows``.
+
+    The ordinary keys reach ``work`` already partitioned, so all its grouping and ordering within a key
+    share one shuffle. The hot keys go through it separately, and only they pay for being split.
+    ``spread_like`` is a cheaper frame with about the same keys and positions, to be sampled instead.
+    """
+    with kept_sample((spread_like or rows).select(*keys, position)) as sample:
+        hot = HotKeys.in_sample(sample, keys)
+        block = _even_blocks(sample, hot, position) if hot else None
+    ordinary_rows = rows.where(~hot.holds_row()).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    ordinary = work(ordinary_rows, OrderedScan(keys, position))
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(work(rows.where(hot.holds_row()), OrderedScan(keys, position, block)).drop(_BLOCK))
 
 
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _carried_over(blocked: DataFrame, group: list[str], folds: dict[str, Fold], order: Column) -> DataFrame:
-    """Return, for each block of each group, the folds over all blocks before it."""
+def _carried_over(blocked: DataFrame, group: list[str], folds: Mapping[str, Fold], order: Column) -> DataFrame:
+    """Return the folds over all earlier blocks of the group, for each block that inherits anything."""
     blocks = Window.partitionBy(*group).orderBy(order)
-    summaries = blocked.groupBy(*group, _BLOCK).agg(
-        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    inherited = {name: fold.aggregate(name).over(earlier_blocks) for name, fold in folds.items()}
+    before = (
+        blocked.groupBy(*group, _BLOCK)
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .withColumns({**inherited, "is_first": F.row_number().over(blocks) == 1})
+        .where(~F.col("is_first"))
+        .drop("is_first")
+        .dropna("all", subset=list(folds))
     )
-    through = summaries.withColumns({name: fold.aggregate(name).over(blocks) for name, fold in folds.items()})
-    before = through.withColumns({name: F.lag(name).over(blocks) for name in folds})
     return materialize(before.toDF(*map(_carried, before.columns)), "carried-over")
 
 
-def _even_cuts(positions: DataFrame, hot: HotKeys) -> Column:
-    """Return a sorted array literal of positions that cut the hot keys' rows into about ``hot.parts``."""
-    (field,) = positions.schema
-    sample = positions.sample(min(1.0, SAMPLES_PER_PART * hot.parts / hot.rows), SAMPLE_SEED)
-    ranked = sample.agg(F.sort_array(F.collect_list(field.name)).alias("ranked"))
-    stride = F.ceil(F.size("ranked") / hot.parts)
-    (cuts,) = ranked.select(F.to_json(F.filter("ranked", lambda _, i: i % stride == 0))).first()
-    return F.from_json(F.lit(cuts), ArrayType(field.dataType))
-
-
-def _cuts_at_or_below(cuts: Column, most_cuts: int, position: Column) -> Column:
-    """Count the cuts that do not exceed ``position``, by binary search."""
+def _even_blocks(sample: DataFrame, hot: HotKeys, position: str) -> Column:
+    """Return a block number that cuts the hot keys' rows evenly into one block per shuffle partition."""
+    blocks = shuffle_partitions(sample.sparkSession)
+    drawn = sample.where(hot.holds_row()).sample(min(1.0, _SAMPLES_PER_BLOCK * blocks / hot.sampled_rows), SAMPLE_SEED)
+    ranked = drawn.agg(F.sort_array(F.collect_list(position)).alias("ranked"))
+    stride = F.ceil(F.size("ranked") / blocks)
+    # As JSON, cuts of any type come back as a single literal.
+    (text,) = ranked.select(F.to_json(F.filter("ranked", lambda _, rank: rank % stride == 0))).first()
+    cuts = F.from_json(F.lit(text), ArrayType(sample.schema[position].dataType))
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, found + step) <= position, found + step).otherwise(found)
+    def binary_search(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= F.col(position), passed + step).otherwise(passed)
 
-    steps = [1 << bit for bit in reversed(range(most_cuts.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(blocks.bit_length()))]), F.lit(0), binary_search)

@@ -4,7 +4,8 @@ Changes take effect in ``change_id`` order. A delete erases everything earlier i
 column, whatever its version. Of the versions that survive, the current one has the greatest ``ts_ms``,
 then the latest change, then the greatest value. Stored cells without a ``change_id`` precede every change.
 
-All of this is maxima, so neither the order of delivery nor repeated deliveries matter.
+All of this is maxima, so neither the order of delivery nor repeated deliveries matter. The steps work on
+events: one row per cell written, with op ``update``, and one per delete, with null in the names it lacks.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from changewatch.functions import calls
 from changewatch.functions.calls import CELL_FIELDS, COLUMN
 from changewatch.functions.ticks import at
-from changewatch.operators.skew import HotKeys
+from changewatch.operators.skew import HotKeys, kept_sample
 from changewatch.sources.inputs import STORED_CELL
 
 REPLICA_CELL = f"{STORED_CELL}, change_id BIGINT"
+EVENT = f"op STRING, {REPLICA_CELL}"
 
 
 def version() -> Column:
@@ -26,34 +28,34 @@ def version() -> Column:
     return F.struct("ts_ms", "change_id", "value")
 
 
-def listed_cells(changes: DataFrame, op: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Return the complete cells that the calls with ``op`` list, with ``change_id`` and ``keep``.
+def is_write() -> Column:
+    return calls.op_in(calls.UPDATE)
 
-    ``keep`` may name columns of the call and ``cell_no``, the cell's place in its list.
+
+def feed_events(changes: DataFrame, keep: Sequence[str] = (), listing: Sequence[str] = (calls.UPDATE,)) -> DataFrame:
+    """Return an event for each delete that names its target and each complete cell of the ops in ``listing``.
+
+    ``keep`` may name further columns of the call and ``cell_no``, the cell's place in its list.
     """
+    is_delete, lists_cells = calls.op_in(*calls.DELETES), calls.op_in(*listing)
+    cell = F.col("cell")
+    names = [F.coalesce(cell[name], calls.carried_name(name)).alias(name) for name in COLUMN]
     return (
-        changes.where(calls.op_in(op))
-        .select("*", F.posexplode("cells").alias("cell_no", "cell"))
-        .where(calls.is_complete(F.col("cell")))
-        .select(*(f"cell.{field}" for field in CELL_FIELDS), "change_id", *keep)
+        changes.where(lists_cells | (is_delete & calls.has_needed_names()))
+        .select("*", F.posexplode_outer(F.when(lists_cells, F.col("cells"))).alias("cell_no", "cell"))
+        .where(is_delete | calls.is_complete(cell))
+        .select("op", *names, "cell.value", "cell.ts_ms", "change_id", *keep)
     )
 
 
-def effective_deletes(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Return the deletes that name their target, with null in the names their op does not need."""
-    deletes = changes.where(calls.op_in(*calls.DELETES) & calls.has_needed_names())
-    return deletes.select("op", *calls.carried_names(), "change_id", *keep)
-
-
-def writes_and_deletes(changes: DataFrame) -> DataFrame:
-    """Return a row with its ``op`` for each cell written and each effective delete."""
-    writes = listed_cells(changes, calls.UPDATE, ["op"])
-    return writes.unionByName(effective_deletes(changes), allowMissingColumns=True)
+def as_versions(export: DataFrame) -> DataFrame:
+    """Return the cells of a table export as ``REPLICA_CELL`` rows that precede every change."""
+    return export.select(*CELL_FIELDS, F.lit(None).cast("bigint").alias("change_id"))
 
 
-def last_deletes(deletes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Keep the last delete of each target, which erases all that the earlier ones do."""
-    return deletes.groupBy("op", *COLUMN, *within).agg(F.max("change_id").alias("change_id"))
+def as_writes(cells: DataFrame) -> DataFrame:
+    """Return ``REPLICA_CELL`` rows as events."""
+    return cells.select(F.lit(calls.UPDATE).alias("op"), "*")
 
 
 def ignored_changes(changes: DataFrame) -> DataFrame:
@@ -66,81 +68,99 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
     return (
         changes.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .withColumn("cells", F.when(calls.op_in(calls.UPDATE), skipped).otherwise(F.col("cells")))
+        .withColumn("cells", F.when(is_write(), skipped).otherwise(F.col("cells")))
     )
 
 
-def as_versions(export: DataFrame) -> DataFrame:
-    """Return the cells of a table export as versions that precede every change."""
-    return export.select(*CELL_FIELDS, F.lit(None).cast("bigint").alias("change_id"))
+def one_per_change(events: DataFrame) -> DataFrame:
+    """Keep each change's winning version of a column, which also drops repeated deliveries."""
+    others = [name for name in events.columns if name not in ("value", "ts_ms")]
+    best = events.groupBy(*others).agg(F.max(F.struct("ts_ms", "value")).alias("best"))
+    return best.select(*others, "best.*").select(events.columns)
 
 
 def current_cells(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Return the current version of each column."""
-    current = versions.groupBy(*within, *COLUMN).agg(F.max(version()).alias("current"))
+    current = versions.groupBy(*COLUMN, *within).agg(F.max(version()).alias("current"))
     return current.select(*within, *COLUMN, "current.value", "current.ts_ms", "current.change_id")
 
 
-def unerased(versions: DataFrame, deletes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Return the versions (as op ``update``) and the deletes that no later delete covers.
+def surviving_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Drop the events that can no longer matter, whatever calls are still to arrive.
 
-    Versions and deletes of a row meet in one shuffle and one sort, which serve all three kinds of delete.
-    ``within`` names columns that separate independent copies of the table.
+    Those are the events that a later delete covers, and the writes that are followed by one with at least
+    their ``ts_ms``: a delete that erases that one erases both. Of a column there remain its current version
+    and the stale writes after it, usually none. A hot row is thinned out lane by lane, so it can keep a few
+    more, and copies. ``within`` names columns that separate independent copies of the table.
+
+    One shuffle and one sort serve all of this. In the order used, whatever overrules an event comes before
+    it, and nothing before it has greater names. So an earlier claim that is at least as great as the event's
+    own must be about the same target.
     """
-    versions = versions.withColumn("op", F.lit(calls.UPDATE))
-    hot_rows = HotKeys.find(versions.select("row_key").union(deletes.select("row_key")), ["row_key"])
-    deletes = last_deletes(deletes, within)
-    meeting_point = ["row_key"]
-    if hot_rows:
-        versions, deletes = _spread_over_lanes(versions, deletes, hot_rows)
-        meeting_point.append("lane")
-
-    events = versions.unionByName(deletes, allowMissingColumns=True).repartition(*meeting_point)
-    for op in reversed(calls.DELETES):
-        same_target = Window.partitionBy(*meeting_point, *within, *calls.NAMES_OF_OP[op][1:])
-        events = events.withColumn(op, F.max(F.when(calls.op_in(op), F.col("change_id"))).over(same_target))
-    erased_through = F.greatest(*calls.DELETES)
-    survives = erased_through.isNull() | (F.col("change_id") >= erased_through)
-    return events.where(survives).drop("lane", *calls.DELETES)
-
-
-def _spread_over_lanes(versions: DataFrame, deletes: DataFrame, hot_rows: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """Spread a hot row by column, and a hot column at will; copy each delete to the lanes it concerns."""
-    hot_columns = HotKeys.find(versions.where(hot_rows.holds_row()), COLUMN)
-    column_lane = F.when(hot_rows.holds_row(), hot_rows.lane_by("family", "qualifier")).otherwise(0)
-    version_lane = F.when(hot_columns.holds_row(), hot_rows.any_lane(versions)).otherwise(column_lane)
-    spans_lanes = hot_columns.holds_row() | (hot_rows.holds_row() & ~calls.op_in(calls.DELETE_COLUMN))
-    delete_lanes = F.when(spans_lanes, hot_rows.all_lanes()).otherwise(F.array(column_lane))
-    return versions.withColumn("lane", version_lane), deletes.withColumn("lane", F.explode(delete_lanes))
+    laned, meeting_point = _with_lanes(events, within)
+    before = (
+        Window.partitionBy(*meeting_point, *within)
+        .orderBy("family", "qualifier", F.desc("change_id"), F.desc("ts_ms"), F.desc("value"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    claims = {op: F.struct(*calls.NAMES_OF_OP[op][1:], "change_id") for op in calls.DELETES}
+    claims[calls.UPDATE] = F.when(is_write(), F.struct("family", "qualifier", "ts_ms"))
+    overrulings = [F.max(F.when(calls.op_in(op), claim)).over(before) >= claim for op, claim in claims.items()]
+    judged = laned.withColumn("is_overruled", F.greatest(F.lit(False), *overrulings))
+    return judged.where(~F.col("is_overruled")).select(events.columns)
+
+
+def _with_lanes(events: DataFrame, within: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Return the events and the columns by which those that concern each other meet.
+
+    A hot row is spread over lanes by column, and a hot column at will. Of the deletes that concern several
+    lanes, only the last of each target is copied to them.
+    """
+    with kept_sample(events.select(*COLUMN)) as sample:
+        hot_rows = HotKeys.in_sample(sample, ["row_key"])
+        if not hot_rows:
+            return events, ["row_key"]
+        hot_columns = HotKeys.in_sample(sample, COLUMN)
+    is_wide = calls.op_in(calls.DELETE_ROW, calls.DELETE_FAMILY)
+    spans_lanes = calls.op_in(*calls.DELETES) & hot_rows.holds_row() & (is_wide | hot_columns.holds_row())
+    column_lane = hot_rows.lane_by("family", "qualifier")
+    placed = events.where(~spans_lanes).withColumn(
+        "lane", F.when(hot_columns.holds_row(), hot_rows.any_lane(events)).otherwise(column_lane)
+    )
+    copied = (
+        events.where(spans_lanes)
+        .groupBy("op", *COLUMN, *within)
+        .agg(F.max("change_id").alias("change_id"))
+        .withColumn("lane", F.explode(hot_rows.all_lanes()))
+    )
+    return placed.unionByName(copied, allowMissingColumns=True), ["row_key", "lane"]
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Return the current cells after ``changes``; both ``stored`` and the result are ``REPLICA_CELL`` rows."""
-    versions = stored.unionByName(listed_cells(changes, calls.UPDATE))
-    return current_cells(unerased(versions, effective_deletes(changes)).where(calls.op_in(calls.UPDATE)))
+    return current_cells(surviving_events(as_writes(stored).unionByName(feed_events(changes))).where(is_write()))
 
 
 def compact_feed(changes: DataFrame) -> DataFrame:
     """Return the writes and deletes that have the same effect on any table as the whole feed."""
-    return current_cells(unerased(listed_cells(changes, calls.UPDATE), effective_deletes(changes)), ["op"])
+    return current_cells(surviving_events(feed_events(changes)), ["op"])
 
 
 def changed_between(export: DataFrame, changes: DataFrame, old_ms: int, new_ms: int) -> DataFrame:
     """Return the columns whose value differs between two instants, each seeing the changes before it."""
-
-    def per_instant(events: DataFrame) -> DataFrame:
-        instant = F.when(F.col("is_new"), at(new_ms)).otherwise(at(old_ms))
-        both = events.withColumn("is_new", F.explode(F.lit([False, True])))
-        return both.where(F.col("ts").isNull() | (F.col("ts") < instant)).drop("ts")
-
-    changes = changes.where(F.col("ts") < at(max(old_ms, new_ms)))
-    versions = as_versions(export).unionByName(listed_cells(changes, calls.UPDATE, ["ts"]), allowMissingColumns=True)
-    survivors = unerased(per_instant(versions), per_instant(effective_deletes(changes, ["ts"])), ["is_new"])
-    old, new = F.col("old"), F.col("new")
+    ts, is_new, old, new = F.col("ts"), F.col("is_new"), F.col("old"), F.col("new")
+    events = (
+        as_writes(as_versions(export))
+        .unionByName(feed_events(changes.where(ts < at(max(old_ms, new_ms))), ["ts"]), allowMissingColumns=True)
+        .withColumn("is_new", F.explode(F.lit([False, True])))
+        .where(ts.isNull() | (ts < F.when(is_new, at(new_ms)).otherwise(at(old_ms))))
+        .drop("ts")
+    )
     return (
-        survivors.where(calls.op_in(calls.UPDATE))
+        surviving_events(events, ["is_new"])
+        .where(is_write())
         .groupBy(*COLUMN)
-        .agg(F.max(F.when(~F.col("is_new"), version())).alias("old"), F.max(F.when(F.col("is_new"), version())).alias("new"))
+        .agg(F.max(F.when(~is_new, version())).alias("old"), F.max(F.when(is_new, version())).alias("new"))
         .where((old.isNull() != new.isNull()) | ~old["value"].eqNullSafe(new["value"]))
         .select(
             *COLUMN,

@@ -8,7 +8,7 @@ from changewatch.functions.tokens import tokens
 from changewatch.operators.skew import lookup_settings
 
 _EVERY_GATEWAY = "all"
-_WATCHED_TOKEN = ["rule_id", "token", "slide_ms", "threshold"]
+_WATCHED_TOKEN = ["token", "rule_id"]
 
 
 def _fault() -> Column:
@@ -31,18 +31,13 @@ def rule_crossings(lines: DataFrame, rules: DataFrame) -> DataFrame:
     climbs in equal steps. The crossing is found by division within such a stretch, so a rule that is a
     thousand slides wide costs no more than one that is two.
     """
-    timeline = Window.partitionBy("rule_id", "token").orderBy("tick_ms")
+    timeline = Window.partitionBy(*_WATCHED_TOKEN).orderBy("tick_ms")
     ticks = F.call_function("div", F.lead("tick_ms").over(timeline) - F.col("tick_ms"), F.col("slide_ms"))
     stretches = (
         _window_count_changes(lines, rules.where(_fault().isNull()))
         .withColumns({"cnt": F.sum("change").over(timeline), "ticks": ticks})
         .withColumn("gain", F.col("cnt") * F.col("ticks"))
-        .withColumns(
-            {
-                "before": F.sum("gain").over(timeline) - F.col("gain"),
-                "final_count": F.sum("gain").over(Window.partitionBy("rule_id", "token")),
-            }
-        )
+        .withColumn("before", F.sum("gain").over(timeline) - F.col("gain"))
     )
     headroom = F.col("threshold") - F.col("before")
     ticks_below = F.call_function("div", headroom, F.col("cnt"))
@@ -56,22 +51,24 @@ def rule_crossings(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _window_count_changes(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Return by how much each watched token's window count changes at each ``tick_ms``."""
+    """Return by how much the window count changes at each ``tick_ms``, for the tokens that will cross."""
 
     def change(tick_column: str, amount: Column) -> Column:
         return F.struct(F.col(tick_column).alias("tick_ms"), amount.alias("change"))
 
     changes = F.array(change("enters_ms", F.col("cnt")), change("leaves_ms", -F.col("cnt")))
+    times_counted = F.call_function("div", F.col("leaves_ms") - F.col("enters_ms"), F.col("slide_ms"))
     return (
         _watched_lines(lines, rules)
         # The outer explode keeps the optimizer from cutting each line again to filter out empty ones.
         .withColumn("token", F.explode_outer("tokens"))
         .where(F.col("token").isNotNull())
-        .groupBy(*_WATCHED_TOKEN, "enters_ms", "leaves_ms")
+        .groupBy(*_WATCHED_TOKEN, "slide_ms", "threshold", "enters_ms", "leaves_ms")
         .agg(F.count("*").alias("cnt"))
-        .repartition("rule_id", "token")
-        .select(*_WATCHED_TOKEN, F.inline(changes))
-        .groupBy(*_WATCHED_TOKEN, "tick_ms")
+        .withColumn("final_count", F.sum(F.col("cnt") * times_counted).over(Window.partitionBy(*_WATCHED_TOKEN)))
+        .where(F.col("final_count") > F.col("threshold"))
+        .select("*", F.inline(changes))
+        .groupBy(*_WATCHED_TOKEN, "slide_ms", "threshold", "final_count", "tick_ms")
         .agg(F.sum("change").alias("change"))
     )
 

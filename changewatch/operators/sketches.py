@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import SlidingWindow
 from changewatch.functions.tokens import tokens
+from changewatch.operators import counting
 from changewatch.operators.ordered import Fold, OrderedScan
-from changewatch.sources.folders import materialize
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -24,10 +24,8 @@ def distinct_tokens(lines: DataFrame, window: SlidingWindow) -> DataFrame:
 
     Each token goes into the sketch of one pane; windows and running totals are unions of those.
     """
-    ts = F.col("ts")
     windows = (
-        lines.withColumns({"first_tick": window.first_tick(ts), "last_tick": window.last_tick(ts)})
-        .withColumn("token", F.explode(tokens(F.col("line"))))
+        counting.occurrences(counting.with_pane(lines, window))
         .groupBy("first_tick", "last_tick")
         .agg(F.count("*").alias("occurrences"), distinct_sketch("token").alias("sketch"))
         .withColumn("tick", F.explode(window.ticks_between(F.col("first_tick"), F.col("last_tick"))))
@@ -35,7 +33,7 @@ def distinct_tokens(lines: DataFrame, window: SlidingWindow) -> DataFrame:
         .agg(F.sum("occurrences").alias("occurrences"), F.hll_union_agg("sketch").alias("sketch"))
     )
     union = Fold("sketch", F.hll_union_agg, lambda left, right: F.coalesce(F.hll_union(left, right), left, right))
-    running = OrderedScan.hourly("tick").running(materialize(windows, "window-sketches"), {"so_far": union})
+    running = OrderedScan.hourly("tick").running(windows, {"so_far": union})
     return running.select(
         "tick",
         "occurrences",
@@ -51,9 +49,8 @@ def add_to_frequent_tokens(summary: DataFrame, lines: DataFrame, capacity: int)
     counters, then take the first count that does not fit off all of them. A counter is never too high,
     and too low by at most ``total_tokens / (capacity + 1)``, in whatever batches the lines come.
     """
-    line_tokens = tokens(F.col("line"))
-    occurrences = lines.select(F.lit(1).alias("est_count"), F.explode(line_tokens).alias("token"))
-    sizes = summary.select("total_tokens").union(lines.select(F.size(line_tokens)))
+    occurrences = counting.occurrences(lines).select(F.lit(1).alias("est_count"), "token")
+    sizes = summary.select("total_tokens").union(lines.select(F.size(tokens(F.col("line")))))
     leaders = (
         summary.select(F.inline("counters"))
         .unionByName(occurrences)
@@ -64,14 +61,14 @@ def add_to_frequent_tokens(summary: DataFrame, lines: DataFrame, capacity: int)
         .agg(F.sort_array(F.collect_list(F.struct("est_count", "token")), asc=False).alias("counters"))
         .withColumn("toll", F.coalesce(F.get("counters", capacity)["est_count"], F.lit(0)))
     )
-    reduced = F.transform("counters", lambda counter: counter.withField("est_count", counter["est_count"] - F.col("toll")))
+    reduced = F.transform("counters", lambda each: each.withField("est_count", each["est_count"] - F.col("toll")))
     return leaders.select(
         sizes.agg(F.sum("total_tokens")).scalar().alias("total_tokens"),
-        F.filter(reduced, lambda counter: counter["est_count"] > 0).alias("counters"),
+        F.filter(reduced, lambda each: each["est_count"] > 0).alias("counters"),
     )
 
 
 def frequent_tokens(summary: DataFrame, one_in: int) -> DataFrame:
     """Return ``(token, est_count, total_tokens)`` for the counters that reach one in ``one_in`` tokens."""
-    counters = summary.select("total_tokens", F.inline("counters"))
-    return counters.where(F.col("est_count") * one_in >= F.col("total_tokens")).select("token", "est_count", "total_tokens")
+    counters = summary.select("total_tokens", F.inline("counters")).select("token", "est_count", "total_tokens")
+    return counters.where(F.col("est_count") * one_in >= F.col("total_tokens"))

@@ -1,85 +1,113 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and group totals that stay balanced when one key holds a large share of the rows.
 
 A summary row, a connection that never closes or a very common token can each hold a third of a table.
-``HotKeys`` finds such keys from a thin sample; ``lookup`` then spreads their rows over many lanes and
-copies only their own partners to each lane. The sample steers where rows go, never which rows come out.
+``HotKeys`` finds such keys in a thin sample and gives each a number of lanes that fits its weight.
+``lookup`` spreads a hot key's rows over its lanes and copies only that key's partners to them. The sample
+steers where rows go, never which rows come out.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A key with fewer rows than this is never worth splitting.
+from changewatch.session import shuffle_partitions
+
+# A key is hot if it has more rows than this setting says. If that is unset, a key is hot if it has more
+# than a shuffle partition's fair share of the rows, and enough of them to be worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.changewatch.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 25_000
+_ROWS_WORTH_SPLITTING = 25_000
 
-SAMPLES_PER_PART = 32
 SAMPLE_SEED = 17
-_PARTS_PER_SHUFFLE_PARTITION = 4
+_SAMPLES_PER_HOT_KEY = 64
+_LANES_PER_PARTITION = 4
 _MAX_BROADCAST_SETTINGS = 10_000
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+def thin_sample(rows: DataFrame) -> DataFrame:
+    """Return just enough of ``rows`` for the smallest hot key to show, by default one in 400."""
+    return rows.sample(_sample_rate(rows.sparkSession), SAMPLE_SEED)
+
+
+@contextmanager
+def kept_sample(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a ``thin_sample`` for the block, so that several questions cost one pass over ``rows``."""
+    sample = thin_sample(rows).persist()
+    try:
+        yield sample
+    finally:
+        sample.unpersist()
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``keys`` that hold too many rows for one task; false if there are none.
 
-    ``rows`` estimates how many rows they hold together and ``parts`` is how many ways to split them.
+    ``lanes_of_hash`` says how many ways to split each, and ``sampled_rows`` how often they were drawn.
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
-    rows: int = 0
-    parts: int = 1
+    lanes_of_hash: Mapping[int, int] = field(default_factory=dict)
+    sampled_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
-        """Sample the key columns of ``rows``, unless a known ``row_count`` rules hot keys out.
+        """Sample the key columns of ``rows``, unless a known ``row_count`` rules hot keys out."""
+        if row_count is not None and row_count <= _least_hot_rows(rows.sparkSession):
+            return cls(keys)
+        return cls.in_sample(thin_sample(rows.select(*keys)), keys)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find the hot keys in a ``thin_sample``, or in rows made from one.
 
         At most four keys per shuffle partition are fetched. A key beyond these holds less than a quarter
         of a partition's fair share, so it needs no help.
         """
-        spark = rows.sparkSession
-        least_rows = hot_key_rows(spark)
-        if row_count is not None and row_count <= least_rows:
-            return cls(keys)
-        most_parts = _PARTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rate = min(1.0, SAMPLES_PER_PART / least_rows)
-        heaviest = (
-            rows.select(*keys)
-            .sample(rate, SAMPLE_SEED)
-            .groupBy(_key_hash(keys).alias("key_hash"))
-            .agg((F.count("*") / rate).alias("rows"))
-            .where(F.col("rows") > least_rows)
-            .orderBy(F.desc("rows"))
-            .take(most_parts)
-        )
-        hot_rows = int(sum(key.rows for key in heaviest))
-        parts = min(most_parts, hot_rows // least_rows + 1)
-        return cls(keys, [key.key_hash for key in heaviest], hot_rows, parts)
+        spark = sample.sparkSession
+        most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
+        counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+        drawn = dict(counts.orderBy(F.desc("count")).take(most_lanes + 1))
+        fair_share = drawn.pop(None, 0) / shuffle_partitions(spark)
+        limit = _least_hot_rows(spark) * _sample_rate(spark)
+        if spark.conf.get(HOT_KEY_ROWS_SETTING, None) is None:
+            limit = max(limit, fair_share)
+
+        def lanes(count: int) -> int:
+            return min(most_lanes, _LANES_PER_PARTITION * 2 ** math.ceil(math.log2(count / limit)))
+
+        hot = {key_hash: count for key_hash, count in drawn.items() if count > limit}
+        return cls(keys, {key_hash: lanes(count) for key_hash, count in hot.items()}, sum(hot.values()))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.lanes_of_hash)
 
     def holds_row(self) -> Column:
         """Return whether the row's key is hot."""
-        return _key_hash(self.keys).isin(*self.hashes) if self else F.lit(False)
+        return F.xxhash64(*self.keys).isin(*self.lanes_of_hash) if self else F.lit(False)
 
     def lane_by(self, *columns: Column | str) -> Column:
-        """Return one of the lanes, the same for rows that are equal in ``columns``."""
-        return F.pmod(F.xxhash64(*columns), F.lit(self.parts)).cast("int")
+        """Return one of the key's lanes, the same for rows that are equal in ``columns``."""
+        return F.when(self.holds_row(), F.pmod(F.xxhash64(*columns), self._lanes()).cast("int")).otherwise(0)
 
     def any_lane(self, rows: DataFrame) -> Column:
-        """Return one of the lanes, spreading even identical rows, and the same one if a task is rerun."""
+        """Return one of the key's lanes, spreading even identical rows, and the same one if a task is rerun."""
         return self.lane_by(*rows.columns, F.spark_partition_id())
 
     def all_lanes(self) -> Column:
-        return F.sequence(F.lit(0), F.lit(self.parts - 1))
+        """Return the key's lanes as an array; an ordinary key has just lane 0."""
+        return F.sequence(F.lit(0), self._lanes() - 1)
+
+    def _lanes(self) -> Column:
+        """Return the key's number of lanes. The numbers double, so a few set lookups find it."""
+        number = F.lit(1)
+        for size in set(self.lanes_of_hash.values()):
+            hashes = [key_hash for key_hash, lanes in self.lanes_of_hash.items() if lanes == size]
+            number = F.when(F.xxhash64(*self.keys).isin(hashes), size).otherwise(number)
+        return number
 
 
 def lookup(
@@ -93,10 +121,9 @@ def lookup(
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(partners, list(keys), how)
-    lane = F.when(hot.holds_row(), hot.any_lane(rows)).otherwise(0)
-    lanes = F.when(hot.holds_row(), hot.all_lanes()).otherwise(F.array(F.lit(0)))
-    spread = rows.withColumn("_lane", lane)
-    return spread.join(partners.withColumn("_lane", F.explode(lanes)), [*keys, "_lane"], how).drop("_lane")
+    spread = rows.withColumn("_lane", hot.any_lane(rows))
+    copied = partners.withColumn("_lane", F.explode(hot.all_lanes()))
+    return spread.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def lookup_settings(rows: DataFrame, settings: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -106,6 +133,21 @@ def lookup_settings(rows: DataFrame, settings: DataFrame, keys: Sequence[str], h
     return lookup(rows, settings, keys, how)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Hash the key columns; with no key columns all rows form one group."""
-    return F.xxhash64(*keys) if keys else F.lit(0)
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys) -> DataFrame:
+    """Add aggregates over the rows with the same ``keys``, which must not be null, to each of those rows.
+
+    A window does that in one shuffle but gathers each group in one task, so with ``hot`` keys the groups
+    are aggregated and looked up instead.
+    """
+    if not hot:
+        return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup(rows, groups, keys, "inner", hot)
+
+
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_ROWS_WORTH_SPLITTING)))
+
+
+def _sample_rate(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLES_PER_HOT_KEY / _least_hot_rows(spark))

@@ -9,7 +9,6 @@ from changewatch.functions.ticks import SlidingWindow, shifted
 from changewatch.functions.tokens import tokens
 from changewatch.operators import counting
 from changewatch.operators.ordered import OrderedScan, total
-from changewatch.sources.folders import materialize
 
 
 def state_growth(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:
@@ -22,7 +21,7 @@ def state_growth(lines: DataFrame, window: SlidingWindow, threshold: int) -> Dat
     is_new = before == 0
     crosses = (before <= max(threshold, 0)) & (F.col("running_count") > threshold)
     gains = (
-        counting.running_counts(lines, window)
+        counting.running_counts(counting.pane_counts(lines, window), window)
         .groupBy("tick")
         .agg(
             F.count_if(is_new).alias("new_tokens"),
@@ -41,7 +40,7 @@ def state_growth(lines: DataFrame, window: SlidingWindow, threshold: int) -> Dat
     timeline = _all_ticks(lines, window).join(gains, "tick", "left").fillna(0)
     return (
         OrderedScan.hourly("tick")
-        .running(materialize(timeline, "state-gains"), totals)
+        .running(timeline, totals)
         .select("tick", "known_tokens", "new_tokens", "active_tokens", "anomalous_tokens", "key_bytes", "running_total")
     )
 
@@ -61,7 +60,8 @@ def top_tokens(lines: DataFrame, window: SlidingWindow, places: int) -> DataFram
     Spark cuts each task's rows to the leading ``places`` per tick before it shuffles them for the ranking.
     """
     place = F.row_number().over(Window.partitionBy("tick").orderBy(F.desc("cnt"), "token"))
-    leaders = counting.window_counts(lines, window).withColumn("place", place).where(F.col("place") <= places)
+    counts = counting.window_counts(counting.pane_counts(lines, window), window)
+    leaders = counts.withColumn("place", place).where(F.col("place") <= places)
     sizes = (
         lines.withColumn("occurrences", F.size(tokens(F.col("line"))))
         .select(F.explode(window.ticks_holding(F.col("ts"))).alias("tick"), "occurrences")
@@ -72,9 +72,7 @@ def top_tokens(lines: DataFrame, window: SlidingWindow, places: int) -> DataFram
     return leaders.join(sizes, "tick").select("tick", "place", "token", "cnt", share)
 
 
-def token_spikes(
-    lines: DataFrame, window: SlidingWindow, threshold: int, baseline_ms: int, factor: int
-) -> DataFrame:
+def token_spikes(lines: DataFrame, window: SlidingWindow, threshold: int, baseline_ms: int, factor: int) -> DataFrame:
     """Return windows in which a token runs at over ``factor`` times its rate in the ``baseline_ms`` before.
 
     Ticks too early to have a whole baseline are left out.
@@ -89,7 +87,7 @@ def token_spikes(
         .rangeBetween(window.slide_ms - reach_ms, -window.window_ms)
     )
     counts = (
-        counting.panes_by_tick(counting.pane_counts(lines, window), window)
+        counting.panes_by_tick(counting.panes_above(lines, window, threshold), window)
         .groupBy("token", "tick")
         .agg(F.sum("cnt").alias("cnt"), F.sum(newest_slide).alias("newest_slide"))
         .withColumn("baseline", F.coalesce(F.sum("newest_slide").over(baseline_ticks), F.lit(0)))
@@ -107,9 +105,8 @@ def threshold_sweep(lines: DataFrame, window: SlidingWindow, thresholds: Sequenc
     A running count is weighted by the number of ticks it lasts, so idle ticks are counted, not listed.
     """
     until = counting.holds_until(window, counting.final_tick(lines, window))
-    running = counting.running_counts(lines, window).withColumn(
-        "lasts", window.slides_between(F.col("tick"), until) + 1
-    )
+    running = counting.running_counts(counting.panes_above(lines, window, min(thresholds)), window)
+    running = running.withColumn("lasts", window.slides_between(F.col("tick"), until) + 1)
     bases = {"window": (F.col("cnt"), F.lit(1)), "running": (F.col("running_count"), F.col("lasts"))}
     per_token, outcomes = [], []
     for basis, (measure, ticks) in bases.items():

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions.calls import COLUMN
-from changewatch.operators.ordered import OrderedScan, total
+from changewatch.operators.ordered import OrderedScan, in_key_order, total
 from changewatch.operators.skew import lookup_settings
 
 # What a value must look like, as a whole, to be read as each type.
@@ -27,13 +27,13 @@ def retained_versions(cells: DataFrame, families: DataFrame, now_ms: int) -> Dat
     dropping them first leaves the numbers of the others as they are.
     """
     oldest_kept_ms = F.try_subtract(F.lit(now_ms), F.try_multiply("ttl_seconds", F.lit(1000)))
-    versions = (
-        lookup_settings(cells, families, ["family"])
-        .where(oldest_kept_ms.isNull() | (F.col("ts_ms") >= oldest_kept_ms))
-        .groupBy(*COLUMN, "ts_ms", "max_versions")
-        .agg(F.max("value").alias("value"))
-    )
-    scan = OrderedScan.plan(cells, COLUMN, "ts_ms")
+    is_alive = oldest_kept_ms.isNull() | (F.col("ts_ms") >= oldest_kept_ms)
+    alive = lookup_settings(cells, families, ["family"]).where(is_alive)
+    return in_key_order(alive, COLUMN, "ts_ms", _newest_versions)
+
+
+def _newest_versions(cells: DataFrame, scan: OrderedScan) -> DataFrame:
+    versions = cells.groupBy(*COLUMN, "ts_ms", "max_versions").agg(F.max("value").alias("value"))
     return (
         scan.running(versions, {"version_no": total(F.lit(1))}, backwards=True)
         .where(F.col("max_versions").isNull() | (F.col("version_no") <= F.col("max_versions")))

@@ -11,8 +11,12 @@ from changewatch.sources.outputs import replace_json_changes, replace_table, rep
 
 def render_and_log(changes: DataFrame, target: str) -> DataFrame:
     """Write each call once, to ``messages`` if it can be rendered and else to ``rejected_calls``."""
+    _quarantine_rejected(changes, target)
+    return replace_table(encoding.each_once(encoding.render_calls(changes)), target, "messages")
+
+
+def _quarantine_rejected(changes: DataFrame, target: str) -> None:
     replace_table(encoding.each_once(encoding.rejected_calls(changes)), target, "rejected_calls")
-    return replace_table(encoding.render_calls(encoding.each_once(changes)), target, "messages")
 
 
 def encode_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -57,15 +61,18 @@ def bootstrap_feed(spark: SparkSession, source: str, target: str | None = None)
 def write_sink_logs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write each connection's text log, banner first, and return its lines as read back.
 
-    Writes ``logs`` as text, beside the ``messages`` and ``rejected_calls`` of ``encode_changes``.
+    Writes ``logs`` as text. Calls that cannot be rendered go to ``rejected_calls``.
     """
     target = target_folder(spark, target)
+    changes = read_table(spark, source, "change_events")
+    _quarantine_rejected(changes, target)
     messages = encoding.with_banners(
-        encoding.as_wire_messages(render_and_log(read_table(spark, source, "change_events"), target)),
+        encoding.as_wire_messages(encoding.render_calls(changes)),
         read_table(spark, source, "sink_connections"),
         read_table(spark, source, "gateways"),
     )
-    return replace_text_log(framing.frame_lines(messages), target, "logs")
+    lines = framing.frame_lines(messages, spread_like=changes.withColumnRenamed("change_id", "seq"))
+    return replace_text_log(lines, target, "logs")
 
 
 def export_changes_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

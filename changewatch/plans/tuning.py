@@ -37,8 +37,8 @@ def burst_episodes(
     spark: SparkSession, source: str, *, window: SlidingWindow = WATCH_WINDOW, threshold: int = THRESHOLD
 ) -> DataFrame:
     """Merge consecutive windows in which a token is above the threshold into episodes with a peak."""
-    counts = counting.window_counts(read_table(spark, source, "feed_lines"), window)
-    return runs.burst_episodes(counts, window, threshold)
+    panes = counting.pane_counts(read_table(spark, source, "feed_lines"), window)
+    return runs.burst_episodes(counting.window_counts(panes, window), window, threshold)
 
 
 def top_tokens_per_window(

@@ -27,12 +27,12 @@ def token_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def window_counts(spark: SparkSession, source: str, *, window: SlidingWindow = WATCH_WINDOW) -> DataFrame:
     """Count each token in every sliding window that holds it."""
-    return counting.window_counts(read_table(spark, source, "feed_lines"), window)
+    return counting.window_counts(counting.pane_counts(read_table(spark, source, "feed_lines"), window), window)
 
 
 def running_counts(spark: SparkSession, source: str, *, window: SlidingWindow = WATCH_WINDOW) -> DataFrame:
     """Give each token's window count and running count at the ticks whose window holds it."""
-    return counting.running_counts(read_table(spark, source, "feed_lines"), window)
+    return counting.running_counts(counting.pane_counts(read_table(spark, source, "feed_lines"), window), window)
 
 
 def running_counts_every_tick(spark: SparkSession, source: str, *, window: SlidingWindow = WATCH_WINDOW) -> DataFrame:
@@ -41,7 +41,8 @@ def running_counts_every_tick(spark: SparkSession, source: str, *, window: Slidi
     The result has about as many rows as tokens times ticks; ``state_growth`` tells how many beforehand.
     """
     lines = read_table(spark, source, "feed_lines")
-    return counting.fill_idle_ticks(counting.running_counts(lines, window), window, counting.final_tick(lines, window))
+    running = counting.running_counts(counting.pane_counts(lines, window), window)
+    return counting.fill_idle_ticks(running, window, counting.final_tick(lines, window))
 
 
 def anomalies(

@@ -34,6 +34,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and leave the caller's session as it was found."""

@@ -1,9 +1,9 @@
-"""Parquet tables that change in numbered commits, so that a repeated write does no harm.
+"""Parquet tables that ``foreachBatch`` can append to, upsert into and write twice without harm.
 
-Each commit is a folder of its own that counts only once Spark has marked it complete. A micro-batch
-reads the commits before its own number and writes its own, so replaying it after a crash gives the same
-table. Writing costs what changed, not what is stored; small commits are merged as they pile up, so
-reading opens a logarithmic number of folders. A table has one writer at a time.
+Plain Parquet has no transactions, so each micro-batch writes a folder of its own, which counts once Spark
+has marked it complete. A batch reads the commits before its own number and writes its own, so replaying it
+after a crash gives the same table. Writing costs what changed, not what is stored, and small commits are
+merged as they pile up, so reading opens few folders. A table has one writer at a time.
 """
 
 import re
@@ -19,56 +19,57 @@ from changewatch.sources.folders import Folder
 from changewatch.sources.inputs import no_rows
 
 FOLDERS_PER_MERGE = 16
-_FOLDER_NAME = re.compile(r"commits-(\d+)-(\d+)-tier(\d+)")
+_FOLDER_NAME = re.compile(r"commits-(\d+)-(\d+)-merges(\d+)")
 
 
 class _Span(NamedTuple):
-    """A folder with the commits ``first`` through ``last``, whose rows have been merged ``tier`` times."""
+    """A folder with the commits ``first`` through ``last``, whose rows have been through ``merges`` merges."""
 
     first: int
     last: int
-    tier: int = 0
+    merges: int = 0
+
+    def folder(self, table_path: str) -> str:
+        return f"{table_path}/commits-{self.first:010d}-{self.last:010d}-merges{self.merges}"
+
+
+def _spans(spark: SparkSession, path: str, before: int | None = None) -> Iterator[_Span]:
+    """Yield the fewest complete folders that hold a table's commits below ``before``, newest first."""
+    names = filter(None, map(_FOLDER_NAME.fullmatch, Folder(spark, path).names()))
+    spans = [_Span(*map(int, name.groups())) for name in names]
+    for span in sorted(spans, key=lambda span: (-span.last, span.first)):
+        if (before is None or span.last < before) and Folder(spark, span.folder(path)).holds("_SUCCESS"):
+            yield span
+            before = span.first
 
 
 class CommitTable:
-    """What the three kinds of table share: finding, reading and writing commit folders."""
+    """What all kinds of table share. ``layout`` is stored with the rows and tells a reader the kind."""
 
-    def __init__(self, path: str, schema: str):
+    def __init__(self, path: str, schema: str | StructType, **layout: bool | list[str]):
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         self.path = path
-        self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, _commit BIGINT, _deleted BOOLEAN"
+        self.columns = [field.name for field in fields]
+        self._stored_schema = StructType([*fields]).add("_commit", "long", metadata=layout).add("_deleted", "boolean")
         self._written: set[_Span] = set()
         self._superseded: list[_Span] = []
 
     def next_commit(self, spark: SparkSession, before: int | None = None) -> int:
         """Return the number after the latest commit, or 0 if there is none."""
-        return next((span.last + 1 for span in self._spans(spark, before)), 0)
-
-    def _spans(self, spark: SparkSession, before: int | None) -> Iterator[_Span]:
-        """Yield the fewest complete folders that hold the commits below ``before``, newest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, Folder(spark, self.path).names()))
-        spans = [_Span(*map(int, name.groups())) for name in names]
-        for span in sorted(spans, key=lambda span: (-span.last, span.first)):
-            if (before is None or span.last < before) and Folder(spark, self._folder(span)).holds("_SUCCESS"):
-                yield span
-                before = span.first
-
-    def _folder(self, span: _Span) -> str:
-        return f"{self.path}/commits-{span.first:010d}-{span.last:010d}-tier{span.tier}"
+        return next((span.last + 1 for span in _spans(spark, self.path, before)), 0)
 
     def _scan(self, spark: SparkSession, spans: Sequence[_Span]) -> DataFrame:
         if not spans:
             return no_rows(spark, self._stored_schema)
-        return spark.read.schema(self._stored_schema).parquet(*map(self._folder, spans))
+        return spark.read.schema(self._stored_schema).parquet(*(span.folder(self.path) for span in spans))
 
     def _commit(self, rows: DataFrame, commit: int, deleted: Column | bool = False) -> None:
-        marks = [F.lit(commit).cast("bigint").alias("_commit"), F.lit(deleted).alias("_deleted")]
-        typed = rows.select(*self.columns, *marks).to(StructType.fromDDL(self._stored_schema))
-        self._store(typed, _Span(commit, commit))
+        marked = rows.withColumns({"_commit": F.lit(commit), "_deleted": F.lit(deleted)})
+        self._store(marked.to(self._stored_schema), _Span(commit, commit))
 
     def _store(self, rows: DataFrame, span: _Span) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(span))
+        writer.parquet(span.folder(self.path))
         self._written.add(span)
 
     def _supersede(self, spark: SparkSession, spans: Sequence[_Span]) -> None:
@@ -77,7 +78,7 @@ class CommitTable:
         The delay lets running readers finish. Folders left by an earlier run are never removed.
         """
         for span in self._written.intersection(self._superseded):
-            Folder(spark, self._folder(span)).remove()
+            Folder(spark, span.folder(self.path)).remove()
             self._written.remove(span)
         self._superseded = list(spans)
 
@@ -85,22 +86,28 @@ class CommitTable:
 class SnapshotTable(CommitTable):
     """A table of which every commit holds the whole content."""
 
+    def __init__(self, path: str, schema: str | StructType):
+        super().__init__(path, schema, is_snapshot=True)
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        return self._scan(spark, list(islice(self._spans(spark, before), 1))).select(self.columns)
+        return self._scan(spark, list(islice(_spans(spark, self.path, before), 1))).select(self.columns)
 
     def write(self, rows: DataFrame, commit: int) -> None:
         spark = rows.sparkSession
         self._commit(rows, commit)
-        self._supersede(spark, list(islice(self._spans(spark, commit), 1)))
+        self._supersede(spark, list(islice(_spans(spark, self.path, commit), 1)))
 
 
 class LogTable(CommitTable):
-    """A table of which each commit holds only changes. Merged folders are sorted by ``sort_by``, so that
-    a reader who filters on that column skips most of them."""
+    """A table of which each commit holds only changes.
 
-    def __init__(self, path: str, schema: str, sort_by: Sequence[str] = ()):
-        super().__init__(path, schema)
-        self._sort_by = list(sort_by) or self.columns[:2]
+    Merged folders are sorted by the ``key``, or else by the first two columns, so that a reader who filters
+    on the leading one skips most files.
+    """
+
+    def __init__(self, path: str, schema: str | StructType, key: Sequence[str] = ()):
+        super().__init__(path, schema, key=list(key))
+        self.key = list(key)
 
     def read(
         self, spark: SparkSession, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -109,7 +116,7 @@ class LogTable(CommitTable):
 
         ``narrow`` picks rows by their key straight from the files, ahead of any other work on them.
         """
-        spans = list(self._spans(spark, before))
+        spans = list(_spans(spark, self.path, before))
         rows = self._scan(spark, spans)
         if narrow and spans:
             rows = narrow(rows)
@@ -117,7 +124,7 @@ class LogTable(CommitTable):
 
     def written_since(self, spark: SparkSession, commit: int, before: int | None = None) -> DataFrame:
         """Return the rows that ``commit`` and those after it added or changed."""
-        spans = takewhile(lambda span: span.last >= commit, self._spans(spark, before))
+        spans = takewhile(lambda span: span.last >= commit, _spans(spark, self.path, before))
         rows = self._scan(spark, list(spans))
         return rows.where((F.col("_commit") >= commit) & ~F.col("_deleted")).select(self.columns)
 
@@ -129,12 +136,13 @@ class LogTable(CommitTable):
         self._merge_before(rows.sparkSession, commit)
 
     def _merge_before(self, spark: SparkSession, commit: int) -> None:
-        """Merge a full tier of folders. The newest commit may yet be replayed, so it takes no part."""
-        for tier, same_tier in groupby(self._spans(spark, commit), key=lambda span: span.tier):
-            spans = list(same_tier)
+        """Merge a full run of like folders. The newest commit may yet be replayed, so it takes no part."""
+        order = self.key or self.columns[:2]
+        for merges, alike in groupby(_spans(spark, self.path, commit), key=lambda span: span.merges):
+            spans = list(alike)
             if len(spans) >= FOLDERS_PER_MERGE:
-                rows = self._resolve(self._scan(spark, spans).repartitionByRange(*self._sort_by))
-                self._store(rows.sortWithinPartitions(*self._sort_by), _Span(spans[-1].first, spans[0].last, tier + 1))
+                rows = self._resolve(self._scan(spark, spans).repartitionByRange(*order))
+                self._store(rows.sortWithinPartitions(*order), _Span(spans[-1].first, spans[0].last, merges + 1))
                 self._supersede(spark, spans)
                 return
 
@@ -149,10 +157,6 @@ class AppendTable(LogTable):
 class UpsertTable(LogTable):
     """A table with one row per ``key``, in which the latest commit to mention a key decides."""
 
-    def __init__(self, path: str, schema: str, key: Sequence[str]):
-        super().__init__(path, schema, sort_by=key)
-        self.key = list(key)
-
     def upsert(self, rows: DataFrame, commit: int, delete_where: Column | bool = False) -> None:
         """Store ``rows``, one per key; the keys of those that meet ``delete_where`` are deleted instead."""
         self._commit(rows, commit, delete_where)
@@ -170,3 +174,15 @@ class UpsertTable(LogTable):
     def _resolve(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """Return the current content of any Parquet table that a job wrote, also while the job is running."""
+    newest = next(_spans(spark, path), None)
+    if newest is None:
+        return spark.read.parquet(path)
+    *fields, commit, _ = spark.read.parquet(newest.folder(path)).schema
+    layout, schema = commit.metadata, StructType(fields)
+    if layout.get("is_snapshot"):
+        return SnapshotTable(path, schema).read(spark)
+    return (UpsertTable(path, schema, layout["key"]) if layout["key"] else AppendTable(path, schema)).read(spark)

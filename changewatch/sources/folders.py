@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_tables: ContextVar[list["Folder"] | None] = ContextVar("scratch_tables", default=None)
+_scratch_folders: ContextVar[list["Folder"] | None] = ContextVar("scratch_folders", default=None)
 
 
 class Folder:
@@ -35,6 +35,9 @@ class Folder:
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
 
@@ -55,42 +58,42 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def _scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder inside the shared one, to last as long as the ``scratch_scope`` or the application."""
+    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder, scope = Folder(spark, path), _scratch_folders.get()
+    folder.create()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return path
 
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
-    """Return ``target``, or a new folder for a job that is run only for the frame it returns."""
-    return target or new_folder(spark, "output")
+    """Return ``target``. A job that is run only for the frame it returns gets a scratch folder instead."""
+    return target or _scratch_folder(spark, "output")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a new table in the shared folder and return a scan of that table.
+    """Compute ``rows`` once into a scratch table in the shared folder and return a scan of that table.
 
     This cuts the lineage, survives the loss of executors, and tells Spark the true size of the rows, so
-    that it broadcasts them only if they are small. The table is removed when the enclosing
-    ``scratch_scope`` ends, or else when the application does.
+    that it broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    scope = _scratch_tables.get()
-    if scope is None:
-        Folder(spark, path).remove_on_exit()
-    else:
-        scope.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    path = _scratch_folder(rows.sparkSession, label)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` made inside the block, so endless streams leave none behind."""
+    """Remove the scratch tables that were made inside the block, so endless streams leave none behind."""
     made: list[Folder] = []
-    token = _scratch_tables.set(made)
+    token = _scratch_folders.set(made)
     try:
         yield
     finally:
-        _scratch_tables.reset(token)
+        _scratch_folders.reset(token)
         for folder in made:
             folder.remove()

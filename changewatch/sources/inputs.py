@@ -71,7 +71,7 @@ def stream_text_chunks(spark: SparkSession, folder: str, **options: str | int) -
     )
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return an empty frame that the optimizer knows to be empty, so joins and unions with it vanish."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(nulls).limit(0)

@@ -26,7 +26,11 @@ def stream_window_counts(
     """Keep ``window_counts`` current: each token's count in every sliding window, open ones included."""
     job = StreamJob(spark, source, target, pace)
     counts = _count_table(job)
-    job.process("feed_lines", lambda batch: add_counts(batch, counts, counting.window_counts(batch.rows, window), "cnt"))
+
+    def count(batch: MicroBatch) -> None:
+        add_counts(batch, counts, counting.window_counts(counting.pane_counts(batch.rows, window), window), "cnt")
+
+    job.process("feed_lines", count)
     return counts.read(spark)
 
 
@@ -51,23 +55,24 @@ def stream_event_time_counts(
     set_aside = AppendTable(job.path("set_aside_lines"), f"{line}, reason STRING")
     counted = UpsertTable(job.path("state/counted_lines"), line, ["batch_end", "line_id"])
     cutoffs = UpsertTable(job.path("state/cutoffs"), "batch_end TIMESTAMP, cutoff TIMESTAMP", ["batch_end"])
+    interval_ms, is_set_aside = pace.batch_interval_ms, F.col("reason").isNotNull()
 
     def count(batch: MicroBatch) -> None:
-        lines = paging.with_batch_end(batch.rows, pace.batch_interval_ms)
+        lines = paging.with_batch_end(batch.rows, interval_ms)
         old_cutoffs = batch.stored(cutoffs)
-        new_cutoffs = batch.cache(lateness.raise_cutoffs(old_cutoffs, lines, pace.batch_interval_ms, allowed_lateness_ms))
+        new_cutoffs = batch.cache(lateness.raise_cutoffs(old_cutoffs, lines, interval_ms, allowed_lateness_ms))
         cutoffs.replace(old_cutoffs, new_cutoffs, batch.commit)
 
-        is_set_aside = F.col("reason").isNotNull()
         judged = lateness.with_verdict(lines, new_cutoffs)
-        judged_again = lateness.with_verdict(batch.stored_for(counted, batch.written(cutoffs), ["batch_end"]), new_cutoffs)
-        overtaken = judged_again.where(is_set_aside)
+        in_doubt = batch.stored_for(counted, batch.written(cutoffs), ["batch_end"])
+        overtaken = lateness.with_verdict(in_doubt, new_cutoffs).where(is_set_aside)
         changes = judged.where(~is_set_aside).unionByName(overtaken)
 
         set_aside.append(judged.where(is_set_aside).unionByName(overtaken), batch.commit)
         counted.upsert(changes, batch.commit, delete_where=is_set_aside)
-        weighted = changes.select(F.col("sent_at").alias("ts"), "line", F.when(is_set_aside, -1).otherwise(1).alias("weight"))
-        add_counts(batch, counts, counting.window_counts(weighted, window, "weight"), "cnt")
+        weighted = changes.withColumns({"ts": F.col("sent_at"), "weight": F.when(is_set_aside, -1).otherwise(1)})
+        panes = counting.pane_counts(weighted, window, "weight")
+        add_counts(batch, counts, counting.window_counts(panes, window), "cnt")
 
     job.process("feed_lines", count)
     return counts.read(spark)

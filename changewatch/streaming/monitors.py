@@ -31,9 +31,8 @@ def stream_hot_rows(
     table = UpsertTable(
         job.path("hot_rows"), "row_key STRING, tick TIMESTAMP, mutations BIGINT, deletes BIGINT, conn_count BIGINT", key
     )
-    seen = AppendTable(
-        job.path("state/mutations"), "tick TIMESTAMP, row_key STRING, change_id BIGINT, conn_id BIGINT, is_delete BOOLEAN"
-    )
+    mutation = "tick TIMESTAMP, row_key STRING, change_id BIGINT, conn_id BIGINT, is_delete BOOLEAN"
+    seen = AppendTable(job.path("state/mutations"), mutation)
 
     def count(batch: MicroBatch) -> None:
         seen.append(load.by_tick(load.mutations(batch.rows), window), batch.commit)
@@ -55,13 +54,14 @@ def stream_gateway_silences(
     is one row per unbroken stretch of a gateway's activity.
     """
     job = StreamJob(spark, source, target, pace)
-    table = SnapshotTable(job.path("silences"), "gateway_id BIGINT, last_seen TIMESTAMP, resumed_at TIMESTAMP, site STRING")
+    schema = "gateway_id BIGINT, last_seen TIMESTAMP, resumed_at TIMESTAMP, site STRING"
+    table = SnapshotTable(job.path("silences"), schema)
     activity = SnapshotTable(job.path("state/activity"), "gateway_id BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP")
 
     def check(batch: MicroBatch) -> None:
         activity.write(runs.merge_activity(batch.stored(activity), batch.rows, silence_ms), batch.commit)
-        spans, gateways = activity.read(batch.spark, batch.commit + 1), read_table(batch.spark, source, "gateways")
-        table.write(runs.silences(spans, gateways, silence_ms), batch.commit)
+        gateways = read_table(batch.spark, source, "gateways")
+        table.write(runs.silences(batch.updated(activity), gateways, silence_ms), batch.commit)
 
     job.process("feed_lines", check)
     return table.read(spark)

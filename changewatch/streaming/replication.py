@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.functions import calls
 from changewatch.functions.calls import COLUMN
-from changewatch.operators import decoding, history, replica
+from changewatch.operators import decoding, replica
 from changewatch.sources.commits import UpsertTable
 from changewatch.sources.folders import materialize
 from changewatch.sources.inputs import STORED_CELL, read_table
@@ -23,22 +22,23 @@ def stream_apply_changes(
     """
     job = StreamJob(spark, source, target, pace)
     table = UpsertTable(job.path("replica"), replica.REPLICA_CELL, COLUMN)
-    state = UpsertTable(job.path("state/events"), f"{replica.REPLICA_CELL}, op STRING", [*COLUMN, "change_id"])
-    is_write = calls.op_in(calls.UPDATE)
+    state = UpsertTable(job.path("state/events"), replica.EVENT, [*COLUMN, "change_id"])
 
-    if state.next_commit(spark) == INITIAL_COMMIT:
-        table.upsert(replica.current_cells(replica.as_versions(read_table(spark, source, "source_cells"))), INITIAL_COMMIT)
-        state.upsert(table.read(spark).withColumn("op", F.lit(calls.UPDATE)), INITIAL_COMMIT)
+    def cells_of(events: DataFrame) -> DataFrame:
+        return replica.current_cells(events.where(replica.is_write()))
 
     def apply(batch: MicroBatch) -> None:
-        arrived = materialize(replica.writes_and_deletes(batch.rows), "arrived-events")
+        arrived = materialize(replica.feed_events(batch.rows), "arrived-events")
         old = materialize(batch.stored_for(state, arrived, ["row_key"]), "stored-events")
-        events = old.unionByName(arrived)
-        survivors = materialize(replica.unerased(events.where(is_write), events.where(~is_write)), "surviving-events")
-        writes, deletes = survivors.where(is_write), survivors.where(~is_write)
-        state.replace(old, history.possible_successors(writes).unionByName(deletes.distinct()), batch.commit)
-        table.replace(replica.current_cells(old.where(is_write)), replica.current_cells(writes), batch.commit)
+        survivors = replica.one_per_change(replica.surviving_events(old.unionByName(arrived)))
+        new = materialize(survivors, "surviving-events")
+        state.replace(old, new, batch.commit)
+        table.replace(cells_of(old), cells_of(new), batch.commit)
 
+    if state.next_commit(spark) == INITIAL_COMMIT:
+        export = replica.as_versions(read_table(spark, source, "source_cells"))
+        table.upsert(replica.current_cells(export), INITIAL_COMMIT)
+        state.upsert(replica.as_writes(table.read(spark)), INITIAL_COMMIT)
     job.process("change_events", apply)
     return table.read(spark)
 

@@ -13,13 +13,14 @@ from changewatch.sources.folders import Folder, scratch_scope, target_folder
 from changewatch.sources.inputs import no_rows, stream_table
 from changewatch.streaming.state import MicroBatch
 
-# Used unless the session says otherwise. RocksDB keeps state off the heap, and Parquet's default
-# timestamp encoding has no statistics, without which a filter on time could skip no file.
+# Used unless the session says otherwise. RocksDB keeps state off the heap; counting its rows would cost a
+# read per write. Parquet's default timestamp encoding has no statistics, so a filter on time could skip no file.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -89,7 +90,7 @@ class StreamJob:
     def read_files(self, rows: DataFrame, name: str) -> DataFrame:
         """Read back what ``to_files`` has written."""
         if not Folder(self.spark, self.path(name)).names():
-            return no_rows(self.spark, rows.schema.simpleString())
+            return no_rows(self.spark, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def run(self, *writers: DataStreamWriter) -> None:

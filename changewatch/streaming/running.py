@@ -1,4 +1,9 @@
-"""Running counts of a stream of lines, which stay exact when lines are stored late."""
+"""Running counts of a stream of lines, which stay exact when lines are stored late.
+
+Two things are kept: a log of token counts per pane, and one total per token, the sum of all its window
+counts. From a token's total its running counts follow backwards, so a batch reads the log only as far back
+as its own oldest line, and only the few tokens whose total is above the threshold are put in order at all.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,26 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import SlidingWindow, at
-from changewatch.functions.tokens import tokens
 from changewatch.operators import counting
-from changewatch.sources.commits import UpsertTable
+from changewatch.sources.commits import AppendTable, UpsertTable
 from changewatch.sources.outputs import replace_table
 from changewatch.streaming.runner import StreamJob
-from changewatch.streaming.state import INITIAL_COMMIT, FeedClock, MicroBatch, time_span_us
+from changewatch.streaming.state import INITIAL_COMMIT, FeedClock, MicroBatch, time_span_ms
 
-TOKEN_TOTAL = "token STRING, total BIGINT"
+_TOKEN_TOTAL = "token STRING, total BIGINT"
 _HISTORY_TOTALS = "state/history_totals"
 
 
-def running_count_table(job: StreamJob) -> UpsertTable:
-    return UpsertTable(job.path("running_counts"), counting.RUNNING_COUNT, ["tick", "token"])
-
-
 @dataclass(frozen=True)
 class ClosedTicks:
     """What a micro-batch has to report: it closed the ticks after ``after_ms`` through ``through_ms``.
 
-    ``counts`` has the running counts at those ticks, and those at earlier ticks that late lines changed.
+    ``counts`` has the running counts above the threshold at those ticks, and those at earlier ticks that
+    late lines changed.
     """
 
     counts: DataFrame
@@ -35,35 +36,29 @@ class ClosedTicks:
 
 
 class RunningCounts:
-    """Follows ``feed_lines`` and keeps the table ``running_counts`` current.
+    """Follows ``feed_lines`` and keeps the running counts above a threshold current in ``running_counts``.
 
-    Spark's state store holds one number per token, the sum of all its window counts. With that, a batch
-    can work out running counts backwards from the newest tick, and reads the table only as far back as its
-    oldest line. Its cost does not depend on how long the job has run or how many tokens it has seen.
+    The totals live in Spark's state store, so the cost of a batch depends neither on how long the job has
+    run nor on how many tokens it has seen.
     """
 
-    def __init__(self, job: StreamJob, window: SlidingWindow):
+    def __init__(self, job: StreamJob, window: SlidingWindow, threshold: int):
         self._job = job
         self._window = window
-        self._table = running_count_table(job)
+        self._threshold = threshold
+        self._panes = AppendTable(job.path("state/panes"), counting.PANE_COUNT)
+        self._counts = UpsertTable(job.path("running_counts"), counting.RUNNING_COUNT, ["tick", "token"])
         self._clock = FeedClock(job.path("state/clock"))
-        self._lines = job.stream("feed_lines")
+        self._lines = job.stream("feed_lines").select("ts", "line")
         self._gains = self._token_gains(self._lines)
 
     def start_from(self, lines: DataFrame, cutover_ms: int) -> None:
         """Take the ``lines`` before the cutover from a batch run, made once, and stream only the others."""
-        spark, cutover = self._job.spark, at(cutover_ms)
-        if not self._clock.is_set(spark):
-            history = lines.where(F.col("ts") < cutover)
-            replace_table(_summed(self._token_gains(history)), self._job.target, _HISTORY_TOTALS)
-            recent = history.where(F.col("ts") >= at(cutover_ms - self._window.window_ms))
-            open_counts = counting.window_counts(recent, self._window).where(F.col("tick") > cutover)
-            totals = spark.read.schema(TOKEN_TOTAL).parquet(self._job.path(_HISTORY_TOTALS))
-            self._table.upsert(counting.revised_counts(open_counts.limit(0), open_counts, totals), INITIAL_COMMIT)
-            self._clock.set(spark, cutover_ms * 1000, INITIAL_COMMIT)
-        self._lines = self._lines.where(F.col("ts") >= cutover)
+        if not self._clock.is_set(self._job.spark):
+            self._save_history(lines.where(F.col("ts") < at(cutover_ms)), cutover_ms)
+        self._lines = self._lines.where(F.col("ts") >= at(cutover_ms))
         # As a second source, the saved totals enter the state store with the first micro-batch.
-        saved = spark.readStream.schema(TOKEN_TOTAL).parquet(self._job.path(_HISTORY_TOTALS))
+        saved = self._job.spark.readStream.schema(_TOKEN_TOTAL).parquet(self._job.path(_HISTORY_TOTALS))
         self._gains = self._token_gains(self._lines).union(saved)
 
     def follow(self, report: Callable[[MicroBatch, ClosedTicks], None]) -> None:
@@ -73,33 +68,86 @@ class RunningCounts:
             rows = batch.cache(batch.rows)
             lines = rows.where(F.col("ts").isNotNull()).select("ts", "line")
             totals = rows.where(F.col("ts").isNull()).select("token", "total")
-            span = time_span_us(lines)
+            span = time_span_ms(lines)
             if span:
-                report(batch, self._revise(batch, lines, totals, *span))
+                self._revise(batch, lines, totals, span.earliest_ms)
+                report(batch, self._close_ticks(batch, *span))
 
         # One query carries both the changed totals and the lines that changed them.
-        both = _summed(self._gains).unionByName(self._lines.select("ts", "line"), allowMissingColumns=True)
+        both = self._high(_summed(self._gains)).unionByName(self._lines, allowMissingColumns=True)
         self._job.run(self._job.to_batches(both, advance))
 
-    def _revise(self, batch: MicroBatch, lines: DataFrame, totals: DataFrame, earliest_us: int, latest_us: int) -> ClosedTicks:
+    def _save_history(self, history: DataFrame, cutover_ms: int) -> None:
+        """Store the totals, and the panes and counts of the windows that are still open at the cutover."""
+        spark, cutover = self._job.spark, at(cutover_ms)
+        totals = replace_table(_summed(self._token_gains(history)), self._job.target, _HISTORY_TOTALS)
+        recent = history.where(F.col("ts") >= at(cutover_ms - self._window.window_ms))
+        self._panes.append(counting.pane_counts(recent, self._window), INITIAL_COMMIT)
+        panes = self._panes.read(spark)
+        open_counts = self._high_counts(panes.limit(0), panes, self._high(totals)).where(F.col("tick") > cutover)
+        self._counts.upsert(open_counts, INITIAL_COMMIT)
+        self._clock.set(spark, cutover_ms, INITIAL_COMMIT)
+
+    def _revise(self, batch: MicroBatch, lines: DataFrame, totals: DataFrame, earliest_ms: int) -> None:
+        self._panes.append(counting.pane_counts(lines, self._window), batch.commit)
+        stored = batch.stored(self._panes).where(F.col("last_tick") > at(earliest_ms))
+        self._counts.upsert(self._high_counts(stored, batch.written(self._panes), totals), batch.commit)
+
+    def _close_ticks(self, batch: MicroBatch, earliest_ms: int, latest_ms: int) -> ClosedTicks:
+        before_ms, now_ms = self._clock.advance(batch, latest_ms)
+        after_ms = self._window.closed_tick_ms(earliest_ms if before_ms is None else before_ms)
+        through_ms = self._window.closed_tick_ms(now_ms)
         tick = F.col("tick")
-        unaffected_ms = self._window.closed_tick_ms(earliest_us // 1000)
-        stored = batch.stored(self._table).where(tick > at(unaffected_ms))
-        changes = counting.window_counts(lines, self._window)
-        self._table.upsert(counting.revised_counts(stored, changes, totals), batch.commit)
-
-        before_us, now_us = self._clock.advance(batch, latest_us)
-        after_ms = unaffected_ms if before_us is None else self._window.closed_tick_ms(before_us // 1000)
-        through_ms = self._window.closed_tick_ms(now_us // 1000)
-        corrected = batch.written(self._table).where(tick <= at(after_ms))
-        closing = self._table.read(batch.spark, batch.commit + 1).where((tick > at(after_ms)) & (tick <= at(through_ms)))
+        corrected = batch.written(self._counts).where(tick <= at(after_ms))
+        closing = batch.updated(self._counts).where((tick > at(after_ms)) & (tick <= at(through_ms)))
         return ClosedTicks(corrected.union(closing), after_ms, through_ms)
 
+    def _high(self, totals: DataFrame) -> DataFrame:
+        return totals.where(F.col("total") > self._threshold)
+
+    def _high_counts(self, stored: DataFrame, added: DataFrame, totals: DataFrame) -> DataFrame:
+        revised = counting.revised_counts(stored, added, totals, self._window)
+        return revised.where(F.col("running_count") > self._threshold)
+
     def _token_gains(self, lines: DataFrame) -> DataFrame:
-        """Return what each occurrence adds to its token's total: one for every window that holds it."""
-        ts = F.col("ts")
-        windows = self._window.slides_between(self._window.first_tick(ts), self._window.last_tick(ts)) + 1
-        return lines.select(F.explode(tokens(F.col("line"))).alias("token"), windows.alias("total"))
+        """Return what each occurrence adds to its token's total."""
+        weighed = counting.with_pane(lines, self._window).withColumn("total", counting.times_counted(self._window))
+        return counting.occurrences(weighed).select("token", "total")
+
+
+class RetractableCounts:
+    """Running counts of lines that are only made within a micro-batch, and that a later one may take back.
+
+    Such lines are no stream that could feed the state store, so the totals are a table.
+    """
+
+    def __init__(self, job: StreamJob, window: SlidingWindow, threshold: int):
+        self._window = window
+        self._threshold = threshold
+        self._panes = AppendTable(job.path("state/panes"), counting.PANE_COUNT)
+        self._totals = UpsertTable(job.path("state/totals"), f"{_TOKEN_TOTAL}, previous_total BIGINT", ["token"])
+
+    def add(self, batch: MicroBatch, lines: DataFrame) -> DataFrame | None:
+        """Take in ``(ts, line, weight)``; return the running counts that change, or None if none does.
+
+        Only tokens whose total is or was above the threshold are returned.
+        """
+        changes = counting.pane_counts(lines, self._window, "weight")
+        self._panes.append(changes.where(F.col("cnt") != 0), batch.commit)
+        added = batch.written(self._panes)
+        span = time_span_ms(added, "first_tick")
+        if not span:
+            return None
+
+        gains = added.select("token", (F.col("cnt") * counting.times_counted(self._window)).alias("total"))
+        held = batch.stored_for(self._totals, added, ["token"]).withColumn("previous_total", F.col("total"))
+        both = held.unionByName(gains, allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in ("total", "previous_total")]
+        self._totals.upsert(both.groupBy("token").agg(*sums), batch.commit)
+
+        totals = batch.written(self._totals).where(F.greatest("total", "previous_total") > self._threshold)
+        stored = batch.stored(self._panes).where(F.col("last_tick") >= at(span.earliest_ms))
+        return counting.revised_counts(stored, added, totals, self._window)
 
 
 def _summed(gains: DataFrame) -> DataFrame:

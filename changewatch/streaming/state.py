@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,18 @@ class MicroBatch:
         """Return the table as the earlier batches left it, even if this one is being replayed."""
         return table.read(self.spark, before=self.commit)
 
+    def updated(self, table: LogTable | SnapshotTable) -> DataFrame:
+        """Return the table with what this batch has written to it."""
+        return table.read(self.spark, before=self.commit + 1)
+
     def stored_for(self, table: LogTable, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """Return the stored rows that equal a row of ``wanted`` in ``on``, leading columns of their key."""
 
         def narrow(rows: DataFrame) -> DataFrame:
             keys = materialize(wanted.select(*on).distinct(), "wanted-keys")
             is_whole_key = isinstance(table, UpsertTable) and len(on) == len(table.key)
-            return lookup(rows.where(covering(keys, on[0])), keys, on, "left_semi", HotKeys(on) if is_whole_key else None)
+            no_hot_keys = HotKeys(on) if is_whole_key else None
+            return lookup(rows.where(covering(keys, on[0])), keys, on, "left_semi", no_hot_keys)
 
         return table.read(self.spark, self.commit, narrow)
 
@@ -69,7 +75,8 @@ def covering(values: DataFrame, name: str, column: str | None = None, reach_back
     is_time = data_type == TimestampType()
     numbers = values.select((F.unix_micros(name) if is_time else F.col(name)).alias("number"))
     distance = F.try_subtract(numbers.agg(F.max("number")).scalar(), "number")
-    ranges = numbers.withColumn("octave", F.floor(F.log2(distance))).groupBy("octave").agg(F.min("number"), F.max("number"))
+    octaves = numbers.withColumn("octave", F.floor(F.log2(distance)))
+    ranges = octaves.groupBy("octave").agg(F.min("number"), F.max("number"))
 
     def bound(number: int) -> Column:
         return F.timestamp_micros(F.lit(number)) if is_time else F.lit(number)
@@ -88,27 +95,32 @@ def add_counts(batch: MicroBatch, table: UpsertTable, changes: DataFrame, count:
 
 
 class FeedClock:
-    """The greatest ``ts`` seen so far, in epoch microseconds. It tells a job which ticks have passed."""
+    """The greatest ``ts`` seen so far, in epoch milliseconds. It tells a job which ticks have passed."""
 
     def __init__(self, path: str):
-        self._table = SnapshotTable(path, "now_us BIGINT")
+        self._table = SnapshotTable(path, "now_ms BIGINT")
 
-    def set(self, spark: SparkSession, now_us: int, commit: int) -> None:
-        self._table.write(spark.range(1, numPartitions=1).select(F.lit(now_us).alias("now_us")), commit)
+    def set(self, spark: SparkSession, now_ms: int, commit: int) -> None:
+        self._table.write(spark.range(1, numPartitions=1).select(F.lit(now_ms).alias("now_ms")), commit)
 
     def is_set(self, spark: SparkSession) -> bool:
         return self._table.next_commit(spark) > 0
 
-    def advance(self, batch: MicroBatch, latest_us: int) -> tuple[int | None, int]:
+    def advance(self, batch: MicroBatch, latest_ms: int) -> tuple[int | None, int]:
         """Take in the batch's greatest ``ts``; return the time before it, None at first, and after it."""
         previous = batch.stored(self._table).first()
-        before_us = previous.now_us if previous else None
-        now_us = latest_us if before_us is None else max(before_us, latest_us)
-        self.set(batch.spark, now_us, batch.commit)
-        return before_us, now_us
+        before_ms = previous.now_ms if previous else None
+        now_ms = latest_ms if before_ms is None else max(before_ms, latest_ms)
+        self.set(batch.spark, now_ms, batch.commit)
+        return before_ms, now_ms
+
+
+class TimeSpan(NamedTuple):
+    earliest_ms: int
+    latest_ms: int
 
 
-def time_span_us(rows: DataFrame) -> tuple[int, int] | None:
-    """Return the least and greatest ``ts`` in epoch microseconds, or None if there are no rows."""
-    earliest_us, latest_us = rows.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    return None if earliest_us is None else (earliest_us, latest_us)
+def time_span_ms(rows: DataFrame, time_column: str = "ts") -> TimeSpan | None:
+    """Return the least and greatest time in epoch milliseconds, or None if there are no rows."""
+    span = TimeSpan(*rows.agg(F.unix_millis(F.min(time_column)), F.unix_millis(F.max(time_column))).first())
+    return None if span.earliest_ms is None else span

@@ -14,8 +14,8 @@ from changewatch.sources.folders import materialize
 from changewatch.sources.inputs import read_table
 from changewatch.streaming.receiver import EveryLine
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.running import TOKEN_TOTAL, ClosedTicks, RunningCounts, running_count_table
-from changewatch.streaming.state import FeedClock, MicroBatch, time_span_us
+from changewatch.streaming.running import ClosedTicks, RetractableCounts, RunningCounts
+from changewatch.streaming.state import FeedClock, MicroBatch, time_span_ms
 
 
 def _alert_table(job: StreamJob) -> UpsertTable:
@@ -42,7 +42,7 @@ def stream_anomalies(
     tick = F.col("tick")
 
     def report(batch: MicroBatch, closed: ClosedTicks) -> None:
-        active = alerts.over_threshold(closed.counts, threshold)
+        active = closed.counts.drop("cnt")
         next_tick = at(closed.after_ms + window.slide_ms)
         standing = (
             batch.stored(table)
@@ -57,7 +57,7 @@ def stream_anomalies(
         pages = paging.first_page(news, "tick", [F.desc("running_count"), "token"])
         print_pages(pages, "tick", F.format_string("%s (%d)", "message", "running_count"), F.col("has_more"))
 
-    RunningCounts(job, window).follow(report)
+    RunningCounts(job, window, threshold).follow(report)
     return table.read(spark)
 
 
@@ -81,7 +81,7 @@ def stream_first_crossing(
     def report(batch: MicroBatch, closed: ClosedTicks) -> None:
         table.upsert(alerts.with_message(alerts.first_crossings(closed.counts, threshold)), batch.commit)
 
-    RunningCounts(job, window).follow(report)
+    RunningCounts(job, window, threshold).follow(report)
     return table.read(spark)
 
 
@@ -102,9 +102,9 @@ def backfill_then_stream(
     """
     job = StreamJob(spark, source, target, pace)
     table = UpsertTable(job.path("alerts"), "token STRING, tick TIMESTAMP, running_count BIGINT", ["tick", "token"])
-    counts = RunningCounts(job, window)
+    counts = RunningCounts(job, window, threshold)
     counts.start_from(read_table(spark, source, "feed_lines"), epoch_ms(cutover))
-    counts.follow(lambda batch, closed: table.upsert(alerts.over_threshold(closed.counts, threshold), batch.commit))
+    counts.follow(lambda batch, closed: table.upsert(closed.counts, batch.commit))
     return table.read(spark)
 
 
@@ -123,23 +123,13 @@ def stream_wire_anomalies(
     and alerts be withdrawn. Tokens are reported at the ticks whose window holds them.
     """
     job = StreamJob(spark, source, target, pace)
-    received, running, table = EveryLine(job), running_count_table(job), _alert_table(job)
-    totals = UpsertTable(job.path("state/totals"), TOKEN_TOTAL, ["token"])
+    received, counts, table = EveryLine(job), RetractableCounts(job, window, threshold), _alert_table(job)
+    is_alert = (F.col("cnt") > 0) & (F.col("running_count") > threshold)
 
     def report(batch: MicroBatch) -> None:
-        changes = counting.window_counts(received.add(batch, batch.rows), window, "weight")
-        changes = materialize(changes.where(F.col("cnt") != 0), "count-changes")
-        (since_ms,) = changes.agg(F.unix_millis(F.min("tick"))).first()
-        if since_ms is None:
-            return
-        gains = batch.stored_for(totals, changes, ["token"]).union(changes.select("token", "cnt"))
-        totals.upsert(gains.groupBy("token").agg(F.sum("total").alias("total")), batch.commit)
-
-        stored = batch.stored(running).where(F.col("tick") >= at(since_ms))
-        revised = batch.cache(counting.revised_counts(stored, changes, batch.written(totals)))
-        running.upsert(revised, batch.commit, delete_where=F.col("cnt") == 0)
-        raised = alerts.with_message(alerts.over_threshold(revised.where(F.col("cnt") > 0), threshold))
-        table.replace(batch.stored_for(table, revised, table.key), raised, batch.commit)
+        revised = counts.add(batch, received.add(batch, batch.rows))
+        if revised is not None:
+            table.upsert(alerts.with_message(revised), batch.commit, delete_where=~is_alert)
 
     job.process("wire_messages", report)
     return table.read(spark)
@@ -167,22 +157,21 @@ def stream_expiring_anomalies(
     expired_runs = UpsertTable(job.path("expired_runs"), runs.RUN_PIECES, ["run_end", "token", "first_tick"])
     clock = FeedClock(job.path("state/clock"))
 
-    def within_reach_of(instant_us: int) -> Column:
-        return F.col("run_end") >= at(window.closed_tick_ms(instant_us // 1000) + window.slide_ms - quiet_ms)
+    def within_reach_of(instant_ms: int) -> Column:
+        return F.col("run_end") >= at(window.closed_tick_ms(instant_ms) + window.slide_ms - quiet_ms)
 
     def report(batch: MicroBatch) -> None:
-        span = time_span_us(batch.rows)
+        span = time_span_ms(batch.rows)
         if not span:
             return
-        earliest_us, latest_us = span
-        _, now_us = clock.advance(batch, latest_us)
-        counts = counting.window_counts(batch.rows, window)
-        revived = batch.stored(expired_runs).where(within_reach_of(earliest_us)).join(counts, "token", "left_semi")
+        _, now_ms = clock.advance(batch, span.latest_ms)
+        counts = counting.window_counts(counting.pane_counts(batch.rows, window), window)
+        revived = batch.stored(expired_runs).where(within_reach_of(span.earliest_ms)).join(counts, "token", "left_semi")
         old = batch.stored(open_runs).unionByName(revived)
         new = materialize(runs.merge_runs(old, counts, quiet_ms, threshold), "runs")
 
-        open_runs.write(new.where(within_reach_of(now_us)), batch.commit)
-        expired_runs.replace(revived, new.where(~within_reach_of(now_us)), batch.commit)
+        open_runs.write(new.where(within_reach_of(now_ms)), batch.commit)
+        expired_runs.replace(revived, new.where(~within_reach_of(now_ms)), batch.commit)
         table.replace(runs.run_alerts(old), runs.run_alerts(new), batch.commit)
 
     job.process("feed_lines", report)

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changewatch.operators import graphs
-from changewatch.operators.ordered import OrderedScan, greatest, total
+from changewatch.operators.ordered import greatest, in_key_order, total
 from changewatch.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup
 from changewatch.session import temporary_settings
 from tests.support import rows
@@ -55,9 +55,11 @@ def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(spark, skewed):
 @pytest.mark.parametrize("exclusive", [False, True])
 @pytest.mark.parametrize("backwards", [False, True])
 def test_ordered_scan_equals_a_plain_window(skewed, exclusive, backwards):
-    scan = OrderedScan.plan(skewed, ["key"], "position")
-    folds = {"sum": total("amount"), "max": greatest("amount")}
-    scanned = scan.running(skewed, folds, within=["part"], exclusive=exclusive, backwards=backwards)
+    def add_folds(key_rows, scan):
+        folds = {"sum": total("amount", within=["part"]), "max": greatest("amount", within=["part"])}
+        return scan.running(key_rows, folds, exclusive=exclusive, backwards=backwards)
+
+    scanned = in_key_order(skewed, ["key"], "position", add_folds)
     frame = Window.partitionBy("key", "part").orderBy(F.desc("position") if backwards else "position")
     frame = frame.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     plain = skewed.select("position", F.sum("amount").over(frame).alias("sum"), F.max("amount").over(frame))

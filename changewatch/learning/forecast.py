@@ -41,18 +41,17 @@ def forecast_load(lines: DataFrame, cutoff_ms: int, history_minutes: int, horizo
     )
     phase = F.pmod(batch_no, F.lit(_BATCHES_PER_MINUTE)).cast("int")
     phases = range(_BATCHES_PER_MINUTE)
+    in_history = F.when(batch_no >= -history, F.col("actual")).otherwise(0)
     models = (
         counts.where(batch_no < 0)
         .groupBy("gateway_id")
         .agg(
             F.least(F.ceil(-F.min(batch_no) / _BATCHES_PER_MINUTE), F.lit(history_minutes)).alias("minutes"),
-            F.array(
-                *(F.sum(F.when((batch_no >= -history) & (phase == seen), F.col("actual")).otherwise(0)) for seen in phases)
-            ).alias("lines_by_phase"),
+            F.array(*(F.sum(F.when(phase == seen, in_history).otherwise(0)) for seen in phases)).alias("by_phase"),
         )
     )
     weights = F.lit([_influence(apart) for apart in phases])
-    fitted = sum(F.col("lines_by_phase")[seen] * weights[F.abs(phase - seen)] for seen in phases)
+    fitted = sum(F.col("by_phase")[seen] * weights[F.abs(phase - seen)] for seen in phases)
     return (
         models.withColumn("batch_no", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .join(counts, ["gateway_id", "batch_no"], "left")

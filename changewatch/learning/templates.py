@@ -8,8 +8,10 @@ given distance is accompanied by it most of the time. Everything else becomes a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewatch.functions.ticks import MINUTE_MS, WATCH_WINDOW, SlidingWindow
 from changewatch.functions.tokens import SEPARATORS
-from changewatch.operators import decoding
+from changewatch.operators import counting, decoding, trends
+from changewatch.operators.alerts import THRESHOLD
 from changewatch.operators.skew import lookup, lookup_settings
 from changewatch.sources.folders import materialize, target_folder
 from changewatch.sources.inputs import read_table
@@ -28,11 +30,32 @@ _MIN_SUPPORT = 5
 _MIN_SHARE_OF_FIELD = 0.002
 
 
-def shaped_values(lines: DataFrame) -> DataFrame:
-    """Return the cells of sound updates with ``shape``: the value's words, those with a digit masked."""
+def templated_values(lines: DataFrame) -> DataFrame:
+    """Learn the templates of each family and qualifier; return ``(line_id, ts, family, qualifier, template)``.
+
+    There is a row for each cell of a sound update. Equal shapes are learned from and labelled once.
+    """
+    values = materialize(_shaped_values(lines), "values")
+    words = materialize(_placed_words(values.groupBy("shape_id", *_SHAPE).agg(F.count("*").alias("cnt"))), "words")
+    fixed = _fixed_words(words).withColumn("fixed_word", F.col("word"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", F.coalesce("fixed_word", F.lit(WILDCARD)).alias("word"))))
+    templates = (
+        lookup(words.select("shape_id", *_PLACED_WORD), fixed, _PLACED_WORD)
+        .groupBy("shape_id")
+        .agg(_merge_wildcards(F.array_join(in_order["word"], " ")).alias("template"))
+    )
+    return lookup(values.drop("shape"), materialize(templates, "templates"), ["shape_id"]).drop("shape_id")
+
+
+def _shaped_values(lines: DataFrame) -> DataFrame:
+    """Return the cells of sound updates with ``shape``: the value's words, those with a digit masked.
+
+    ``shape_id`` stands in for a shape on its many words, where a long text would be copied to each.
+    """
     spaced = F.trim(F.regexp_replace("value", f"[{SEPARATORS}]+", " "))
     shape = F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
-    return decoding.line_cells(lines).select("line_id", "ts", *_FIELD, shape.alias("shape"))
+    shaped = decoding.line_cells(lines).select("line_id", "ts", *_FIELD, shape.alias("shape"))
+    return shaped.withColumn("shape_id", F.sha2(F.concat_ws("|", *_SHAPE), 256))
 
 
 def _placed_words(shapes: DataFrame) -> DataFrame:
@@ -41,16 +64,17 @@ def _placed_words(shapes: DataFrame) -> DataFrame:
     margin = F.array_repeat(F.lit(None).cast("string"), reach)
     padded = F.concat(margin, F.col("words"), margin)
     beside = [F.slice(padded, 1 + reach + distance, F.col("length")).alias(f"at{distance}") for distance in _DISTANCES]
+    neighbours = F.array(*(F.col("near")[f"at{distance}"] for distance in _DISTANCES))
     return (
         shapes.withColumn("words", F.split("shape", " "))
         .withColumn("length", F.size("words"))
         .select("shape_id", *_FIELD, "cnt", "length", F.posexplode(F.arrays_zip("words", *beside)).alias("pos", "near"))
-        .withColumns({"word": F.col("near.words"), "neighbours": F.array(*(F.col("near")[f"at{d}"] for d in _DISTANCES))})
+        .withColumns({"word": F.col("near.words"), "neighbours": neighbours})
         .drop("near")
     )
 
 
-def fixed_words(words: DataFrame) -> DataFrame:
+def _fixed_words(words: DataFrame) -> DataFrame:
     """Return the placed words that belong to a template. A value of one word only has to be frequent."""
     field_sizes = words.where(F.col("pos") == 0).groupBy(*_FIELD).agg(F.sum("cnt").alias("field_size"))
     needed = F.greatest(F.lit(_MIN_SUPPORT), F.col("field_size") * _MIN_SHARE_OF_FIELD)
@@ -71,19 +95,18 @@ def fixed_words(words: DataFrame) -> DataFrame:
     return frequent.select(*_PLACED_WORD).distinct()
 
 
-def template_counts(lines: DataFrame) -> DataFrame:
-    """Learn the templates of each family and qualifier and count the values and lines that follow each."""
-    values = materialize(shaped_values(lines).withColumn("shape_id", F.sha2(F.to_json(F.array(*_SHAPE)), 256)), "values")
-    words = materialize(_placed_words(values.groupBy("shape_id", *_SHAPE).agg(F.count("*").alias("cnt"))), "words")
-    fixed = fixed_words(words).withColumn("fixed_word", F.col("word"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", F.coalesce("fixed_word", F.lit(WILDCARD)).alias("word"))))
-    templates = (
-        lookup(words.select("shape_id", *_PLACED_WORD), fixed, _PLACED_WORD)
-        .groupBy("shape_id")
-        .agg(_merge_wildcards(F.array_join(in_order["word"], " ")).alias("template"))
-    )
-    return (
-        lookup(values.drop("shape"), templates, ["shape_id"], "inner")
+def _merge_wildcards(template: Column) -> Column:
+    """Let one wildcard stand for a run of them, so that free text of any length is one template."""
+    return F.regexp_replace(template, r"<\*>(?: <\*>)++", WILDCARD)
+
+
+def line_templates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Count lines by the text pattern of their values, so alerts can name a kind of message, not a word.
+
+    Writes ``templates``: one row per family, qualifier and template.
+    """
+    counts = (
+        templated_values(read_table(spark, source, "feed_lines"))
         .groupBy(*_FIELD, "template")
         .agg(
             F.count_distinct("line_id").alias("line_count"),
@@ -93,17 +116,23 @@ def template_counts(lines: DataFrame) -> DataFrame:
             F.min("line_id").alias("example_line_id"),
         )
     )
+    return replace_table(counts, target_folder(spark, target), "templates")
 
 
-def _merge_wildcards(template: Column) -> Column:
-    """Let one wildcard stand for a run of them, so that free text of any length is one template."""
-    return F.regexp_replace(template, r"<\*>(?: <\*>)++", WILDCARD)
-
-
-def line_templates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count lines by the text pattern of their values, so alerts can name a kind of message, not a word.
+def template_spikes(
+    spark: SparkSession,
+    source: str,
+    *,
+    window: SlidingWindow = WATCH_WINDOW,
+    threshold: int = THRESHOLD,
+    baseline_ms: int = MINUTE_MS,
+    factor: int = 3,
+) -> DataFrame:
+    """Find the kinds of message that jump far above their own recent rate: one alert, not one per word.
 
-    Writes ``templates``: one row per family, qualifier and template.
+    The rule is that of ``token_spikes``, with the templates of ``line_templates`` in place of tokens.
     """
-    counts = template_counts(read_table(spark, source, "feed_lines"))
-    return replace_table(counts, target_folder(spark, target), "templates")
+    lines = read_table(spark, source, "feed_lines")
+    values = templated_values(lines).withColumn("token", F.struct(*_FIELD, "template"))
+    panes = counting.with_pane(values, window).groupBy(*counting.PANE).agg(F.count("*").alias("cnt"))
+    return trends.spikes(panes, lines, window, threshold, baseline_ms, factor).select("token.*", "*").drop("token")

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow, at, epoch_ms
-from changewatch.operators import counting
+from changewatch.operators import alerts, counting
 from changewatch.operators.alerts import THRESHOLD
+from changewatch.sources.commits import SnapshotTable, UpsertTable
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import read_table
 from changewatch.sources.outputs import replace_table
+from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
+from changewatch.streaming.state import INITIAL_COMMIT, MicroBatch, add_counts
 
+_LEARNED = "token STRING, train_count BIGINT, threshold DOUBLE"
+_TRAIN_UNTIL = datetime(2025, 2, 4, tzinfo=UTC)
 _MIN_OCCURRENCES = 20
 _TICKS_PER_FALSE_ALARM = 50
 
@@ -45,11 +50,15 @@ def learn_thresholds(lines: DataFrame, window: SlidingWindow, until_ms: int) ->
     )
 
 
+def _counts_after(lines: DataFrame, window: SlidingWindow, after_ms: int) -> DataFrame:
+    """Return the window counts at the ticks after ``after_ms``; the first of these reach back before it."""
+    later = lines.where(F.col("ts") >= at(after_ms - window.window_ms))
+    return counting.window_counts(counting.pane_counts(later, window), window).where(F.col("tick") > at(after_ms))
+
+
 def count_alerts(lines: DataFrame, thresholds: DataFrame, window: SlidingWindow, after_ms: int) -> DataFrame:
     """Add to ``thresholds`` the ``alert_ticks`` after ``after_ms`` whose window count exceeds the token's."""
-    later = lines.where(F.col("ts") >= at(after_ms - window.window_ms))
-    counts = counting.window_counts(counting.pane_counts(later, window), window)
-    candidates = counts.where((F.col("tick") > at(after_ms)) & (F.col("cnt") > THRESHOLD))
+    candidates = _counts_after(lines, window, after_ms).where(F.col("cnt") > THRESHOLD)
     return (
         thresholds.join(candidates, "token", "left")
         .groupBy(thresholds.columns)
@@ -62,13 +71,50 @@ def learned_token_thresholds(
     source: str,
     target: str | None = None,
     *,
-    train_until: datetime = datetime(2025, 2, 4, tzinfo=UTC),
+    train_until: datetime = _TRAIN_UNTIL,
     window: SlidingWindow = WATCH_WINDOW,
 ) -> DataFrame:
     """Learn a window threshold for each common token from history, and apply it to later traffic.
 
-    Writes ``thresholds`` for later watches.
+    Writes ``thresholds``, which ``stream_learned_anomalies`` can watch with.
     """
     lines, until_ms = read_table(spark, source, "feed_lines"), epoch_ms(train_until)
     thresholds = replace_table(learn_thresholds(lines, window, until_ms), target_folder(spark, target), "thresholds")
     return count_alerts(lines, thresholds, window, until_ms)
+
+
+def stream_learned_anomalies(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    saved_thresholds: str | None = None,
+    train_until: datetime = _TRAIN_UNTIL,
+    window: SlidingWindow = WATCH_WINDOW,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Watch the feed live with learned thresholds: keep in ``alerts`` each window count above its token's.
+
+    The thresholds are fixed at the first start: those at the path ``saved_thresholds``, or else learned from
+    the lines before ``train_until``. Later ticks are watched. A token too rare or too new to have a threshold
+    of its own has that of the fixed watch.
+    """
+    job, until_ms, key = StreamJob(spark, source, target, pace), epoch_ms(train_until), ["tick", "token"]
+    thresholds = SnapshotTable(job.path("thresholds"), _LEARNED)
+    counts = UpsertTable(job.path("window_counts"), counting.WINDOW_COUNT, key)
+    table = UpsertTable(job.path("alerts"), f"{counting.WINDOW_COUNT}, threshold DOUBLE, message STRING", key)
+
+    def report(batch: MicroBatch) -> None:
+        add_counts(batch, counts, _counts_after(batch.rows, window, until_ms), "cnt")
+        candidates = batch.written(counts).where(F.col("cnt") > THRESHOLD)
+        judged = candidates.join(batch.stored(thresholds), "token", "left").fillna(THRESHOLD, ["threshold"])
+        table.upsert(alerts.with_message(judged.where(F.col("cnt") > F.col("threshold"))), batch.commit)
+
+    if thresholds.next_commit(spark) == INITIAL_COMMIT:
+        if saved_thresholds:
+            learned = spark.read.schema(_LEARNED).parquet(saved_thresholds)
+        else:
+            learned = learn_thresholds(read_table(spark, source, "feed_lines"), window, until_ms)
+        thresholds.write(learned, INITIAL_COMMIT)
+    job.process("feed_lines", report)
+    return table.read(spark)

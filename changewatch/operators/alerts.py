@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewatch.functions import parsing
 from changewatch.functions.ticks import SlidingWindow
 from changewatch.operators import counting, graphs
-from changewatch.operators.skew import HotKeys, lookup, thin_sample, with_group_totals
+from changewatch.operators.skew import HotKeys, lookup, with_group_totals
 from changewatch.sources.folders import materialize
 
 # A token is an anomaly once its running count is strictly above this, and is reported with this text.
@@ -72,7 +72,6 @@ def groups(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame
 
 def _occurrences_at_crossing(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:
     """Return each occurrence that lies in the window of its token's first alert, with that ``first_tick``."""
-    crossings = first_crossings(counts_over_threshold(lines, window, threshold), threshold).drop("running_count")
-    hot_tokens = HotKeys.in_sample(counting.occurrences(thin_sample(lines)), ["token"])
-    crossing = lookup(counting.occurrences(lines), materialize(crossings, "crossings"), ["token"], "inner", hot_tokens)
+    crossings = materialize(first_crossings(counts_over_threshold(lines, window, threshold), threshold), "crossings")
+    crossing = lookup(counting.occurrences(lines), crossings, ["token"], "inner", counting.hot_tokens(lines))
     return crossing.where(F.col("first_tick").between(window.first_tick(F.col("ts")), window.last_tick(F.col("ts"))))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import SlidingWindow, shifted
 from changewatch.functions.tokens import tokens
+from changewatch.operators.skew import HotKeys, thin_sample
 from changewatch.session import shuffle_partitions
 
+PANE = ["token", "first_tick", "last_tick"]
 PANE_COUNT = "last_tick TIMESTAMP, token STRING, first_tick TIMESTAMP, cnt BIGINT"
 WINDOW_COUNT = "token STRING, tick TIMESTAMP, cnt BIGINT"
 RUNNING_COUNT = f"{WINDOW_COUNT}, running_count BIGINT"
@@ -33,6 +35,11 @@ def occurrences(lines: DataFrame) -> DataFrame:
     return lines.withColumn("token", F.explode(tokens(F.col("line")))).drop("line")
 
 
+def hot_tokens(lines: DataFrame) -> HotKeys:
+    """Find the tokens with too many occurrences for one task. Only the sampled lines are cut."""
+    return HotKeys.in_sample(occurrences(thin_sample(lines.select("line"))), ["token"])
+
+
 def token_totals(lines: DataFrame) -> DataFrame:
     """Return each token's occurrences, the lines that hold it, and when it was first and last seen.
 
@@ -69,7 +76,7 @@ def pane_counts(lines: DataFrame, window: SlidingWindow, weight: str | None = No
     ``weight`` names a column that says how often a line counts; -1 takes a line back.
     """
     count = F.sum(weight) if weight else F.count("*")
-    return occurrences(with_pane(lines, window)).groupBy("token", "first_tick", "last_tick").agg(count.alias("cnt"))
+    return occurrences(with_pane(lines, window)).groupBy(*PANE).agg(count.alias("cnt"))
 
 
 def panes_above(lines: DataFrame, window: SlidingWindow, threshold: int) -> DataFrame:

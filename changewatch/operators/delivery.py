@@ -142,7 +142,8 @@ def reconcile(logs: DataFrame, messages: DataFrame) -> DataFrame:
 
 def reconnect_chains(connections: DataFrame) -> DataFrame:
     """Return each connection with the one that began its chain of reconnects; null if the links loop."""
-    traced = graphs.trace_roots(connections.select("conn_id", "resumes_conn_id")).toDF("conn_id", "root_conn_id", "hops")
+    links = connections.select("conn_id", "resumes_conn_id")
+    traced = graphs.trace_roots(links).toDF("conn_id", "root_conn_id", "hops")
     roots = connections.select(F.col("conn_id").alias("root_conn_id"), F.col("opened_at").alias("chain_opened_at"))
     chains = traced.groupBy("root_conn_id").agg(F.count("*").alias("chain_size")).join(roots, "root_conn_id")
     return connections.join(lookup(traced, chains, ["root_conn_id"], "inner"), "conn_id", "left").select(

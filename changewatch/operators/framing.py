@@ -28,7 +28,7 @@ def _lines(messages: DataFrame, scan: OrderedScan) -> DataFrame:
     cut = (
         messages.distinct()
         .withColumns({"pieces": wire.line_pieces(msg), "starts_with_lf": msg.startswith("\n"), "ending": ending})
-        .withColumn("breaks", F.size("pieces") - 1)
+        .withColumn("breaks", F.array_size("pieces") - 1)
         .drop("msg")
     )
     # An LF that completes the previous message's CR ends no line of its own.

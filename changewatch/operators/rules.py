@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import snap_down
-from changewatch.functions.tokens import tokens
-from changewatch.operators.skew import lookup_settings
+from changewatch.operators import counting
+from changewatch.operators.skew import lookup_settings, with_group_totals
 
 _EVERY_GATEWAY = "all"
 _WATCHED_TOKEN = ["token", "rule_id"]
 
+# Pane widths to choose from, widest first; each divides the one before it.
+_PANE_WIDTHS_MS = (60_000, 10_000, 5_000, 1_000, 500, 100, 50, 10, 5, 1)
+
 
 def _fault() -> Column:
     return (
@@ -32,16 +35,17 @@ def rule_crossings(lines: DataFrame, rules: DataFrame) -> DataFrame:
     thousand slides wide costs no more than one that is two.
     """
     timeline = Window.partitionBy(*_WATCHED_TOKEN).orderBy("tick_ms")
+    all_ticks = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ticks = F.call_function("div", F.lead("tick_ms").over(timeline) - F.col("tick_ms"), F.col("slide_ms"))
+    gain = F.col("cnt") * F.col("ticks")
     stretches = (
         _window_count_changes(lines, rules.where(_fault().isNull()))
         .withColumns({"cnt": F.sum("change").over(timeline), "ticks": ticks})
-        .withColumn("gain", F.col("cnt") * F.col("ticks"))
-        .withColumn("before", F.sum("gain").over(timeline) - F.col("gain"))
+        .withColumns({"before": F.sum(gain).over(timeline) - gain, "final_count": F.sum(gain).over(all_ticks)})
     )
     headroom = F.col("threshold") - F.col("before")
     ticks_below = F.call_function("div", headroom, F.col("cnt"))
-    return stretches.where((headroom >= 0) & (headroom < F.col("gain"))).select(
+    return stretches.where((headroom >= 0) & (headroom < gain)).select(
         "rule_id",
         "token",
         F.timestamp_millis(F.col("tick_ms") + ticks_below * F.col("slide_ms")).alias("first_tick"),
@@ -51,41 +55,42 @@ def rule_crossings(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _window_count_changes(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Return by how much the window count changes at each ``tick_ms``, for the tokens that will cross."""
+    """Return by how much each watched token's window count changes at each ``tick_ms``."""
+    gateway, slide = F.col("gateway_id").cast("string"), F.col("slide_ms")
+    scoped_rules = rules.withColumn("scope", F.coalesce(gateway, F.lit(_EVERY_GATEWAY)))
+    scoped_panes = _shared_panes(lines, rules).select(
+        "token", "start_ms", "cnt", F.explode(F.array(F.lit(_EVERY_GATEWAY), gateway)).alias("scope")
+    )
 
-    def change(tick_column: str, amount: Column) -> Column:
-        return F.struct(F.col(tick_column).alias("tick_ms"), amount.alias("change"))
+    def change_after(instant_ms: Column, amount: Column) -> Column:
+        next_tick_ms = snap_down(instant_ms, slide, F.pmod("phase_ms", slide)) + slide
+        return F.struct(next_tick_ms.alias("tick_ms"), amount.alias("change"))
 
-    changes = F.array(change("enters_ms", F.col("cnt")), change("leaves_ms", -F.col("cnt")))
-    times_counted = F.call_function("div", F.col("leaves_ms") - F.col("enters_ms"), F.col("slide_ms"))
+    enters = change_after(F.col("start_ms"), F.col("cnt"))
+    leaves = change_after(F.col("start_ms") + F.col("window_ms"), -F.col("cnt"))
     return (
-        _watched_lines(lines, rules)
-        # The outer explode keeps the optimizer from cutting each line again to filter out empty ones.
-        .withColumn("token", F.explode_outer("tokens"))
-        .where(F.col("token").isNotNull())
-        .groupBy(*_WATCHED_TOKEN, "slide_ms", "threshold", "enters_ms", "leaves_ms")
-        .agg(F.count("*").alias("cnt"))
-        .withColumn("final_count", F.sum(F.col("cnt") * times_counted).over(Window.partitionBy(*_WATCHED_TOKEN)))
-        .where(F.col("final_count") > F.col("threshold"))
-        .select("*", F.inline(changes))
-        .groupBy(*_WATCHED_TOKEN, "slide_ms", "threshold", "final_count", "tick_ms")
+        lookup_settings(scoped_panes, scoped_rules, ["scope"], "inner")
+        .select("*", F.inline(F.array(enters, leaves)))
+        .groupBy(*_WATCHED_TOKEN, "slide_ms", "threshold", "tick_ms")
         .agg(F.sum("change").alias("change"))
     )
 
 
-def _watched_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each line's tokens with the rules that watch it, and with the ticks it enters and leaves at."""
-    gateway = F.col("gateway_id").cast("string")
-    scoped_rules = rules.withColumn("scope", F.coalesce(gateway, F.lit(_EVERY_GATEWAY)))
-    scoped_lines = lines.withColumn("tokens", tokens(F.col("line"))).select(
-        "ts", "tokens", F.explode(F.array(F.lit(_EVERY_GATEWAY), gateway)).alias("scope")
-    )
-
-    def tick_after(instant_ms: Column) -> Column:
-        slide = F.col("slide_ms")
-        return snap_down(instant_ms, slide, F.pmod("phase_ms", slide)) + slide
+def _shared_panes(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Count the tokens once for all rules: ``(token, gateway_id, start_ms, cnt)``.
 
-    arrival_ms = F.unix_millis("ts")
-    return lookup_settings(scoped_lines, scoped_rules, ["scope"], "inner").withColumns(
-        {"enters_ms": tick_after(arrival_ms), "leaves_ms": tick_after(arrival_ms + F.col("window_ms"))}
+    The panes are as wide as they can be without a window's edge inside, and gateways that no rule singles
+    out are counted together under null. Tokens too rare for even the most sensitive rule go no further.
+    """
+    edges = [F.col(name) for name in ("window_ms", "slide_ms", "phase_ms")]
+    widths = [F.when(sum(F.pmod(edge, F.lit(width)) for edge in edges) == 0, width) for width in _PANE_WIDTHS_MS]
+    harmless = F.call_function("div", F.col("threshold"), F.ceil(F.col("window_ms") / F.col("slide_ms")))
+    width_ms, harmless_occurrences = rules.agg(F.min(F.coalesce(*widths)), F.min(harmless)).first()
+
+    singled_out = rules.select("gateway_id", F.col("gateway_id").alias("watched_gateway")).distinct()
+    paned = lookup_settings(lines, singled_out, ["gateway_id"]).select(
+        "line", F.col("watched_gateway").alias("gateway_id"), snap_down(F.unix_millis("ts"), width_ms).alias("start_ms")
     )
+    panes = counting.occurrences(paned).groupBy("token", "gateway_id", "start_ms").agg(F.count("*").alias("cnt"))
+    totalled = with_group_totals(panes, ["token"], {"occurrences": F.sum("cnt")}, counting.hot_tokens(lines))
+    return totalled.where(F.col("occurrences") > harmless_occurrences)

@@ -72,10 +72,12 @@ def top_tokens(lines: DataFrame, window: SlidingWindow, places: int) -> DataFram
     return leaders.join(sizes, "tick").select("tick", "place", "token", "cnt", share)
 
 
-def token_spikes(lines: DataFrame, window: SlidingWindow, threshold: int, baseline_ms: int, factor: int) -> DataFrame:
+def spikes(
+    panes: DataFrame, lines: DataFrame, window: SlidingWindow, threshold: int, baseline_ms: int, factor: int
+) -> DataFrame:
     """Return windows in which a token runs at over ``factor`` times its rate in the ``baseline_ms`` before.
 
-    Ticks too early to have a whole baseline are left out.
+    ``panes`` are the counts of ``lines``. Ticks too early in these to have a whole baseline are left out.
     """
     if baseline_ms <= 0 or baseline_ms % window.slide_ms or window.window_ms % window.slide_ms:
         raise ValueError("the window and the baseline must each be a whole number of slides")
@@ -87,7 +89,7 @@ def token_spikes(lines: DataFrame, window: SlidingWindow, threshold: int, baseli
         .rangeBetween(window.slide_ms - reach_ms, -window.window_ms)
     )
     counts = (
-        counting.panes_by_tick(counting.panes_above(lines, window, threshold), window)
+        counting.panes_by_tick(panes, window)
         .groupBy("token", "tick")
         .agg(F.sum("cnt").alias("cnt"), F.sum(newest_slide).alias("newest_slide"))
         .withColumn("baseline", F.coalesce(F.sum("newest_slide").over(baseline_ticks), F.lit(0)))

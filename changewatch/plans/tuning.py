@@ -58,4 +58,6 @@ def token_spikes(
     factor: int = 3,
 ) -> DataFrame:
     """Find tokens that jump far above their own recent rate, so that steadily common ones stay quiet."""
-    return trends.token_spikes(read_table(spark, source, "feed_lines"), window, threshold, baseline_ms, factor)
+    lines = read_table(spark, source, "feed_lines")
+    panes = counting.panes_above(lines, window, threshold)
+    return trends.spikes(panes, lines, window, threshold, baseline_ms, factor)

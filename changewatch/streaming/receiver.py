@@ -14,6 +14,11 @@ from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import MicroBatch, covering
 
 
+def _line_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Return ``(ts, line, weight)``, with -1 for the lines as they were and 1 for the lines as they are."""
+    return after.select("ts", "line", F.lit(1).alias("weight")).union(before.select("ts", "line", F.lit(-1)))
+
+
 class FirstLines:
     """The table ``lines`` with the first line of each connection.
 
@@ -26,13 +31,13 @@ class FirstLines:
         self._parts = UpsertTable(job.path("state/line_parts"), SCHEMAS["wire_messages"], ["conn_id", "seq"])
 
     def add(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
-        """Take in ``messages`` and return the lines of their connections as they were before."""
+        """Take in ``messages`` and return how the lines of their connections change, as ``_line_changes``."""
         old_parts = batch.cache(batch.stored_for(self._parts, messages, ["conn_id"]))
         parts = batch.cache(framing.first_line_messages(old_parts.unionByName(messages)))
-        old_lines = framing.join_first_lines(old_parts)
+        before, after = framing.join_first_lines(old_parts), framing.join_first_lines(parts)
         self._parts.replace(old_parts, parts, batch.commit)
-        self.lines.replace(old_lines, framing.join_first_lines(parts), batch.commit)
-        return old_lines
+        self.lines.replace(before, after, batch.commit)
+        return _line_changes(before, after)
 
 
 class EveryLine:
@@ -48,15 +53,14 @@ class EveryLine:
         self._breaks = AppendTable(job.path("state/line_breaks"), "conn_id BIGINT, first_seq BIGINT, break_seq BIGINT")
 
     def add(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
-        """Take in ``messages``; return ``(ts, line, weight)``, with -1 for lines as they were and 1 as they are."""
+        """Take in ``messages`` and return how the lines of their connections change, as ``_line_changes``."""
         self._messages.append(messages, batch.commit)
         last_break = F.max(F.when(wire.has_line_break(F.col("msg")), F.col("seq")))
-        self._breaks.append(
-            messages.groupBy("conn_id").agg(F.min("seq").alias("first_seq"), last_break.alias("break_seq")), batch.commit
-        )
+        breaks = messages.groupBy("conn_id").agg(F.min("seq").alias("first_seq"), last_break.alias("break_seq"))
+        self._breaks.append(breaks, batch.commit)
         earlier = self._messages.read(batch.spark, batch.commit, lambda stored: self._affected(batch, stored))
-        before, after = framing.frame_lines(earlier), framing.frame_lines(earlier.unionByName(messages))
-        return after.select("ts", "line", F.lit(1).alias("weight")).union(before.select("ts", "line", F.lit(-1)))
+        with_new = earlier.unionByName(batch.written(self._messages))
+        return _line_changes(framing.frame_lines(earlier), framing.frame_lines(with_new))
 
     def _affected(self, batch: MicroBatch, stored: DataFrame) -> DataFrame:
         """Pick the stored messages from the last known line break before each connection's new ones."""

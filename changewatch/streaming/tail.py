@@ -68,14 +68,13 @@ def stream_feed_tail(
 
     def show(batch: MicroBatch) -> None:
         log.add(batch)
-        old_lines = received.add(batch, encoding.as_wire_messages(batch.written(log.messages)))
+        changes = received.add(batch, encoding.as_wire_messages(batch.written(log.messages)))
         new_lines = batch.written(received.lines)
-        intervals = paging.with_batch_end(new_lines.union(old_lines), interval_ms).select("batch_end")
+        intervals = batch.cache(paging.with_batch_end(changes, interval_ms).select("batch_end").distinct())
 
         def in_those_intervals(rows: DataFrame) -> DataFrame:
-            wanted = batch.cache(intervals.distinct())
-            nearby = rows.where(covering(wanted, "batch_end", column="ts", reach_back=interval_ms * 1000))
-            return lookup(paging.with_batch_end(nearby, interval_ms), wanted, ["batch_end"], "left_semi")
+            nearby = rows.where(covering(intervals, "batch_end", column="ts", reach_back=interval_ms * 1000))
+            return lookup(paging.with_batch_end(nearby, interval_ms), intervals, ["batch_end"], "left_semi")
 
         neighbours = received.lines.read(batch.spark, batch.commit, in_those_intervals)
         lines = neighbours.join(new_lines, "conn_id", "left_anti").unionByName(new_lines)

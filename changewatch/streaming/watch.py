@@ -1,20 +1,22 @@
 """The threshold watch, live. Every job keeps its result in the table ``alerts``."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import MINUTE_MS, WATCH_WINDOW, SlidingWindow, at, epoch_ms
-from changewatch.operators import alerts, counting, paging, runs
+from changewatch.operators import alerts, counting, encoding, paging, runs
 from changewatch.operators.alerts import THRESHOLD
 from changewatch.sources.commits import SnapshotTable, UpsertTable
 from changewatch.sources.console import print_pages
 from changewatch.sources.folders import materialize
 from changewatch.sources.inputs import read_table
-from changewatch.streaming.receiver import EveryLine
+from changewatch.streaming.receiver import EveryLine, FirstLines
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.running import ClosedTicks, RetractableCounts, RunningCounts
+from changewatch.streaming.sink import MessageLog
 from changewatch.streaming.state import FeedClock, MicroBatch, time_span_ms
 
 
@@ -123,16 +125,48 @@ def stream_wire_anomalies(
     and alerts be withdrawn. Tokens are reported at the ticks whose window holds them.
     """
     job = StreamJob(spark, source, target, pace)
-    received, counts, table = EveryLine(job), RetractableCounts(job, window, threshold), _alert_table(job)
+    received = EveryLine(job)
+    return _watch_changing_lines(job, "wire_messages", lambda batch: received.add(batch, batch.rows), window, threshold)
+
+
+def stream_feed_anomalies(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    window: SlidingWindow = WATCH_WINDOW,
+    threshold: int = THRESHOLD,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Run the whole chain live: render calls, receive one line per connection, and watch those lines.
+
+    Keeps ``messages``, ``rejected_calls`` and ``lines`` too. A late call can change a connection's line, so
+    alerts can be withdrawn. Tokens are reported at the ticks whose window holds them.
+    """
+    job = StreamJob(spark, source, target, pace)
+    log, received = MessageLog(job), FirstLines(job)
+
+    def send_and_receive(batch: MicroBatch) -> DataFrame:
+        log.add(batch)
+        return received.add(batch, encoding.as_wire_messages(batch.written(log.messages)))
+
+    return _watch_changing_lines(job, "change_events", send_and_receive, window, threshold)
+
+
+def _watch_changing_lines(
+    job: StreamJob, input_table: str, receive: Callable[[MicroBatch], DataFrame], window: SlidingWindow, threshold: int
+) -> DataFrame:
+    """Follow an input table and watch the lines that ``receive`` adds and takes back for each batch."""
+    counts, table = RetractableCounts(job, window, threshold), _alert_table(job)
     is_alert = (F.col("cnt") > 0) & (F.col("running_count") > threshold)
 
     def report(batch: MicroBatch) -> None:
-        revised = counts.add(batch, received.add(batch, batch.rows))
+        revised = counts.add(batch, receive(batch))
         if revised is not None:
             table.upsert(alerts.with_message(revised), batch.commit, delete_where=~is_alert)
 
-    job.process("wire_messages", report)
-    return table.read(spark)
+    job.process(input_table, report)
+    return table.read(job.spark)
 
 
 def stream_expiring_anomalies(

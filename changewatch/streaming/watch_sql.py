@@ -5,6 +5,7 @@ from changewatch.plans.watch_sql import (
     ALERT_MESSAGE,
     ANOMALIES,
     FIRST_CROSSINGS,
+    RECEIVED_FEED,
     RUNNING_COUNTS,
     WINDOW_COUNTS,
     running_counts,
@@ -25,6 +26,10 @@ WIRE_ANOMALIES = f"""
 SELECT token, tick, running_count, {ALERT_MESSAGE} FROM ({running_counts(FRAMED_LINES)}) WHERE running_count > 10
 """
 
+FIRST_LINE_ANOMALIES = f"""
+SELECT token, tick, running_count, {ALERT_MESSAGE} FROM ({running_counts(RECEIVED_FEED)}) WHERE running_count > 10
+"""
+
 EXPIRING_ANOMALIES = f"""
 WITH gaps AS (
     SELECT *, tick - lag(tick) OVER (PARTITION BY token ORDER BY tick) > INTERVAL 60 SECOND AS after_lull

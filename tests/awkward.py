@@ -11,7 +11,8 @@ from tests.support import call, cell, second, update_text
 ROW_KEYS = ["hot"] * 6 + ["a", "A", "a b", "a|b", "", "é+😀", "\uffff", "sum#all", "sum#alx"]
 FAMILIES = ["meter", "meter", "meter", "tally", "log", "", "two words"]
 QUALIFIERS = ["temp", "temp", "temp", "logins", "msg", "", "Temp"]
-VALUES = ["1", "1", "-2.50", "3.141", " 4", "5\n", "", "x|y", "a\r\nb", "up\rdate:=|", "flush", '"\\\0', "😀", "\uffff"]
+VALUES = ["1", "1", "-2.50", "3.141", " 4", "5\n", "", "x|y", "a\r\nb"]
+VALUES += ["up\rdate:=|", "flush", '"\\\0', "😀", "\uffff"]
 VERSIONS = [0, 1, 2, 2, 3, 3, 1738626590000, 1738626600000, -5]
 OPS = ["update"] * 14 + ["compare"] * 4 + ["flush"] * 3 + ["deleteColumn"] * 2
 OPS += ["delete", "deleteColumnFamily", "close", "UPDATE", ""]

@@ -52,7 +52,8 @@ def test_heavy_tokens_keep_their_bounds_across_batches_and_a_crash(spark, sample
 
     exact = {token: count for token, count, *_ in sql_rows(watch_sql.TOKEN_COUNTS, source)}
     total = sum(exact.values())
-    assert {token for token, _, _ in found} >= {token for token, count in exact.items() if count > total / one_in} != set()
+    heavy = {token for token, count in exact.items() if count > total / one_in}
+    assert {token for token, _, _ in found} >= heavy != set()
     for token, estimate, total_tokens in found:
         assert total_tokens == total
         assert exact[token] >= total / (2 * one_in)

@@ -8,10 +8,20 @@ import pytest
 
 from changewatch.learning.forecast import gateway_load_forecast
 from changewatch.learning.incidents import incident_line_classifier
-from changewatch.learning.templates import line_templates
-from changewatch.learning.thresholds import learned_token_thresholds
+from changewatch.learning.templates import line_templates, template_spikes
+from changewatch.learning.thresholds import learned_token_thresholds, stream_learned_anomalies
 from changewatch.plans import recovery_sql, watch_sql
-from tests.support import MIDNIGHT, line, rows, second, sql_rows, update_text, write_source
+from tests.support import (
+    MIDNIGHT,
+    add_file,
+    forget_last_commit,
+    line,
+    rows,
+    second,
+    sql_rows,
+    update_text,
+    write_source,
+)
 
 CUTOFF = second(300)
 
@@ -24,7 +34,8 @@ def test_thresholds_are_rarely_passed_in_training_and_applied_exactly(spark, req
         (earlier if tick <= MIDNIGHT else later)[token].append(count)
     ((first_ts,),) = sql_rows("SELECT min(ts) FROM feed_lines", source)
     training_ticks = -((first_ts - MIDNIGHT).total_seconds() // 5)
-    common = f"SELECT token, count(*) AS n FROM ({watch_sql.TOKENS}) WHERE ts < '2025-02-04' GROUP BY token HAVING n >= 20"
+    history = f"SELECT token FROM ({watch_sql.TOKENS}) WHERE ts < '2025-02-04'"
+    common = f"SELECT token, count(*) AS n FROM ({history}) GROUP BY token HAVING n >= 20"
 
     learned = rows(learned_token_thresholds(spark, source))
     assert [row[:2] for row in learned] == sorted(sql_rows(common, source)) != []
@@ -34,6 +45,24 @@ def test_thresholds_are_rarely_passed_in_training_and_applied_exactly(spark, req
         assert alert_ticks == sum(count > threshold for count in later[token])
 
 
+@pytest.mark.parametrize("is_saved", [True, False], ids=["saved", "learned_at_first_start"])
+def test_the_live_watch_applies_the_thresholds_across_a_crash(spark, awkward_tables, tmp_path, target, is_saved):
+    lines = [*awkward_tables["feed_lines"], *(line(6000 + n, 47, "hot hot hot hot newcomer") for n in range(20))]
+    history, live = [row for row in lines if row[1] < MIDNIGHT], [row for row in lines if row[1] >= MIDNIGHT]
+    source = write_source(tmp_path / "source", feed_lines=history + live[::2])
+    learned = dict(rows(learned_token_thresholds(spark, source, str(tmp_path / "learned")), "token", "threshold"))
+    saved = str(tmp_path / "learned" / "thresholds") if is_saved else None
+
+    stream_learned_anomalies(spark, source, target, saved_thresholds=saved)
+    forget_last_commit(target)
+    add_file(source, "feed_lines", live[1::2])
+    found = rows(stream_learned_anomalies(spark, source, target, saved_thresholds=saved).drop("message"))
+
+    judged = [(*row, learned.get(row[0], 10)) for row in sql_rows(watch_sql.WINDOW_COUNTS, source) if row[1] > MIDNIGHT]
+    assert found == sorted(row for row in judged if row[2] > row[3])
+    assert {"hot", "newcomer"} <= {row[0] for row in found}
+
+
 def test_forecast_beats_the_mean_and_does_not_look_ahead(spark, large_source, tmp_path):
     lines = [row for row in sql_rows("SELECT * FROM feed_lines", large_source) if row[3] is not None]
     batches = defaultdict(lambda: defaultdict(int))
@@ -67,7 +96,7 @@ def test_classifier_ranks_later_faults_first_without_their_labels(spark, large_s
     assert [row[0] for row in scored] == [row[0] for row in lines]
     assert len({(text[4], row[3]) for text, row in zip(lines, scored, strict=True)}) == len({row[4] for row in lines})
 
-    flipped = [(line_id, verdict != (subset == "test")) for line_id, subset, verdict, _ in scored if verdict is not None]
+    flipped = [(line_id, label != (subset == "test")) for line_id, subset, label, _ in scored if label is not None]
     again = incident_line_classifier(spark, write_source(tmp_path, feed_lines=lines, line_labels=flipped))
     assert [row[3] for row in rows(again)] == pytest.approx([row[3] for row in scored])
 
@@ -75,8 +104,8 @@ def test_classifier_ranks_later_faults_first_without_their_labels(spark, large_s
 @pytest.mark.parametrize("labels", [[], [(1, True), (2, True), (4, False), (99, False)]], ids=["none", "one_class"])
 def test_classifier_without_both_classes_scores_all_lines_alike(spark, tmp_path, labels):
     lines = [line(1, 0, "disk full"), line(2, 0, None), line(3, 0, ""), line(4, 300, "all well")]
-    scores = rows(incident_line_classifier(spark, write_source(tmp_path, feed_lines=lines, line_labels=labels)), "score")
-    assert scores == [(0.5,)] * 4
+    source = write_source(tmp_path, feed_lines=lines, line_labels=labels)
+    assert rows(incident_line_classifier(spark, source), "score") == [(0.5,)] * 4
 
 
 def test_templates_find_the_messages_among_common_names_and_free_text(spark, tmp_path):
@@ -102,10 +131,31 @@ def test_templates_find_the_messages_among_common_names_and_free_text(spark, tmp
 @pytest.mark.usefixtures("like_a_cluster")
 def test_every_value_has_one_template(spark, awkward_source):
     counted = line_templates(spark, awkward_source).groupBy("family", "qualifier").sum("value_count")
-    expected = sql_rows(f"SELECT family, qualifier, count(*) FROM ({recovery_sql.DECODED_CELLS}) GROUP BY ALL", awkward_source)
-    assert rows(counted) == sorted(expected)
+    per_field = f"SELECT family, qualifier, count(*) FROM ({recovery_sql.DECODED_CELLS}) GROUP BY ALL"
+    assert rows(counted) == sorted(sql_rows(per_field, awkward_source))
+
+
+def test_a_burst_of_one_message_is_one_spike_and_a_steady_message_none(spark, tmp_path):
+    # The log messages are made up for the test.
+    steady = [(n / 2, f"sync ok in {n} ms") for n in range(300)]
+    burst = [(101, f"disk {n} is full") for n in range(30)]
+    lines = [line(n, when, update_text(("k", "log", "msg", text, 1))) for n, (when, text) in enumerate(steady + burst)]
+    source = write_source(tmp_path, feed_lines=[*lines, line(998, 101, None), line(999, 101, "update:=|Key:")])
+    assert rows(template_spikes(spark, source)) == [
+        ("log", "msg", "disk <*> is full", second(tick), 30, 0, None) for tick in (105, 110)
+    ]
 
 
-@pytest.mark.parametrize("job", [learned_token_thresholds, gateway_load_forecast, incident_line_classifier, line_templates])
+@pytest.mark.parametrize(
+    "job",
+    [
+        learned_token_thresholds,
+        stream_learned_anomalies,
+        gateway_load_forecast,
+        incident_line_classifier,
+        line_templates,
+        template_spikes,
+    ],
+)
 def test_nothing_is_learned_from_empty_tables(spark, empty_source, job):
     assert rows(job(spark, empty_source)) == []

@@ -15,7 +15,8 @@ def salvaged(spark, source):
 
 def test_unsound_lines_are_quarantined_unchanged(spark, tmp_path, target):
     cut_off = " flush" + update_text(GOOD, GOOD)[:-3]
-    source = write_source(tmp_path, feed_lines=[line(1, 0, update_text(GOOD)), line(2, 0, cut_off), line(3, 0, "flush")])
+    lines = [line(1, 0, update_text(GOOD)), line(2, 0, cut_off), line(3, 0, "flush")]
+    source = write_source(tmp_path, feed_lines=lines)
     assert rows(recovery.decode_update_lines(spark, source, target)) == [(1, 0, *GOOD)]
     assert rows(spark.read.parquet(f"{target}/unsound_lines"), "line_id", "line") == [(2, cut_off)]
 

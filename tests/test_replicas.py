@@ -21,8 +21,8 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_source, targ
 def test_a_later_feed_is_merged_into_the_stored_replica(spark, awkward_tables, awkward_source, tmp_path, target):
     changes = awkward_tables["change_events"]
     earlier, later = [row for row in changes if row[0] < 2500], [row for row in changes if row[0] >= 2000]
-    export = awkward_tables["replica_cells"]
-    replication.apply_changes(spark, write_source(tmp_path / "one", change_events=earlier, replica_cells=export), target)
+    first = write_source(tmp_path / "one", change_events=earlier, replica_cells=awkward_tables["replica_cells"])
+    replication.apply_changes(spark, first, target)
     merged = replication.apply_changes(spark, write_source(tmp_path / "two", change_events=later), target)
     assert rows(merged) == rows(replication.apply_changes(spark, awkward_source))
 
@@ -52,11 +52,12 @@ def test_late_calls_take_their_place_in_the_live_replica(spark, tmp_path, target
 def test_the_repair_feed_brings_the_replica_in_line(spark, sample_source, tmp_path):
     # The wire format cannot carry these cells back, so the round trip is made without them.
     readable = "NOT contains(concat(row_key, value), '|') AND NOT contains(family || qualifier, ' ')"
-    exports = {name: sql_rows(f"FROM {name} WHERE {readable}", sample_source) for name in ("source_cells", "replica_cells")}
+    sides = ("source_cells", "replica_cells")
+    exports = {name: sql_rows(f"FROM {name} WHERE {readable}", sample_source) for name in sides}
     repairs = rows(replicas.replica_repair_feed(spark, write_source(tmp_path / "drifted", **exports)))
     sent = write_source(tmp_path / "sent", wire_messages=[(1, n, second(0), row[2]) for n, row in enumerate(repairs)])
     changes = [
-        call(seq, op, *names, cells=[cell(key, family, qualifier, *rest) for family, qualifier, key, *rest in cells or ()])
+        call(seq, op, *names, cells=[cell(key, family, name, *rest) for family, name, key, *rest in cells or ()])
         for _, seq, op, *names, cells in rows(recovery.decode_wire_messages(spark, sent))
     ]
     repaired = replication.apply_changes(spark, write_source(tmp_path / "feed", change_events=changes, **exports))

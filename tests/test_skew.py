@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changewatch.operators import graphs
+from changewatch.operators import framing, graphs, replica
 from changewatch.operators.ordered import greatest, in_key_order, total
-from changewatch.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup
+from changewatch.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, with_group_totals
 from changewatch.session import temporary_settings
 from tests.support import rows
 
@@ -44,6 +44,41 @@ def test_only_the_hot_key_is_found(skewed):
     assert not HotKeys.find(skewed.where(F.col("key") > 0), ["key"])
 
 
+def test_by_default_a_key_is_hot_only_above_a_fair_share_and_gets_lanes_by_weight(spark):
+    number = F.col("id") % 100
+    keyed = spark.range(4_000_000).select(F.when(number < 40, 0).when(number < 49, 1).otherwise(number).alias("key"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        hot = HotKeys.find(keyed, ["key"])
+    lanes = spark.range(100).toDF("key").select("key", F.size(hot.all_lanes()).alias("lanes"))
+    assert rows(lanes.where(F.col("lanes") > 1)) == [(0, 32), (1, 8)]
+
+
+def test_group_totals_equal_a_plain_window(skewed):
+    totalled = with_group_totals(skewed, ["key"], {"sum": F.sum("amount")}, HotKeys.find(skewed, ["key"]))
+    plain = skewed.select("position", F.sum("amount").over(Window.partitionBy("key")))
+    assert rows(totalled, "position", "sum") == rows(plain)
+    assert busiest_task_share(totalled) < 0.2
+
+
+def test_a_hot_connection_is_framed_by_many_tasks(skewed):
+    messages = skewed.select("key", "position", F.timestamp_micros("position"), F.lit("text\n"))
+    lines = framing.frame_lines(messages.toDF("conn_id", "seq", "ts", "msg"))
+    numbered = rows(lines.where(F.col("conn_id") == 0), "first_seq", "line_no")
+    assert numbered == [((3 * n) ** 2, n) for n in range(ROWS // 3)]
+    assert busiest_task_share(lines) < 0.15
+
+
+@pytest.mark.parametrize("is_one_column", [True, False], ids=["one_column", "many_columns"])
+def test_the_writes_of_a_hot_row_are_spread_and_a_delete_reaches_them_all(spark, skewed, is_one_column):
+    qualifier = F.lit("q") if is_one_column else F.col("position").cast("string")
+    row_key, ever_older = F.col("key").cast("string"), -F.col("position")
+    writes = skewed.select(F.lit("update"), row_key, F.lit("f"), qualifier, F.lit(""), ever_older, "position")
+    delete = spark.createDataFrame([("delete", "0", None, None, None, None, 300**2 - 1)], replica.EVENT)
+    survivors = replica.surviving_events(delete.union(writes)).where(replica.is_write())
+    assert survivors.count() == ROWS - 100
+    assert busiest_task_share(survivors) < 0.2
+
+
 def test_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(spark, skewed):
     copies = skewed.select("key")
     partners = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewatch.sources import commits
-from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable
+from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable, read_output
 from changewatch.sources.folders import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tests.support import rows
 
@@ -46,6 +46,20 @@ def test_replace_writes_only_differences_and_takes_null_keys(spark, frame, targe
     assert rows(table.written_since(spark, 1)) == [(None, None), ("new", 1)]
 
 
+def test_any_table_is_read_without_knowing_its_kind(spark, frame, target):
+    appended, upserted = AppendTable(f"{target}/appended", SCHEMA), UpsertTable(f"{target}/upserted", SCHEMA, ["name"])
+    snapshots = SnapshotTable(f"{target}/snapshots", SCHEMA)
+    for commit, changes in enumerate([frame(("a", 1), ("b", 1)), frame(("b", 2))]):
+        for write in (appended.append, upserted.upsert, snapshots.write):
+            write(changes, commit)
+    upserted.upsert(frame(), 2)
+    frame(("c", 3)).write.parquet(f"{target}/plain")
+    assert rows(read_output(spark, appended.path)) == [("a", 1), ("b", 1), ("b", 2)]
+    assert rows(read_output(spark, upserted.path)) == [("a", 1), ("b", 2)]
+    assert rows(read_output(spark, snapshots.path)) == [("b", 2)]
+    assert rows(read_output(spark, f"{target}/plain")) == [("c", 3)]
+
+
 def test_merging_keeps_the_content_and_bounds_the_folders(spark, frame, target, monkeypatch):
     monkeypatch.setattr(commits, "FOLDERS_PER_MERGE", 3)
     table, expected, rng = UpsertTable(target, SCHEMA, ["name"]), {}, random.Random(4)

@@ -38,6 +38,7 @@ INPUT_AND_SQL = {
     watch.stream_first_crossing: ("feed_lines", watch_sql.CLOSED_FIRST_CROSSINGS),
     watch.backfill_then_stream: ("feed_lines", watch_sql.ALERTS_AFTER_CUTOVER),
     watch.stream_wire_anomalies: ("wire_messages", watch_sql.WIRE_ANOMALIES),
+    watch.stream_feed_anomalies: ("change_events", watch_sql.FIRST_LINE_ANOMALIES),
     watch.stream_expiring_anomalies: ("feed_lines", watch_sql.EXPIRING_ANOMALIES),
     monitors.stream_hot_rows: ("change_events", monitors_sql.HOT_ROWS),
     monitors.stream_gateway_silences: ("feed_lines", monitors_sql.GATEWAY_SILENCES),

@@ -3,10 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 from time import monotonic, sleep
 
-from changewatch.operators.runs import RUN_PIECES
 from changewatch.plans.receiver import frame_lines
-from changewatch.sources.commits import SnapshotTable
-from changewatch.streaming import counts, counts_sql, monitors, receiver, replication, tail, watch
+from changewatch.sources import commits
+from changewatch.sources.commits import read_output
+from changewatch.streaming import counts, counts_sql, monitors, receiver, replication, tail, watch, watch_sql
 from changewatch.streaming.runner import Pace
 from tests.support import add_file, assert_matches_sql, line, read_commits, rows, second, write_source
 
@@ -40,6 +40,15 @@ def test_a_crossing_is_alerted_when_its_tick_closes_and_corrected_in_place(spark
     assert alerts_after(line(3, 2, "a " * 5)) == [("a", second(5), 11)]
 
 
+def test_the_watch_stays_exact_while_its_tables_are_merged(spark, awkward_tables, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(commits, "FOLDERS_PER_MERGE", 2)
+    lines, source = sorted(awkward_tables["feed_lines"], key=lambda row: row[1]), write_source(tmp_path / "source")
+    for start in (0, 140, 70, 280, 350, 210):
+        add_file(source, "feed_lines", lines[start : start + 70])
+    watch.stream_anomalies(spark, source, target, pace=Pace(max_files_per_batch=1))
+    assert_matches_sql(read_output(spark, f"{target}/alerts"), watch_sql.CLOSED_ANOMALIES, source)
+
+
 def test_history_is_counted_only_at_the_first_start(spark, tmp_path, target):
     source = write_source(tmp_path, feed_lines=[line(1, -60, "a " * 5), line(2, -1, "a"), line(3, 5, None)])
     assert rows(watch.backfill_then_stream(spark, source, target)) == [("a", second(5), 12)]
@@ -57,9 +66,10 @@ def test_an_unfinished_line_is_carried_over_and_its_alert_withdrawn(spark, tmp_p
 def test_expired_tokens_leave_the_state_and_a_late_line_still_joins_their_runs(spark, tmp_path, target):
     source = write_source(tmp_path, feed_lines=[line(1, 1, "a " * 6), line(2, 101, "a " * 6), line(3, 500, "b")])
     assert watch.stream_expiring_anomalies(spark, source, target).count() == 2
-    assert set(rows(SnapshotTable(f"{target}/state/open_runs", RUN_PIECES).read(spark), "token")) == {("b",)}
+    assert set(rows(read_output(spark, f"{target}/state/open_runs"), "token")) == {("b",)}
     add_file(source, "feed_lines", [line(4, 51, "a")])
-    assert rows(watch.stream_expiring_anomalies(spark, source, target)) == [("a", second(5), second(110), second(10), 26)]
+    joined = watch.stream_expiring_anomalies(spark, source, target)
+    assert rows(joined) == [("a", second(5), second(110), second(10), 26)]
 
 
 def test_lines_made_late_by_a_line_stored_late_are_set_aside(spark, tmp_path, target):

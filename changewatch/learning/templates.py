@@ -2,7 +2,8 @@
 
 The fixed words of a message give each other away: wherever ``heartbeat`` stands, ``from`` follows. Names
 and free text, however common, are predicted by nothing. So a word is fixed if a frequent neighbour at a
-given distance is accompanied by it most of the time. Everything else becomes a wildcard.
+given distance is accompanied by it most of the time, and far more often than chance would have it.
+Everything else becomes a wildcard.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ _DISTANCES = (-2, -1, 1, 2)
 _MIN_CONFIDENCE = 0.7
 _MIN_SUPPORT = 5
 _MIN_SHARE_OF_FIELD = 0.002
+_MAX_CHANCE = 1e-6
 
 
 def templated_values(lines: DataFrame) -> DataFrame:
@@ -76,23 +78,39 @@ def _placed_words(shapes: DataFrame) -> DataFrame:
 
 def _fixed_words(words: DataFrame) -> DataFrame:
     """Return the placed words that belong to a template. A value of one word only has to be frequent."""
-    field_sizes = words.where(F.col("pos") == 0).groupBy(*_FIELD).agg(F.sum("cnt").alias("field_size"))
-    needed = F.greatest(F.lit(_MIN_SUPPORT), F.col("field_size") * _MIN_SHARE_OF_FIELD)
+    support = F.col("support")
+    lone = words.where(F.col("length") == 1).select(*_PLACED_WORD, F.col("cnt").alias("support"))
+    candidates = _predicted_words(words).unionByName(lone, allowMissingColumns=True).where(support >= _MIN_SUPPORT)
+
+    word_counts = words.groupBy(*_FIELD, "word").agg(F.sum("cnt").alias("word_count"))
+    field_sizes = words.where(F.col("pos") == 0).groupBy(*_FIELD).agg(
+        F.sum("cnt").alias("field_values"), F.sum(F.col("cnt") * F.col("length")).alias("field_words")
+    )
+    # Among thousands of cues in free text, some are followed by the commonest word a few times running.
+    chance = F.pow(F.col("word_count") / F.col("field_words") / F.col("confidence"), support)
+    return (
+        lookup_settings(candidates.join(word_counts, [*_FIELD, "word"]), field_sizes, _FIELD, "inner")
+        .where(support >= F.col("field_values") * _MIN_SHARE_OF_FIELD)
+        .where((F.col("length") == 1) | (chance <= _MAX_CHANCE))
+        .select(*_PLACED_WORD)
+        .distinct()
+    )
+
+
+def _predicted_words(words: DataFrame) -> DataFrame:
+    """Return each placed word that some neighbour predicts, with how often and how reliably it does."""
     cue = [*_FIELD, "length", "pos", "side", "neighbour"]
-    predicted = (
+    return (
         words.select("*", F.posexplode("neighbours").alias("side", "neighbour"))
         .where(F.col("neighbour").isNotNull())
         .groupBy(*cue, "word")
         .agg(F.sum("cnt").alias("support"))
         .groupBy(*cue)
         .agg(F.max(F.struct("support", "word")).alias("likeliest"), F.sum("support").alias("cue_support"))
-        .where(F.col("likeliest.support") >= _MIN_CONFIDENCE * F.col("cue_support"))
-        .select(*_FIELD, "length", "pos", "likeliest.*")
+        .withColumn("confidence", F.col("likeliest.support") / F.col("cue_support"))
+        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .select(*_FIELD, "length", "pos", "likeliest.*", "confidence")
     )
-    lone = words.where(F.col("length") == 1).select(*_PLACED_WORD, F.col("cnt").alias("support"))
-    candidates = predicted.unionByName(lone).where(F.col("support") >= _MIN_SUPPORT)
-    frequent = lookup_settings(candidates, field_sizes, _FIELD, "inner").where(F.col("support") >= needed)
-    return frequent.select(*_PLACED_WORD).distinct()
 
 
 def _merge_wildcards(template: Column) -> Column:

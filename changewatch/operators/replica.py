@@ -106,7 +106,7 @@ def surviving_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame
     claims = {op: F.struct(*calls.NAMES_OF_OP[op][1:], "change_id") for op in calls.DELETES}
     claims[calls.UPDATE] = F.when(is_write(), F.struct("family", "qualifier", "ts_ms"))
     overrulings = [F.max(F.when(calls.op_in(op), claim)).over(before) >= claim for op, claim in claims.items()]
-    judged = laned.withColumn("is_overruled", F.greatest(F.lit(False), *overrulings))
+    judged = laned.repartition(*meeting_point).withColumn("is_overruled", F.greatest(F.lit(False), *overrulings))
     return judged.where(~F.col("is_overruled")).select(events.columns)
 
 

@@ -1,12 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from changewatch.operators.skew import HOT_KEY_ROWS_SETTING
 from changewatch.session import local_session, temporary_settings
 from changewatch.sources.folders import SHARED_FOLDER_SETTING
 from tests import awkward
-from tests.support import write_source
+from tests.support import LIKE_A_CLUSTER, write_source
 
 
 @pytest.fixture(scope="session")
@@ -52,14 +52,34 @@ def target(tmp_path):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make small tables take the paths of large ones: keys of a few rows are hot, nothing is broadcast.
+    with temporary_settings(spark, LIKE_A_CLUSTER):
+        yield
+
+
+@pytest.fixture(scope="session")
+def outcomes_by_test():
+    return {}
+
+
+@pytest.fixture
+def check_job(request, spark, outcomes_by_test, job):
+    """Return a function that runs ``check(session, job)`` in a session of its own, with the given settings.
 
-    The time zone is one whose offset is no whole hour, which no result may depend on.
+    A job on small tables mostly waits for its stages to start. So the first case of a test runs the check for
+    all selected jobs side by side, and each case then passes or fails on its own job's outcome.
     """
-    settings = {
-        HOT_KEY_ROWS_SETTING: "6",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with temporary_settings(spark, settings):
-        yield
+
+    def in_new_session(check, each_job, settings):
+        session = spark.newSession()
+        with temporary_settings(session, settings):
+            check(session, each_job)
+
+    def run(check, settings=None):
+        if request.function not in outcomes_by_test:
+            jobs = [case.callspec.params["job"] for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes = {each: pool.submit(in_new_session, check, each, settings or {}) for each in jobs}
+            outcomes_by_test[request.function] = outcomes
+        outcomes_by_test[request.function][job].result()
+
+    return run

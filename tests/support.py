@@ -9,6 +9,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from changewatch.operators.skew import HOT_KEY_ROWS_SETTING
+
+# Make small tables take the paths of large ones: keys of a few rows are hot, and nothing is broadcast.
+# The time zone is one whose offset is no whole hour, which no result may depend on.
+LIKE_A_CLUSTER = {
+    HOT_KEY_ROWS_SETTING: "6",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 ID, INT, TEXT, BYTES, TIME = pa.int64(), pa.int32(), pa.string(), pa.binary(), pa.timestamp("us", "UTC")
 CELLS = pa.list_(pa.struct({"family": TEXT, "qualifier": TEXT, "row_key": TEXT, "value": TEXT, "ts_ms": ID}))
 NAMES = {"row_key": TEXT, "family": TEXT, "qualifier": TEXT}
@@ -116,9 +126,22 @@ def sql_rows(sql, source):
     return _tuples(_run_sql(sql, source))
 
 
+def _surplus(table, other):
+    """Return a few of the rows that one Arrow table holds more often than another."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        connection.register("one", table).register("other", other)
+        return _tuples(pa.table(connection.sql("FROM one EXCEPT ALL FROM other LIMIT 10")))
+
+
 def assert_matches_sql(frame, sql, source, may_be_empty=False):
-    expected = _run_sql(sql, source)
+    found, expected = frame.toArrow(), _run_sql(sql, source)
     assert may_be_empty or expected.num_rows > 0
-    assert frame.columns == expected.column_names
-    found, wanted = Counter(_tuples(frame.toArrow())), Counter(_tuples(expected))
-    assert {"extra": found - wanted, "missing": wanted - found} == {"extra": {}, "missing": {}}
+    assert found.column_names == expected.column_names
+    assert _value_types(found) == _value_types(expected)
+    assert {"extra": _surplus(found, expected), "missing": _surplus(expected, found)} == {"extra": [], "missing": []}
+
+
+def _value_types(table):
+    """Return the Python type of each column's values, since DuckDB would compare unlike types by casting."""
+    return [[type(value) for value in column.drop_null()[:1].to_pylist()] for column in table.columns]

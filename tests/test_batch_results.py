@@ -20,7 +20,7 @@ from changewatch.plans import (
     watch,
     watch_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql
 
 STATED_BY = {
     sink.encode_changes: sink_sql.ENCODED_CHANGES,
@@ -76,14 +76,21 @@ STATED_BY = {
 pytestmark = pytest.mark.parametrize("job", STATED_BY, ids=lambda job: job.__name__)
 
 
-def test_sample_tables(spark, job, sample_source):
-    assert_matches_sql(job(spark, sample_source), STATED_BY[job], sample_source)
+def on_tables(source, may_be_empty=False):
+    return lambda spark, job: assert_matches_sql(job(spark, source), STATED_BY[job], source, may_be_empty)
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_odd_rows_with_hot_keys_split(spark, job, awkward_source):
-    assert_matches_sql(job(spark, awkward_source), STATED_BY[job], awkward_source)
+def test_sample_tables(check_job, sample_source):
+    check_job(on_tables(sample_source))
 
 
-def test_empty_tables(spark, job, empty_source):
-    assert_matches_sql(job(spark, empty_source), STATED_BY[job], empty_source, may_be_empty=True)
+def test_odd_rows(check_job, awkward_source):
+    check_job(on_tables(awkward_source))
+
+
+def test_odd_rows_with_hot_keys_split(check_job, awkward_source):
+    check_job(on_tables(awkward_source), LIKE_A_CLUSTER)
+
+
+def test_empty_tables(check_job, empty_source):
+    check_job(on_tables(empty_source, may_be_empty=True))

@@ -21,7 +21,15 @@ from changewatch.streaming import (
     watch_sql,
 )
 from changewatch.streaming.runner import Pace
-from tests.support import MIDNIGHT, TABLES, add_file, assert_matches_sql, forget_last_commit, write_source
+from tests.support import (
+    LIKE_A_CLUSTER,
+    MIDNIGHT,
+    TABLES,
+    add_file,
+    assert_matches_sql,
+    forget_last_commit,
+    write_source,
+)
 
 INPUT_AND_SQL = {
     sink.stream_change_sink: ("change_events", sink_sql.DELIVERED_MESSAGES),
@@ -60,24 +68,29 @@ def in_three_deliveries(job, table_rows):
     return deliveries
 
 
-def test_sample_tables(spark, job, sample_source):
-    _, sql = INPUT_AND_SQL[job]
-    assert_matches_sql(job(spark, sample_source), sql, sample_source)
+def on_tables(source, may_be_empty=False):
+    return lambda spark, job: assert_matches_sql(job(spark, source), INPUT_AND_SQL[job][1], source, may_be_empty)
+
+
+def test_sample_tables(check_job, sample_source):
+    check_job(on_tables(sample_source))
+
 
+def test_odd_rows_out_of_order_across_a_crash(check_job, awkward_tables, tmp_path):
+    def check(spark, job):
+        table, sql = INPUT_AND_SQL[job]
+        first, second, third = in_three_deliveries(job, awkward_tables[table])
+        source = write_source(tmp_path / job.__name__ / "source", **{**awkward_tables, table: first})
+        target = str(tmp_path / job.__name__ / "target")
+        add_file(source, table, second)
+        job(spark, source, target, pace=Pace(max_files_per_batch=1))
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_odd_rows_out_of_order_across_a_crash(spark, job, awkward_tables, tmp_path, target):
-    table, sql = INPUT_AND_SQL[job]
-    first, second, third = in_three_deliveries(job, awkward_tables[table])
-    source = write_source(tmp_path / "source", **{**awkward_tables, table: first})
-    add_file(source, table, second)
-    job(spark, source, target, pace=Pace(max_files_per_batch=1))
+        forget_last_commit(target)
+        add_file(source, table, third)
+        assert_matches_sql(job(spark, source, target, pace=Pace(max_files_per_batch=1)), sql, source)
 
-    forget_last_commit(target)
-    add_file(source, table, third)
-    assert_matches_sql(job(spark, source, target, pace=Pace(max_files_per_batch=1)), sql, source)
+    check_job(check, LIKE_A_CLUSTER)
 
 
-def test_empty_tables(spark, job, empty_source):
-    _, sql = INPUT_AND_SQL[job]
-    assert_matches_sql(job(spark, empty_source), sql, empty_source, may_be_empty=True)
+def test_empty_tables(check_job, empty_source):
+    check_job(on_tables(empty_source, may_be_empty=True))

@@ -59,7 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master URL; by default that of spark-submit")
         for option in _options(job):
             if not dataclasses.is_dataclass(option.annotation):
-                _add_option(command, option.name, option.annotation, option.default)
+                # An instant belongs to one particular feed, so it is never taken from a default.
+                _add_option(command, option.name, option.annotation, option.default, option.annotation is datetime)
                 continue
             for field in dataclasses.fields(option.annotation):
                 is_required = option.annotation is Pace and field.name == "batch_interval_ms"

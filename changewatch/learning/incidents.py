@@ -41,7 +41,8 @@ def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """Add ``score``, the model's probability that the line belongs to a fault."""
     scored = model.transform(lines)
     probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.lit(_UNDECIDED)
-    return scored.select(*lines.columns, probability.alias("score"))
+    # The last digits depend on the order in which the training's tasks finished.
+    return scored.select(*lines.columns, F.round(probability, 6).alias("score"))
 
 
 def incident_line_classifier(

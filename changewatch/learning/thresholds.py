@@ -99,7 +99,8 @@ def stream_learned_anomalies(
     the lines before ``train_until``. Later ticks are watched. A token too rare or too new to have a threshold
     of its own has that of the fixed watch.
     """
-    job, until_ms, key = StreamJob(spark, source, target, pace), epoch_ms(train_until), ["tick", "token"]
+    until_ms, key = epoch_ms(train_until), ["tick", "token"]
+    job = StreamJob(spark, source, target, pace, window=window, train_until_ms=until_ms)
     thresholds = SnapshotTable(job.path("thresholds"), _LEARNED)
     counts = UpsertTable(job.path("window_counts"), counting.WINDOW_COUNT, key)
     table = UpsertTable(job.path("alerts"), f"{counting.WINDOW_COUNT}, threshold DOUBLE, message STRING", key)
@@ -116,5 +117,5 @@ def stream_learned_anomalies(
         else:
             learned = learn_thresholds(read_table(spark, source, "feed_lines"), window, until_ms)
         thresholds.write(learned, INITIAL_COMMIT)
-    job.process("feed_lines", report)
+    job.process(job.stream("feed_lines"), report)
     return table.read(spark)

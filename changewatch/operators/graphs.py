@@ -1,11 +1,10 @@
 """Following links between rows in a logarithmic number of passes, each written to shared storage."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.operators.skew import HotKeys, lookup, with_group_totals
+from changewatch.session import shuffle_partitions
 from changewatch.sources.folders import materialize
 
 _JUMPS_PER_PASS = 3
@@ -20,32 +19,28 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("node", "parent")
     known = links.select(F.col("node").alias("parent"), F.col("node").alias("known_parent"))
-    start = lookup(links, known, ["parent"]).select(
+    pointers = lookup(links, known, ["parent"]).select(
         "node",
         F.coalesce("known_parent", "node").alias("ancestor"),
         F.col("known_parent").isNotNull().cast("bigint").alias("hops"),
         F.col("known_parent").isNull().alias("settled"),
     )
-    pointers = materialize(start, "chain-pointers")
-    settled = []
     unsettled_before = None
     while True:
-        settled.append(pointers.where("settled"))
-        unsettled = pointers.where(~F.col("settled"))
+        pointers = materialize(pointers.repartition(shuffle_partitions(links.sparkSession), "node"), "chain-pointers")
+        settled, unsettled = pointers.where("settled"), pointers.where(~F.col("settled"))
         unsettled_count = unsettled.count()
         if unsettled_count in (0, unsettled_before):
-            return reduce(DataFrame.union, settled).select("node", F.col("ancestor").alias("root"), "hops")
-        every_pointer = reduce(DataFrame.union, settled, unsettled)
+            return settled.select("node", F.col("ancestor").alias("root"), "hops")
+        hot_ancestors, unsettled_before = HotKeys.find(unsettled, ["ancestor"], unsettled_count), unsettled_count
         for _ in range(_JUMPS_PER_PASS):
-            unsettled = _jump(unsettled, every_pointer, unsettled_count)
-        pointers, unsettled_before = materialize(unsettled, "chain-pointers"), unsettled_count
+            pointers = _jump(unsettled, pointers, hot_ancestors).union(settled)
 
 
-def _jump(pointers: DataFrame, every_pointer: DataFrame, pointer_count: int) -> DataFrame:
+def _jump(pointers: DataFrame, every_pointer: DataFrame, hot_ancestors: HotKeys) -> DataFrame:
     """Move each pointer on to where its ancestor points. A root points at itself with no hops."""
     onward = every_pointer.toDF("ancestor", "onward", "onward_hops", "onward_settled")
-    hot = HotKeys.find(pointers, ["ancestor"], pointer_count)
-    return lookup(pointers, onward, ["ancestor"], "left", hot).select(
+    return lookup(pointers, onward, ["ancestor"], "inner", hot_ancestors).select(
         "node",
         F.col("onward").alias("ancestor"),
         (F.col("hops") + F.col("onward_hops")).alias("hops"),

@@ -21,6 +21,7 @@ from changewatch.sources.inputs import STORED_CELL
 
 REPLICA_CELL = f"{STORED_CELL}, change_id BIGINT"
 EVENT = f"op STRING, {REPLICA_CELL}"
+DELETE = "op STRING, row_key STRING, family STRING, qualifier STRING, change_id BIGINT"
 
 
 def version() -> Column:
@@ -79,6 +80,11 @@ def one_per_change(events: DataFrame) -> DataFrame:
     return best.select(*others, "best.*").select(events.columns)
 
 
+def _last_of_equals(events: DataFrame) -> DataFrame:
+    """Of events that differ in nothing but ``change_id``, keep the last: it has the effect of them all."""
+    return events.groupBy(events.drop("change_id").columns).agg(F.max("change_id").alias("change_id"))
+
+
 def current_cells(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Return the current version of each column."""
     current = versions.groupBy(*COLUMN, *within).agg(F.max(version()).alias("current"))
@@ -97,7 +103,7 @@ def surviving_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame
     it, and nothing before it has greater names. So an earlier claim that is at least as great as the event's
     own must be about the same target.
     """
-    laned, meeting_point = _with_lanes(events, within)
+    laned, meeting_point = _with_lanes(events)
     before = (
         Window.partitionBy(*meeting_point, *within)
         .orderBy("family", "qualifier", F.desc("change_id"), F.desc("ts_ms"), F.desc("value"))
@@ -110,35 +116,38 @@ def surviving_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return judged.where(~F.col("is_overruled")).select(events.columns)
 
 
-def _with_lanes(events: DataFrame, within: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _with_lanes(events: DataFrame) -> tuple[DataFrame, list[str]]:
     """Return the events and the columns by which those that concern each other meet.
 
-    A hot row is spread over lanes by column, and a hot column at will. Of the deletes that concern several
-    lanes, only the last of each target is copied to them.
+    A hot row is spread over lanes by column, and a hot column by version. A delete is copied to every lane
+    that it concerns. Events that are spread or copied like that are first reduced within each task.
     """
     with kept_sample(events.select(*COLUMN)) as sample:
         hot_rows = HotKeys.in_sample(sample, ["row_key"])
         if not hot_rows:
             return events, ["row_key"]
         hot_columns = HotKeys.in_sample(sample, COLUMN)
-    is_wide = calls.op_in(calls.DELETE_ROW, calls.DELETE_FAMILY)
-    spans_lanes = calls.op_in(*calls.DELETES) & hot_rows.holds_row() & (is_wide | hot_columns.holds_row())
-    column_lane = hot_rows.lane_by("family", "qualifier")
-    placed = events.where(~spans_lanes).withColumn(
-        "lane", F.when(hot_columns.holds_row(), hot_rows.any_lane(events)).otherwise(column_lane)
-    )
-    copied = (
-        events.where(spans_lanes)
-        .groupBy("op", *COLUMN, *within)
-        .agg(F.max("change_id").alias("change_id"))
-        .withColumn("lane", F.explode(hot_rows.all_lanes()))
-    )
-    return placed.unionByName(copied, allowMissingColumns=True), ["row_key", "lane"]
+    spans_lanes = hot_rows.holds_row() & (hot_columns.holds_row() | calls.op_in(calls.DELETE_ROW, calls.DELETE_FAMILY))
+    lanes = F.when(is_write(), F.array(hot_rows.lane_by(version()))).otherwise(hot_rows.all_lanes())
+    by_column = events.where(~spans_lanes).withColumn("lane", hot_rows.lane_by("family", "qualifier"))
+    spread = _last_of_equals(events.where(spans_lanes)).withColumn("lane", F.explode(lanes))
+    return by_column.unionByName(spread), ["row_key", "lane"]
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return the current cells after ``changes``; both ``stored`` and the result are ``REPLICA_CELL`` rows."""
-    return current_cells(surviving_events(as_writes(stored).unionByName(feed_events(changes))).where(is_write()))
+def remembered_deletes(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return as ``DELETE`` rows the last delete of each target, among ``earlier`` ones and ``changes``."""
+    names = [calls.carried_name(name).alias(name) for name in COLUMN]
+    deletes = changes.where(calls.op_in(*calls.DELETES) & calls.has_needed_names())
+    return _last_of_equals(deletes.select("op", *names, "change_id").unionByName(earlier))
+
+
+def apply_changes(stored: DataFrame, earlier_deletes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return the current cells after ``changes``; both ``stored`` and the result are ``REPLICA_CELL`` rows.
+
+    ``earlier_deletes`` keep a write that is delivered again, or late, from bringing back what they erased.
+    """
+    events = as_writes(stored).unionByName(feed_events(changes)).unionByName(earlier_deletes, allowMissingColumns=True)
+    return current_cells(surviving_events(events).where(is_write()))
 
 
 def compact_feed(changes: DataFrame) -> DataFrame:

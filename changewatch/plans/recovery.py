@@ -8,7 +8,7 @@ from changewatch.operators import decoding, framing, salvage
 from changewatch.sources.commits import AppendTable
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import STORED_CELL, read_table
-from changewatch.sources.outputs import replace_table
+from changewatch.sources.outputs import replace_table, set_aside
 
 
 def decode_update_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def decode_update_lines(spark: SparkSession, source: str, target: str | None = N
     """
     target = target_folder(spark, target)
     lines = read_table(spark, source, "feed_lines")
-    replace_table(decoding.unsound_lines(lines), target, "unsound_lines")
+    set_aside(decoding.unsound_lines(lines), target, "unsound_lines", "line(s) hold an unsound update")
     return replace_table(decoding.line_cells(lines.select("line_id", "line")), target, "cells")
 
 
@@ -28,7 +28,8 @@ def decode_wire_messages(spark: SparkSession, source: str, target: str | None =
     Messages that are not exactly one whole record go to ``invalid_messages``.
     """
     messages = read_table(spark, source, "wire_messages")
-    replace_table(decoding.invalid_messages(messages).distinct(), target_folder(spark, target), "invalid_messages")
+    invalid = decoding.invalid_messages(messages).distinct()
+    set_aside(invalid, target_folder(spark, target), "invalid_messages", "message(s) cannot be decoded")
     return decoding.message_calls(messages.dropDuplicates(["conn_id", "seq"]))
 
 

@@ -1,6 +1,5 @@
 """Jobs on a replica's export: checking it against its source, repairing, pruning and publishing it."""
 
-import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -11,9 +10,7 @@ from changewatch.operators import drift, replica, upkeep
 from changewatch.operators.upkeep import TypedColumn
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import read_table
-from changewatch.sources.outputs import replace_table
-
-logger = logging.getLogger(__name__)
+from changewatch.sources.outputs import replace_table, set_aside
 
 ANALYST_COLUMNS = (
     TypedColumn("meter", "temp", "decimal(18,2)"),
@@ -70,9 +67,8 @@ def retain_versions(
     """
     target = target_folder(spark, target)
     cells, families = read_table(spark, source, "replica_cells"), read_table(spark, source, "column_families")
-    unmanaged = replace_table(upkeep.families_without_settings(cells, families), target, "unmanaged_families").count()
-    if unmanaged:
-        logger.warning("no retention settings for %d of the families; see %s/unmanaged_families", unmanaged, target)
+    unmanaged = upkeep.families_without_settings(cells, families)
+    set_aside(unmanaged, target, "unmanaged_families", "of the families have no retention settings")
     return replace_table(upkeep.retained_versions(cells, families, epoch_ms(now)), target, "retained_cells")
 
 
@@ -85,5 +81,5 @@ def cells_to_typed_rows(
     """
     target = target_folder(spark, target)
     cells = replica.current_cells(replica.as_versions(read_table(spark, source, "replica_cells")))
-    replace_table(upkeep.misfit_cells(cells, columns), target, "misfit_values")
+    set_aside(upkeep.misfit_cells(cells, columns), target, "misfit_values", "value(s) do not fit their type")
     return replace_table(upkeep.typed_rows(cells, columns), target, "typed_rows")

@@ -9,25 +9,31 @@ from changewatch.operators import encoding, history, replica
 from changewatch.sources.commits import SnapshotTable
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import read_table
-from changewatch.sources.outputs import replace_table
+from changewatch.sources.outputs import replace_table, set_aside
 
 
 def apply_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the change feed into the stored ``replica`` and return its cells.
 
     The first run starts from the replica's export, later runs from the stored table. Each cell keeps the
-    change that wrote it, so merging a feed again changes nothing. A feed must not bring new changes from
-    before those already merged; ``stream_apply_changes`` keeps the state that this takes. Calls that have
-    no effect, in whole or part, go to ``ignored_changes``.
+    change that wrote it and ``deletes`` the last delete of each target, so merging a feed again, in whole or
+    part, changes nothing. Only a delete that first arrives after later changes were merged needs more state
+    than that; ``stream_apply_changes`` keeps it. Calls that have no effect, in whole or part, go to
+    ``ignored_changes``.
     """
     target = target_folder(spark, target)
     changes = read_table(spark, source, "change_events")
-    table = SnapshotTable(f"{target}/replica", replica.REPLICA_CELL)
-    commit = table.next_commit(spark)
-    stored = table.read(spark) if commit else replica.as_versions(read_table(spark, source, "replica_cells"))
-    replace_table(encoding.each_once(replica.ignored_changes(changes)), target, "ignored_changes")
-    table.write(replica.apply_changes(stored, changes), commit)
-    return table.read(spark)
+    ignored = encoding.each_once(replica.ignored_changes(changes))
+    set_aside(ignored, target, "ignored_changes", "call(s) cannot be applied in full")
+
+    cells = SnapshotTable(f"{target}/replica", replica.REPLICA_CELL)
+    deletes = SnapshotTable(f"{target}/deletes", replica.DELETE)
+    commit = cells.next_commit(spark)
+    stored = cells.read(spark) if commit else replica.as_versions(read_table(spark, source, "replica_cells"))
+    earlier_deletes = deletes.read(spark, before=commit)
+    deletes.write(replica.remembered_deletes(earlier_deletes, changes), commit)
+    cells.write(replica.apply_changes(stored, earlier_deletes, changes), commit)
+    return cells.read(spark)
 
 
 def compact_change_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

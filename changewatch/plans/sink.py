@@ -6,7 +6,7 @@ from changewatch.functions import calls
 from changewatch.operators import encoding, framing, quality, replica
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import read_table
-from changewatch.sources.outputs import replace_json_changes, replace_table, replace_text_log
+from changewatch.sources.outputs import replace_json_changes, replace_table, replace_text_log, set_aside
 
 
 def render_and_log(changes: DataFrame, target: str) -> DataFrame:
@@ -16,7 +16,8 @@ def render_and_log(changes: DataFrame, target: str) -> DataFrame:
 
 
 def _quarantine_rejected(changes: DataFrame, target: str) -> None:
-    replace_table(encoding.each_once(encoding.rejected_calls(changes)), target, "rejected_calls")
+    rejected = encoding.each_once(encoding.rejected_calls(changes))
+    set_aside(rejected, target, "rejected_calls", "call(s) cannot be rendered")
 
 
 def encode_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def encode_update(spark: SparkSession, source: str, target: str | None = None) -
     The cells of an update with a null value go to ``rejected_updates``.
     """
     raw_cells = read_table(spark, source, "raw_cells")
-    replace_table(encoding.rejected_byte_cells(raw_cells), target_folder(spark, target), "rejected_updates")
+    rejected = encoding.rejected_byte_cells(raw_cells)
+    set_aside(rejected, target_folder(spark, target), "rejected_updates", "cell(s) are in updates with a null value")
     return encoding.render_byte_updates(raw_cells)
 
 

@@ -1,7 +1,5 @@
 """The threshold watch over stored lines, from tokens to alerts."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow
@@ -10,9 +8,7 @@ from changewatch.operators.alerts import THRESHOLD
 from changewatch.plans.sink import render_and_log
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import read_table
-from changewatch.sources.outputs import replace_table
-
-logger = logging.getLogger(__name__)
+from changewatch.sources.outputs import replace_table, set_aside
 
 
 def tokenize(spark: SparkSession, source: str) -> DataFrame:
@@ -83,9 +79,7 @@ def rule_anomalies(spark: SparkSession, source: str, target: str | None = None)
     """
     target = target_folder(spark, target)
     watch_rules = read_table(spark, source, "watch_rules")
-    rejected = replace_table(rules.rejected_rules(watch_rules), target, "rejected_rules").count()
-    if rejected:
-        logger.warning("%d watch rule(s) cannot be run; see %s/rejected_rules", rejected, target)
+    set_aside(rules.rejected_rules(watch_rules), target, "rejected_rules", "watch rule(s) cannot be run")
     return rules.rule_crossings(read_table(spark, source, "feed_lines"), watch_rules)
 
 

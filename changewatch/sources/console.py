@@ -1,5 +1,6 @@
 """The console view of a stream: a few rows per tick under a header with the tick's time."""
 
+from collections.abc import Iterable
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -9,19 +10,19 @@ ROWS_PER_TICK = 10
 _RULE = "-" * 43
 
 
+def print_page(time_ms: int, texts: Iterable[str | None], has_more: bool) -> None:
+    """Print one page, which ends in "..." if there is more than it shows."""
+    shown = ["null" if text is None else text for text in texts]
+    print("\n".join([_RULE, f"Time: {time_ms} ms", _RULE, *shown, *(["..."] if has_more else []), ""]))
+
+
 def print_pages(shown: DataFrame, tick: str, text: Column, has_more: Column) -> None:
     """Print ``text`` for each row of ``shown``, page by page in order of ``tick`` and ``place``.
 
     ``shown`` must already be cut to one page per tick. Rows are fetched a partition at a time, so a
-    backlog of many ticks is never held at once. A page ends in "..." where ``has_more`` is true.
+    backlog of many ticks is never held at once.
     """
-    rows = shown.select(
-        F.unix_millis(tick).alias("tick_ms"),
-        "place",
-        F.coalesce(text, F.lit("null")).alias("text"),
-        has_more.alias("has_more"),
-    ).orderBy("tick_ms", "place")
-    for tick_ms, page_rows in groupby(rows.toLocalIterator(), key=lambda row: row.tick_ms):
+    rows = shown.select(F.unix_millis(tick).alias("tick_ms"), "place", text.alias("text"), has_more.alias("has_more"))
+    for tick_ms, page_rows in groupby(rows.orderBy("tick_ms", "place").toLocalIterator(), key=lambda row: row.tick_ms):
         page = list(page_rows)
-        ellipsis = ["..."] if page[0].has_more else []
-        print(_RULE, f"Time: {tick_ms} ms", _RULE, *(row.text for row in page), *ellipsis, "", sep="\n")
+        print_page(tick_ms, (row.text for row in page), page[0].has_more)

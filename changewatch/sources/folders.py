@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changewatch.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: ContextVar[list["Folder"] | None] = ContextVar("scratch_folders", default=None)
@@ -32,12 +34,17 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
-    def remove(self) -> None:
-        self._file_system.delete(self._path, True)
-
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def write_note(self, name: str, text: str) -> None:
+        """Write a short text file into this folder, without a Spark job."""
+        with closing(self._file_system.create(self._path.suffix(f"/{name}"))) as file:
+            file.write(bytearray(text.encode()))
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
 
@@ -52,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="changewatch-"))
     return context.getCheckpointDir()

@@ -1,10 +1,14 @@
 """Outputs that a batch job replaces on every run: Parquet tables, text logs and JSON lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewatch.sources.inputs import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -20,6 +24,13 @@ def replace_table(rows: DataFrame, target: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def set_aside(rows: DataFrame, target: str, name: str, complaint: str) -> None:
+    """Write rows that need someone's attention to the table ``name``, and log how many there are."""
+    count = replace_table(rows, target, name).count()
+    if count:
+        logger.warning("%d %s; see %s/%s", count, complaint, target, name)
+
+
 def replace_text_log(lines: DataFrame, target: str, name: str) -> DataFrame:
     """Write ``(conn_id, line_no, line)`` as tab-separated UTF-8 text and return what is read back.
 

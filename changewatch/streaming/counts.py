@@ -24,13 +24,13 @@ def stream_window_counts(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep ``window_counts`` current: each token's count in every sliding window, open ones included."""
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window)
     counts = _count_table(job)
 
     def count(batch: MicroBatch) -> None:
         add_counts(batch, counts, counting.window_counts(counting.pane_counts(batch.rows, window), window), "cnt")
 
-    job.process("feed_lines", count)
+    job.process(job.stream("feed_lines"), count)
     return counts.read(spark)
 
 
@@ -40,27 +40,29 @@ def stream_event_time_counts(
     target: str | None = None,
     *,
     window: SlidingWindow = WATCH_WINDOW,
-    allowed_lateness_ms: int = 30_000,
+    interval_ms: int = paging.BATCH_INTERVAL_MS,
+    lateness_ms: int = 30_000,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep ``window_counts`` by the sender's time; late and undated lines go to ``set_aside_lines``.
 
-    Whether a line is late is judged per batch interval of its arrival, not per micro-batch, so a rerun
-    gives the same verdicts. A line that is stored late can raise the cutoff of intervals already counted;
-    the lines that this makes late are then taken out of the counts again.
+    Lines fall into intervals of ``interval_ms`` by their arrival. A line is late if it was sent more than
+    ``lateness_ms`` before a line of an earlier interval. Micro-batches play no part in that, so a rerun gives
+    the same verdicts. A line that is stored late can raise the cutoff of intervals already counted; the lines
+    that this makes late are then taken out of the counts again.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, interval_ms=interval_ms, lateness_ms=lateness_ms)
     counts = _count_table(job)
     line = f"batch_end TIMESTAMP, {SCHEMAS['feed_lines']}"
     set_aside = AppendTable(job.path("set_aside_lines"), f"{line}, reason STRING")
     counted = UpsertTable(job.path("state/counted_lines"), line, ["batch_end", "line_id"])
     cutoffs = UpsertTable(job.path("state/cutoffs"), "batch_end TIMESTAMP, cutoff TIMESTAMP", ["batch_end"])
-    interval_ms, is_set_aside = pace.batch_interval_ms, F.col("reason").isNotNull()
+    is_set_aside = F.col("reason").isNotNull()
 
     def count(batch: MicroBatch) -> None:
         lines = paging.with_batch_end(batch.rows, interval_ms)
         old_cutoffs = batch.stored(cutoffs)
-        new_cutoffs = batch.cache(lateness.raise_cutoffs(old_cutoffs, lines, interval_ms, allowed_lateness_ms))
+        new_cutoffs = batch.cache(lateness.raise_cutoffs(old_cutoffs, lines, interval_ms, lateness_ms))
         cutoffs.replace(old_cutoffs, new_cutoffs, batch.commit)
 
         judged = lateness.with_verdict(lines, new_cutoffs)
@@ -74,7 +76,7 @@ def stream_event_time_counts(
         panes = counting.pane_counts(weighted, window, "weight")
         add_counts(batch, counts, counting.window_counts(panes, window), "cnt")
 
-    job.process("feed_lines", count)
+    job.process(job.stream("feed_lines"), count)
     return counts.read(spark)
 
 
@@ -86,11 +88,11 @@ def stream_heavy_tokens(
     Every such token is reported and none that is less than half as frequent. ``summary`` holds at most
     ``4 * one_in`` counters, so an estimate is short by at most a quarter of that share.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, one_in=one_in)
     summary = SnapshotTable(job.path("summary"), sketches.FREQUENT_TOKENS)
 
     def count(batch: MicroBatch) -> None:
         summary.write(sketches.add_to_frequent_tokens(batch.stored(summary), batch.rows, 4 * one_in), batch.commit)
 
-    job.process("feed_lines", count)
+    job.process(job.stream("feed_lines"), count)
     return sketches.frequent_tokens(summary.read(spark), 2 * one_in)

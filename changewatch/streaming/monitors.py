@@ -26,7 +26,7 @@ def stream_hot_rows(
     A batch recounts just the windows of the rows that it changes. A repeated delivery falls into the same
     windows as the first, so it is recognised there however late it comes.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
     key = ["tick", "row_key"]
     table = UpsertTable(
         job.path("hot_rows"), "row_key STRING, tick TIMESTAMP, mutations BIGINT, deletes BIGINT, conn_count BIGINT", key
@@ -35,12 +35,12 @@ def stream_hot_rows(
     seen = AppendTable(job.path("state/mutations"), mutation)
 
     def count(batch: MicroBatch) -> None:
-        seen.append(load.by_tick(load.mutations(batch.rows), window), batch.commit)
-        added = batch.written(seen)
-        in_those_windows = batch.stored_for(seen, added, key).union(added).distinct()
-        table.upsert(load.hot_rows(in_those_windows, threshold), batch.commit)
+        earlier = batch.stored_for(seen, load.by_tick(batch.rows, window), key)
+        first_deliveries = batch.rows.distinct().join(earlier, "change_id", "left_anti")
+        seen.append(load.by_tick(first_deliveries, window), batch.commit)
+        table.upsert(load.hot_rows(earlier.union(batch.written(seen)), threshold), batch.commit)
 
-    job.process("change_events", count)
+    job.process(load.mutations(job.stream("change_events")), count)
     return table.read(spark)
 
 
@@ -53,7 +53,7 @@ def stream_gateway_silences(
     the clock: a silence is listed, with ``resumed_at`` null, as soon as it has lasted long enough. The state
     is one row per unbroken stretch of a gateway's activity.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, silence_ms=silence_ms)
     schema = "gateway_id BIGINT, last_seen TIMESTAMP, resumed_at TIMESTAMP, site STRING"
     table = SnapshotTable(job.path("silences"), schema)
     activity = SnapshotTable(job.path("state/activity"), "gateway_id BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP")
@@ -63,5 +63,5 @@ def stream_gateway_silences(
         gateways = read_table(batch.spark, source, "gateways")
         table.write(runs.silences(batch.updated(activity), gateways, silence_ms), batch.commit)
 
-    job.process("feed_lines", check)
+    job.process(job.stream("feed_lines").select("gateway_id", "ts"), check)
     return table.read(spark)

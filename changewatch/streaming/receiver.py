@@ -99,7 +99,7 @@ def stream_receive_first_line(
     """Run the receiver: keep one line from each connection in the table ``lines``."""
     job = StreamJob(spark, source, target, pace)
     received = FirstLines(job)
-    job.process("wire_messages", lambda batch: received.add(batch, batch.rows))
+    job.process(job.stream("wire_messages"), lambda batch: received.add(batch, batch.rows))
     return received.lines.read(spark)
 
 

@@ -39,7 +39,7 @@ def stream_apply_changes(
         export = replica.as_versions(read_table(spark, source, "source_cells"))
         table.upsert(replica.current_cells(export), INITIAL_COMMIT)
         state.upsert(replica.as_writes(table.read(spark)), INITIAL_COMMIT)
-    job.process("change_events", apply)
+    job.process(job.stream("change_events"), apply)
     return table.read(spark)
 
 

@@ -13,6 +13,8 @@ from changewatch.sources.folders import Folder, scratch_scope, target_folder
 from changewatch.sources.inputs import no_rows, stream_table
 from changewatch.streaming.state import MicroBatch
 
+_PARAMETERS_NOTE = "parameters.txt"
+
 # Used unless the session says otherwise. RocksDB keeps state off the heap; counting its rows would cost a
 # read per write. Parquet's default timestamp encoding has no statistics, so a filter on time could skip no file.
 _STREAM_SETTINGS = {
@@ -56,13 +58,25 @@ CATCH_UP = Pace()
 
 
 class StreamJob:
-    """One run of a streaming job: where it reads, where it keeps things and how fast it goes."""
+    """One run of a streaming job: where it reads, where it keeps things and how fast it goes.
+
+    ``parameters`` are those that the job's state depends on. A target that was started with others is refused.
+    """
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None, pace: Pace):
+    def __init__(self, spark: SparkSession, source: str, target: str | None, pace: Pace, **parameters: object):
         self.spark = spark
         self.source = source
         self.target = target_folder(spark, target)
         self.pace = pace
+        self._keep_to(repr(parameters))
+
+    def _keep_to(self, parameters: str) -> None:
+        folder = Folder(self.spark, self.target)
+        noted = folder.holds(_PARAMETERS_NOTE) and self.spark.read.text(self.path(_PARAMETERS_NOTE)).first()
+        if not noted:
+            folder.write_note(_PARAMETERS_NOTE, parameters)
+        elif noted.value != parameters:
+            raise ValueError(f"{self.target} was started with {noted.value}; use a new target for {parameters}")
 
     def path(self, name: str) -> str:
         return f"{self.target}/{name}"
@@ -105,6 +119,6 @@ class StreamJob:
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
-    def process(self, table: str, process: Callable[[MicroBatch], None]) -> None:
-        """Run ``process`` on every micro-batch of an input table."""
-        self.run(self.to_batches(self.stream(table), process))
+    def process(self, rows: DataFrame, process: Callable[[MicroBatch], None]) -> None:
+        """Run ``process`` on every micro-batch of ``rows``. Only what ``rows`` leaves out is pruned from the scan."""
+        self.run(self.to_batches(rows, process))

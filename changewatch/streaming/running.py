@@ -75,7 +75,7 @@ class RunningCounts:
 
         # One query carries both the changed totals and the lines that changed them.
         both = self._high(_summed(self._gains)).unionByName(self._lines, allowMissingColumns=True)
-        self._job.run(self._job.to_batches(both, advance))
+        self._job.process(both, advance)
 
     def _save_history(self, history: DataFrame, cutover_ms: int) -> None:
         """Store the totals, and the panes and counts of the windows that are still open at the cutover."""

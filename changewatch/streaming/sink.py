@@ -59,7 +59,7 @@ class FanOut:
             self._deliver(batch.spark)
 
         self._deliver(job.spark)
-        job.process(table, send)
+        job.process(job.stream(table), send)
         held = (rows.read(job.spark).select(F.lit(name).alias("target"), "*") for name, rows in self._targets.items())
         return reduce(DataFrame.union, held)
 
@@ -118,6 +118,6 @@ def stream_dedup_changes(
     """Turn a feed with repeated deliveries into the table ``calls``, which holds each call exactly once."""
     job = StreamJob(spark, source, target, pace)
     table = AppendTable(job.path("calls"), SCHEMAS["change_events"])
-    job.process("change_events", lambda batch: append_first_deliveries(batch, table, batch.rows))
+    job.process(job.stream("change_events"), lambda batch: append_first_deliveries(batch, table, batch.rows))
     cell_count = F.array_size("cells").alias("cell_count")
     return table.read(spark).select("change_id", "conn_id", "call_no", "ts", "op", "row_key", cell_count)

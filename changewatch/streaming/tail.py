@@ -1,12 +1,15 @@
 """Tailing the feed: the first ten lines of every batch interval, on the console and in a table."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewatch.functions.ticks import epoch_ms
 from changewatch.operators import encoding, paging
 from changewatch.operators.skew import lookup
 from changewatch.sources.commits import AppendTable, UpsertTable
-from changewatch.sources.console import ROWS_PER_TICK, print_pages
+from changewatch.sources.console import ROWS_PER_TICK, print_page, print_pages
 from changewatch.streaming.receiver import FirstLines
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.sink import MessageLog
@@ -25,9 +28,10 @@ def tail_lines(spark: SparkSession, source: str, target: str | None = None, *, p
 
     def show(batch: MicroBatch) -> None:
         table.append(batch.rows, batch.commit)
-        batch.written(table).select("line").show(ROWS_PER_TICK, truncate=False)
+        texts = [row.line for row in batch.written(table).select("line").take(ROWS_PER_TICK + 1)]
+        print_page(epoch_ms(datetime.now(UTC)), texts[:ROWS_PER_TICK], has_more=len(texts) > ROWS_PER_TICK)
 
-    job.process("feed_lines", show)
+    job.process(job.stream("feed_lines"), show)
     return table.read(spark)
 
 
@@ -37,7 +41,7 @@ def stream_tail(spark: SparkSession, source: str, target: str | None = None, *,
     A line belongs to the interval of its own ``ts``; if it is stored late, that page is printed again.
     The pages are all the state there is.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, batch_interval_ms=pace.batch_interval_ms)
     schema = "batch_end TIMESTAMP, place INT, line_id BIGINT, line STRING, has_more BOOLEAN"
     shown = UpsertTable(job.path("shown_lines"), schema, _PAGE_KEY)
 
@@ -48,7 +52,7 @@ def stream_tail(spark: SparkSession, source: str, target: str | None = None, *,
         shown.upsert(paging.tail_pages(lines.unionByName(old_pages, allowMissingColumns=True)), batch.commit)
         print_pages(batch.written(shown), "batch_end", F.col("line"), F.col("has_more"))
 
-    job.process("feed_lines", show)
+    job.process(job.stream("feed_lines"), show)
     return shown.read(spark)
 
 
@@ -60,7 +64,7 @@ def stream_feed_tail(
     Keeps ``messages``, ``rejected_calls``, ``lines`` and ``shown_lines``. A late call can move its line to
     another interval, so the pages that the line left and entered are both made again.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, batch_interval_ms=pace.batch_interval_ms)
     log, received = MessageLog(job), FirstLines(job)
     schema = "batch_end TIMESTAMP, place INT, conn_id BIGINT, line STRING, batch_lines BIGINT"
     shown = UpsertTable(job.path("shown_lines"), schema, _PAGE_KEY)
@@ -82,5 +86,5 @@ def stream_feed_tail(
         shown.replace(batch.stored_for(shown, intervals, ["batch_end"]), pages, batch.commit)
         print_pages(batch.written(shown), "batch_end", F.col("line"), F.col("batch_lines") > ROWS_PER_TICK)
 
-    job.process("change_events", show)
+    job.process(job.stream("change_events"), show)
     return shown.read(spark)

@@ -39,7 +39,7 @@ def stream_anomalies(
     Counts never expire, so a token that was reported once is reported at every later tick. The ten highest
     of each tick are printed as it closes. A late line corrects the stored alerts from its own time on.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
     table = _alert_table(job)
     tick = F.col("tick")
 
@@ -76,7 +76,7 @@ def stream_first_crossing(
 
     Alerts are keyed by token, so a late line or a restart can correct an alert but never add a second.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
     schema = "token STRING, first_tick TIMESTAMP, running_count BIGINT, message STRING"
     table = UpsertTable(job.path("alerts"), schema, ["token"])
 
@@ -102,7 +102,7 @@ def backfill_then_stream(
     Lines before ``cutover`` are counted once, in batch, and the stream starts from the saved state. It
     reports the closed ticks after the cutover whose window holds the token.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold, cutover_ms=epoch_ms(cutover))
     table = UpsertTable(job.path("alerts"), "token STRING, tick TIMESTAMP, running_count BIGINT", ["tick", "token"])
     counts = RunningCounts(job, window, threshold)
     counts.start_from(read_table(spark, source, "feed_lines"), epoch_ms(cutover))
@@ -124,7 +124,7 @@ def stream_wire_anomalies(
     An unfinished line counts as it stands and is taken back when more of it arrives, so counts can fall
     and alerts be withdrawn. Tokens are reported at the ticks whose window holds them.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
     received = EveryLine(job)
     return _watch_changing_lines(job, "wire_messages", lambda batch: received.add(batch, batch.rows), window, threshold)
 
@@ -143,7 +143,7 @@ def stream_feed_anomalies(
     Keeps ``messages``, ``rejected_calls`` and ``lines`` too. A late call can change a connection's line, so
     alerts can be withdrawn. Tokens are reported at the ticks whose window holds them.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
     log, received = MessageLog(job), FirstLines(job)
 
     def send_and_receive(batch: MicroBatch) -> DataFrame:
@@ -165,7 +165,7 @@ def _watch_changing_lines(
         if revised is not None:
             table.upsert(alerts.with_message(revised), batch.commit, delete_where=~is_alert)
 
-    job.process(input_table, report)
+    job.process(job.stream(input_table), report)
     return table.read(job.spark)
 
 
@@ -184,7 +184,7 @@ def stream_expiring_anomalies(
     The state, ``open_runs``, holds only tokens that were active within that time. A run that expires is
     released from it into ``expired_runs``, which is read only by a line late enough to belong there.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold, quiet_ms=quiet_ms)
     schema = "token STRING, run_start TIMESTAMP, run_end TIMESTAMP, alert_tick TIMESTAMP, total_count BIGINT"
     table = UpsertTable(job.path("alerts"), schema, ["run_start", "token"])
     open_runs = SnapshotTable(job.path("state/open_runs"), runs.RUN_PIECES)
@@ -208,5 +208,5 @@ def stream_expiring_anomalies(
         expired_runs.replace(revived, new.where(~within_reach_of(now_ms)), batch.commit)
         table.replace(runs.run_alerts(old), runs.run_alerts(new), batch.commit)
 
-    job.process("feed_lines", report)
+    job.process(job.stream("feed_lines"), report)
     return table.read(spark)

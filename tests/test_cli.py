@@ -13,6 +13,7 @@ from tests.support import line, read_commits, rows, second, write_source
         ["anomalies", "--source", "in"],
         ["stream_tail", "--target", "out", "--batch-interval-ms", "5000"],
         ["stream_anomalies", "--source", "in", "--target", "out"],
+        ["retain_versions", "--source", "in", "--target", "out"],
     ],
 )
 def test_missing_arguments_are_refused(arguments, capsys):

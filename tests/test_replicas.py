@@ -18,6 +18,13 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_source, targ
     assert reasons == {("incomplete_cell",), ("incomplete_delete",), ("unknown_op",)}
 
 
+def test_merging_only_the_start_of_a_feed_again_brings_nothing_back(spark, tmp_path, target):
+    feed = [write(1, "erased", 5), call(2, "delete", "k")]
+    for name, changes in {"whole": feed, "start": feed[:1], "start_again": feed[:1]}.items():
+        source = write_source(tmp_path / name, change_events=changes)
+        assert rows(replication.apply_changes(spark, source, target)) == []
+
+
 def test_a_later_feed_is_merged_into_the_stored_replica(spark, awkward_tables, awkward_source, tmp_path, target):
     changes = awkward_tables["change_events"]
     earlier, later = [row for row in changes if row[0] < 2500], [row for row in changes if row[0] >= 2000]

@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 from time import monotonic, sleep
 
+import pytest
+
 from changewatch.plans.receiver import frame_lines
 from changewatch.sources import commits
 from changewatch.sources.commits import read_output
@@ -19,6 +21,13 @@ def test_tail_prints_a_page_per_interval(spark, tmp_path, capsys):
     assert printed == [*first_page, "Time: 1738627204000 ms", "null"]
 
 
+def test_the_plain_tail_prints_ten_lines_of_a_micro_batch(spark, tmp_path, capsys):
+    tail.tail_lines(spark, write_source(tmp_path, feed_lines=[line(n, n, f"line {n}") for n in range(12)]))
+    header, *page = [text for text in capsys.readouterr().out.splitlines() if text.strip("-")]
+    assert header.startswith("Time: ")
+    assert page == [*(f"line {n}" for n in range(10)), "..."]
+
+
 def test_watch_prints_ten_alerts_per_tick_and_no_tick_twice(spark, tmp_path, target, capsys):
     source = write_source(tmp_path, feed_lines=[line(n, 1, f"t{n} " * 11) for n in range(12)] + [line(20, 5, None)])
     assert watch.stream_anomalies(spark, source, target).count() == 12
@@ -128,6 +137,12 @@ def test_a_following_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path,
         assert rows(run.result(), "line") == [("first",), ("second",)]
 
 
+def test_a_job_does_not_resume_with_other_parameters(spark, empty_source, target):
+    monitors.stream_hot_rows(spark, empty_source, target, threshold=10)
+    with pytest.raises(ValueError, match="use a new target"):
+        monitors.stream_hot_rows(spark, empty_source, target, threshold=5)
+
+
 def test_a_job_leaves_the_session_settings_as_they_were(spark, empty_source):
     before = spark.conf.getAll
     watch.stream_first_crossing(spark, empty_source)

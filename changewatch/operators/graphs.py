@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.operators.skew import HotKeys, lookup, with_group_totals
-from changewatch.session import shuffle_partitions
 from changewatch.sources.folders import materialize
 
 _JUMPS_PER_PASS = 3
@@ -27,7 +26,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     )
     unsettled_before = None
     while True:
-        pointers = materialize(pointers.repartition(shuffle_partitions(links.sparkSession), "node"), "chain-pointers")
+        pointers = materialize(pointers, "chain-pointers")
         settled, unsettled = pointers.where("settled"), pointers.where(~F.col("settled"))
         unsettled_count = unsettled.count()
         if unsettled_count in (0, unsettled_before):

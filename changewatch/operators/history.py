@@ -18,7 +18,8 @@ _SAME_LIFETIME = ["family", "qualifier", "erased_at"]
 
 def cell_history(changes: DataFrame) -> DataFrame:
     """Return each version that became current, with the changes that began and ended its time."""
-    return in_key_order(replica.feed_events(changes), ["row_key"], "change_id", _version_spans)
+    events = replica.feed_events(changes)
+    return in_key_order(events, ["row_key"], "change_id", _version_spans, replica.event_targets(changes))
 
 
 def _version_spans(events: DataFrame, scan: OrderedScan) -> DataFrame:
@@ -45,8 +46,9 @@ def answer_compares(export: DataFrame, changes: DataFrame) -> DataFrame:
     # Each cell of a compare is answered on its own, so these keep their place in the list.
     fed = replica.feed_events(changes, ["cell_no"], [calls.UPDATE, calls.COMPARE])
     fed = fed.withColumn("cell_no", F.when(is_compare, F.col("cell_no")))
-    events = fed.unionByName(replica.as_writes(replica.as_versions(export)), allowMissingColumns=True)
-    matches = in_key_order(events, ["row_key"], "change_id", _matching_cells)
+    stored = replica.as_versions(export)
+    events = fed.unionByName(replica.as_writes(stored), allowMissingColumns=True)
+    matches = in_key_order(events, ["row_key"], "change_id", _matching_cells, replica.event_targets(changes, stored))
 
     checked = F.array_size(F.filter("cells", calls.is_complete)).cast("bigint")
     return (
@@ -81,8 +83,9 @@ def _with_next_delete(events: DataFrame, scan: OrderedScan) -> DataFrame:
 
 def stale_writes(changes: DataFrame) -> DataFrame:
     """Return the writes whose version is no newer than their rival, the best earlier write of the column."""
-    writes = replica.feed_events(changes.where(replica.is_write()), ["cell_no"]).drop("op")
-    return in_key_order(writes, COLUMN, "change_id", _outranked_writes)
+    updates = changes.where(replica.is_write())
+    writes = replica.feed_events(updates, ["cell_no"]).drop("op")
+    return in_key_order(writes, COLUMN, "change_id", _outranked_writes, replica.event_targets(updates))
 
 
 def _outranked_writes(writes: DataFrame, scan: OrderedScan) -> DataFrame:

@@ -113,11 +113,12 @@ def in_key_order(
     with kept_sample((spread_like or rows).select(*keys, position)) as sample:
         hot = HotKeys.in_sample(sample, keys)
         block = _even_blocks(sample, hot, position) if hot else None
-    ordinary_rows = rows.where(~hot.holds_row()).repartition(shuffle_partitions(rows.sparkSession), *keys)
-    ordinary = work(ordinary_rows, OrderedScan(keys, position))
     if not hot:
-        return ordinary
-    return ordinary.unionByName(work(rows.where(hot.holds_row()), OrderedScan(keys, position, block)).drop(_BLOCK))
+        return work(rows.repartition(*keys), OrderedScan(keys, position))
+    # With a fixed number of tasks, like the blocks, neither half of the union leaves cores idle.
+    ordinary = rows.where(~hot.holds_row()).repartition(shuffle_partitions(rows.sparkSession), *keys)
+    split = work(rows.where(hot.holds_row()), OrderedScan(keys, position, block))
+    return work(ordinary, OrderedScan(keys, position)).unionByName(split.drop(_BLOCK))
 
 
 def _carried(name: str) -> str:

@@ -49,6 +49,18 @@ def feed_events(changes: DataFrame, keep: Sequence[str] = (), listing: Sequence[
     )
 
 
+def event_targets(changes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Return about the names and ``change_id`` of the ``feed_events`` and of any ``stored`` cells.
+
+    That is enough to find hot keys by, and reads none of the values, which are most of the bytes.
+    """
+    listed_names = F.arrays_zip(*(F.col("cells")[name].alias(name) for name in COLUMN))
+    named = changes.select("change_id", *COLUMN, F.explode_outer(listed_names).alias("cell"))
+    targets = named.select(*(F.coalesce(F.col("cell")[name], name).alias(name) for name in COLUMN), "change_id")
+    targets = targets.where(F.col("row_key").isNotNull())
+    return targets if stored is None else targets.union(stored.select(targets.columns))
+
+
 def as_versions(export: DataFrame) -> DataFrame:
     """Return the cells of a table export as ``REPLICA_CELL`` rows that precede every change."""
     return export.select(*CELL_FIELDS, F.lit(None).cast("bigint").alias("change_id"))
@@ -91,19 +103,20 @@ def current_cells(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return current.select(*within, *COLUMN, "current.value", "current.ts_ms", "current.change_id")
 
 
-def surviving_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def surviving_events(events: DataFrame, spread_like: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Drop the events that can no longer matter, whatever calls are still to arrive.
 
     Those are the events that a later delete covers, and the writes that are followed by one with at least
     their ``ts_ms``: a delete that erases that one erases both. Of a column there remain its current version
     and the stale writes after it, usually none. A hot row is thinned out lane by lane, so it can keep a few
-    more, and copies. ``within`` names columns that separate independent copies of the table.
+    more, and copies. Hot rows are looked for in ``spread_like``. ``within`` names columns that separate
+    independent copies of the table.
 
     One shuffle and one sort serve all of this. In the order used, whatever overrules an event comes before
     it, and nothing before it has greater names. So an earlier claim that is at least as great as the event's
     own must be about the same target.
     """
-    laned, meeting_point = _with_lanes(events)
+    laned, meeting_point = _with_lanes(events, spread_like)
     before = (
         Window.partitionBy(*meeting_point, *within)
         .orderBy("family", "qualifier", F.desc("change_id"), F.desc("ts_ms"), F.desc("value"))
@@ -116,13 +129,13 @@ def surviving_events(events: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return judged.where(~F.col("is_overruled")).select(events.columns)
 
 
-def _with_lanes(events: DataFrame) -> tuple[DataFrame, list[str]]:
+def _with_lanes(events: DataFrame, spread_like: DataFrame) -> tuple[DataFrame, list[str]]:
     """Return the events and the columns by which those that concern each other meet.
 
     A hot row is spread over lanes by column, and a hot column by version. A delete is copied to every lane
     that it concerns. Events that are spread or copied like that are first reduced within each task.
     """
-    with kept_sample(events.select(*COLUMN)) as sample:
+    with kept_sample(spread_like.select(*COLUMN)) as sample:
         hot_rows = HotKeys.in_sample(sample, ["row_key"])
         if not hot_rows:
             return events, ["row_key"]
@@ -147,26 +160,27 @@ def apply_changes(stored: DataFrame, earlier_deletes: DataFrame, changes: DataFr
     ``earlier_deletes`` keep a write that is delivered again, or late, from bringing back what they erased.
     """
     events = as_writes(stored).unionByName(feed_events(changes)).unionByName(earlier_deletes, allowMissingColumns=True)
-    return current_cells(surviving_events(events).where(is_write()))
+    return current_cells(surviving_events(events, event_targets(changes, stored)).where(is_write()))
 
 
 def compact_feed(changes: DataFrame) -> DataFrame:
     """Return the writes and deletes that have the same effect on any table as the whole feed."""
-    return current_cells(surviving_events(feed_events(changes)), ["op"])
+    return current_cells(surviving_events(feed_events(changes), event_targets(changes)), ["op"])
 
 
 def changed_between(export: DataFrame, changes: DataFrame, old_ms: int, new_ms: int) -> DataFrame:
     """Return the columns whose value differs between two instants, each seeing the changes before it."""
     ts, is_new, old, new = F.col("ts"), F.col("is_new"), F.col("old"), F.col("new")
+    stored, changes = as_versions(export), changes.where(ts < at(max(old_ms, new_ms)))
     events = (
-        as_writes(as_versions(export))
-        .unionByName(feed_events(changes.where(ts < at(max(old_ms, new_ms))), ["ts"]), allowMissingColumns=True)
+        as_writes(stored)
+        .unionByName(feed_events(changes, ["ts"]), allowMissingColumns=True)
         .withColumn("is_new", F.explode(F.lit([False, True])))
         .where(ts.isNull() | (ts < F.when(is_new, at(new_ms)).otherwise(at(old_ms))))
         .drop("ts")
     )
     return (
-        surviving_events(events, ["is_new"])
+        surviving_events(events, event_targets(changes, stored), ["is_new"])
         .where(is_write())
         .groupBy(*COLUMN)
         .agg(F.max(F.when(~is_new, version())).alias("old"), F.max(F.when(is_new, version())).alias("new"))

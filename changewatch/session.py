@@ -37,6 +37,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        _SHUFFLE_PARTITIONS: str(cores),
         "spark.log.level": "ERROR",
     }
     return build_session(f"local[{cores}]", {**local, **(settings or {})})

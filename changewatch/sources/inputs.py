@@ -54,11 +54,11 @@ def stream_table(spark: SparkSession, source: str, table: str, **options: str |
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
 
 
-def stream_text_chunks(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Read files of raw socket text, named ``<conn_id>-<seq>.txt``, as a stream of ``wire_messages``.
+def stream_text_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """Read whole files named ``<sender>-<number>.txt`` as a stream of ``(sender, number, ts, text)``.
 
-    A file may hold any stretch of its connection's text that splits no character. Its time of last change
-    stands in for the time of sending. Files with other names are passed over.
+    Both parts of the name are whole numbers; files with other names are passed over. ``ts`` is the file's
+    time of last change. Files must be UTF-8 and be moved into the folder when they are complete.
     """
     numbers = F.regexp_extract_all("name", F.lit("[0-9]+"), 0)
     return (
@@ -67,7 +67,7 @@ def stream_text_chunks(spark: SparkSession, folder: str, **options: str | int) -
         .select(F.col("_metadata.file_name").alias("name"), "_metadata.file_modification_time", "value")
         .where(F.col("name").rlike(r"\A[0-9]{1,18}-[0-9]{1,18}\.txt\z"))
         .select(numbers[0].cast("bigint"), numbers[1].cast("bigint"), "file_modification_time", "value")
-        .toDF("conn_id", "seq", "ts", "msg")
+        .toDF("sender", "number", "ts", "text")
     )
 
 

@@ -9,12 +9,7 @@ from changewatch.sources.inputs import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-_JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-}
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
 def replace_table(rows: DataFrame, target: str, name: str) -> DataFrame:
@@ -56,10 +51,10 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
 def replace_json_changes(changes: DataFrame, target: str, name: str) -> DataFrame:
     """Write calls as JSON lines, nulls and microseconds included, and return what is read back."""
     path = f"{target}/{name}"
-    changes.write.mode("overwrite").options(**_JSON_OPTIONS).json(path, ignoreNullFields=False)
+    changes.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
     return read_json_changes(changes.sparkSession, path)
 
 
 def read_json_changes(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by ``replace_json_changes``; a damaged line fails the read."""
-    return spark.read.schema(SCHEMAS["change_events"]).options(**_JSON_OPTIONS).json(path, mode="FAILFAST")
+    return spark.read.schema(SCHEMAS["change_events"]).json(path, mode="FAILFAST")

@@ -9,7 +9,7 @@ from changewatch.operators import framing
 from changewatch.operators.skew import lookup
 from changewatch.sources.commits import AppendTable, UpsertTable
 from changewatch.sources.folders import materialize
-from changewatch.sources.inputs import SCHEMAS, stream_text_chunks
+from changewatch.sources.inputs import SCHEMAS, stream_text_files
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import MicroBatch, covering
 
@@ -85,12 +85,31 @@ def capture_socket_text(
     """Land raw socket text as ``wire_messages``, so that ``target`` can be the source of other jobs.
 
     A socket cannot be read again after a failure, so a listener outside Spark drops what it receives into
-    ``source`` as files named ``<conn_id>-<seq>.txt``.
+    ``source`` as files named ``<conn_id>-<seq>.txt``. A file may hold any stretch of its connection's text.
     """
     job = StreamJob(spark, source, target, pace)
-    messages = stream_text_chunks(spark, source, **pace.source_options())
-    job.run(job.to_files(messages, "wire_messages.parquet"))
-    return job.read_files(messages, "wire_messages.parquet")
+    messages = stream_text_files(spark, source, **pace.source_options()).toDF("conn_id", "seq", "ts", "msg")
+    return job.land(messages, "wire_messages.parquet")
+
+
+def capture_text_lines(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Land files of whole lines as ``feed_lines``, so that ``target`` can be the source of the tail and the watch.
+
+    The files in ``source`` are named ``<gateway_id>-<line_id>.txt``. The id is that of the file's first line,
+    and the other lines count on from it. The sender's time is unknown, so ``sent_at`` is null.
+    """
+    job = StreamJob(spark, source, target, pace)
+    files = stream_text_files(spark, source, **pace.source_options())
+    lines = files.select("*", F.posexplode(wire.text_lines(F.col("text"))).alias("line_no", "line")).select(
+        (F.col("number") + F.col("line_no")).alias("line_id"),
+        "ts",
+        F.lit(None).cast("timestamp").alias("sent_at"),
+        F.col("sender").alias("gateway_id"),
+        "line",
+    )
+    return job.land(lines, "feed_lines.parquet")
 
 
 def stream_receive_first_line(
@@ -109,6 +128,4 @@ def stream_archive_lines(
     """Land the stream of lines unchanged in ``archive``, laid out by UTC day and hour, for later reruns."""
     job = StreamJob(spark, source, target, pace)
     layout = {"arrival_day": utc_day(F.col("ts")), "arrival_hour": utc_hour(F.col("ts"))}
-    lines = job.stream("feed_lines").withColumns(layout)
-    job.run(job.to_files(lines, "archive", partition_by=list(layout)))
-    return job.read_files(lines, "archive")
+    return job.land(job.stream("feed_lines").withColumns(layout), "archive", partition_by=list(layout))

@@ -30,8 +30,8 @@ def stream_apply_changes(
     def apply(batch: MicroBatch) -> None:
         arrived = materialize(replica.feed_events(batch.rows), "arrived-events")
         old = materialize(batch.stored_for(state, arrived, ["row_key"]), "stored-events")
-        survivors = replica.one_per_change(replica.surviving_events(old.unionByName(arrived)))
-        new = materialize(survivors, "surviving-events")
+        events = old.unionByName(arrived)
+        new = materialize(replica.one_per_change(replica.surviving_events(events, events)), "surviving-events")
         state.replace(old, new, batch.commit)
         table.replace(cells_of(old), cells_of(new), batch.commit)
 

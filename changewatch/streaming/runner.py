@@ -101,12 +101,6 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path(name))
         return writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
 
-    def read_files(self, rows: DataFrame, name: str) -> DataFrame:
-        """Read back what ``to_files`` has written."""
-        if not Folder(self.spark, self.path(name)).names():
-            return no_rows(self.spark, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
-
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the queries side by side until all are done; if one fails, stop the others and raise."""
         settings = {name: self.spark.conf.get(name, None) or value for name, value in _STREAM_SETTINGS.items()}
@@ -122,3 +116,10 @@ class StreamJob:
     def process(self, rows: DataFrame, process: Callable[[MicroBatch], None]) -> None:
         """Run ``process`` on every micro-batch of ``rows``. Only what ``rows`` leaves out is pruned from the scan."""
         self.run(self.to_batches(rows, process))
+
+    def land(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Run ``to_files`` on its own and return the table as read back."""
+        self.run(self.to_files(rows, name, partition_by))
+        if not Folder(self.spark, self.path(name)).names():
+            return no_rows(self.spark, rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))

@@ -74,7 +74,7 @@ def test_the_writes_of_a_hot_row_are_spread_and_a_delete_reaches_them_all(spark,
     row_key, ever_older = F.col("key").cast("string"), -F.col("position")
     writes = skewed.select(F.lit("update"), row_key, F.lit("f"), qualifier, F.lit(""), ever_older, "position")
     delete = spark.createDataFrame([("delete", "0", None, None, None, None, 300**2 - 1)], replica.EVENT)
-    survivors = replica.surviving_events(delete.union(writes)).where(replica.is_write())
+    survivors = replica.surviving_events(delete.union(writes), delete.union(writes)).where(replica.is_write())
     assert survivors.count() == ROWS - 100
     assert busiest_task_share(survivors) < 0.2
 

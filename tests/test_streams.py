@@ -119,6 +119,21 @@ def test_captured_text_feeds_the_other_jobs(spark, tmp_path, target):
     assert lines == [(7, 0, "flushé"), (7, 1, "close: "), (8, 0, "a")]
 
 
+def test_captured_lines_feed_the_live_watch(spark, tmp_path, target):
+    dropped, watch_target = tmp_path / "dropped", str(tmp_path / "watch")
+    dropped.mkdir()
+
+    def occurrences_after(name, text):
+        (dropped / name).write_bytes(text.encode())
+        receiver.capture_text_lines(spark, str(dropped), target)
+        return rows(counts.stream_heavy_tokens(spark, target, watch_target), "token", "est_count")
+
+    assert occurrences_after("3-100.txt", "a é\r\n\na") == [("", 1), ("a", 2), ("é", 1)]
+    assert occurrences_after("4-103.txt", "é\n") == [("", 1), ("a", 2), ("é", 2)]
+    landed = rows(read_output(spark, f"{target}/feed_lines.parquet"), "line_id", "gateway_id", "line")
+    assert landed == [(100, 3, "a é"), (101, 3, ""), (102, 3, "a"), (103, 4, "é")]
+
+
 def test_a_following_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):
     source = write_source(tmp_path, feed_lines=[line(1, 0, "first")])
     with ThreadPoolExecutor(1) as pool:

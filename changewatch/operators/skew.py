@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from changewatch.session import shuffle_partitions
 
-# A key is hot if it has more rows than this setting says. If that is unset, a key is hot if it has more
-# than a shuffle partition's fair share of the rows, and enough of them to be worth splitting.
+# A key is hot if it has more rows than this setting says. If that is unset, a key is hot if it has enough
+# rows to be worth splitting, and these would fill two shuffle partitions or are a fifth of all.
 HOT_KEY_ROWS_SETTING = "spark.changewatch.hotKeyRows"
 _ROWS_WORTH_SPLITTING = 25_000
+_HOT_PARTITIONS = 2
+_HOT_SHARE = 0.2
 
 SAMPLE_SEED = 17
 _SAMPLES_PER_HOT_KEY = 64
@@ -71,13 +73,13 @@ class HotKeys:
         most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
         counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
         drawn = dict(counts.orderBy(F.desc("count")).take(most_lanes + 1))
-        fair_share = drawn.pop(None, 0) / shuffle_partitions(spark)
+        sample_size = drawn.pop(None, 0)
         limit = _least_hot_rows(spark) * _sample_rate(spark)
         if spark.conf.get(HOT_KEY_ROWS_SETTING, None) is None:
-            limit = max(limit, fair_share)
+            limit = max(limit, sample_size * min(_HOT_PARTITIONS / shuffle_partitions(spark), _HOT_SHARE))
 
         def lanes(count: int) -> int:
-            return min(most_lanes, _LANES_PER_PARTITION * 2 ** math.ceil(math.log2(count / limit)))
+            return min(most_lanes, _HOT_PARTITIONS * _LANES_PER_PARTITION * 2 ** math.ceil(math.log2(count / limit)))
 
         hot = {key_hash: count for key_hash, count in drawn.items() if count > limit}
         return cls(keys, {key_hash: lanes(count) for key_hash, count in hot.items()}, sum(hot.values()))

@@ -19,14 +19,15 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
     def holds(self, name: str) -> bool:
-        return self._file_system.exists(self._path.suffix(f"/{name}"))
+        return self._file_system.exists(self._hadoop_path(self._path, name))
 
     def names(self) -> list[str]:
         """Return the names of the entries in this folder; none if it does not exist."""
@@ -39,7 +40,7 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a short text file into this folder, without a Spark job."""
-        with closing(self._file_system.create(self._path.suffix(f"/{name}"))) as file:
+        with closing(self._file_system.create(self._hadoop_path(self._path, name))) as file:
             file.write(bytearray(text.encode()))
 
     def remove(self) -> None:

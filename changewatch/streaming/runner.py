@@ -93,12 +93,14 @@ class StreamJob:
             with temporary_settings(batch_rows.sparkSession, adaptive), scratch_scope(), ExitStack() as cleanup:
                 process(MicroBatch(batch_rows, batch_id, cleanup))
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(run_batch)
-        return writer.option("checkpointLocation", self.path("checkpoints/batches"))
+        return self._writer(rows, "batches").outputMode("update").foreachBatch(run_batch)
 
     def to_files(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
         """Append ``rows`` exactly once to the Parquet table ``name``, through Spark's file sink."""
-        writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path(name))
+        return self._writer(rows, name).format("parquet").partitionBy(*partition_by).option("path", self.path(name))
+
+    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        writer = rows.writeStream.queryName(self.path(name)).trigger(**self.pace.trigger())
         return writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
 
     def run(self, *writers: DataStreamWriter) -> None:
@@ -108,7 +110,7 @@ class StreamJob:
             queries = []
             with temporary_settings(self.spark, settings):
                 for writer in writers:
-                    queries.append(writer.trigger(**self.pace.trigger()).start())
+                    queries.append(writer.start())
                     running.callback(queries[-1].stop)
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(timeout=1)]

@@ -44,13 +44,13 @@ def test_only_the_hot_key_is_found(skewed):
     assert not HotKeys.find(skewed.where(F.col("key") > 0), ["key"])
 
 
-def test_by_default_a_key_is_hot_only_above_a_fair_share_and_gets_lanes_by_weight(spark):
+def test_by_default_a_key_is_hot_if_it_fills_two_partitions_and_gets_lanes_by_weight(spark):
     number = F.col("id") % 100
-    keyed = spark.range(4_000_000).select(F.when(number < 40, 0).when(number < 49, 1).otherwise(number).alias("key"))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        hot = HotKeys.find(keyed, ["key"])
+    key = F.when(number < 40, 0).when(number < 49, 1).when(number < 54, 2).otherwise(number)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        hot = HotKeys.find(spark.range(4_000_000).select(key.alias("key")), ["key"])
     lanes = spark.range(100).toDF("key").select("key", F.size(hot.all_lanes()).alias("lanes"))
-    assert rows(lanes.where(F.col("lanes") > 1)) == [(0, 32), (1, 8)]
+    assert rows(lanes.where(F.col("lanes") > 1)) == [(0, 64), (1, 16)]
 
 
 def test_group_totals_equal_a_plain_window(skewed):

@@ -1,4 +1,8 @@
-"""Sliding-window arithmetic on instants, independent of the session's time zone."""
+"""Sliding-window arithmetic on instants, independent of the session's time zone.
+
+A tick is the end of a window. The windows are those of Spark's ``window`` function, but that copies every
+row into each of its windows. Knowing a row's first and last tick lets the jobs aggregate first and copy later.
+"""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta

@@ -64,7 +64,7 @@ def feed_anomalies(
 ) -> DataFrame:
     """Run the whole chain: render the calls, receive one line per connection, and watch those lines.
 
-    Writes ``messages``, ``rejected_calls``, ``lines`` and ``alerts``.
+    Writes the sink's log as ``messages``, and ``rejected_calls``, ``lines`` and ``alerts``.
     """
     target = target_folder(spark, target)
     rendered = render_and_log(read_table(spark, source, "change_events"), target)

@@ -38,6 +38,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         _SHUFFLE_PARTITIONS: str(cores),
+        # Inputs of a few megabytes are still worth spreading over the cores.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.log.level": "ERROR",
     }
     return build_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -90,6 +90,7 @@ class SnapshotTable(CommitTable):
         super().__init__(path, schema, is_snapshot=True)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Return the latest content, or the last one before commit ``before``."""
         return self._scan(spark, list(islice(_spans(spark, self.path, before), 1))).select(self.columns)
 
     def write(self, rows: DataFrame, commit: int) -> None:

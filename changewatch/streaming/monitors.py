@@ -1,7 +1,6 @@
 """Live monitors of the feed itself: rows that change too often and gateways that fall silent."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow
 from changewatch.operators import load, runs

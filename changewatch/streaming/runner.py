@@ -68,9 +68,10 @@ class StreamJob:
         self.source = source
         self.target = target_folder(spark, target)
         self.pace = pace
-        self._keep_to(repr(parameters))
+        self._check_parameters(repr(parameters))
 
-    def _keep_to(self, parameters: str) -> None:
+    def _check_parameters(self, parameters: str) -> None:
+        """Note the parameters at the first start, and compare them with that note at every later one."""
         folder = Folder(self.spark, self.target)
         noted = folder.holds(_PARAMETERS_NOTE) and self.spark.read.text(self.path(_PARAMETERS_NOTE)).first()
         if not noted:
@@ -116,7 +117,7 @@ class StreamJob:
                 queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
     def process(self, rows: DataFrame, process: Callable[[MicroBatch], None]) -> None:
-        """Run ``process`` on every micro-batch of ``rows``. Only what ``rows`` leaves out is pruned from the scan."""
+        """Run ``process`` on every micro-batch of ``rows``. Filters within it no longer reach the scan."""
         self.run(self.to_batches(rows, process))
 
     def land(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

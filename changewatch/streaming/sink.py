@@ -13,7 +13,7 @@ from changewatch.operators import encoding
 from changewatch.sources.commits import AppendTable
 from changewatch.sources.inputs import SCHEMAS
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.state import MicroBatch, covering
+from changewatch.streaming.state import MicroBatch
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def append_first_deliveries(batch: MicroBatch, table: AppendTable, changes: Data
     The table is its own memory, so a repeat is recognised however late it comes. Only the ids in the
     ranges that the batch covers are read back.
     """
-    held = table.read(batch.spark, batch.commit, lambda rows: rows.where(covering(batch.rows, "change_id")))
+    held = table.read(batch.spark, batch.commit, lambda rows: rows.where(batch.ranges_of("change_id")))
     table.append(encoding.each_once(changes).join(held, "change_id", "left_anti"), batch.commit)
 
 
@@ -36,6 +36,7 @@ class MessageLog:
         self.rejected = AppendTable(job.path("rejected_calls"), f"{SCHEMAS['change_events']}, reason STRING")
 
     def add(self, batch: MicroBatch) -> None:
+        """Log the calls of a batch of ``change_events`` that have not been delivered before."""
         append_first_deliveries(batch, self.rejected, encoding.rejected_calls(batch.rows))
         append_first_deliveries(batch, self.messages, encoding.render_calls(batch.rows))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from changewatch.operators.skew import HotKeys, lookup
+from changewatch.operators.skew import lookup
 from changewatch.sources.commits import LogTable, SnapshotTable, UpsertTable
 from changewatch.sources.folders import materialize
 
@@ -31,12 +31,19 @@ class MicroBatch:
         self.spark = rows.sparkSession
         self.commit = INITIAL_COMMIT + 1 + batch_id
         self._cleanup = cleanup
+        self._ranges: dict[str, Column] = {}
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` in memory, or on disk, until the batch ends."""
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def ranges_of(self, name: str) -> Column:
+        """Return ``covering`` for a column of the batch's rows, at the cost of one pass over them."""
+        if name not in self._ranges:
+            self._ranges[name] = covering(self.cache(self.rows.select(name)), name)
+        return self._ranges[name]
+
     def stored(self, table: LogTable | SnapshotTable) -> DataFrame:
         """Return the table as the earlier batches left it, even if this one is being replayed."""
         return table.read(self.spark, before=self.commit)
@@ -51,8 +58,8 @@ class MicroBatch:
         def narrow(rows: DataFrame) -> DataFrame:
             keys = materialize(wanted.select(*on).distinct(), "wanted-keys")
             is_whole_key = isinstance(table, UpsertTable) and len(on) == len(table.key)
-            no_hot_keys = HotKeys(on) if is_whole_key else None
-            return lookup(rows.where(covering(keys, on[0])), keys, on, "left_semi", no_hot_keys)
+            nearby = rows.where(covering(keys, on[0]))
+            return nearby.join(keys, list(on), "left_semi") if is_whole_key else lookup(nearby, keys, on, "left_semi")
 
         return table.read(self.spark, self.commit, narrow)
 

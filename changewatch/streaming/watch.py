@@ -46,6 +46,7 @@ def stream_anomalies(
     def report(batch: MicroBatch, closed: ClosedTicks) -> None:
         active = closed.counts.drop("cnt")
         next_tick = at(closed.after_ms + window.slide_ms)
+        # The alerts of the last closed tick go on, unless the token has a newer count by the next one.
         standing = (
             batch.stored(table)
             .where((tick == at(closed.after_ms)) & (next_tick <= at(closed.through_ms)))
@@ -192,6 +193,7 @@ def stream_expiring_anomalies(
     clock = FeedClock(job.path("state/clock"))
 
     def within_reach_of(instant_ms: int) -> Column:
+        """Return whether a line at that instant, or a later one, could still add to the run."""
         return F.col("run_end") >= at(window.closed_tick_ms(instant_ms) + window.slide_ms - quiet_ms)
 
     def report(batch: MicroBatch) -> None:

@@ -1,7 +1,6 @@
 """Building input folders from Python rows, and comparing results with DuckDB."""
 
 import uuid
-from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 

@@ -5,13 +5,14 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import DAY_MS, SlidingWindow
-from changewatch.plans import watch
+from changewatch.plans import watch, watch_sql
 from changewatch.session import temporary_settings
 from changewatch.streaming import watch as live_watch
 from changewatch.streaming.runner import Pace
-from tests.support import add_file, line, rows, second, write_source
+from tests.support import add_file, assert_matches_sql, line, rows, second, write_source
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 OTHER_WINDOWS = [SlidingWindow(10_000, 5_000, 2_000), SlidingWindow(25_000, 10_000, -1), SlidingWindow(7_000, 7_000)]
@@ -65,6 +66,16 @@ def test_other_windows_match_a_tick_loop(spark, awkward_source, awkward_tables,
     assert rows(found) == tick_loop(awkward_tables["feed_lines"], window, 7)
 
 
+@pytest.mark.parametrize("window", OTHER_WINDOWS, ids=str)
+def test_the_windows_are_those_of_spark(spark, awkward_source, window):
+    # Spark's offset is that of a window's start, ours that of its end.
+    start_offset_ms = (window.phase_ms - window.window_ms) % window.slide_ms
+    durations = (f"{ms} milliseconds" for ms in (window.window_ms, window.slide_ms, start_offset_ms))
+    built_in = watch.tokenize(spark, awkward_source).groupBy("token", F.window("ts", *durations)).count()
+    found = watch.window_counts(spark, awkward_source, window=window)
+    assert rows(found) == rows(built_in, "token", "window.end", "count")
+
+
 def test_daily_ticks_ignore_daylight_saving(spark, tmp_path):
     lines, window = [line(1, 1, "a"), line(2, 70 * 86_400, "a")], SlidingWindow(2 * DAY_MS, DAY_MS)
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
@@ -87,6 +98,16 @@ def test_a_rerun_replaces_the_alerts(spark, tmp_path, target):
     assert rows(spark.read.parquet(f"{target}/alerts"), "token") == [("new",)]
 
 
+def test_rules_share_wide_panes_and_spare_no_token_that_can_cross(spark, awkward_tables, tmp_path):
+    # Three occurrences are the fewest that can pass a threshold here: 3 * 3 windows > 8.
+    watch_rules = [(1, 10_000, 5_000, 0, 30, None), (2, 25_000, 10_000, -1_000, 8, 2), (3, 500, 500, 0, 3, 2)]
+    lines = [*awkward_tables["feed_lines"], line(6000, 4, "thrice " * 3 + "twice " * 2, gateway_id=2)]
+    source = write_source(tmp_path, feed_lines=lines, watch_rules=watch_rules)
+    crossings = watch.rule_anomalies(spark, source)
+    assert_matches_sql(crossings, watch_sql.RULE_CROSSINGS, source)
+    assert rows(crossings.where(F.col("token").endswith("ice")), "rule_id", "token") == [(2, "thrice")]
+
+
 def test_rules_that_cannot_run_are_reported(spark, awkward_source, target, caplog):
     watch.rule_anomalies(spark, awkward_source, target)
     assert rows(spark.read.parquet(f"{target}/rejected_rules"), "rule_id", "reason") == [

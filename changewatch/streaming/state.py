@@ -22,6 +22,10 @@ from changewatch.sources.folders import materialize
 # Tables are filled under this number before the stream starts; micro-batches count on from it.
 INITIAL_COMMIT = 0
 
+# A Bloom filter of this many 64-bit words lets 1 in 100 strangers pass when it holds ten million keys.
+_FILTER_WORDS = 2**21
+_BITS_PER_KEY = 4
+
 
 class MicroBatch:
     """The ``rows`` of one micro-batch and the ``commit`` number under which it writes."""
@@ -58,7 +62,8 @@ class MicroBatch:
         def narrow(rows: DataFrame) -> DataFrame:
             keys = materialize(wanted.select(*on).distinct(), "wanted-keys")
             is_whole_key = isinstance(table, UpsertTable) and len(on) == len(table.key)
-            nearby = rows.where(covering(keys, on[0]))
+            is_text = keys.schema[on[0]].dataType == StringType()
+            nearby = probably_among(rows, keys) if is_text else rows.where(covering(keys, on[0]))
             return nearby.join(keys, list(on), "left_semi") if is_whole_key else lookup(nearby, keys, on, "left_semi")
 
         return table.read(self.spark, self.commit, narrow)
@@ -72,14 +77,11 @@ def covering(values: DataFrame, name: str, column: str | None = None, reach_back
     """Return a filter of at most 65 ranges that holds for every value of a column, for skipping files.
 
     Times and ids crowd near their greatest value, with a few stragglers far behind. Ranges that double in
-    width going back from there fit both. Text keys are spread evenly, so no filter would help.
+    width going back from there fit both.
 
     The filter is on ``column`` if given, and each range starts ``reach_back`` (microseconds) earlier.
     """
-    data_type = values.schema[name].dataType
-    if data_type == StringType():
-        return F.lit(True)
-    is_time = data_type == TimestampType()
+    is_time = values.schema[name].dataType == TimestampType()
     numbers = values.select((F.unix_micros(name) if is_time else F.col(name)).alias("number"))
     distance = F.try_subtract(numbers.agg(F.max("number")).scalar(), "number")
     octaves = numbers.withColumn("octave", F.floor(F.log2(distance)))
@@ -92,6 +94,21 @@ def covering(values: DataFrame, name: str, column: str | None = None, reach_back
     return reduce(or_, within, F.lit(False))
 
 
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose key is among ``keys`` and very few others, without shuffling ``rows``.
+
+    Text keys are spread evenly, so no range narrows them. They are folded into a Bloom filter instead, which
+    is broadcast: it has at most ``_FILTER_WORDS`` short rows, however many keys there are.
+    """
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.hash(F.lit(n), *keys.columns), F.lit(64)) for n in range(_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_all_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
+
+
 def add_counts(batch: MicroBatch, table: UpsertTable, changes: DataFrame, count: str) -> None:
     """Add ``changes``, one per key, to the column ``count`` of a table; rows that reach 0 are deleted."""
     if table.next_commit(batch.spark, before=batch.commit):

@@ -1,4 +1,4 @@
-"""Commit tables and the shared folder."""
+"""Commit tables, reading parts of them, and the shared folder."""
 
 import random
 from pathlib import Path
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changewatch.sources import commits
 from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable, read_output
 from changewatch.sources.folders import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from changewatch.streaming.state import covering, probably_among
 from tests.support import rows
 
 SCHEMA = "name STRING, amount BIGINT"
@@ -84,6 +85,20 @@ def test_folders_of_an_earlier_run_are_left_alone(frame, target):
     assert len(list(Path(target).iterdir())) == 3
 
 
+def test_a_few_ranges_cover_a_crowd_of_ids_and_its_stragglers(spark):
+    wanted = spark.range(99_000, 100_000).union(spark.createDataFrame([(5,), (60_000,)], "id BIGINT"))
+    assert rows(spark.range(200_000).where(covering(wanted, "id"))) == rows(wanted)
+
+
+def test_the_key_filter_keeps_all_wanted_rows_and_few_others(spark):
+    stored = spark.range(1_000_000).select("id", F.format_string("dev#%x", "id").alias("name"))
+    is_wanted = F.col("id") % 4 == 0
+    kept = probably_among(stored, materialize(stored.where(is_wanted).select("name"), "wanted"))
+    ((wanted, others),) = rows(kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)))
+    assert wanted == 250_000
+    assert others < 750
+
+
 def test_intermediate_tables_live_in_the_shared_folder_for_their_scope(spark, frame):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     with scratch_scope():

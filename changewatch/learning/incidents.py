@@ -57,16 +57,12 @@ def incident_line_classifier(
     Trains on the labelled lines before ``train_until``, saves ``model`` and scores with the saved copy.
     Later labelled lines are marked ``test``, for judging the model on faults it has not seen.
     """
-    subset = (
-        F.when(F.col("is_incident").isNull(), "unlabelled")
-        .when(F.col("ts") < at(epoch_ms(train_until)), "train")
-        .otherwise("test")
-    )
-    lines = (
-        read_table(spark, source, "feed_lines")
-        .join(read_table(spark, source, "line_labels"), "line_id", "left")
-        .select("line_id", subset.alias("subset"), "is_incident", "line")
-    )
+    labels = read_table(spark, source, "line_labels")
+    lines = read_table(spark, source, "feed_lines").withColumn("is_early", F.col("ts") < at(epoch_ms(train_until)))
     path = f"{target_folder(spark, target)}/model"
-    train(lines.where(F.col("subset") == "train")).write().overwrite().save(path)
-    return score(PipelineModel.load(path), lines).drop("line")
+    train(lines.where("is_early").join(labels, "line_id")).write().overwrite().save(path)
+
+    # Lines are scored before they meet their labels, so their text is not shuffled.
+    scored = score(PipelineModel.load(path), lines).join(labels, "line_id", "left")
+    subset = F.when(F.col("is_incident").isNull(), "unlabelled").when(F.col("is_early"), "train").otherwise("test")
+    return scored.select("line_id", subset.alias("subset"), "is_incident", "score")

@@ -1,0 +1,51 @@
+"""Cheap filters that cut a large table down to about the rows that a small one concerns.
+
+Neither loses a wanted row, both may let others pass, and both have a fixed greatest size.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+
+# A Bloom filter of this many 64-bit words lets 1 in 100 strangers pass when it holds ten million keys.
+_FILTER_WORDS = 2**21
+_BITS_PER_KEY = 4
+
+
+def covering(values: DataFrame, name: str, column: str | None = None, reach_back: int = 0) -> Column:
+    """Return a filter of at most 65 ranges that holds for every value of a column, for skipping files.
+
+    Times and ids crowd near their greatest value, with a few stragglers far behind. Ranges that double in
+    width going back from there fit both.
+
+    The filter is on ``column`` if given, and each range starts ``reach_back`` (microseconds) earlier.
+    """
+    is_time = values.schema[name].dataType == TimestampType()
+    numbers = values.select((F.unix_micros(name) if is_time else F.col(name)).alias("number"))
+    distance = F.try_subtract(numbers.agg(F.max("number")).scalar(), "number")
+    octaves = numbers.withColumn("octave", F.floor(F.log2(distance)))
+    ranges = octaves.groupBy("octave").agg(F.min("number"), F.max("number"))
+
+    def bound(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number)) if is_time else F.lit(number)
+
+    within = (F.col(column or name).between(bound(low - reach_back), bound(high)) for _, low, high in ranges.collect())
+    return reduce(or_, within, F.lit(False))
+
+
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose key is among ``keys`` and very few others, without shuffling ``rows``.
+
+    Text keys are spread evenly, so no range narrows them. They are folded into a Bloom filter instead, which
+    is broadcast: it has at most ``_FILTER_WORDS`` short rows, however many keys there are.
+    """
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(_FILTER_WORDS))
+    places = (F.pmod(F.hash(F.lit(n), *keys.columns), F.lit(64)) for n in range(_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_all_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")

@@ -4,10 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changewatch.functions.calls import COLUMN
 from changewatch.functions.ticks import epoch_ms
 from changewatch.operators import encoding, history, replica
-from changewatch.sources.commits import SnapshotTable
-from changewatch.sources.folders import target_folder
+from changewatch.operators.narrowing import probably_among
+from changewatch.sources.commits import UpsertTable
+from changewatch.sources.folders import materialize, target_folder
 from changewatch.sources.inputs import read_table
 from changewatch.sources.outputs import replace_table, set_aside
 
@@ -15,24 +17,31 @@ from changewatch.sources.outputs import replace_table, set_aside
 def apply_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the change feed into the stored ``replica`` and return its cells.
 
-    The first run starts from the replica's export, later runs from the stored table. Each cell keeps the
-    change that wrote it and ``deletes`` the last delete of each target, so merging a feed again, in whole or
-    part, changes nothing. Only a delete that first arrives after later changes were merged needs more state
-    than that; ``stream_apply_changes`` keeps it. Calls that have no effect, in whole or part, go to
-    ``ignored_changes``.
+    The first run starts from the replica's export. Later runs work on just the stored rows that their feed
+    names, and write what differs. Each cell keeps the change that wrote it and ``deletes`` the last delete of
+    each target, so merging a feed again, in whole or part, changes nothing. Only a delete that first arrives
+    after later changes were merged needs more state than that; ``stream_apply_changes`` keeps it. Calls that
+    have no effect, in whole or part, go to ``ignored_changes``.
     """
     target = target_folder(spark, target)
     changes = read_table(spark, source, "change_events")
     ignored = encoding.each_once(replica.ignored_changes(changes))
     set_aside(ignored, target, "ignored_changes", "call(s) cannot be applied in full")
 
-    cells = SnapshotTable(f"{target}/replica", replica.REPLICA_CELL)
-    deletes = SnapshotTable(f"{target}/deletes", replica.DELETE)
+    def named_by_feed(rows: DataFrame) -> DataFrame:
+        return probably_among(rows, replica.event_targets(changes).select("row_key"))
+
+    cells = UpsertTable(f"{target}/replica", replica.REPLICA_CELL, COLUMN)
+    deletes = UpsertTable(f"{target}/deletes", replica.DELETE, COLUMN)
     commit = cells.next_commit(spark)
-    stored = cells.read(spark) if commit else replica.as_versions(read_table(spark, source, "replica_cells"))
-    earlier_deletes = deletes.read(spark, before=commit)
-    deletes.write(replica.remembered_deletes(earlier_deletes, changes), commit)
-    cells.write(replica.apply_changes(stored, earlier_deletes, changes), commit)
+    old_deletes = deletes.read(spark, commit, named_by_feed)
+    deletes.replace(old_deletes, replica.remembered_deletes(old_deletes, changes), commit)
+    if commit:
+        old_cells = materialize(cells.read(spark, commit, named_by_feed), "named-cells")
+        cells.replace(old_cells, replica.apply_changes(old_cells, old_deletes, changes), commit)
+    else:
+        export = replica.as_versions(read_table(spark, source, "replica_cells"))
+        cells.upsert(replica.apply_changes(export, old_deletes, changes), commit)
     return cells.read(spark)
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from changewatch.functions import wire
 from changewatch.functions.ticks import utc_day, utc_hour
 from changewatch.operators import framing
+from changewatch.operators.narrowing import covering
 from changewatch.operators.skew import lookup
 from changewatch.sources.commits import AppendTable, UpsertTable
 from changewatch.sources.folders import materialize
 from changewatch.sources.inputs import SCHEMAS, stream_text_files
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.state import MicroBatch, covering
+from changewatch.streaming.state import MicroBatch
 
 
 def _line_changes(before: DataFrame, after: DataFrame) -> DataFrame:

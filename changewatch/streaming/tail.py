@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import epoch_ms
 from changewatch.operators import encoding, paging
+from changewatch.operators.narrowing import covering
 from changewatch.operators.skew import lookup
 from changewatch.sources.commits import AppendTable, UpsertTable
 from changewatch.sources.console import ROWS_PER_TICK, print_page, print_pages
 from changewatch.streaming.receiver import FirstLines
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.sink import MessageLog
-from changewatch.streaming.state import MicroBatch, covering
+from changewatch.streaming.state import MicroBatch
 
 _PAGE_KEY = ["batch_end", "place"]
 

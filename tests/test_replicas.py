@@ -2,7 +2,7 @@
 
 from changewatch.plans import recovery, replicas, replicas_sql, replication
 from changewatch.streaming.replication import stream_apply_changes
-from tests.support import add_file, assert_matches_sql, call, cell, rows, second, sql_rows, write_source
+from tests.support import add_file, assert_matches_sql, call, cell, read_commits, rows, second, sql_rows, write_source
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts_ms"]
 
@@ -14,6 +14,7 @@ def write(change_id, value, ts_ms):
 def test_merging_the_same_feed_again_changes_nothing(spark, awkward_source, target):
     first = rows(replication.apply_changes(spark, awkward_source, target))
     assert rows(replication.apply_changes(spark, awkward_source, target)) == first
+    assert read_commits(spark, target, "replica").count() == len(first)
     reasons = set(rows(spark.read.parquet(f"{target}/ignored_changes"), "reason"))
     assert reasons == {("incomplete_cell",), ("incomplete_delete",), ("unknown_op",)}
 

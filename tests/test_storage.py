@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from changewatch.operators.narrowing import covering, probably_among
 from changewatch.sources import commits
 from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable, read_output
 from changewatch.sources.folders import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
-from changewatch.streaming.state import covering, probably_among
 from tests.support import rows
 
 SCHEMA = "name STRING, amount BIGINT"

@@ -66,23 +66,24 @@ class HotKeys:
     def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the hot keys in a ``thin_sample``, or in rows made from one.
 
-        At most four keys per shuffle partition are fetched. A key beyond these holds less than a quarter
-        of a partition's fair share, so it needs no help.
+        Only hot keys are fetched, and at most four per shuffle partition. A key beyond these holds less than
+        a quarter of a partition's fair share, so it needs no help.
         """
         spark = sample.sparkSession
-        most_lanes = _LANES_PER_PARTITION * shuffle_partitions(spark)
-        counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-        drawn = dict(counts.orderBy(F.desc("count")).take(most_lanes + 1))
-        sample_size = drawn.pop(None, 0)
-        limit = _least_hot_rows(spark) * _sample_rate(spark)
+        partitions = shuffle_partitions(spark)
+        counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("drawn"))
+        limit = F.lit(_least_hot_rows(spark) * _sample_rate(spark))
         if spark.conf.get(HOT_KEY_ROWS_SETTING, None) is None:
-            limit = max(limit, sample_size * min(_HOT_PARTITIONS / shuffle_partitions(spark), _HOT_SHARE))
+            sample_size = counts.agg(F.sum("drawn")).scalar()
+            limit = F.greatest(limit, sample_size * min(_HOT_PARTITIONS / partitions, _HOT_SHARE))
+        weighed = counts.withColumn("weight", F.col("drawn") / limit)
+        most_lanes = _LANES_PER_PARTITION * partitions
+        hot = weighed.where(F.col("weight") > 1).orderBy(F.desc("weight")).take(most_lanes)
 
-        def lanes(count: int) -> int:
-            return min(most_lanes, _HOT_PARTITIONS * _LANES_PER_PARTITION * 2 ** math.ceil(math.log2(count / limit)))
+        def lanes(weight: float) -> int:
+            return min(most_lanes, _HOT_PARTITIONS * _LANES_PER_PARTITION * 2 ** math.ceil(math.log2(weight)))
 
-        hot = {key_hash: count for key_hash, count in drawn.items() if count > limit}
-        return cls(keys, {key_hash: lanes(count) for key_hash, count in hot.items()}, sum(hot.values()))
+        return cls(keys, {key.key_hash: lanes(key.weight) for key in hot}, sum(key.drawn for key in hot))
 
     def __bool__(self) -> bool:
         return bool(self.lanes_of_hash)

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,10 +26,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("changewatch").config(map={**_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    spark = builder.getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    return spark
+    return builder.getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,7 +35,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        _SHUFFLE_PARTITIONS: str(cores),
+        SHUFFLE_PARTITIONS_SETTING: str(cores),
         # Inputs of a few megabytes are still worth spreading over the cores.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -51,7 +49,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    """Return how many ways to spread rows: as the session says, or else on one machine one for each core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 @contextmanager

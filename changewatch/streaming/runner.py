@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.operators.paging import BATCH_INTERVAL_MS
-from changewatch.session import temporary_settings
+from changewatch.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, temporary_settings
 from changewatch.sources.folders import Folder, scratch_scope, target_folder
 from changewatch.sources.inputs import no_rows, stream_table
 from changewatch.streaming.state import MicroBatch
@@ -107,6 +107,7 @@ class StreamJob:
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the queries side by side until all are done; if one fails, stop the others and raise."""
         settings = {name: self.spark.conf.get(name, None) or value for name, value in _STREAM_SETTINGS.items()}
+        settings[SHUFFLE_PARTITIONS_SETTING] = str(shuffle_partitions(self.spark))
         with ExitStack() as running:
             queries = []
             with temporary_settings(self.spark, settings):

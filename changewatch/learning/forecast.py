@@ -24,32 +24,27 @@ def _influence(batches_apart: int) -> float:
     return 1 + 2 * sum(math.cos(harmonic * angle) for harmonic in range(1, _HARMONICS + 1))
 
 
-def forecast_load(lines: DataFrame, cutoff_ms: int, history_minutes: int, horizon_minutes: int) -> DataFrame:
+def forecast_load(lines: DataFrame, cutoff_ms: int, horizon_minutes: int, half_life_minutes: int | None) -> DataFrame:
     """Return ``(gateway_id, batch_end, predicted, actual)`` for the batches after ``cutoff_ms``.
 
-    The model is a harmonic regression per gateway on the ``history_minutes`` before the cutoff, or on as
-    many as the gateway has been sending. Only whole numbers are aggregated, so the forecast does not
-    depend on how the rows are partitioned.
+    The model is a harmonic regression per gateway on every minute from its first line to the cutoff. The minutes weigh
+    alike, or half as much for every ``half_life_minutes`` of age. Sums are exact, so the forecast does not depend on
+    how the rows are partitioned.
     """
-    horizon, history = horizon_minutes * _BATCHES_PER_MINUTE, history_minutes * _BATCHES_PER_MINUTE
-    batch_no = F.col("batch_no")
+    horizon, batch_no = horizon_minutes * _BATCHES_PER_MINUTE, F.col("batch_no")
     counts = (
         lines.where(F.col("gateway_id").isNotNull() & (F.col("ts") < at(cutoff_ms + horizon_minutes * MINUTE_MS)))
-        .withColumn("batch_no", F.floor((F.unix_millis("ts") - cutoff_ms) / BATCH_INTERVAL_MS))
-        .groupBy("gateway_id", F.greatest(batch_no, F.lit(-history - 1)).alias("batch_no"))
+        .groupBy("gateway_id", F.floor((F.unix_millis("ts") - cutoff_ms) / BATCH_INTERVAL_MS).alias("batch_no"))
         .agg(F.count("*").alias("actual"))
     )
     phase = F.pmod(batch_no, F.lit(_BATCHES_PER_MINUTE)).cast("int")
     phases = range(_BATCHES_PER_MINUTE)
-    in_history = F.when(batch_no >= -history, F.col("actual")).otherwise(0)
-    models = (
-        counts.where(batch_no < 0)
-        .groupBy("gateway_id")
-        .agg(
-            F.least(F.ceil(-F.min(batch_no) / _BATCHES_PER_MINUTE), F.lit(history_minutes)).alias("minutes"),
-            F.array(*(F.sum(F.when(phase == seen, in_history).otherwise(0)) for seen in phases)).alias("by_phase"),
-        )
-    )
+    decay = 0.5 ** (1 / half_life_minutes) if half_life_minutes else 1.0
+    minutes_back = F.ceil(-batch_no / _BATCHES_PER_MINUTE)
+    weighted = (F.col("actual") * F.pow(decay, minutes_back - 1)).cast("decimal(28, 15)")
+    minutes = (1 - F.pow(decay, F.max(minutes_back))) / (1 - decay) if half_life_minutes else F.max(minutes_back)
+    by_phase = F.array(*(F.sum(F.when(phase == seen, weighted).otherwise(0)).cast("double") for seen in phases))
+    models = counts.where(batch_no < 0).groupBy("gateway_id").agg(minutes.alias("minutes"), by_phase.alias("by_phase"))
     weights = F.lit([_influence(apart) for apart in phases])
     fitted = sum(F.col("by_phase")[seen] * weights[F.abs(phase - seen)] for seen in phases)
     return (
@@ -69,8 +64,11 @@ def gateway_load_forecast(
     source: str,
     *,
     cutoff: datetime = datetime(2025, 2, 4, 0, 5, tzinfo=UTC),
-    history_minutes: int = 15,
     horizon_minutes: int = 5,
+    half_life_minutes: int | None = None,
 ) -> DataFrame:
-    """Forecast each gateway's lines per batch after ``cutoff``, to size receivers and notice unusual load."""
-    return forecast_load(read_table(spark, source, "feed_lines"), epoch_ms(cutoff), history_minutes, horizon_minutes)
+    """Forecast each gateway's lines per batch after ``cutoff``, to size receivers and notice unusual load.
+
+    All earlier lines count. Give ``half_life_minutes`` to let recent ones count more.
+    """
+    return forecast_load(read_table(spark, source, "feed_lines"), epoch_ms(cutoff), horizon_minutes, half_life_minutes)

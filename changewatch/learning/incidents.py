@@ -1,5 +1,6 @@
 """Telling the lines of real faults from harmless ones, by their text and the on-call staff's verdicts."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,7 +14,10 @@ from changewatch.functions.ticks import at, epoch_ms
 from changewatch.sources.folders import materialize, target_folder
 from changewatch.sources.inputs import read_table
 
+logger = logging.getLogger(__name__)
+
 _FEATURES = 2**16
+_TOLERANCE = 1e-6
 _UNDECIDED = 0.5
 
 # The distinct runs of letters. Numbers and codes differ from fault to fault, so they teach nothing.
@@ -23,18 +27,23 @@ FROM __THIS__
 """
 
 
-def train(examples: DataFrame) -> PipelineModel:
+def train(examples: DataFrame, max_iterations: int) -> PipelineModel:
     """Fit a sparse logistic regression on the words of ``(line, is_incident)``.
 
     The L1 penalty keeps the few words that mark a fault and ignores those that only a mistaken verdict
     points to. Without examples of both kinds, the model has no classifier and scores all lines alike.
+    The fit runs until the loss stops falling; a warning says if ``max_iterations`` ends it sooner.
     """
     stages = [SQLTransformer(statement=_WORDS)]
     labelled = materialize(examples.select("line", F.col("is_incident").cast("double").alias("label")), "examples")
     if labelled.select("label").distinct().count() == 2:
+        stopping = {"tol": _TOLERANCE, "maxIter": max_iterations}
         stages.append(HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True))
-        stages.append(LogisticRegression(regParam=0.002, elasticNetParam=0.8, standardization=False, maxIter=15))
-    return Pipeline(stages=stages).fit(labelled)
+        stages.append(LogisticRegression(regParam=0.002, elasticNetParam=0.8, standardization=False, **stopping))
+    model = Pipeline(stages=stages).fit(labelled)
+    if len(stages) > 1 and model.stages[-1].summary.totalIterations >= max_iterations:
+        logger.warning("the classifier has not converged in %d iterations", max_iterations)
+    return model
 
 
 def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
@@ -51,6 +60,7 @@ def incident_line_classifier(
     target: str | None = None,
     *,
     train_until: datetime = datetime(2025, 2, 4, 0, 5, tzinfo=UTC),
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Learn from on-call verdicts which lines belong to real faults, and score every line.
 
@@ -60,7 +70,7 @@ def incident_line_classifier(
     labels = read_table(spark, source, "line_labels")
     lines = read_table(spark, source, "feed_lines").withColumn("is_early", F.col("ts") < at(epoch_ms(train_until)))
     path = f"{target_folder(spark, target)}/model"
-    train(lines.where("is_early").join(labels, "line_id")).write().overwrite().save(path)
+    train(lines.where("is_early").join(labels, "line_id"), max_iterations).write().overwrite().save(path)
 
     # Lines are scored before they meet their labels, so their text is not shuffled.
     scored = score(PipelineModel.load(path), lines).join(labels, "line_id", "left")

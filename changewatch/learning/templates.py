@@ -3,7 +3,7 @@
 The fixed words of a message give each other away: wherever ``heartbeat`` stands, ``from`` follows. Names
 and free text, however common, are predicted by nothing. So a word is fixed if a frequent neighbour at a
 given distance is accompanied by it most of the time, and far more often than chance would have it.
-Everything else becomes a wildcard.
+Everything else becomes a wildcard. None of this depends on how many other messages there are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import MINUTE_MS, WATCH_WINDOW, SlidingWindow
 from changewatch.functions.tokens import SEPARATORS
-from changewatch.operators import counting, decoding, trends
+from changewatch.operators import counting, decoding, salvage, trends
 from changewatch.operators.alerts import THRESHOLD
 from changewatch.operators.skew import lookup, lookup_settings
 from changewatch.sources.folders import materialize, target_folder
 from changewatch.sources.inputs import read_table
-from changewatch.sources.outputs import replace_table
+from changewatch.sources.outputs import replace_table, set_aside
 
 WILDCARD = "<*>"
 
@@ -28,14 +28,13 @@ _PLACED_WORD = [*_FIELD, "length", "pos", "word"]
 _DISTANCES = (-2, -1, 1, 2)
 _MIN_CONFIDENCE = 0.7
 _MIN_SUPPORT = 5
-_MIN_SHARE_OF_FIELD = 0.002
 _MAX_CHANCE = 1e-6
 
 
 def templated_values(lines: DataFrame) -> DataFrame:
     """Learn the templates of each family and qualifier; return ``(line_id, ts, family, qualifier, template)``.
 
-    There is a row for each cell of a sound update. Equal shapes are learned from and labelled once.
+    There is a row for each whole value, also in a damaged update. Equal shapes are learned from and labelled once.
     """
     values = materialize(_shaped_values(lines), "values")
     words = materialize(_placed_words(values.groupBy("shape_id", *_SHAPE).agg(F.count("*").alias("cnt"))), "words")
@@ -50,14 +49,17 @@ def templated_values(lines: DataFrame) -> DataFrame:
 
 
 def _shaped_values(lines: DataFrame) -> DataFrame:
-    """Return the cells of sound updates with ``shape``: the value's words, those with a digit masked.
+    """Return the cells whose value is whole with ``shape``: the value's words, those with a digit masked.
 
     ``shape_id`` stands in for a shape on its many words, where a long text would be copied to each.
     """
     spaced = F.trim(F.regexp_replace("value", f"[{SEPARATORS}]+", " "))
     shape = F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
-    shaped = decoding.line_cells(lines).select("line_id", "ts", *_FIELD, shape.alias("shape"))
-    return shaped.withColumn("shape_id", F.sha2(F.concat_ws("|", *_SHAPE), 256))
+    salvaged = salvage.salvage_cells(decoding.unsound_lines(lines).withColumnRenamed("line", "text"))
+    whole = salvaged.where(F.col("condition") != "partial_value")
+    cells = decoding.line_cells(lines).unionByName(whole, allowMissingColumns=True)
+    shaped = cells.select("line_id", "ts", *_FIELD, shape.alias("shape"))
+    return shaped.withColumn("shape_id", F.sha2(F.to_json(F.array(*_SHAPE)), 256))
 
 
 def _placed_words(shapes: DataFrame) -> DataFrame:
@@ -83,14 +85,11 @@ def _fixed_words(words: DataFrame) -> DataFrame:
     candidates = _predicted_words(words).unionByName(lone, allowMissingColumns=True).where(support >= _MIN_SUPPORT)
 
     word_counts = words.groupBy(*_FIELD, "word").agg(F.sum("cnt").alias("word_count"))
-    field_sizes = words.where(F.col("pos") == 0).groupBy(*_FIELD).agg(
-        F.sum("cnt").alias("field_values"), F.sum(F.col("cnt") * F.col("length")).alias("field_words")
-    )
+    field_sizes = word_counts.groupBy(*_FIELD).agg(F.sum("word_count").alias("field_words"))
     # Among thousands of cues in free text, some are followed by the commonest word a few times running.
     chance = F.pow(F.col("word_count") / F.col("field_words") / F.col("confidence"), support)
     return (
         lookup_settings(candidates.join(word_counts, [*_FIELD, "word"]), field_sizes, _FIELD, "inner")
-        .where(support >= F.col("field_values") * _MIN_SHARE_OF_FIELD)
         .where((F.col("length") == 1) | (chance <= _MAX_CHANCE))
         .select(*_PLACED_WORD)
         .distinct()
@@ -121,10 +120,13 @@ def _merge_wildcards(template: Column) -> Column:
 def line_templates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count lines by the text pattern of their values, so alerts can name a kind of message, not a word.
 
-    Writes ``templates``: one row per family, qualifier and template.
+    Writes ``templates``: one row per family, qualifier and template. Of a damaged update the whole values count, and
+    its line is listed in ``unsound_lines``.
     """
+    target, lines = target_folder(spark, target), read_table(spark, source, "feed_lines")
+    set_aside(decoding.unsound_lines(lines), target, "unsound_lines", "line(s) hold an unsound update")
     counts = (
-        templated_values(read_table(spark, source, "feed_lines"))
+        templated_values(lines)
         .groupBy(*_FIELD, "template")
         .agg(
             F.count_distinct("line_id").alias("line_count"),
@@ -134,7 +136,7 @@ def line_templates(spark: SparkSession, source: str, target: str | None = None)
             F.min("line_id").alias("example_line_id"),
         )
     )
-    return replace_table(counts, target_folder(spark, target), "templates")
+    return replace_table(counts, target, "templates")
 
 
 def template_spikes(

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from changewatch.functions import calls, parsing, wire
 
 _TAG = re.escape(wire.UPDATE_TAG)
-_NEXT_RECORD = rf"{_TAG}|{parsing.MARKER_TAG_PATTERN}"
+_NAMED_MARKER = "|".join(wire.MARKER_TAGS[op] for op in calls.NAMES_OF_OP)
+_BARE_MARKER = "|".join(wire.MARKER_TAGS[op] for op in calls.SEALS)
+# A word such as "flush" starts a record only if nothing but further records follows it.
+_NEXT_RECORD = rf"(?:{_BARE_MARKER})*+(?:{_TAG}|{_NAMED_MARKER}|\z)"
 _TIMESTAMP = r"\|Timestamp:(-?[0-9]{1,18})\|"
 
 _ONE_LINE_UPDATE = parsing.update_pattern(field=r"[^|\r\n]*+")

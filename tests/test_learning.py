@@ -1,7 +1,7 @@
 """What the learned models promise, judged on data that they have not seen."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
@@ -11,6 +11,7 @@ from changewatch.learning.incidents import incident_line_classifier
 from changewatch.learning.templates import line_templates, template_spikes
 from changewatch.learning.thresholds import learned_token_thresholds, stream_learned_anomalies
 from changewatch.plans import recovery_sql, watch_sql
+from changewatch.plans.recovery import salvage_broken_updates
 from tests.support import (
     MIDNIGHT,
     add_file,
@@ -84,7 +85,24 @@ def test_forecast_beats_the_mean_and_does_not_look_ahead(spark, large_source, tm
 
 def test_forecast_covers_a_gateway_long_silent_but_none_yet_to_start(spark, tmp_path):
     source = write_source(tmp_path, feed_lines=[line(1, -86_400, None, gateway_id=1), line(2, 300, "", gateway_id=2)])
-    assert rows(gateway_load_forecast(spark, source), "gateway_id", "predicted", "actual") == [(1, 0.0, 0)] * 60
+    forecast = rows(gateway_load_forecast(spark, source), "gateway_id", "actual", "predicted")
+    assert [row[:2] for row in forecast] == [(1, 0)] * 60
+    assert 0 < max(row[2] for row in forecast) < 0.001
+
+
+def test_forecast_counts_all_history_unless_told_to_favour_recent_minutes(spark, tmp_path):
+    # One line in every batch of the first half of the last hour.
+    source = write_source(tmp_path, feed_lines=[line(n, -3300 + 5 * n, None) for n in range(360)])
+    for half_life, level in {None: 1 / 2, 30: 1 / 3}.items():
+        forecast = gateway_load_forecast(spark, source, half_life_minutes=half_life)
+        assert [predicted for (predicted,) in rows(forecast, "predicted")] == pytest.approx([level] * 60)
+
+
+def test_classifier_says_if_it_has_not_converged(spark, sample_source, caplog):
+    incident_line_classifier(spark, sample_source)
+    assert "not converged" not in caplog.text
+    incident_line_classifier(spark, sample_source, max_iterations=3)
+    assert "not converged in 3 iterations" in caplog.text
 
 
 def test_classifier_ranks_later_faults_first_without_their_labels(spark, large_source, tmp_path):
@@ -131,8 +149,20 @@ def test_templates_find_the_messages_among_common_names_and_free_text(spark, tmp
 @pytest.mark.usefixtures("like_a_cluster")
 def test_every_value_has_one_template(spark, awkward_source):
     counted = line_templates(spark, awkward_source).groupBy("family", "qualifier").sum("value_count")
-    per_field = f"SELECT family, qualifier, count(*) FROM ({recovery_sql.DECODED_CELLS}) GROUP BY ALL"
-    assert rows(counted) == sorted(sql_rows(per_field, awkward_source))
+    decoded = sql_rows(f"SELECT line_id, family, qualifier FROM ({recovery_sql.DECODED_CELLS})", awkward_source)
+    salvaged = salvage_broken_updates(spark, awkward_source).where("origin = 'line' AND condition <> 'partial_value'")
+    sound_lines = {row[0] for row in decoded}
+    damaged = [row for row in rows(salvaged, "origin_id", "family", "qualifier") if row[0] not in sound_lines]
+    assert {row[:2]: row[2] for row in rows(counted)} == Counter(row[1:] for row in decoded + damaged)
+
+
+@pytest.mark.parametrize("others", [20_000, 200_000])
+def test_a_rare_message_keeps_its_template_however_long_the_history(spark, tmp_path, others):
+    # The log messages are made up for the test.
+    texts = [f"sync ok in {n} ms" for n in range(others)] + [f"disk {n} is full" for n in range(30)]
+    lines = [line(n, 0, update_text(("k", "log", "msg", text, 1))) for n, text in enumerate(texts)]
+    found = rows(line_templates(spark, write_source(tmp_path, feed_lines=lines)), "template", "line_count")
+    assert found == [("disk <*> is full", 30), ("sync ok in <*> ms", others)]
 
 
 def test_a_burst_of_one_message_is_one_spike_and_a_steady_message_none(spark, tmp_path):

@@ -28,6 +28,8 @@ _PARSING_OF_TYPE = {
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
+    str: {},
     str | None: {},
     datetime: {"type": datetime.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
@@ -60,7 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options(job):
             if not dataclasses.is_dataclass(option.annotation):
                 # An instant belongs to one particular feed, so it is never taken from a default.
-                _add_option(command, option.name, option.annotation, option.default, option.annotation is datetime)
+                is_required = option.annotation is datetime or option.default is option.empty
+                _add_option(command, option.name, option.annotation, option.default, is_required)
                 continue
             for field in dataclasses.fields(option.annotation):
                 is_required = option.annotation is Pace and field.name == "batch_interval_ms"

@@ -12,8 +12,9 @@ from changewatch.sources.commits import SnapshotTable, UpsertTable
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import read_table
 from changewatch.sources.outputs import replace_table
+from changewatch.streaming.revisit import add_counts
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.state import INITIAL_COMMIT, MicroBatch, add_counts
+from changewatch.streaming.state import INITIAL_COMMIT, MicroBatch
 
 _LEARNED = "token STRING, train_count BIGINT, threshold DOUBLE"
 _TRAIN_UNTIL = datetime(2025, 2, 4, tzinfo=UTC)
@@ -106,7 +107,7 @@ def stream_learned_anomalies(
     table = UpsertTable(job.path("alerts"), f"{counting.WINDOW_COUNT}, threshold DOUBLE, message STRING", key)
 
     def report(batch: MicroBatch) -> None:
-        add_counts(batch, counts, _counts_after(batch.rows, window, until_ms), "cnt")
+        add_counts(batch, counts, _counts_after(batch.rows, window, until_ms))
         candidates = batch.written(counts).where(F.col("cnt") > THRESHOLD)
         judged = candidates.join(batch.stored(thresholds), "token", "left").fillna(THRESHOLD, ["threshold"])
         table.upsert(alerts.with_message(judged.where(F.col("cnt") > F.col("threshold"))), batch.commit)

@@ -1,5 +1,6 @@
 """The sink: rendering calls and table exports as wire messages."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -53,10 +54,13 @@ def with_banners(messages: DataFrame, connections: DataFrame, gateways: DataFram
         .agg(F.min("ts").alias("ts"))
         .join(connections.select("conn_id", "gateway_id"), "conn_id")
     )
-    banners = lookup_settings(senders, gateways, ["gateway_id"], "inner").select(
-        "conn_id", F.lit(_BANNER_SEQ).alias("seq"), "ts", wire.fill(wire.BANNER_FORMAT, F.col).alias("msg")
-    )
-    return messages.unionByName(banners)
+    return messages.unionByName(banners(lookup_settings(senders, gateways, ["gateway_id"], "inner"), keep=["ts"]))
+
+
+def banners(senders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Return the message that opens the log of each ``(conn_id, sink_host, sink_port)``."""
+    text = wire.fill(wire.BANNER_FORMAT, F.col)
+    return senders.select("conn_id", F.lit(_BANNER_SEQ).alias("seq"), *keep, text.alias("msg"))
 
 
 def rejected_byte_cells(raw_cells: DataFrame) -> DataFrame:

@@ -90,6 +90,30 @@ def first_lines(messages: DataFrame) -> DataFrame:
     return join_first_lines(first_line_messages(messages))
 
 
+def message_pieces(messages: DataFrame) -> DataFrame:
+    """Cut the sink's messages at their line breaks into ``(conn_id, seq, piece_no, terminated, piece)``.
+
+    The sink starts every message with a tag, so no CRLF spans two of them and each can be cut on its own.
+    """
+    pieces = messages.withColumn("pieces", wire.line_pieces(F.col("msg")))
+    return (
+        pieces.select("conn_id", "seq", F.size("pieces").alias("count"), F.posexplode("pieces").alias("piece_no", "piece"))
+        .select("conn_id", "seq", "piece_no", (F.col("piece_no") < F.col("count") - 1).alias("terminated"), "piece")
+        .where(F.col("terminated") | (F.col("piece") != ""))
+    )
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Join the result of ``message_pieces`` into ``(conn_id, line_no, line)``."""
+
+    def lines(rows: DataFrame, scan: OrderedScan) -> DataFrame:
+        numbered = scan.running(rows, {"lines_ended": total(F.col("terminated").cast("bigint"))}, exclusive=True)
+        line_no = F.coalesce("lines_ended", F.lit(0)) + F.col("piece_no")
+        return numbered.groupBy("conn_id", line_no.alias("line_no")).agg(_joined_in_order("piece").alias("line"))
+
+    return in_key_order(pieces, ["conn_id"], "seq", lines)
+
+
 def log_lines(logs: DataFrame, body: Column) -> DataFrame:
     """Cut the text of whole log files into rows with ``line_no`` and ``line``."""
     lines = logs.select("*", F.posexplode(wire.text_lines(body)).alias("line_no", "line"))

@@ -8,6 +8,13 @@ from changewatch.operators.ordered import OrderedScan, greatest
 from changewatch.operators.skew import lookup
 
 
+def open_to_change(cutoffs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Return the cutoffs that ``lines`` can raise, and the one before them, which stands in for all earlier ones."""
+    earlier = cutoffs.where(F.col("batch_end") <= lines.agg(F.min("batch_end")).scalar())
+    (first_us,) = earlier.agg(F.unix_micros(F.max("batch_end"))).first()
+    return cutoffs if first_us is None else cutoffs.where(F.col("batch_end") >= F.timestamp_micros(F.lit(first_us)))
+
+
 def raise_cutoffs(cutoffs: DataFrame, lines: DataFrame, interval_ms: int, allowed_lateness_ms: int) -> DataFrame:
     """Return ``(batch_end, cutoff)`` after adding ``lines`` to those that gave ``cutoffs``.
 
@@ -29,3 +36,11 @@ def with_verdict(lines: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add the ``reason`` for setting a line aside, ``undated`` or ``late``; null if it counts."""
     reason = F.when(F.col("sent_at").isNull(), "undated").when(F.col("sent_at") < F.col("cutoff"), "late")
     return lookup(lines, cutoffs, ["batch_end"]).withColumn("reason", reason).drop("cutoff")
+
+
+def newly_late(lines: DataFrame, raised: DataFrame) -> DataFrame:
+    """Return, with their ``reason``, the lines that met their interval's ``old_cutoff`` but miss its ``cutoff``."""
+    sent_at = F.col("sent_at")
+    is_overtaken = (sent_at < F.col("cutoff")) & (F.col("old_cutoff").isNull() | (sent_at >= F.col("old_cutoff")))
+    overtaken = lookup(lines, raised, ["batch_end"], "inner").where(is_overtaken)
+    return overtaken.drop("cutoff", "old_cutoff").withColumn("reason", F.lit("late"))

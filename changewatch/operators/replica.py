@@ -21,7 +21,6 @@ from changewatch.sources.inputs import STORED_CELL
 
 REPLICA_CELL = f"{STORED_CELL}, change_id BIGINT"
 EVENT = f"op STRING, {REPLICA_CELL}"
-DELETE = "op STRING, row_key STRING, family STRING, qualifier STRING, change_id BIGINT"
 
 
 def version() -> Column:
@@ -147,20 +146,11 @@ def _with_lanes(events: DataFrame, spread_like: DataFrame) -> tuple[DataFrame, l
     return by_column.unionByName(spread), ["row_key", "lane"]
 
 
-def remembered_deletes(earlier: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return as ``DELETE`` rows the last delete of each target, among ``earlier`` ones and ``changes``."""
-    names = [calls.carried_name(name).alias(name) for name in COLUMN]
-    deletes = changes.where(calls.op_in(*calls.DELETES) & calls.has_needed_names())
-    return _last_of_equals(deletes.select("op", *names, "change_id").unionByName(earlier))
-
-
-def apply_changes(stored: DataFrame, earlier_deletes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Return the current cells after ``changes``; both ``stored`` and the result are ``REPLICA_CELL`` rows.
-
-    ``earlier_deletes`` keep a write that is delivered again, or late, from bringing back what they erased.
-    """
-    events = as_writes(stored).unionByName(feed_events(changes)).unionByName(earlier_deletes, allowMissingColumns=True)
-    return current_cells(surviving_events(events, event_targets(changes, stored)).where(is_write()))
+def merged_events(events: DataFrame, spread_like: DataFrame) -> DataFrame:
+    """Return each of the ``surviving_events`` once, and whether it ``is_current``: the cell that its column shows."""
+    surviving = one_per_change(surviving_events(events, spread_like))
+    newest = F.max(F.when(is_write(), version())).over(Window.partitionBy(*COLUMN))
+    return surviving.withColumn("is_current", is_write() & (version() == newest))
 
 
 def compact_feed(changes: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from changewatch.functions import parsing
 from changewatch.operators import decoding, framing, salvage
+from changewatch.operators.skew import lookup
 from changewatch.sources.commits import AppendTable
-from changewatch.sources.folders import target_folder
+from changewatch.sources.folders import Folder, materialize, target_folder
 from changewatch.sources.inputs import STORED_CELL, read_table
-from changewatch.sources.outputs import replace_table, set_aside
+from changewatch.sources.outputs import LIVE_LOGS, read_live_log, replace_table, set_aside
 
 
 def decode_update_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -43,19 +44,31 @@ def replay_sink_logs(spark: SparkSession, source: str, target: str | None = None
 
     Adds to ``recovered_cells`` and ``unsound_lines`` what they do not hold yet, so logs may be replayed
     again, or in a longer copy, without doubling anything. Returns all cells recovered so far.
+
+    ``source`` holds the table ``sink_logs``, or is or holds the folder that ``stream_sink_logs`` writes.
     """
     target = target_folder(spark, target)
     place = "conn_id BIGINT, line_no BIGINT"
     recovered = AppendTable(f"{target}/recovered_cells", f"{place}, cell_no INT, {STORED_CELL}, sink STRING")
     quarantine = AppendTable(f"{target}/unsound_lines", f"{place}, line STRING, reason STRING")
 
-    logs = read_table(spark, source, "sink_logs").withColumn("sink", parsing.banner_sink(F.col("body")))
-    lines = framing.log_lines(logs, F.col("body"))
+    lines = _logged_lines(spark, source)
     _append_unseen(quarantine, decoding.unsound_lines(lines), ["conn_id", "line_no", "line"])
     _append_unseen(recovered, decoding.line_cells(lines), ["conn_id", "line_no", "cell_no"])
     return recovered.read(spark)
 
 
+def _logged_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Return ``(conn_id, line_no, line, sink)`` from live or from collected logs."""
+    live_folder = source if source.rstrip("/").endswith(f"/{LIVE_LOGS}") else f"{source}/{LIVE_LOGS}"
+    if not Folder(spark, live_folder).names():
+        logs = read_table(spark, source, "sink_logs").withColumn("sink", parsing.banner_sink(F.col("body")))
+        return framing.log_lines(logs, F.col("body"))
+    lines = materialize(framing.join_pieces(read_live_log(spark, live_folder)), "log-lines")
+    sinks = lines.where(F.col("line_no") == 0).select("conn_id", parsing.banner_sink(F.col("line")).alias("sink"))
+    return lookup(lines, sinks, ["conn_id"])
+
+
 def _append_unseen(table: AppendTable, rows: DataFrame, key: list[str]) -> None:
     spark = rows.sparkSession
     table.append(rows.join(table.read(spark), key, "left_anti"), table.next_commit(spark))

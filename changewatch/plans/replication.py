@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from changewatch.functions.calls import COLUMN
 from changewatch.functions.ticks import epoch_ms
 from changewatch.operators import encoding, history, replica
-from changewatch.operators.narrowing import probably_among
 from changewatch.sources.commits import UpsertTable
 from changewatch.sources.folders import materialize, target_folder
 from changewatch.sources.inputs import read_table
@@ -18,31 +17,28 @@ def apply_changes(spark: SparkSession, source: str, target: str | None = None) -
     """Merge the change feed into the stored ``replica`` and return its cells.
 
     The first run starts from the replica's export. Later runs work on just the stored rows that their feed
-    names, and write what differs. Each cell keeps the change that wrote it and ``deletes`` the last delete of
-    each target, so merging a feed again, in whole or part, changes nothing. Only a delete that first arrives
-    after later changes were merged needs more state than that; ``stream_apply_changes`` keeps it. Calls that
-    have no effect, in whole or part, go to ``ignored_changes``.
+    names, and write what differs. Beside its current cells the table keeps, out of its view, the last delete of each
+    target and the stale writes that a late delete would make current. So the parts of a feed may be merged in any
+    order, and any number of times. Calls that have no effect, in whole or part, go to ``ignored_changes``.
     """
     target = target_folder(spark, target)
     changes = read_table(spark, source, "change_events")
     ignored = encoding.each_once(replica.ignored_changes(changes))
     set_aside(ignored, target, "ignored_changes", "call(s) cannot be applied in full")
 
-    def named_by_feed(rows: DataFrame) -> DataFrame:
-        return probably_among(rows, replica.event_targets(changes).select("row_key"))
-
-    cells = UpsertTable(f"{target}/replica", replica.REPLICA_CELL, COLUMN)
-    deletes = UpsertTable(f"{target}/deletes", replica.DELETE, COLUMN)
-    commit = cells.next_commit(spark)
-    old_deletes = deletes.read(spark, commit, named_by_feed)
-    deletes.replace(old_deletes, replica.remembered_deletes(old_deletes, changes), commit)
-    if commit:
-        old_cells = materialize(cells.read(spark, commit, named_by_feed), "named-cells")
-        cells.replace(old_cells, replica.apply_changes(old_cells, old_deletes, changes), commit)
+    schema, hidden = f"{replica.EVENT}, is_current BOOLEAN", ["op", "is_current"]
+    table = UpsertTable(f"{target}/replica", schema, [*COLUMN, "change_id"], shown_if="is_current", hidden=hidden)
+    if commit := table.next_commit(spark):
+        arrived = materialize(replica.feed_events(changes), "feed-events")
+        named_rows = materialize(arrived.select("row_key").distinct(), "named-rows")
+        old = materialize(table.read(spark).join(named_rows, "row_key", "left_semi"), "named-events")
+        events = arrived.unionByName(old.drop("is_current"))
+        table.replace(old, replica.merged_events(events, events), commit)
     else:
         export = replica.as_versions(read_table(spark, source, "replica_cells"))
-        cells.upsert(replica.apply_changes(export, old_deletes, changes), commit)
-    return cells.read(spark)
+        events = replica.as_writes(export).unionByName(replica.feed_events(changes))
+        table.upsert(replica.merged_events(events, replica.event_targets(changes, export)), commit)
+    return table.read(spark).where("is_current").drop(*hidden)
 
 
 def compact_change_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

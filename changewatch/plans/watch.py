@@ -1,9 +1,10 @@
 """The threshold watch over stored lines, from tokens to alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow
-from changewatch.operators import alerts, counting, encoding, framing, rules
+from changewatch.operators import alerts, counting, encoding, framing, outliers, rules
 from changewatch.operators.alerts import THRESHOLD
 from changewatch.plans.sink import render_and_log
 from changewatch.sources.folders import target_folder
@@ -34,11 +35,13 @@ def running_counts(spark: SparkSession, source: str, *, window: SlidingWindow =
 def running_counts_every_tick(spark: SparkSession, source: str, *, window: SlidingWindow = WATCH_WINDOW) -> DataFrame:
     """List the watch's whole state at every tick: each token seen so far with its running count.
 
-    The result has about as many rows as tokens times ticks; ``state_growth`` tells how many beforehand.
+    A row is a span of ticks, ``from_tick`` through ``to_tick``, over which a token's count stays the same. The result
+    is therefore no larger than that of ``running_counts``, however long tokens lie idle.
     """
     lines = read_table(spark, source, "feed_lines")
     running = counting.running_counts(counting.pane_counts(lines, window), window)
-    return counting.fill_idle_ticks(running, window, counting.final_tick(lines, window))
+    to_tick = counting.holds_until(window, counting.final_tick(lines, window))
+    return running.withColumn("to_tick", to_tick).select("token", F.col("tick").alias("from_tick"), "to_tick", "running_count")
 
 
 def anomalies(
@@ -95,3 +98,15 @@ def alert_groups(
 ) -> DataFrame:
     """Bundle the first alerts that the same lines set off, so that one incident raises one notice."""
     return alerts.groups(read_table(spark, source, "feed_lines"), window, threshold)
+
+
+def value_outliers(
+    spark: SparkSession, source: str, target: str | None = None, *, min_baseline: int = 10, max_score: float = 3.0
+) -> DataFrame:
+    """Report written numbers that lie far from the earlier values of their column, which no count of tokens can see.
+
+    A number is compared with all those of its family and qualifier in earlier minutes, if there are ``min_baseline``
+    of them, and reported if it is over ``max_score`` standard deviations from their mean. Writes ``value_outliers``.
+    """
+    found = outliers.value_outliers(read_table(spark, source, "change_events"), min_baseline, max_score)
+    return replace_table(found, target_folder(spark, target), "value_outliers")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of ``watch``, with the default window and threshold."""
 
 from changewatch.plans.receiver_sql import BATCH_END, LINES, framed_lines
-from changewatch.plans.sink_sql import SENT_MESSAGES
+from changewatch.plans.sink_sql import LISTED_CELLS, SENT_MESSAGES
 
 ALERT_MESSAGE = "'anomaly detected on ' || token AS message"
 BOTH_TICKS = f"unnest([{BATCH_END}, {BATCH_END} + INTERVAL 5 SECOND])"
@@ -57,7 +57,10 @@ WINDOW_COUNTS = window_counts(LINES)
 
 RUNNING_COUNTS = running_counts(LINES)
 
-RUNNING_COUNTS_EVERY_TICK = counts_at_every_tick(LINES, above=0)
+RUNNING_COUNT_SPANS = f"""
+SELECT token, min(tick) AS from_tick, max(tick) AS to_tick, running_count
+FROM ({counts_at_every_tick(LINES, above=0)}) GROUP BY token, running_count
+"""
 
 ANOMALIES = f"SELECT *, {ALERT_MESSAGE} FROM ({counts_at_every_tick(LINES, above=10)})"
 
@@ -116,3 +119,17 @@ SELECT *, count(*) OVER (PARTITION BY group_token) AS group_size,
        min(first_tick) OVER (PARTITION BY group_token) AS group_start
 FROM members
 """
+
+VALUE_OUTLIERS = rf"""
+WITH readings AS (
+    SELECT *, value::DOUBLE AS number FROM ({LISTED_CELLS})
+    WHERE op = 'update' AND is_complete AND regexp_full_match(value, '-?[0-9]{{1,15}}(\.[0-9]{{1,15}})?')
+)
+SELECT change_id, cell_no, ts, row_key, family, qualifier, value, count(*) OVER earlier AS baseline_count,
+       (number - avg(number) OVER earlier) / stddev_samp(number) OVER earlier AS score
+FROM readings
+WINDOW earlier AS (
+    PARTITION BY family, qualifier ORDER BY epoch_us(ts) // 60000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
+QUALIFY baseline_count >= 10 AND min(number) OVER earlier < max(number) OVER earlier AND abs(score) > 3
+"""

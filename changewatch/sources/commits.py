@@ -1,166 +1,146 @@
-"""Parquet tables that ``foreachBatch`` can append to, upsert into and write twice without harm.
+"""Result tables that ``foreachBatch`` can write twice without harm.
 
-Plain Parquet has no transactions, so each micro-batch writes a folder of its own, which counts once Spark
-has marked it complete. A batch reads the commits before its own number and writes its own, so replaying it
-after a crash gives the same table. Writing costs what changed, not what is stored, and small commits are
-merged as they pile up, so reading opens few folders. A table has one writer at a time.
+Each micro-batch adds one folder, ``batch=<number>``, which appears by a rename once it is complete; a replayed batch
+finds its folder there and writes nothing. An appended table is therefore ordinary partitioned Parquet. A table whose
+rows change keeps those folders in a subfolder, beside a ``view.sql`` that selects its current content in plain Spark
+SQL. A table has one writer at a time and, like Spark's checkpoints, needs a store that renames atomically.
 """
 
-import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice, takewhile
-from typing import NamedTuple
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewatch.sources.folders import Folder
-from changewatch.sources.inputs import no_rows
+from changewatch.sources.inputs import ANY_FILE_AGE, no_rows
 
-FOLDERS_PER_MERGE = 16
-_FOLDER_NAME = re.compile(r"commits-(\d+)-(\d+)-merges(\d+)")
+BATCH = "batch"
+VIEW_FILE = "view.sql"
 
 
-class _Span(NamedTuple):
-    """A folder with the commits ``first`` through ``last``, whose rows have been through ``merges`` merges."""
+class CommitTable:
+    """What all kinds of table share: numbered folders of rows of one schema."""
 
-    first: int
-    last: int
-    merges: int = 0
+    def __init__(self, path: str, schema: str, folder: str, bookkeeping: str = ""):
+        self.path = path
+        self.columns = StructType.fromDDL(schema).names
+        self._folder = folder
+        self._stored_schema = StructType.fromDDL(schema + bookkeeping)
+        self._scanned_schema = StructType([*self._stored_schema]).add(BATCH, "long")
+
+    def commits(self, spark: SparkSession, before: int | None = None) -> list[int]:
+        """Return the numbers of the table's commits in order; with ``before``, just the lower ones."""
+        names = (name.partition("=") for name in Folder(spark, self._folder).names())
+        numbers = sorted(int(number) for prefix, _, number in names if prefix == BATCH)
+        return [number for number in numbers if before is None or number < before]
+
+    def next_commit(self, spark: SparkSession) -> int:
+        """Return the number after the latest commit, or 0 if there is none."""
+        return max(self.commits(spark), default=-1) + 1
 
-    def folder(self, table_path: str) -> str:
-        return f"{table_path}/commits-{self.first:010d}-{self.last:010d}-merges{self.merges}"
+    def _commit_folder(self, commit: int) -> str:
+        return f"{self._folder}/{BATCH}={commit}"
 
+    def _scan(self, spark: SparkSession, commits: Sequence[int]) -> DataFrame:
+        if not commits:
+            return no_rows(spark, self._scanned_schema)
+        reader = spark.read.schema(self._scanned_schema).option("basePath", self._folder)
+        return reader.parquet(*map(self._commit_folder, commits))
 
-def _spans(spark: SparkSession, path: str, before: int | None = None) -> Iterator[_Span]:
-    """Yield the fewest complete folders that hold a table's commits below ``before``, newest first."""
-    names = filter(None, map(_FOLDER_NAME.fullmatch, Folder(spark, path).names()))
-    spans = [_Span(*map(int, name.groups())) for name in names]
-    for span in sorted(spans, key=lambda span: (-span.last, span.first)):
-        if (before is None or span.last < before) and Folder(spark, span.folder(path)).holds("_SUCCESS"):
-            yield span
-            before = span.first
+    def _commit(self, rows: DataFrame, commit: int) -> bool:
+        """Store ``rows`` unless the commit exists already; return whether they were stored."""
+        if Folder(rows.sparkSession, self._folder).holds(f"{BATCH}={commit}"):
+            return False
+        staging = f"{self._folder}/_staging-{uuid.uuid4().hex}"
+        rows.to(self._stored_schema).write.parquet(staging)
+        Folder(rows.sparkSession, staging).rename(self._commit_folder(commit))
+        return True
 
+    def _column_list(self, hidden: Sequence[str] = ()) -> str:
+        return ", ".join(f"`{name}`" for name in self.columns if name not in hidden)
 
-class CommitTable:
-    """What all kinds of table share. ``layout`` is stored with the rows and tells a reader the kind."""
 
-    def __init__(self, path: str, schema: str | StructType, **layout: bool | list[str]):
-        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-        self.path = path
-        self.columns = [field.name for field in fields]
-        self._stored_schema = StructType([*fields]).add("_commit", "long", metadata=layout).add("_deleted", "boolean")
-        self._written: set[_Span] = set()
-        self._superseded: list[_Span] = []
+class AppendTable(CommitTable):
+    """A table to which rows are only added."""
 
-    def next_commit(self, spark: SparkSession, before: int | None = None) -> int:
-        """Return the number after the latest commit, or 0 if there is none."""
-        return next((span.last + 1 for span in _spans(spark, self.path, before)), 0)
+    def __init__(self, path: str, schema: str):
+        super().__init__(path, schema, folder=path)
 
-    def _scan(self, spark: SparkSession, spans: Sequence[_Span]) -> DataFrame:
-        if not spans:
-            return no_rows(spark, self._stored_schema)
-        return spark.read.schema(self._stored_schema).parquet(*(span.folder(self.path) for span in spans))
+    def append(self, rows: DataFrame, commit: int) -> None:
+        self._commit(rows, commit)
 
-    def _commit(self, rows: DataFrame, commit: int, deleted: Column | bool = False) -> None:
-        marked = rows.withColumns({"_commit": F.lit(commit), "_deleted": F.lit(deleted)})
-        self._store(marked.to(self._stored_schema), _Span(commit, commit))
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Return the table's rows, optionally as they were before commit ``before``."""
+        return self.written_since(spark, 0, before)
 
-    def _store(self, rows: DataFrame, span: _Span) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(span.folder(self.path))
-        self._written.add(span)
+    def written_since(self, spark: SparkSession, commit: int, before: int | None = None) -> DataFrame:
+        """Return the rows that ``commit`` and those after it added."""
+        return self._scan(spark, [number for number in self.commits(spark, before) if number >= commit]).drop(BATCH)
 
-    def _supersede(self, spark: SparkSession, spans: Sequence[_Span]) -> None:
-        """Note folders that are no longer read, and remove those noted last time.
+    def with_batches(self, spark: SparkSession) -> DataFrame:
+        """Return the table's rows with the ``batch`` that added each."""
+        return self._scan(spark, self.commits(spark))
 
-        The delay lets running readers finish. Folders left by an earlier run are never removed.
-        """
-        for span in self._written.intersection(self._superseded):
-            Folder(spark, span.folder(self.path)).remove()
-            self._written.remove(span)
-        self._superseded = list(spans)
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Return ``with_batches`` as a stream for a further query. Its micro-batches take whole commits, in order."""
+        Folder(spark, self.path).create()
+        return spark.readStream.schema(self._scanned_schema).options(**ANY_FILE_AGE).parquet(self.path)
 
 
 class SnapshotTable(CommitTable):
-    """A table of which every commit holds the whole content."""
+    """A table of which every commit holds the whole content. A run keeps only the last two that it wrote."""
 
-    def __init__(self, path: str, schema: str | StructType):
-        super().__init__(path, schema, is_snapshot=True)
+    def __init__(self, path: str, schema: str):
+        super().__init__(path, schema, folder=f"{path}/versions")
+        self._own_commits: list[int] = []
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Return the latest content, or the last one before commit ``before``."""
-        return self._scan(spark, list(islice(_spans(spark, self.path, before), 1))).select(self.columns)
+        return self._scan(spark, self.commits(spark, before)[-1:]).drop(BATCH)
 
     def write(self, rows: DataFrame, commit: int) -> None:
         spark = rows.sparkSession
-        self._commit(rows, commit)
-        self._supersede(spark, list(islice(_spans(spark, self.path, commit), 1)))
+        if self._commit(rows, commit):
+            self._own_commits.append(commit)
+        view = f"SELECT {self._column_list()} FROM parquet.`{self._commit_folder(commit)}`\n"
+        Folder(spark, self.path).write_note(VIEW_FILE, view)
+        if len(self._own_commits) > 2:
+            Folder(spark, self._commit_folder(self._own_commits.pop(0))).remove()
 
 
-class LogTable(CommitTable):
-    """A table of which each commit holds only changes.
+class UpsertTable(CommitTable):
+    """A table with one row per ``key``, in which the latest commit to mention a key decides.
 
-    Merged folders are sorted by the ``key``, or else by the first two columns, so that a reader who filters
-    on the leading one skips most files.
+    Its view shows the rows that meet the SQL condition ``shown_if``, without the columns named as ``hidden``.
     """
 
-    def __init__(self, path: str, schema: str | StructType, key: Sequence[str] = ()):
-        super().__init__(path, schema, key=list(key))
+    def __init__(self, path: str, schema: str, key: Sequence[str], shown_if: str = "true", hidden: Sequence[str] = ()):
+        super().__init__(path, schema, folder=f"{path}/changes", bookkeeping=", is_deleted BOOLEAN")
         self.key = list(key)
+        self._shown_if, self._hidden = shown_if, hidden
 
-    def read(
-        self, spark: SparkSession, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Return the table's rows, optionally as they were before commit ``before``.
-
-        ``narrow`` picks rows by their key straight from the files, ahead of any other work on them.
-        """
-        spans = list(_spans(spark, self.path, before))
-        rows = self._scan(spark, spans)
-        if narrow and spans:
-            rows = narrow(rows)
-        return (self._resolve(rows) if len(spans) > 1 else rows).where(~F.col("_deleted")).select(self.columns)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Return the table's rows, optionally as they were before commit ``before``. Filters on the key reach the scan."""
+        commits = self.commits(spark, before)
+        rows = self._scan(spark, commits)
+        if len(commits) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.where(~F.col("is_deleted")).select(self.columns)
 
     def written_since(self, spark: SparkSession, commit: int, before: int | None = None) -> DataFrame:
         """Return the rows that ``commit`` and those after it added or changed."""
-        spans = takewhile(lambda span: span.last >= commit, _spans(spark, self.path, before))
-        rows = self._scan(spark, list(spans))
-        return rows.where((F.col("_commit") >= commit) & ~F.col("_deleted")).select(self.columns)
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _commit(self, rows: DataFrame, commit: int, deleted: Column | bool = False) -> None:
-        super()._commit(rows, commit, deleted)
-        self._merge_before(rows.sparkSession, commit)
-
-    def _merge_before(self, spark: SparkSession, commit: int) -> None:
-        """Merge a full run of like folders. The newest commit may yet be replayed, so it takes no part."""
-        order = self.key or self.columns[:2]
-        for merges, alike in groupby(_spans(spark, self.path, commit), key=lambda span: span.merges):
-            spans = list(alike)
-            if len(spans) >= FOLDERS_PER_MERGE:
-                rows = self._resolve(self._scan(spark, spans).repartitionByRange(*order))
-                self._store(rows.sortWithinPartitions(*order), _Span(spans[-1].first, spans[0].last, merges + 1))
-                self._supersede(spark, spans)
-                return
-
-
-class AppendTable(LogTable):
-    """A table to which rows are only added."""
-
-    def append(self, rows: DataFrame, commit: int) -> None:
-        self._commit(rows, commit)
-
-
-class UpsertTable(LogTable):
-    """A table with one row per ``key``, in which the latest commit to mention a key decides."""
+        rows = self._scan(spark, [number for number in self.commits(spark, before) if number >= commit])
+        return rows.where(~F.col("is_deleted")).select(self.columns)
 
     def upsert(self, rows: DataFrame, commit: int, delete_where: Column | bool = False) -> None:
         """Store ``rows``, one per key; the keys of those that meet ``delete_where`` are deleted instead."""
-        self._commit(rows, commit, delete_where)
+        self._commit(rows.withColumn("is_deleted", F.lit(delete_where)), commit)
+        folder = Folder(rows.sparkSession, self.path)
+        if not folder.holds(VIEW_FILE):
+            folder.write_note(VIEW_FILE, self._view())
 
     def replace(self, old: DataFrame, new: DataFrame, commit: int) -> None:
         """Turn the stored rows ``old`` into ``new``, writing only those that differ."""
@@ -172,18 +152,16 @@ class UpsertTable(LogTable):
         changes = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("row", F.coalesce("new", "old"))
         self.upsert(changes.select("row.*", "new"), commit, delete_where=F.col("new").isNull())
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def _view(self) -> str:
+        return (
+            f"SELECT {self._column_list(self._hidden)} FROM (\n"
+            f"  SELECT *, row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {BATCH} DESC) AS _age\n"
+            f"  FROM parquet.`{self._folder}`\n"
+            f") WHERE _age = 1 AND NOT is_deleted AND {self._shown_if}\n"
+        )
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """Return the current content of any Parquet table that a job wrote, also while the job is running."""
-    newest = next(_spans(spark, path), None)
-    if newest is None:
-        return spark.read.parquet(path)
-    *fields, commit, _ = spark.read.parquet(newest.folder(path)).schema
-    layout, schema = commit.metadata, StructType(fields)
-    if layout.get("is_snapshot"):
-        return SnapshotTable(path, schema).read(spark)
-    return (UpsertTable(path, schema, layout["key"]) if layout["key"] else AppendTable(path, schema)).read(spark)
+    folder = Folder(spark, path)
+    return spark.sql(folder.read_note(VIEW_FILE)) if folder.holds(VIEW_FILE) else spark.read.parquet(path)

@@ -43,6 +43,14 @@ class Folder:
         with closing(self._file_system.create(self._hadoop_path(self._path, name))) as file:
             file.write(bytearray(text.encode()))
 
+    def read_note(self, name: str) -> str:
+        with closing(self._file_system.open(self._hadoop_path(self._path, name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def rename(self, new_path: str) -> None:
+        if not self._file_system.rename(self._path, self._hadoop_path(new_path)):
+            raise OSError(f"could not rename {self._path.toString()} to {new_path}")
+
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
 

@@ -13,6 +13,9 @@ from changewatch.sources.folders import Folder
 CELL_LIST = "ARRAY<STRUCT<family: STRING, qualifier: STRING, row_key: STRING, value: STRING, ts_ms: BIGINT>>"
 STORED_CELL = "row_key STRING, family STRING, qualifier STRING, value STRING, ts_ms BIGINT"
 
+# Unless told otherwise, a stream passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 SCHEMAS = {
     "change_events": (
         "change_id BIGINT, conn_id BIGINT, call_no BIGINT, ts TIMESTAMP, op STRING, "
@@ -42,7 +45,7 @@ def table_path(source: str, table: str) -> str:
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a whole input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
+    return _declared_columns(spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table)), table)
 
 
 def stream_table(spark: SparkSession, source: str, table: str, **options: str | int) -> DataFrame:
@@ -51,24 +54,13 @@ def stream_table(spark: SparkSession, source: str, table: str, **options: str |
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, but not a file.
         path = f"{source}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
-
-
-def stream_text_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Read whole files named ``<sender>-<number>.txt`` as a stream of ``(sender, number, ts, text)``.
-
-    Both parts of the name are whole numbers; files with other names are passed over. ``ts`` is the file's
-    time of last change. Files must be UTF-8 and be moved into the folder when they are complete.
-    """
-    numbers = F.regexp_extract_all("name", F.lit("[0-9]+"), 0)
-    return (
-        spark.readStream.options(**options)
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("name"), "_metadata.file_modification_time", "value")
-        .where(F.col("name").rlike(r"\A[0-9]{1,18}-[0-9]{1,18}\.txt\z"))
-        .select(numbers[0].cast("bigint"), numbers[1].cast("bigint"), "file_modification_time", "value")
-        .toDF("sender", "number", "ts", "text")
-    )
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE, **options)
+    return _declared_columns(reader.parquet(path), table)
+
+
+def _declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Drop the columns that Spark adds for the folders of a partitioned table."""
+    return rows.select(StructType.fromDDL(SCHEMAS[table]).names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,6 +9,9 @@ from changewatch.sources.inputs import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
+LIVE_LOGS = "live_logs"
+
+_LIVE_LOG_FIELDS = {"conn_id": "bigint", "seq": "bigint", "piece_no": "int", "terminated": "boolean", "piece": "string"}
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
@@ -48,6 +51,18 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def live_log_text(pieces: DataFrame) -> DataFrame:
+    """Return the tab-separated text line that stands in a live log for each of ``framing.message_pieces``."""
+    return pieces.select(F.concat_ws("\t", *_LIVE_LOG_FIELDS).alias("value"))
+
+
+def read_live_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of ``live_log_text`` back as pieces."""
+    fields = F.split("value", "\t", len(_LIVE_LOG_FIELDS))
+    typed = (fields[index].cast(kind).alias(name) for index, (name, kind) in enumerate(_LIVE_LOG_FIELDS.items()))
+    return spark.read.text(path, lineSep="\n").select(*typed)
+
+
 def replace_json_changes(changes: DataFrame, target: str, name: str) -> DataFrame:
     """Write calls as JSON lines, nulls and microseconds included, and return what is read back."""
     path = f"{target}/{name}"

@@ -1,7 +1,14 @@
 """Structured Streaming jobs.
 
-Each job follows an input table under ``source`` and keeps its checkpoint, its state and its results
+Each job follows an input table under ``source`` and keeps its checkpoints, its state and its results
 under ``target``; started again on the same target it resumes where it stopped. Rows reach storage late
 and repeatedly, so no job drops a row on a watermark: a late row revises the results it affects.
 Each ``*_sql`` module states the final results of the module beside it in DuckDB SQL, for the tests.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's few state functions with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

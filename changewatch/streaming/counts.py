@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow
+from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow, shifted
 from changewatch.operators import counting, lateness, paging, sketches
 from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable
 from changewatch.sources.inputs import SCHEMAS
+from changewatch.streaming.revisit import ConsumedInput, TimeRanges, add_counts
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.state import MicroBatch, add_counts
+from changewatch.streaming.state import MicroBatch
 
 
 def _count_table(job: StreamJob) -> UpsertTable:
@@ -28,7 +29,7 @@ def stream_window_counts(
     counts = _count_table(job)
 
     def count(batch: MicroBatch) -> None:
-        add_counts(batch, counts, counting.window_counts(counting.pane_counts(batch.rows, window), window), "cnt")
+        add_counts(batch, counts, counting.window_counts(counting.pane_counts(batch.rows, window), window))
 
     job.process(job.stream("feed_lines"), count)
     return counts.read(spark)
@@ -49,34 +50,36 @@ def stream_event_time_counts(
     Lines fall into intervals of ``interval_ms`` by their arrival. A line is late if it was sent more than
     ``lateness_ms`` before a line of an earlier interval. Micro-batches play no part in that, so a rerun gives
     the same verdicts. A line that is stored late can raise the cutoff of intervals already counted; the lines
-    that this makes late are then taken out of the counts again.
+    that this makes late are then read from the input again and taken out of the counts. ``cutoffs`` lists the
+    cutoff of every interval.
     """
     job = StreamJob(spark, source, target, pace, window=window, interval_ms=interval_ms, lateness_ms=lateness_ms)
     counts = _count_table(job)
-    line = f"batch_end TIMESTAMP, {SCHEMAS['feed_lines']}"
-    set_aside = AppendTable(job.path("set_aside_lines"), f"{line}, reason STRING")
-    counted = UpsertTable(job.path("state/counted_lines"), line, ["batch_end", "line_id"])
-    cutoffs = UpsertTable(job.path("state/cutoffs"), "batch_end TIMESTAMP, cutoff TIMESTAMP", ["batch_end"])
+    set_aside = AppendTable(job.path("set_aside_lines"), f"batch_end TIMESTAMP, {SCHEMAS['feed_lines']}, reason STRING")
+    cutoffs = UpsertTable(job.path("cutoffs"), "batch_end TIMESTAMP, cutoff TIMESTAMP", ["batch_end"])
+    consumed = ConsumedInput(job, "feed_lines")
     is_set_aside = F.col("reason").isNotNull()
 
+    def overtaken_lines(batch: MicroBatch, old_cutoffs: DataFrame) -> DataFrame:
+        raised = batch.cache(batch.written(cutoffs).join(old_cutoffs.toDF("batch_end", "old_cutoff"), "batch_end"))
+        times = TimeRanges.covering(raised, shifted(F.col("batch_end"), -interval_ms), "batch_end")
+        in_doubt = paging.with_batch_end(consumed.before(batch).where(times.hold("ts")), interval_ms)
+        return batch.cache(lateness.newly_late(in_doubt, raised))
+
     def count(batch: MicroBatch) -> None:
-        lines = paging.with_batch_end(batch.rows, interval_ms)
-        old_cutoffs = batch.stored(cutoffs)
+        consumed.note(batch.rows, batch.commit)
+        lines = paging.with_batch_end(batch.rows.drop("file"), interval_ms)
+        old_cutoffs = batch.cache(lateness.open_to_change(batch.stored(cutoffs), lines))
         new_cutoffs = batch.cache(lateness.raise_cutoffs(old_cutoffs, lines, interval_ms, lateness_ms))
         cutoffs.replace(old_cutoffs, new_cutoffs, batch.commit)
 
-        judged = lateness.with_verdict(lines, new_cutoffs)
-        in_doubt = batch.stored_for(counted, batch.written(cutoffs), ["batch_end"])
-        overtaken = lateness.with_verdict(in_doubt, new_cutoffs).where(is_set_aside)
-        changes = judged.where(~is_set_aside).unionByName(overtaken)
-
+        judged, overtaken = lateness.with_verdict(lines, new_cutoffs), overtaken_lines(batch, old_cutoffs)
         set_aside.append(judged.where(is_set_aside).unionByName(overtaken), batch.commit)
-        counted.upsert(changes, batch.commit, delete_where=is_set_aside)
+        changes = judged.where(~is_set_aside).unionByName(overtaken)
         weighted = changes.withColumns({"ts": F.col("sent_at"), "weight": F.when(is_set_aside, -1).otherwise(1)})
-        panes = counting.pane_counts(weighted, window, "weight")
-        add_counts(batch, counts, counting.window_counts(panes, window), "cnt")
+        add_counts(batch, counts, counting.window_counts(counting.pane_counts(weighted, window, "weight"), window))
 
-    job.process(job.stream("feed_lines"), count)
+    job.process(consumed.stream(), count)
     return counts.read(spark)
 
 

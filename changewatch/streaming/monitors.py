@@ -1,12 +1,15 @@
 """Live monitors of the feed itself: rows that change too often and gateways that fall silent."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow
+from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow, shifted
 from changewatch.operators import load, runs
 from changewatch.operators.alerts import THRESHOLD
-from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable
+from changewatch.operators.skew import lookup
+from changewatch.sources.commits import SnapshotTable, UpsertTable
 from changewatch.sources.inputs import read_table
+from changewatch.streaming.revisit import TimeRanges
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import MicroBatch
 
@@ -22,24 +25,23 @@ def stream_hot_rows(
 ) -> DataFrame:
     """Keep in ``hot_rows`` the table rows that change more than ``threshold`` times within a window.
 
-    A batch recounts just the windows of the rows that it changes. A repeated delivery falls into the same
-    windows as the first, so it is recognised there however late it comes.
+    The job has no state. A batch recounts, from the input, just the windows of the rows that it changes. A repeated
+    delivery falls into the same windows as the first, so it is recognised there however late it comes.
     """
     job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
     key = ["tick", "row_key"]
     table = UpsertTable(
         job.path("hot_rows"), "row_key STRING, tick TIMESTAMP, mutations BIGINT, deletes BIGINT, conn_count BIGINT", key
     )
-    mutation = "tick TIMESTAMP, row_key STRING, change_id BIGINT, conn_id BIGINT, is_delete BOOLEAN"
-    seen = AppendTable(job.path("state/mutations"), mutation)
 
-    def count(batch: MicroBatch) -> None:
-        earlier = batch.stored_for(seen, load.by_tick(batch.rows, window), key)
-        first_deliveries = batch.rows.distinct().join(earlier, "change_id", "left_anti")
-        seen.append(load.by_tick(first_deliveries, window), batch.commit)
-        table.upsert(load.hot_rows(earlier.union(batch.written(seen)), threshold), batch.commit)
+    def recount(batch: MicroBatch) -> None:
+        touched = batch.cache(load.by_tick(batch.rows, window).select(key).distinct())
+        times = TimeRanges.covering(touched, shifted(F.col("tick"), -window.window_ms), "tick")
+        nearby = load.mutations(read_table(batch.spark, source, "change_events").where(times.hold("ts")))
+        in_those_windows = lookup(load.by_tick(nearby, window), touched, key, "left_semi")
+        table.upsert(load.hot_rows(in_those_windows.distinct(), threshold), batch.commit)
 
-    job.process(load.mutations(job.stream("change_events")), count)
+    job.process(load.mutations(job.stream("change_events")).select("row_key", "ts"), recount)
     return table.read(spark)
 
 

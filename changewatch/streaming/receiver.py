@@ -1,116 +1,160 @@
-"""The receiver, live: lines from messages that may come in any order, and an archive of lines."""
+"""The receiver, live: lines from messages that may come in any order, and an archive of lines.
+
+A first query reduces each micro-batch to a few rows per connection and lands them. A second keeps what is needed of
+each connection in Spark's state store. Its results are line changes: ``(ts, line, weight)``, with -1 for a line as it
+was and 1 for the line as it is.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.functions import wire
 from changewatch.functions.ticks import utc_day, utc_hour
 from changewatch.operators import framing
-from changewatch.operators.narrowing import covering
 from changewatch.operators.skew import lookup
-from changewatch.sources.commits import AppendTable, UpsertTable
+from changewatch.sources.commits import BATCH, AppendTable, UpsertTable
 from changewatch.sources.folders import materialize
-from changewatch.sources.inputs import SCHEMAS, stream_text_files
+from changewatch.sources.inputs import SCHEMAS
+from changewatch.streaming.revisit import ConsumedInput, TimeRanges
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.state import MicroBatch
+from changewatch.streaming.state import MicroBatch, Record, fold_by_key
 
+LineReport = Callable[[MicroBatch, DataFrame], None]
 
-def _line_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Return ``(ts, line, weight)``, with -1 for the lines as they were and 1 for the lines as they are."""
-    return after.select("ts", "line", F.lit(1).alias("weight")).union(before.select("ts", "line", F.lit(-1)))
+_FIRST_LINE = "conn_id BIGINT, ts TIMESTAMP, line STRING, terminated BOOLEAN"
+# What one micro-batch brought of a connection. ``break_seq`` is its last message with a line break, and
+# ``tail_ts`` the earliest time among the messages from that one on.
+_STRETCH = "conn_id BIGINT, first_seq BIGINT, last_seq BIGINT, break_seq BIGINT, first_ts TIMESTAMP, tail_ts TIMESTAMP, last_ts TIMESTAMP"
+_REREAD = "conn_id BIGINT, start_seq BIGINT, first_batch BIGINT, last_batch BIGINT, from_ts TIMESTAMP, to_ts TIMESTAMP"
+_STRETCHES_HELD = 64
 
 
 class FirstLines:
     """The table ``lines`` with the first line of each connection.
 
-    Only the messages that make up that line are remembered, so that a late one can still take its place.
+    The state is the messages that make up that line, so that a late one can still take its place.
     """
 
     def __init__(self, job: StreamJob):
-        schema = "conn_id BIGINT, ts TIMESTAMP, line STRING, terminated BOOLEAN"
-        self.lines = UpsertTable(job.path("lines"), schema, ["ts", "conn_id"])
-        self._parts = UpsertTable(job.path("state/line_parts"), SCHEMAS["wire_messages"], ["conn_id", "seq"])
+        self.lines = UpsertTable(job.path("lines"), _FIRST_LINE, ["ts", "conn_id"])
+        self._job = job
+        self._parts = AppendTable(job.path("queues/line_parts"), SCHEMAS["wire_messages"])
 
-    def add(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
-        """Take in ``messages`` and return how the lines of their connections change, as ``_line_changes``."""
-        old_parts = batch.cache(batch.stored_for(self._parts, messages, ["conn_id"]))
-        parts = batch.cache(framing.first_line_messages(old_parts.unionByName(messages)))
-        before, after = framing.join_first_lines(old_parts), framing.join_first_lines(parts)
-        self._parts.replace(old_parts, parts, batch.commit)
-        self.lines.replace(before, after, batch.commit)
-        return _line_changes(before, after)
+    def add(self, messages: DataFrame, commit: int) -> None:
+        """Land those of ``messages`` that may belong to a first line."""
+        self._parts.append(framing.first_line_messages(messages), commit)
 
+    def on_change(self, report: LineReport | None = None) -> DataStreamWriter:
+        """Return the query that keeps ``lines`` current and gives ``report`` the line changes of each batch."""
 
-class EveryLine:
-    """Every line of each connection, as a stream of additions and retractions.
+        def store(batch: MicroBatch) -> None:
+            self.lines.upsert(batch.rows.where(~F.col("is_overwritten")), batch.commit, delete_where=F.col("weight") < 0)
+            if report:
+                report(batch, batch.rows.select("ts", "line", "weight"))
 
-    A message can complete an unfinished line or, if it is late, change one in the middle. Each batch
-    notes where it last saw a line break on each connection, and a connection is framed again only from
-    the last such place before its new messages: in the usual case, just its unfinished line.
-    """
+        schema = f"{_FIRST_LINE}, weight INT, is_overwritten BOOLEAN"
+        changes = fold_by_key(self._parts.stream(self._job.spark), ["conn_id"], _revise_first_line, schema)
+        return self._job.to_batches(changes, store, "first_lines", stateful=True)
 
-    def __init__(self, job: StreamJob):
-        self._messages = AppendTable(job.path("state/messages"), SCHEMAS["wire_messages"])
-        self._breaks = AppendTable(job.path("state/line_breaks"), "conn_id BIGINT, first_seq BIGINT, break_seq BIGINT")
-
-    def add(self, batch: MicroBatch, messages: DataFrame) -> DataFrame:
-        """Take in ``messages`` and return how the lines of their connections change, as ``_line_changes``."""
-        self._messages.append(messages, batch.commit)
-        last_break = F.max(F.when(wire.has_line_break(F.col("msg")), F.col("seq")))
-        breaks = messages.groupBy("conn_id").agg(F.min("seq").alias("first_seq"), last_break.alias("break_seq"))
-        self._breaks.append(breaks, batch.commit)
-        earlier = self._messages.read(batch.spark, batch.commit, lambda stored: self._affected(batch, stored))
-        with_new = earlier.unionByName(batch.written(self._messages))
-        return _line_changes(framing.frame_lines(earlier), framing.frame_lines(with_new))
-
-    def _affected(self, batch: MicroBatch, stored: DataFrame) -> DataFrame:
-        """Pick the stored messages from the last known line break before each connection's new ones."""
-        arrivals = batch.written(self._breaks).select("conn_id", F.col("first_seq").alias("new_seq"))
-        last_break = F.max(F.when(F.col("break_seq") < F.col("new_seq"), F.col("break_seq")))
-        starts = materialize(
-            batch.stored_for(self._breaks, arrivals, ["conn_id"])
-            .join(arrivals, "conn_id")
-            .groupBy("conn_id")
-            .agg(F.coalesce(last_break, F.min("first_seq")).alias("start_seq")),
-            "reframing-starts",
-        )
-        (least_start,) = starts.agg(F.min("start_seq")).first()
-        nearby = stored.where(covering(starts, "conn_id") & (F.col("seq") >= least_start))
-        affected = lookup(nearby, starts, ["conn_id"], "inner").where(F.col("seq") >= F.col("start_seq"))
-        return materialize(affected, "reframed-messages")
-
-
-def capture_socket_text(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Land raw socket text as ``wire_messages``, so that ``target`` can be the source of other jobs.
 
-    A socket cannot be read again after a failure, so a listener outside Spark drops what it receives into
-    ``source`` as files named ``<conn_id>-<seq>.txt``. A file may hold any stretch of its connection's text.
-    """
-    job = StreamJob(spark, source, target, pace)
-    messages = stream_text_files(spark, source, **pace.source_options()).toDF("conn_id", "seq", "ts", "msg")
-    return job.land(messages, "wire_messages.parquet")
+def _revise_first_line(held: list[Record], arrived: list[Record]) -> tuple[list[Record], list[Record]]:
+    parts = []
+    for _, part in sorted({part["seq"]: part for part in arrived + held}.items()):
+        parts.append(part)
+        if part["msg"].endswith(("\r", "\n")):
+            break
+    if parts == held:
+        return held, []
+    changes = [_joined_line(parts) | {"weight": 1, "is_overwritten": False}]
+    if held:
+        before = _joined_line(held)
+        changes.append(before | {"weight": -1, "is_overwritten": before["ts"] == changes[0]["ts"]})
+    return parts, changes
 
 
-def capture_text_lines(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Land files of whole lines as ``feed_lines``, so that ``target`` can be the source of the tail and the watch.
+def _joined_line(parts: list[Record]) -> Record:
+    text = "".join(part["msg"] for part in parts)
+    line = text.rstrip("\r\n")
+    return {"conn_id": parts[0]["conn_id"], "ts": max(part["ts"] for part in parts), "line": line, "terminated": line != text}
+
+
+class EveryLine:
+    """Every line of each connection in ``wire_messages``, as line changes.
 
-    The files in ``source`` are named ``<gateway_id>-<line_id>.txt``. The id is that of the file's first line,
-    and the other lines count on from it. The sender's time is unknown, so ``sent_at`` is null.
+    A message can complete an unfinished line or, if it is late, change one in the middle. The state is where and when
+    a connection's latest line breaks were seen. Its messages are read from the input again, and framed, only from the
+    last such place before its new ones: in the usual case, just its unfinished line.
     """
-    job = StreamJob(spark, source, target, pace)
-    files = stream_text_files(spark, source, **pace.source_options())
-    lines = files.select("*", F.posexplode(wire.text_lines(F.col("text"))).alias("line_no", "line")).select(
-        (F.col("number") + F.col("line_no")).alias("line_id"),
-        "ts",
-        F.lit(None).cast("timestamp").alias("sent_at"),
-        F.col("sender").alias("gateway_id"),
-        "line",
-    )
-    return job.land(lines, "feed_lines.parquet")
+
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._input = ConsumedInput(job, "wire_messages")
+        self._stretches = AppendTable(job.path("queues/stretches"), _STRETCH)
+
+    def on_change(self, report: LineReport) -> list[DataStreamWriter]:
+        """Return the two queries that follow the input and give ``report`` the line changes of each batch."""
+        rereads = fold_by_key(self._stretches.stream(self._job.spark), ["conn_id"], _plan_reread, _REREAD)
+        return [
+            self._job.to_batches(self._input.stream(), self._note_stretches),
+            self._job.to_batches(rereads, lambda batch: report(batch, self._reframe(batch)), "line_breaks", stateful=True),
+        ]
+
+    def _note_stretches(self, batch: MicroBatch) -> None:
+        seq, ts = F.col("seq"), F.col("ts")
+        messages = batch.cache(batch.rows.withColumn("has_break", wire.has_line_break(F.col("msg"))).drop("msg"))
+        self._input.note(messages, batch.commit)
+        last_breaks = messages.where("has_break").groupBy("conn_id").agg(F.max(seq).alias("break_seq"))
+        stretches = lookup(messages.drop("file"), last_breaks, ["conn_id"]).groupBy("conn_id", "break_seq")
+        extents = {
+            "first_seq": F.min(seq),
+            "last_seq": F.max(seq),
+            "first_ts": F.min(ts),
+            "tail_ts": F.min(F.when(seq >= F.col("break_seq"), ts)),
+            "last_ts": F.max(ts),
+        }
+        self._stretches.append(stretches.agg(*(value.alias(name) for name, value in extents.items())), batch.commit)
+
+    def _reframe(self, batch: MicroBatch) -> DataFrame:
+        nearby = self._input.noted(batch.spark).where(TimeRanges.covering(batch.rows, "from_ts", "to_ts").hold("ts"))
+        starts = batch.rows.drop("from_ts", "to_ts").distinct()
+        is_affected = (F.col("seq") >= F.col("start_seq")) & (F.col(BATCH) <= F.col("last_batch"))
+        affected = lookup(nearby, starts, ["conn_id"], "inner").where(is_affected)
+        is_old = (F.col(BATCH) < F.col("first_batch")).alias("is_old")
+        messages = materialize(affected.select("conn_id", "seq", "ts", "msg", is_old), "reframed-messages")
+
+        def lines_of(chosen: DataFrame, weight: int) -> DataFrame:
+            return framing.frame_lines(chosen.drop("is_old")).select("ts", "line", F.lit(weight).alias("weight"))
+
+        return lines_of(messages, 1).union(lines_of(messages.where("is_old"), -1))
+
+
+def _plan_reread(held: list[Record], arrived: list[Record]) -> tuple[list[Record], list[Record]]:
+    """Return the stretches to hold, and for each that has messages to frame again the times at which those lie."""
+    first_new = min(stretch["first_seq"] for stretch in arrived)
+    breaks = [stretch["break_seq"] for stretch in held if stretch["break_seq"] is not None]
+    stretches = held + sorted(arrived, key=lambda stretch: stretch[BATCH])
+    start = max((seq for seq in breaks if seq < first_new), default=min(stretch["first_seq"] for stretch in stretches))
+    plan = {"start_seq": start, "first_batch": stretches[len(held)][BATCH], "last_batch": stretches[-1][BATCH]}
+
+    def reread(stretch: Record) -> Record:
+        needs_only_tail = stretch["break_seq"] is not None and stretch["break_seq"] <= start
+        from_ts = stretch["tail_ts" if needs_only_tail else "first_ts"]
+        return plan | {"conn_id": stretch["conn_id"], "from_ts": from_ts, "to_ts": stretch["last_ts"]}
+
+    return _with_oldest_merged(stretches), [reread(stretch) for stretch in stretches if stretch["last_seq"] >= start]
+
+
+def _with_oldest_merged(stretches: list[Record]) -> list[Record]:
+    """Bound a connection's state. A message older than all breaks that are left has it framed from its start."""
+    if len(stretches) <= _STRETCHES_HELD:
+        return stretches
+    oldest, recent = stretches[: -_STRETCHES_HELD + 1], stretches[-_STRETCHES_HELD + 1 :]
+    extremes = {"first_seq": min, "last_seq": max, "first_ts": min, "last_ts": max}
+    merged = {name: extreme(stretch[name] for stretch in oldest) for name, extreme in extremes.items()}
+    return [oldest[0] | merged | {"break_seq": None}, *recent]
 
 
 def stream_receive_first_line(
@@ -119,7 +163,8 @@ def stream_receive_first_line(
     """Run the receiver: keep one line from each connection in the table ``lines``."""
     job = StreamJob(spark, source, target, pace)
     received = FirstLines(job)
-    job.process(job.stream("wire_messages"), lambda batch: received.add(batch, batch.rows))
+    intake = job.to_batches(job.stream("wire_messages"), lambda batch: received.add(batch.rows, batch.commit))
+    job.run_chain(intake, received.on_change())
     return received.lines.read(spark)
 
 

@@ -1,48 +1,163 @@
-"""Keeping a copy of the table current, from the calls themselves or from the text lines alone."""
+"""Keeping a copy of the table current, and summaries of it, from the calls themselves or from the text lines alone."""
+
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from changewatch.functions.calls import COLUMN
-from changewatch.operators import decoding, replica
-from changewatch.sources.commits import UpsertTable
-from changewatch.sources.folders import materialize
+from changewatch.functions.calls import COLUMN, UPDATE
+from changewatch.operators import decoding, replica, summaries
+from changewatch.sources.commits import AppendTable, UpsertTable, read_output
 from changewatch.sources.inputs import STORED_CELL, read_table
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.state import INITIAL_COMMIT, MicroBatch
+from changewatch.streaming.state import INITIAL_COMMIT, MicroBatch, Record, fold_by_key
+
+# A column's current cell, with a null ``ts_ms`` if it has none any more, and the value that it had before.
+_CELL_CHANGE = f"{replica.REPLICA_CELL}, old_value STRING"
+
+
+def _follow_cells(
+    job: StreamJob, report: Callable[[MicroBatch], None], lanes_per_row: int = 1, only: Sequence[tuple[str, str]] = ()
+) -> list[DataStreamWriter]:
+    """Return the two queries that give ``report`` the ``_CELL_CHANGE`` rows of the source's export and of its feed.
+
+    The first thins each micro-batch out to the events that can matter, with hot rows split, and lands those. The second
+    keeps them by row in Spark's state store: the current cells, the last delete of each target, which a late write
+    must not undo, and the stale writes that a late delete would make current. A row's columns are dealt over
+    ``lanes_per_row`` entries, each of which must fit in a task.
+
+    With ``only``, just these families and qualifiers are followed, and a touched row reports all of them.
+    """
+    queue = AppendTable(job.path("queues/events"), replica.EVENT)
+
+    def followed(events: DataFrame) -> DataFrame:
+        # A delete has null in the names that it does not narrow.
+        concerns = [F.coalesce((F.col("family") == family) & (F.col("qualifier") == name), F.lit(True)) for family, name in only]
+        return events.where(reduce(or_, concerns)) if only else events
+
+    def thin_out(batch: MicroBatch) -> None:
+        events = batch.cache(followed(replica.feed_events(batch.rows)))
+        queue.append(replica.surviving_events(events, events), batch.commit)
+
+    export = replica.current_cells(replica.as_versions(read_table(job.spark, job.source, "source_cells")))
+    queue.append(followed(replica.as_writes(export)), INITIAL_COMMIT)
+
+    own_lane = F.array(F.pmod(F.hash("family", "qualifier"), lanes_per_row))
+    lanes = F.when(F.col("qualifier").isNull(), F.lit(list(range(lanes_per_row)))).otherwise(own_lane)
+    laned = queue.stream(job.spark).select(*queue.columns, F.explode(lanes).alias("lane"))
+    changes = fold_by_key(laned, ["row_key", "lane"], partial(_apply_events, with_unchanged=bool(only)), _CELL_CHANGE)
+    return [job.to_batches(job.stream("change_events"), thin_out), job.to_batches(changes, report, "cells", stateful=True)]
+
+
+def _apply_events(held: list[Record], arrived: list[Record], with_unchanged: bool) -> tuple[list[Record], list[Record]]:
+    (_, before), (surviving, after) = _resolve_row(held), _resolve_row(held + arrived)
+    gone = {"value": None, "ts_ms": None, "change_id": None}
+    return surviving, [
+        (after.get(column) or before[column] | gone) | {"old_value": before.get(column, gone)["value"]}
+        for column in before | after
+        if with_unchanged or before.get(column) != after.get(column)
+    ]
+
+
+def _resolve_row(events: list[Record]) -> tuple[list[Record], dict[tuple, Record]]:
+    """Do for one row as ``replica.surviving_events``; return those, and the current cell of each column."""
+
+    def recency(event: Record) -> tuple:
+        return tuple((event[name] is not None, event[name]) for name in ("change_id", "ts_ms", "value"))
+
+    surviving, erased, current = [], set(), {}
+    for event in sorted(events, key=recency, reverse=True):
+        column = (event["family"], event["qualifier"])
+        if not erased.isdisjoint([(None, None), (event["family"], None), column]):
+            continue
+        if event["op"] != UPDATE:
+            erased.add(column)
+        elif column not in current or event["ts_ms"] > current[column]["ts_ms"]:
+            current[column] = event
+        else:
+            continue
+        surviving.append(event)
+    return surviving, current
 
 
 def stream_apply_changes(
-    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, *, lanes_per_row: int = 1, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Copy the source's export once, then keep ``replica`` current despite repeated and late deliveries.
 
-    Beside the replica the job keeps what a late call could still need: the last delete of each target,
-    which a late write must not undo, and the stale writes that a late delete would make current.
+    A batch touches the state of just the rows that it names. Raise ``lanes_per_row`` for a table whose rows can have
+    more columns than fit in a task.
     """
-    job = StreamJob(spark, source, target, pace)
+    job = StreamJob(spark, source, target, pace, lanes_per_row=lanes_per_row)
     table = UpsertTable(job.path("replica"), replica.REPLICA_CELL, COLUMN)
-    state = UpsertTable(job.path("state/events"), replica.EVENT, [*COLUMN, "change_id"])
-
-    def cells_of(events: DataFrame) -> DataFrame:
-        return replica.current_cells(events.where(replica.is_write()))
-
-    def apply(batch: MicroBatch) -> None:
-        arrived = materialize(replica.feed_events(batch.rows), "arrived-events")
-        old = materialize(batch.stored_for(state, arrived, ["row_key"]), "stored-events")
-        events = old.unionByName(arrived)
-        new = materialize(replica.one_per_change(replica.surviving_events(events, events)), "surviving-events")
-        state.replace(old, new, batch.commit)
-        table.replace(cells_of(old), cells_of(new), batch.commit)
-
-    if state.next_commit(spark) == INITIAL_COMMIT:
-        export = replica.as_versions(read_table(spark, source, "source_cells"))
-        table.upsert(replica.current_cells(export), INITIAL_COMMIT)
-        state.upsert(replica.as_writes(table.read(spark)), INITIAL_COMMIT)
-    job.process(job.stream("change_events"), apply)
+
+    def store(batch: MicroBatch) -> None:
+        table.upsert(batch.rows, batch.commit, delete_where=F.col("ts_ms").isNull())
+
+    job.run_chain(*_follow_cells(job, store, lanes_per_row))
     return table.read(spark)
 
 
+def stream_table_totals(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    family: str = "trade",
+    group_qualifier: str = "stage",
+    amount_qualifier: str = "total",
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep in ``totals`` the number of rows and the sum of their amounts for each current value of a grouping column.
+
+    A row counts if it has a current cell in either column; without a grouping value it is in the group null. Whatever
+    an update replaces or a delete erases is taken back, and an emptied group goes. Amounts that are not numbers with at
+    most two decimals are counted as ``bad_amounts``.
+    """
+    job = StreamJob(spark, source, target, pace, family=family, group=group_qualifier, amount=amount_qualifier)
+    table = UpsertTable(job.path("totals"), summaries.GROUP_TOTAL, ["group_value"])
+    differences = AppendTable(job.path("queues/differences"), summaries.GROUP_TOTAL)
+
+    def land_differences(batch: MicroBatch) -> None:
+        differences.append(summaries.total_differences(batch.rows, group_qualifier, amount_qualifier), batch.commit)
+
+    def store(batch: MicroBatch) -> None:
+        table.upsert(batch.rows, batch.commit, delete_where=F.col("row_count") == 0)
+
+    job.run_chain(
+        *_follow_cells(job, land_differences, only=[(family, group_qualifier), (family, amount_qualifier)]),
+        job.to_batches(summaries.summed_totals(differences.stream(spark)), store, "totals", stateful=True),
+    )
+    return table.read(spark)
+
+
+def stream_value_index(
+    spark: SparkSession, source: str, target: str | None = None, *, lanes_per_row: int = 1, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep in ``value_index`` the words of all current values, each with the columns that hold it.
+
+    Replaced, stale and deleted values leave no entries. ``search_value_index`` looks a word up.
+    """
+    job = StreamJob(spark, source, target, pace, lanes_per_row=lanes_per_row)
+    table = UpsertTable(job.path("value_index"), summaries.INDEX_ENTRY, ["token", *COLUMN])
+
+    def store(batch: MicroBatch) -> None:
+        # Files hold ranges of the key, so a search skips nearly all of them, and a common word spans many.
+        entries = summaries.index_changes(batch.rows).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+        table.upsert(entries, batch.commit, delete_where=F.col("occurrences") == 0)
+
+    job.run_chain(*_follow_cells(job, store, lanes_per_row))
+    return table.read(spark)
+
+
+def search_value_index(spark: SparkSession, source: str, *, token: str) -> DataFrame:
+    """List the columns whose current value holds ``token``. ``source`` is the target of ``stream_value_index``."""
+    return read_output(spark, f"{source}/value_index").where(F.col("token") == token)
+
+
 def stream_lines_to_cells(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -61,7 +176,7 @@ def stream_lines_to_cells(
         .select(*COLUMN, "newest.*", "writes")
     )
     job.run(
-        job.to_batches(newest, lambda batch: table.upsert(batch.rows, batch.commit)),
+        job.to_batches(newest, lambda batch: table.upsert(batch.rows, batch.commit), stateful=True),
         job.to_files(decoding.unsound_lines(lines), "unsound_lines"),
     )
     return table.read(spark)

@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.operators.paging import BATCH_INTERVAL_MS
 from changewatch.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, temporary_settings
+from changewatch.sources.console import print_pages
 from changewatch.sources.folders import Folder, scratch_scope, target_folder
 from changewatch.sources.inputs import no_rows, stream_table
 from changewatch.streaming.state import MicroBatch
@@ -33,13 +34,14 @@ class Pace:
 
     By default it works off the files that are there and returns. With ``follow`` it keeps running and looks
     for new files every ``batch_interval_ms``. A micro-batch takes ``max_files_per_batch`` files if that is
-    set, else about ``max_bytes_per_batch``.
+    set, else about ``max_bytes_per_batch``. With ``silent`` nothing is printed, which suits a long backlog.
     """
 
     batch_interval_ms: int = BATCH_INTERVAL_MS
     follow: bool = False
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int = 256 * 2**30
+    silent: bool = False
 
     def __post_init__(self) -> None:
         if self.batch_interval_ms <= 0:
@@ -73,11 +75,11 @@ class StreamJob:
     def _check_parameters(self, parameters: str) -> None:
         """Note the parameters at the first start, and compare them with that note at every later one."""
         folder = Folder(self.spark, self.target)
-        noted = folder.holds(_PARAMETERS_NOTE) and self.spark.read.text(self.path(_PARAMETERS_NOTE)).first()
+        noted = folder.holds(_PARAMETERS_NOTE) and folder.read_note(_PARAMETERS_NOTE)
         if not noted:
             folder.write_note(_PARAMETERS_NOTE, parameters)
-        elif noted.value != parameters:
-            raise ValueError(f"{self.target} was started with {noted.value}; use a new target for {parameters}")
+        elif noted != parameters:
+            raise ValueError(f"{self.target} was started with {noted}; use a new target for {parameters}")
 
     def path(self, name: str) -> str:
         return f"{self.target}/{name}"
@@ -85,21 +87,38 @@ class StreamJob:
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.source, table, **self.pace.source_options())
 
-    def to_batches(self, rows: DataFrame, process: Callable[[MicroBatch], None]) -> DataStreamWriter:
-        """Hand each micro-batch to ``process``: new rows, or those of an aggregate that have changed."""
+    def print_pages(self, shown: DataFrame, tick: str, text: Column, has_more: Column) -> None:
+        if not self.pace.silent:
+            print_pages(shown, tick, text, has_more)
+
+    def to_batches(
+        self, rows: DataFrame, process: Callable[[MicroBatch], None], name: str = "batches", stateful: bool = False
+    ) -> DataStreamWriter:
+        """Hand each micro-batch to ``process``: new rows, or those of an aggregate that have changed.
+
+        If ``rows`` is ``stateful``, its state advances only as the batch is computed. That is then done once and in
+        full, however much of the batch ``process`` reads.
+        """
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
 
         def run_batch(batch_rows: DataFrame, batch_id: int) -> None:
             # A stateful query turns adaptive execution off, also for the batch work that it starts.
             with temporary_settings(batch_rows.sparkSession, adaptive), scratch_scope(), ExitStack() as cleanup:
-                process(MicroBatch(batch_rows, batch_id, cleanup))
+                batch = MicroBatch(batch_rows, batch_id, cleanup)
+                if stateful:
+                    batch.cache(batch_rows).count()
+                process(batch)
 
-        return self._writer(rows, "batches").outputMode("update").foreachBatch(run_batch)
+        return self._writer(rows, name).outputMode("update").foreachBatch(run_batch)
 
     def to_files(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
         """Append ``rows`` exactly once to the Parquet table ``name``, through Spark's file sink."""
         return self._writer(rows, name).format("parquet").partitionBy(*partition_by).option("path", self.path(name))
 
+    def to_text(self, lines: DataFrame, name: str) -> DataStreamWriter:
+        """Append a column of strings exactly once to UTF-8 text files in the folder ``name``."""
+        return self._writer(lines, name).format("text").options(path=self.path(name), lineSep="\n")
+
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.queryName(self.path(name)).trigger(**self.pace.trigger())
         return writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
@@ -117,13 +136,23 @@ class StreamJob:
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
+    def run_chain(self, *writers: DataStreamWriter) -> None:
+        """Run queries of which each follows a table that the one before it writes."""
+        if self.pace.follow:
+            self.run(*writers)
+        else:
+            for writer in writers:
+                self.run(writer)
+
     def process(self, rows: DataFrame, process: Callable[[MicroBatch], None]) -> None:
         """Run ``process`` on every micro-batch of ``rows``. Filters within it no longer reach the scan."""
         self.run(self.to_batches(rows, process))
 
-    def land(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Run ``to_files`` on its own and return the table as read back."""
-        self.run(self.to_files(rows, name, partition_by))
+    def land(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), beside: Sequence[DataStreamWriter] = ()
+    ) -> DataFrame:
+        """Run ``to_files``, with any other queries ``beside`` it, and return the table as read back."""
+        self.run(self.to_files(rows, name, partition_by), *beside)
         if not Folder(self.spark, self.path(name)).names():
             return no_rows(self.spark, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))

@@ -1,8 +1,8 @@
-"""Running counts of a stream of lines, which stay exact when lines are stored late.
+"""Running counts of a stream of lines, which stay exact when lines are stored late or taken back.
 
-Two things are kept: a log of token counts per pane, and one total per token, the sum of all its window
-counts. From a token's total its running counts follow backwards, so a batch reads the log only as far back
-as its own oldest line, and only the few tokens whose total is above the threshold are put in order at all.
+One query lands each micro-batch's token counts per pane. A second sums them into one total per token, in Spark's state
+store. From a token's total its running counts follow backwards, so a batch reads the panes only as far back as its own
+oldest line, and only the few tokens whose total has passed the threshold are put in order at all.
 """
 
 from collections.abc import Callable
@@ -10,145 +10,113 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.functions.ticks import SlidingWindow, at
+from changewatch.functions.tokens import tokens
 from changewatch.operators import counting
-from changewatch.sources.commits import AppendTable, UpsertTable
-from changewatch.sources.outputs import replace_table
+from changewatch.sources.commits import BATCH, AppendTable, SnapshotTable, UpsertTable
 from changewatch.streaming.runner import StreamJob
-from changewatch.streaming.state import INITIAL_COMMIT, FeedClock, MicroBatch, time_span_ms
-
-_TOKEN_TOTAL = "token STRING, total BIGINT"
-_HISTORY_TOTALS = "state/history_totals"
+from changewatch.streaming.state import MicroBatch
 
 
 @dataclass(frozen=True)
 class ClosedTicks:
     """What a micro-batch has to report: it closed the ticks after ``after_ms`` through ``through_ms``.
 
-    ``counts`` has the running counts above the threshold at those ticks, and those at earlier ticks that
-    late lines changed.
+    ``counts`` has the running counts at those ticks, and those at earlier ticks that have changed, of the tokens that
+    have ever passed the threshold. ``reopened`` says that later ticks had been closed by a line that is now taken back.
     """
 
     counts: DataFrame
     after_ms: int
     through_ms: int
+    reopened: bool
 
 
 class RunningCounts:
-    """Follows ``feed_lines`` and keeps the running counts above a threshold current in ``running_counts``.
+    """Takes in lines with ``add``, and follows their running counts in a query of its own.
 
-    The totals live in Spark's state store, so the cost of a batch depends neither on how long the job has
-    run nor on how many tokens it has seen.
+    Windows that end by ``report_after_ms`` are never reported, so of them only the sums are kept.
     """
 
-    def __init__(self, job: StreamJob, window: SlidingWindow, threshold: int):
+    def __init__(self, job: StreamJob, window: SlidingWindow, threshold: int, report_after_ms: int | None = None):
         self._job = job
         self._window = window
         self._threshold = threshold
-        self._panes = AppendTable(job.path("state/panes"), counting.PANE_COUNT)
+        self._report_after_ms = report_after_ms
+        self._panes = AppendTable(job.path("pane_counts"), counting.PANE_COUNT)
         self._counts = UpsertTable(job.path("running_counts"), counting.RUNNING_COUNT, ["tick", "token"])
-        self._clock = FeedClock(job.path("state/clock"))
-        self._lines = job.stream("feed_lines").select("ts", "line")
-        self._gains = self._token_gains(self._lines)
-
-    def start_from(self, lines: DataFrame, cutover_ms: int) -> None:
-        """Take the ``lines`` before the cutover from a batch run, made once, and stream only the others."""
-        if not self._clock.is_set(self._job.spark):
-            self._save_history(lines.where(F.col("ts") < at(cutover_ms)), cutover_ms)
-        self._lines = self._lines.where(F.col("ts") >= at(cutover_ms))
-        # As a second source, the saved totals enter the state store with the first micro-batch.
-        saved = self._job.spark.readStream.schema(_TOKEN_TOTAL).parquet(self._job.path(_HISTORY_TOTALS))
-        self._gains = self._token_gains(self._lines).union(saved)
-
-    def follow(self, report: Callable[[MicroBatch, ClosedTicks], None]) -> None:
-        """Run the stream and call ``report`` after each batch. A tick closes once a line is as late as it."""
-
-        def advance(batch: MicroBatch) -> None:
-            rows = batch.cache(batch.rows)
-            lines = rows.where(F.col("ts").isNotNull()).select("ts", "line")
-            totals = rows.where(F.col("ts").isNull()).select("token", "total")
-            span = time_span_ms(lines)
-            if span:
-                self._revise(batch, lines, totals, span.earliest_ms)
-                report(batch, self._close_ticks(batch, *span))
-
-        # One query carries both the changed totals and the lines that changed them.
-        both = self._high(_summed(self._gains)).unionByName(self._lines, allowMissingColumns=True)
-        self._job.process(both, advance)
-
-    def _save_history(self, history: DataFrame, cutover_ms: int) -> None:
-        """Store the totals, and the panes and counts of the windows that are still open at the cutover."""
-        spark, cutover = self._job.spark, at(cutover_ms)
-        totals = replace_table(_summed(self._token_gains(history)), self._job.target, _HISTORY_TOTALS)
-        recent = history.where(F.col("ts") >= at(cutover_ms - self._window.window_ms))
-        self._panes.append(counting.pane_counts(recent, self._window), INITIAL_COMMIT)
-        panes = self._panes.read(spark)
-        open_counts = self._high_counts(panes.limit(0), panes, self._high(totals)).where(F.col("tick") > cutover)
-        self._counts.upsert(open_counts, INITIAL_COMMIT)
-        self._clock.set(spark, cutover_ms, INITIAL_COMMIT)
-
-    def _revise(self, batch: MicroBatch, lines: DataFrame, totals: DataFrame, earliest_ms: int) -> None:
-        self._panes.append(counting.pane_counts(lines, self._window), batch.commit)
-        stored = batch.stored(self._panes).where(F.col("last_tick") > at(earliest_ms))
-        self._counts.upsert(self._high_counts(stored, batch.written(self._panes), totals), batch.commit)
-
-    def _close_ticks(self, batch: MicroBatch, earliest_ms: int, latest_ms: int) -> ClosedTicks:
-        before_ms, now_ms = self._clock.advance(batch, latest_ms)
-        after_ms = self._window.closed_tick_ms(earliest_ms if before_ms is None else before_ms)
-        through_ms = self._window.closed_tick_ms(now_ms)
-        tick = F.col("tick")
-        corrected = batch.written(self._counts).where(tick <= at(after_ms))
-        closing = batch.updated(self._counts).where((tick > at(after_ms)) & (tick <= at(through_ms)))
-        return ClosedTicks(corrected.union(closing), after_ms, through_ms)
-
-    def _high(self, totals: DataFrame) -> DataFrame:
-        return totals.where(F.col("total") > self._threshold)
-
-    def _high_counts(self, stored: DataFrame, added: DataFrame, totals: DataFrame) -> DataFrame:
-        revised = counting.revised_counts(stored, added, totals, self._window)
-        return revised.where(F.col("running_count") > self._threshold)
-
-    def _token_gains(self, lines: DataFrame) -> DataFrame:
-        """Return what each occurrence adds to its token's total."""
-        weighed = counting.with_pane(lines, self._window).withColumn("total", counting.times_counted(self._window))
-        return counting.occurrences(weighed).select("token", "total")
-
-
-class RetractableCounts:
-    """Running counts of lines that are only made within a micro-batch, and that a later one may take back.
-
-    Such lines are no stream that could feed the state store, so the totals are a table.
-    """
-
-    def __init__(self, job: StreamJob, window: SlidingWindow, threshold: int):
-        self._window = window
-        self._threshold = threshold
-        self._panes = AppendTable(job.path("state/panes"), counting.PANE_COUNT)
-        self._totals = UpsertTable(job.path("state/totals"), f"{_TOKEN_TOTAL}, previous_total BIGINT", ["token"])
+        self._clock = SnapshotTable(job.path("state/clock"), "closed_ms BIGINT")
 
-    def add(self, batch: MicroBatch, lines: DataFrame) -> DataFrame | None:
-        """Take in ``(ts, line, weight)``; return the running counts that change, or None if none does.
+    def add(self, lines: DataFrame, commit: int) -> None:
+        """Land the counts of ``(ts, line)``. A ``weight`` of -1, if there is that column, takes a line back.
 
-        Only tokens whose total is or was above the threshold are returned.
+        The null token counts the lines themselves, since a line without tokens still tells the time.
         """
-        changes = counting.pane_counts(lines, self._window, "weight")
-        self._panes.append(changes.where(F.col("cnt") != 0), batch.commit)
-        added = batch.written(self._panes)
-        span = time_span_ms(added, "first_tick")
-        if not span:
-            return None
-
-        gains = added.select("token", (F.col("cnt") * counting.times_counted(self._window)).alias("total"))
-        held = batch.stored_for(self._totals, added, ["token"]).withColumn("previous_total", F.col("total"))
-        both = held.unionByName(gains, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in ("total", "previous_total")]
-        self._totals.upsert(both.groupBy("token").agg(*sums), batch.commit)
-
-        totals = batch.written(self._totals).where(F.greatest("total", "previous_total") > self._threshold)
-        stored = batch.stored(self._panes).where(F.col("last_tick") >= at(span.earliest_ms))
-        return counting.revised_counts(stored, added, totals, self._window)
-
-
-def _summed(gains: DataFrame) -> DataFrame:
-    return gains.groupBy("token").agg(F.sum("total").alias("total"))
+        counted = F.explode(F.concat(tokens(F.col("line")), F.array(F.lit(None).cast("string"))))
+        occurrences = counting.with_pane(lines, self._window).withColumn("token", counted)
+        if "weight" not in lines.columns:
+            occurrences = occurrences.withColumn("weight", F.lit(1))
+        if self._report_after_ms is not None:
+            occurrences = self._in_one_pane_through(occurrences, self._window.closed_tick_ms(self._report_after_ms))
+        panes = occurrences.groupBy(*counting.PANE).agg(F.sum("weight").alias("cnt"))
+        self._panes.append(panes.where((F.col("cnt") != 0) | F.col("token").isNull()), commit)
+
+    def on_revision(self, report: Callable[[MicroBatch, DataFrame], None]) -> DataStreamWriter:
+        """Return the query that gives ``report`` all running counts that a batch makes new or different."""
+        return self._follow(lambda batch, revised, *_: report(batch, revised))
+
+    def on_closing(self, report: Callable[[MicroBatch, ClosedTicks], None]) -> DataStreamWriter:
+        """Return the query that calls ``report`` after each batch. A tick closes once a line is as late as it."""
+
+        def close_ticks(batch: MicroBatch, revised: DataFrame, panes: DataFrame, earliest_ms: int) -> None:
+            self._counts.upsert(revised, batch.commit)
+            clock = batch.stored(self._clock).first()
+            before_ms = clock.closed_ms if clock else earliest_ms - self._window.slide_ms
+            through_ms = self._closed_tick_ms(panes.where(F.col("last_tick") > at(before_ms)))
+            if through_ms is None:
+                through_ms = self._closed_tick_ms(panes)
+            self._clock.write(batch.spark.range(1, numPartitions=1).select(F.lit(through_ms).alias("closed_ms")), batch.commit)
+
+            tick, after_ms = F.col("tick"), min(before_ms, through_ms)
+            corrected = batch.written(self._counts).where(tick <= at(after_ms))
+            closing = batch.updated(self._counts).where((tick > at(after_ms)) & (tick <= at(through_ms)))
+            report(batch, ClosedTicks(corrected.union(closing), after_ms, through_ms, through_ms < before_ms))
+
+        return self._follow(close_ticks)
+
+    def _follow(self, process: Callable[[MicroBatch, DataFrame, DataFrame, int], None]) -> DataStreamWriter:
+        """Give ``process`` the revised running counts, all panes so far, and the earliest tick that has changed."""
+
+        def revise(batch: MicroBatch) -> None:
+            first, last, earliest_ms = batch.rows.agg(F.min(BATCH), F.max(BATCH), F.unix_millis(F.min("first_tick"))).first()
+            if first is not None:
+                totals = batch.rows.where(F.col("token").isNotNull()).select("token", "total")
+                stored = self._panes.read(batch.spark, before=first)
+                added = self._panes.written_since(batch.spark, first, before=last + 1)
+                recent = stored.where(F.col("last_tick") >= at(earliest_ms))
+                process(batch, counting.revised_counts(recent, added, totals, self._window), stored.union(added), earliest_ms)
+
+        panes = self._panes.stream(self._job.spark)
+        gain = F.col("cnt") * counting.times_counted(self._window)
+        totals = (
+            panes.where(F.col("token").isNotNull())
+            .groupBy("token")
+            .agg(F.sum(gain).alias("total"), F.sum(F.greatest(gain, F.lit(0))).alias("ever_gained"))
+            .where(F.col("ever_gained") > self._threshold)
+        )
+        # The few counts of lines come along to tell which commits and ticks the changed totals stem from.
+        origins = panes.where(F.col("token").isNull()).select(BATCH, "first_tick")
+        return self._job.to_batches(totals.unionByName(origins, allowMissingColumns=True), revise, "totals", stateful=True)
+
+    def _closed_tick_ms(self, panes: DataFrame) -> int | None:
+        """Return the latest tick at or before a line that ``panes`` count."""
+        lines = panes.where(F.col("token").isNull()).groupBy("first_tick").agg(F.sum("cnt").alias("cnt"))
+        return lines.where(F.col("cnt") > 0).agg(F.unix_millis(F.max("first_tick")) - self._window.slide_ms).first()[0]
+
+    def _in_one_pane_through(self, occurrences: DataFrame, tick_ms: int) -> DataFrame:
+        """Move the occurrences whose windows have all ended by a tick to that tick alone, with their whole weight."""
+        is_over = F.col("last_tick") <= at(tick_ms)
+        moved = {"first_tick": at(tick_ms), "last_tick": at(tick_ms), "weight": F.col("weight") * counting.times_counted(self._window)}
+        return occurrences.withColumns({name: F.when(is_over, value).otherwise(F.col(name)) for name, value in moved.items()})

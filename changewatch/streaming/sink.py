@@ -8,24 +8,24 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from changewatch.operators import encoding
+from changewatch.functions import parsing
+from changewatch.operators import encoding, framing
 from changewatch.sources.commits import AppendTable
-from changewatch.sources.inputs import SCHEMAS
+from changewatch.sources.inputs import SCHEMAS, read_table
+from changewatch.sources.outputs import LIVE_LOGS, live_log_text, read_live_log
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import MicroBatch
 
 logger = logging.getLogger(__name__)
 
+_BANNER_LANES = 1021
 
-def append_first_deliveries(batch: MicroBatch, table: AppendTable, changes: DataFrame) -> None:
-    """Append the ``changes`` that the table does not hold yet.
 
-    The table is its own memory, so a repeat is recognised however late it comes. Only the ids in the
-    ranges that the batch covers are read back.
-    """
-    held = table.read(batch.spark, batch.commit, lambda rows: rows.where(batch.ranges_of("change_id")))
-    table.append(encoding.each_once(changes).join(held, "change_id", "left_anti"), batch.commit)
+def first_deliveries(job: StreamJob) -> DataFrame:
+    """Return ``change_events`` as a stream without repeats. Spark's state store holds the ids, however old."""
+    return encoding.each_once(job.stream("change_events"))
 
 
 class MessageLog:
@@ -34,11 +34,21 @@ class MessageLog:
     def __init__(self, job: StreamJob):
         self.messages = AppendTable(job.path("messages"), encoding.RENDERED_CALL)
         self.rejected = AppendTable(job.path("rejected_calls"), f"{SCHEMAS['change_events']}, reason STRING")
+        self._job = job
+
+    def on_batch(self, then: Callable[[MicroBatch], None]) -> DataStreamWriter:
+        """Return the query that logs the calls of each micro-batch and ``then`` goes on with it."""
+
+        def log(batch: MicroBatch) -> None:
+            self.rejected.append(encoding.rejected_calls(batch.rows), batch.commit)
+            self.messages.append(encoding.render_calls(batch.rows), batch.commit)
+            then(batch)
+
+        return self._job.to_batches(first_deliveries(self._job), log, stateful=True)
 
-    def add(self, batch: MicroBatch) -> None:
-        """Log the calls of a batch of ``change_events`` that have not been delivered before."""
-        append_first_deliveries(batch, self.rejected, encoding.rejected_calls(batch.rows))
-        append_first_deliveries(batch, self.messages, encoding.render_calls(batch.rows))
+    def sending_to(self, receive: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Return the query that logs each micro-batch and gives ``receive`` its wire messages and commit number."""
+        return self.on_batch(lambda batch: receive(encoding.as_wire_messages(batch.written(self.messages)), batch.commit))
 
 
 class FanOut:
@@ -52,26 +62,21 @@ class FanOut:
         self._outbox = outbox
         self._targets = {name: AppendTable(path, schema) for name, path in paths.items()}
 
-    def relay(self, job: StreamJob, table: str, fill_outbox: Callable[[MicroBatch], None]) -> DataFrame:
-        """Follow an input table, delivering at the start and after each batch; return what the targets hold."""
-
-        def send(batch: MicroBatch) -> None:
-            fill_outbox(batch)
-            self._deliver(batch.spark)
-
-        self._deliver(job.spark)
-        job.process(job.stream(table), send)
+    def relay(self, job: StreamJob, sender: DataStreamWriter) -> DataFrame:
+        """Deliver what is waiting, run the query that fills the outbox, and return what the targets hold."""
+        self.deliver(job.spark)
+        job.run(sender)
         held = (rows.read(job.spark).select(F.lit(name).alias("target"), "*") for name, rows in self._targets.items())
         return reduce(DataFrame.union, held)
 
-    def _deliver(self, spark: SparkSession) -> None:
+    def deliver(self, spark: SparkSession) -> None:
         due = self._outbox.next_commit(spark)
         for name, target in self._targets.items():
             try:
                 delivered = target.next_commit(spark)
                 if delivered < due:
                     target.append(self._outbox.written_since(spark, delivered), due - 1)
-            except (PySparkException, Py4JJavaError):
+            except (PySparkException, Py4JJavaError, OSError):
                 logger.exception("target %r at %s failed; its rows wait in %s", name, target.path, self._outbox.path)
 
 
@@ -93,7 +98,7 @@ def stream_change_sink(
     log = MessageLog(job)
     paths = {"log": log_target or job.path("log"), "wire": wire_target or job.path("wire")}
     fan_out = FanOut(log.messages, "change_id BIGINT, conn_id BIGINT, msg STRING", paths)
-    return fan_out.relay(job, "change_events", log.add)
+    return fan_out.relay(job, log.on_batch(lambda batch: fan_out.deliver(batch.spark)))
 
 
 def fanout_lines(
@@ -110,7 +115,12 @@ def fanout_lines(
     schema = "line_id BIGINT, line STRING"
     outbox = AppendTable(job.path("outbox"), schema)
     fan_out = FanOut(outbox, schema, {"log": log_target or job.path("log"), "wire": wire_target or job.path("wire")})
-    return fan_out.relay(job, "feed_lines", lambda batch: outbox.append(batch.rows, batch.commit))
+
+    def send(batch: MicroBatch) -> None:
+        outbox.append(batch.rows, batch.commit)
+        fan_out.deliver(batch.spark)
+
+    return fan_out.relay(job, job.to_batches(job.stream("feed_lines"), send))
 
 
 def stream_dedup_changes(
@@ -118,7 +128,30 @@ def stream_dedup_changes(
 ) -> DataFrame:
     """Turn a feed with repeated deliveries into the table ``calls``, which holds each call exactly once."""
     job = StreamJob(spark, source, target, pace)
-    table = AppendTable(job.path("calls"), SCHEMAS["change_events"])
-    job.process(job.stream("change_events"), lambda batch: append_first_deliveries(batch, table, batch.rows))
+    calls = job.land(first_deliveries(job), "calls")
     cell_count = F.array_size("cells").alias("cell_count")
-    return table.read(spark).select("change_id", "conn_id", "call_no", "ts", "op", "row_key", cell_count)
+    return calls.select("change_id", "conn_id", "call_no", "ts", "op", "row_key", cell_count)
+
+
+def stream_sink_logs(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep each connection's text log live in ``live_logs``, banner first, and return its lines as read back.
+
+    The files are only ever added to. Each of their lines holds one piece of a message with its connection and place,
+    so a late call takes its place without any rewriting. ``replay_sink_logs`` takes ``target``, or that folder, as its
+    source; ``replayed_cells`` says how many cells it recovers from a line. Rejected calls go to ``rejected_calls``.
+    """
+    job = StreamJob(spark, source, target, pace)
+    changes = job.stream("change_events")
+    messages = encoding.as_wire_messages(encoding.render_calls(changes)).drop("ts")
+    # Thinning each lane out first keeps the calls of a busy connection from all meeting in one task.
+    laned = messages.select("conn_id", F.pmod("seq", _BANNER_LANES).alias("lane"))
+    senders = laned.distinct().dropDuplicates(["conn_id"]).drop("lane")
+    receivers = read_table(spark, source, "sink_connections").join(read_table(spark, source, "gateways"), "gateway_id")
+    logged = messages.dropDuplicates(["seq"]).unionByName(encoding.banners(senders.join(receivers, "conn_id")))
+    job.run(
+        job.to_text(live_log_text(framing.message_pieces(logged)), LIVE_LOGS),
+        job.to_files(encoding.each_once(encoding.rejected_calls(changes)), "rejected_calls"),
+    )
+    update = parsing.update_of(F.col("line"))
+    cells = F.when(parsing.is_sound(update), F.size(parsing.cell_texts(update))).otherwise(0)
+    return framing.join_pieces(read_live_log(spark, job.path(LIVE_LOGS))).withColumn("replayed_cells", cells.cast("bigint"))

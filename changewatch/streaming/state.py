@@ -1,26 +1,26 @@
-"""A micro-batch, and the state that it finds in tables written by the batches before it.
+"""A micro-batch, and keyed state in Spark's state store for the steps that no built-in aggregate expresses."""
 
-State that a row of any lateness may still revise cannot be evicted on a watermark, so a state store
-would only ever grow. Such state is kept in commit tables instead, ordered by time or id, and a batch
-reads back just the ranges that its own rows touch.
-"""
-
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructType
 
-from changewatch.operators.narrowing import covering, probably_among
-from changewatch.operators.skew import lookup
-from changewatch.sources.commits import LogTable, SnapshotTable, UpsertTable
-from changewatch.sources.folders import materialize
+from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable
 
 # Tables are filled under this number before the stream starts; micro-batches count on from it.
 INITIAL_COMMIT = 0
 
+Record = dict[str, str | int | bool | None]
+Fold = Callable[[list[Record], list[Record]], tuple[list[Record], list[Record]]]
+
+# Written like this, instants keep their microseconds and sort as text.
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
+
 
 class MicroBatch:
     """The ``rows`` of one micro-batch and the ``commit`` number under which it writes."""
@@ -30,80 +30,44 @@ class MicroBatch:
         self.spark = rows.sparkSession
         self.commit = INITIAL_COMMIT + 1 + batch_id
         self._cleanup = cleanup
-        self._ranges: dict[str, Column] = {}
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` in memory, or on disk, until the batch ends."""
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def ranges_of(self, name: str) -> Column:
-        """Return ``covering`` for a column of the batch's rows, at the cost of one pass over them."""
-        if name not in self._ranges:
-            self._ranges[name] = covering(self.cache(self.rows.select(name)), name)
-        return self._ranges[name]
-
-    def stored(self, table: LogTable | SnapshotTable) -> DataFrame:
+    def stored(self, table: AppendTable | UpsertTable | SnapshotTable) -> DataFrame:
         """Return the table as the earlier batches left it, even if this one is being replayed."""
         return table.read(self.spark, before=self.commit)
 
-    def updated(self, table: LogTable | SnapshotTable) -> DataFrame:
+    def updated(self, table: AppendTable | UpsertTable | SnapshotTable) -> DataFrame:
         """Return the table with what this batch has written to it."""
         return table.read(self.spark, before=self.commit + 1)
 
-    def stored_for(self, table: LogTable, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Return the stored rows that equal a row of ``wanted`` in ``on``, leading columns of their key."""
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            keys = materialize(wanted.select(*on).distinct(), "wanted-keys")
-            is_whole_key = isinstance(table, UpsertTable) and len(on) == len(table.key)
-            is_text = keys.schema[on[0]].dataType == StringType()
-            nearby = probably_among(rows, keys) if is_text else rows.where(covering(keys, on[0]))
-            return nearby.join(keys, list(on), "left_semi") if is_whole_key else lookup(nearby, keys, on, "left_semi")
-
-        return table.read(self.spark, self.commit, narrow)
-
-    def written(self, table: LogTable) -> DataFrame:
+    def written(self, table: AppendTable | UpsertTable) -> DataFrame:
         """Return the rows that this batch has written to the table."""
         return table.written_since(self.spark, self.commit, before=self.commit + 1)
 
 
-def add_counts(batch: MicroBatch, table: UpsertTable, changes: DataFrame, count: str) -> None:
-    """Add ``changes``, one per key, to the column ``count`` of a table; rows that reach 0 are deleted."""
-    if table.next_commit(batch.spark, before=batch.commit):
-        changes = batch.cache(changes)
-        both = changes.unionByName(batch.stored_for(table, changes, table.key))
-        changes = both.groupBy(*table.key).agg(F.sum(count).alias(count))
-    table.upsert(changes, batch.commit, delete_where=F.col(count) == 0)
-
-
-class FeedClock:
-    """The greatest ``ts`` seen so far, in epoch milliseconds. It tells a job which ticks have passed."""
-
-    def __init__(self, path: str):
-        self._table = SnapshotTable(path, "now_ms BIGINT")
-
-    def set(self, spark: SparkSession, now_ms: int, commit: int) -> None:
-        self._table.write(spark.range(1, numPartitions=1).select(F.lit(now_ms).alias("now_ms")), commit)
-
-    def is_set(self, spark: SparkSession) -> bool:
-        return self._table.next_commit(spark) > 0
-
-    def advance(self, batch: MicroBatch, latest_ms: int) -> tuple[int | None, int]:
-        """Take in the batch's greatest ``ts``; return the time before it, None at first, and after it."""
-        previous = batch.stored(self._table).first()
-        before_ms = previous.now_ms if previous else None
-        now_ms = latest_ms if before_ms is None else max(before_ms, latest_ms)
-        self.set(batch.spark, now_ms, batch.commit)
-        return before_ms, now_ms
-
-
-class TimeSpan(NamedTuple):
-    earliest_ms: int
-    latest_ms: int
-
-
-def time_span_ms(rows: DataFrame, time_column: str = "ts") -> TimeSpan | None:
-    """Return the least and greatest time in epoch milliseconds, or None if there are no rows."""
-    span = TimeSpan(*rows.agg(F.unix_millis(F.min(time_column)), F.unix_millis(F.max(time_column))).first())
-    return None if span.earliest_ms is None else span
+def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold, output_schema: str) -> DataFrame:
+    """Return the stream of records that ``fold`` emits for each key and micro-batch.
+
+    ``fold`` takes the records that the state store holds for the key and those that have arrived, and returns the
+    records to hold and those to emit. Both lists must be small, so ``rows`` should be reduced beforehand. Records
+    travel as JSON, because pandas would turn long integers beside nulls into floats.
+    """
+
+    def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = [json.loads(record) for frame in frames for record in frame["record"]]
+        held, emitted = fold(json.loads(state.get[0]) if state.exists else [], arrived)
+        state.update((json.dumps(held),))
+        if emitted:
+            yield pd.DataFrame({"records": [json.dumps(emitted)]})
+
+    folded = (
+        rows.select(*keys, F.to_json(F.struct("*"), _JSON_OPTIONS).alias("record"))
+        .groupBy(*keys)
+        .applyInPandasWithState(update, "records STRING", "records STRING", "update", GroupStateTimeout.NoTimeout)
+    )
+    records = ArrayType(StructType.fromDDL(output_schema))
+    return folded.select(F.inline(F.from_json("records", records, {**_JSON_OPTIONS, "mode": "FAILFAST"})))

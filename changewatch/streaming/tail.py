@@ -1,22 +1,41 @@
 """Tailing the feed: the first ten lines of every batch interval, on the console and in a table."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.functions.ticks import epoch_ms
-from changewatch.operators import encoding, paging
-from changewatch.operators.narrowing import covering
+from changewatch.functions.ticks import epoch_ms, shifted
+from changewatch.operators import paging
 from changewatch.operators.skew import lookup
 from changewatch.sources.commits import AppendTable, UpsertTable
-from changewatch.sources.console import ROWS_PER_TICK, print_page, print_pages
+from changewatch.sources.console import ROWS_PER_TICK, print_page
 from changewatch.streaming.receiver import FirstLines
+from changewatch.streaming.revisit import TimeRanges
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.sink import MessageLog
 from changewatch.streaming.state import MicroBatch
 
-_PAGE_KEY = ["batch_end", "place"]
+PAGE_KEY = ["batch_end", "place"]
+
+
+def update_pages(job: StreamJob, batch: MicroBatch, shown: UpsertTable, lines: DataFrame, order: Sequence[str]) -> None:
+    """Let ``lines`` compete, by ``order``, for the pages of their intervals, and print those that get a place."""
+    lines = paging.with_batch_end(lines, job.pace.batch_interval_ms)
+    old_pages = batch.stored(shown)
+    if shown.commits(batch.spark, before=batch.commit):
+        old_pages = batch.cache(_pages_of(old_pages, batch.cache(lines.select("batch_end").distinct())))
+    # A full old page and one new line overflow it again, so ``has_more`` needs no memory.
+    pages = paging.first_page(lines.unionByName(old_pages, allowMissingColumns=True), "batch_end", order)
+    shown.replace(old_pages, pages, batch.commit)
+    newcomers = batch.written(shown).join(old_pages, "line_id", "left_anti")
+    job.print_pages(newcomers, "batch_end", F.col("line"), F.col("has_more"))
+
+
+def _pages_of(pages: DataFrame, intervals: DataFrame) -> DataFrame:
+    nearby = pages.where(TimeRanges.covering(intervals, "batch_end").hold("batch_end"))
+    return nearby.join(intervals, "batch_end", "left_semi")
 
 
 def tail_lines(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
@@ -29,8 +48,9 @@ def tail_lines(spark: SparkSession, source: str, target: str | None = None, *, p
 
     def show(batch: MicroBatch) -> None:
         table.append(batch.rows, batch.commit)
-        texts = [row.line for row in batch.written(table).select("line").take(ROWS_PER_TICK + 1)]
-        print_page(epoch_ms(datetime.now(UTC)), texts[:ROWS_PER_TICK], has_more=len(texts) > ROWS_PER_TICK)
+        if not pace.silent:
+            texts = [row.line for row in batch.written(table).select("line").take(ROWS_PER_TICK + 1)]
+            print_page(epoch_ms(datetime.now(UTC)), texts[:ROWS_PER_TICK], has_more=len(texts) > ROWS_PER_TICK)
 
     job.process(job.stream("feed_lines"), show)
     return table.read(spark)
@@ -39,21 +59,13 @@ def tail_lines(spark: SparkSession, source: str, target: str | None = None, *, p
 def stream_tail(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Print the first ten lines of every batch interval and keep them in ``shown_lines``.
 
-    A line belongs to the interval of its own ``ts``; if it is stored late, that page is printed again.
-    The pages are all the state there is.
+    A line belongs to the interval of its own ``ts``; if it is stored late, it is printed only if it gets a
+    place on that page. The pages are all the state there is.
     """
     job = StreamJob(spark, source, target, pace, batch_interval_ms=pace.batch_interval_ms)
     schema = "batch_end TIMESTAMP, place INT, line_id BIGINT, line STRING, has_more BOOLEAN"
-    shown = UpsertTable(job.path("shown_lines"), schema, _PAGE_KEY)
-
-    def show(batch: MicroBatch) -> None:
-        lines = paging.with_batch_end(batch.rows, pace.batch_interval_ms)
-        old_pages = batch.stored_for(shown, lines, ["batch_end"])
-        # A full old page and one new line overflow it again, so ``has_more`` needs no memory.
-        shown.upsert(paging.tail_pages(lines.unionByName(old_pages, allowMissingColumns=True)), batch.commit)
-        print_pages(batch.written(shown), "batch_end", F.col("line"), F.col("has_more"))
-
-    job.process(job.stream("feed_lines"), show)
+    shown = UpsertTable(job.path("shown_lines"), schema, PAGE_KEY)
+    job.process(job.stream("feed_lines"), lambda batch: update_pages(job, batch, shown, batch.rows, ["line_id"]))
     return shown.read(spark)
 
 
@@ -68,24 +80,18 @@ def stream_feed_tail(
     job = StreamJob(spark, source, target, pace, batch_interval_ms=pace.batch_interval_ms)
     log, received = MessageLog(job), FirstLines(job)
     schema = "batch_end TIMESTAMP, place INT, conn_id BIGINT, line STRING, batch_lines BIGINT"
-    shown = UpsertTable(job.path("shown_lines"), schema, _PAGE_KEY)
+    shown = UpsertTable(job.path("shown_lines"), schema, PAGE_KEY)
     interval_ms = pace.batch_interval_ms
 
-    def show(batch: MicroBatch) -> None:
-        log.add(batch)
-        changes = received.add(batch, encoding.as_wire_messages(batch.written(log.messages)))
-        new_lines = batch.written(received.lines)
+    def show(batch: MicroBatch, changes: DataFrame) -> None:
         intervals = batch.cache(paging.with_batch_end(changes, interval_ms).select("batch_end").distinct())
-
-        def in_those_intervals(rows: DataFrame) -> DataFrame:
-            nearby = rows.where(covering(intervals, "batch_end", column="ts", reach_back=interval_ms * 1000))
-            return lookup(paging.with_batch_end(nearby, interval_ms), intervals, ["batch_end"], "left_semi")
-
-        neighbours = received.lines.read(batch.spark, batch.commit, in_those_intervals)
-        lines = neighbours.join(new_lines, "conn_id", "left_anti").unionByName(new_lines)
-        pages = paging.connection_pages(paging.with_batch_end(lines, interval_ms))
-        shown.replace(batch.stored_for(shown, intervals, ["batch_end"]), pages, batch.commit)
-        print_pages(batch.written(shown), "batch_end", F.col("line"), F.col("batch_lines") > ROWS_PER_TICK)
-
-    job.process(job.stream("change_events"), show)
+        times = TimeRanges.covering(intervals, shifted(F.col("batch_end"), -interval_ms), "batch_end")
+        nearby = paging.with_batch_end(batch.updated(received.lines).where(times.hold("ts")), interval_ms)
+        pages = paging.connection_pages(lookup(nearby, intervals, ["batch_end"], "left_semi"))
+        old_pages = batch.cache(_pages_of(batch.stored(shown), intervals))
+        shown.replace(old_pages, pages, batch.commit)
+        news = batch.written(shown).join(old_pages, ["batch_end", "conn_id", "line"], "left_anti")
+        job.print_pages(news, "batch_end", F.col("line"), F.col("batch_lines") > ROWS_PER_TICK)
+
+    job.run_chain(log.sending_to(received.add), received.on_change(show))
     return shown.read(spark)

@@ -1,23 +1,23 @@
 """The threshold watch, live. Every job keeps its result in the table ``alerts``."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.functions.ticks import MINUTE_MS, WATCH_WINDOW, SlidingWindow, at, epoch_ms
-from changewatch.operators import alerts, counting, encoding, paging, runs
+from changewatch.operators import alerts, counting, paging, runs
 from changewatch.operators.alerts import THRESHOLD
 from changewatch.sources.commits import SnapshotTable, UpsertTable
-from changewatch.sources.console import print_pages
 from changewatch.sources.folders import materialize
-from changewatch.sources.inputs import read_table
 from changewatch.streaming.receiver import EveryLine, FirstLines
+from changewatch.streaming.revisit import ConsumedInput
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
-from changewatch.streaming.running import ClosedTicks, RetractableCounts, RunningCounts
+from changewatch.streaming.running import ClosedTicks, RunningCounts
 from changewatch.streaming.sink import MessageLog
-from changewatch.streaming.state import FeedClock, MicroBatch, time_span_ms
+from changewatch.streaming.state import INITIAL_COMMIT, MicroBatch
 
 
 def _alert_table(job: StreamJob) -> UpsertTable:
@@ -25,6 +25,34 @@ def _alert_table(job: StreamJob) -> UpsertTable:
     return UpsertTable(job.path("alerts"), schema, ["tick", "token"])
 
 
+def _counting_feed_lines(job: StreamJob, counts: RunningCounts) -> DataStreamWriter:
+    lines = job.stream("feed_lines").select("ts", "line")
+    return job.to_batches(lines, lambda batch: counts.add(batch.rows, batch.commit))
+
+
+def _report_every_tick(
+    job: StreamJob, table: UpsertTable, window: SlidingWindow, threshold: int, batch: MicroBatch, closed: ClosedTicks
+) -> None:
+    """Store the alerts of the ticks that have closed, idle ones included, correct earlier ones, and print the new."""
+    tick, is_alert = F.col("tick"), F.col("running_count") > threshold
+    active, next_tick = closed.counts.drop("cnt"), at(closed.after_ms + window.slide_ms)
+    # The alerts of the last closed tick go on, unless the token has a newer count by the next one.
+    standing = (
+        batch.stored(table)
+        .where((tick == at(closed.after_ms)) & (next_tick <= at(closed.through_ms)))
+        .join(active.where(tick <= next_tick), "token", "left_anti")
+        .select("token", next_tick.alias("tick"), "running_count")
+    )
+    changes = counting.fill_idle_ticks(active.union(standing), window, at(closed.through_ms))
+    changes = changes.where(is_alert | (tick < next_tick))
+    if closed.reopened:
+        changes = changes.union(batch.stored(table).where(tick > at(closed.through_ms)).drop("message"))
+    table.upsert(alerts.with_message(changes), batch.commit, delete_where=~is_alert | (tick > at(closed.through_ms)))
+
+    pages = paging.first_page(batch.written(table).where(tick >= next_tick), "tick", [F.desc("running_count"), "token"])
+    job.print_pages(pages, "tick", F.format_string("%s (%d)", "message", "running_count"), F.col("has_more"))
+
+
 def stream_anomalies(
     spark: SparkSession,
     source: str,
@@ -40,27 +68,9 @@ def stream_anomalies(
     of each tick are printed as it closes. A late line corrects the stored alerts from its own time on.
     """
     job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
-    table = _alert_table(job)
-    tick = F.col("tick")
-
-    def report(batch: MicroBatch, closed: ClosedTicks) -> None:
-        active = closed.counts.drop("cnt")
-        next_tick = at(closed.after_ms + window.slide_ms)
-        # The alerts of the last closed tick go on, unless the token has a newer count by the next one.
-        standing = (
-            batch.stored(table)
-            .where((tick == at(closed.after_ms)) & (next_tick <= at(closed.through_ms)))
-            .join(active.where(tick <= next_tick), "token", "left_anti")
-            .select("token", next_tick.alias("tick"), "running_count")
-        )
-        raised = counting.fill_idle_ticks(active.union(standing), window, at(closed.through_ms))
-        table.upsert(alerts.with_message(raised), batch.commit)
-
-        news = batch.written(table).where(tick >= next_tick)
-        pages = paging.first_page(news, "tick", [F.desc("running_count"), "token"])
-        print_pages(pages, "tick", F.format_string("%s (%d)", "message", "running_count"), F.col("has_more"))
-
-    RunningCounts(job, window, threshold).follow(report)
+    table, counts = _alert_table(job), RunningCounts(job, window, threshold)
+    report = partial(_report_every_tick, job, table, window, threshold)
+    job.run_chain(_counting_feed_lines(job, counts), counts.on_closing(report))
     return table.read(spark)
 
 
@@ -82,9 +92,11 @@ def stream_first_crossing(
     table = UpsertTable(job.path("alerts"), schema, ["token"])
 
     def report(batch: MicroBatch, closed: ClosedTicks) -> None:
-        table.upsert(alerts.with_message(alerts.first_crossings(closed.counts, threshold)), batch.commit)
+        high = closed.counts.where(F.col("running_count") > threshold)
+        table.upsert(alerts.with_message(alerts.first_crossings(high, threshold)), batch.commit)
 
-    RunningCounts(job, window, threshold).follow(report)
+    counts = RunningCounts(job, window, threshold)
+    job.run_chain(_counting_feed_lines(job, counts), counts.on_closing(report))
     return table.read(spark)
 
 
@@ -100,14 +112,28 @@ def backfill_then_stream(
 ) -> DataFrame:
     """Start the live watch from counts computed over history, so a new deployment does not begin at zero.
 
-    Lines before ``cutover`` are counted once, in batch, and the stream starts from the saved state. It
-    reports the closed ticks after the cutover whose window holds the token.
+    The lines before ``cutover`` that are there at the first start are counted once, in batch, and the stream starts
+    from their saved totals. It counts every other line, so history that is stored late is not lost. It reports the
+    closed ticks after the cutover whose window holds the token.
     """
-    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold, cutover_ms=epoch_ms(cutover))
+    cutover_ms = epoch_ms(cutover)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold, cutover_ms=cutover_ms)
     table = UpsertTable(job.path("alerts"), "token STRING, tick TIMESTAMP, running_count BIGINT", ["tick", "token"])
-    counts = RunningCounts(job, window, threshold)
-    counts.start_from(read_table(spark, source, "feed_lines"), epoch_ms(cutover))
-    counts.follow(lambda batch, closed: table.upsert(closed.counts, batch.commit))
+    history, counts = ConsumedInput(job, "feed_lines"), RunningCounts(job, window, threshold, cutover_ms)
+    is_early = F.col("ts") < at(cutover_ms)
+
+    def count_the_rest(batch: MicroBatch) -> None:
+        covered = batch.stored(history.files).toDF("covered_file")
+        is_counted = is_early & (F.col("file") == F.col("covered_file"))
+        counts.add(batch.rows.join(covered, is_counted, "left_anti"), batch.commit)
+
+    def report(batch: MicroBatch, closed: ClosedTicks) -> None:
+        is_alert = (F.col("tick") > at(cutover_ms)) & (F.col("running_count") > threshold)
+        table.upsert(closed.counts.where(is_alert), batch.commit)
+
+    history.note(history.present(spark).where(is_early), INITIAL_COMMIT)
+    counts.add(history.noted(spark).where(is_early), INITIAL_COMMIT)
+    job.run_chain(job.to_batches(history.stream().select("ts", "line", "file"), count_the_rest), counts.on_closing(report))
     return table.read(spark)
 
 
@@ -126,8 +152,15 @@ def stream_wire_anomalies(
     and alerts be withdrawn. Tokens are reported at the ticks whose window holds them.
     """
     job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
-    received = EveryLine(job)
-    return _watch_changing_lines(job, "wire_messages", lambda batch: received.add(batch, batch.rows), window, threshold)
+    table, counts = _alert_table(job), RunningCounts(job, window, threshold)
+
+    def report(batch: MicroBatch, revised: DataFrame) -> None:
+        is_alert = (F.col("cnt") > 0) & (F.col("running_count") > threshold)
+        table.upsert(alerts.with_message(revised), batch.commit, delete_where=~is_alert)
+
+    receiving = EveryLine(job).on_change(lambda batch, changes: counts.add(changes, batch.commit))
+    job.run_chain(*receiving, counts.on_revision(report))
+    return table.read(spark)
 
 
 def stream_feed_anomalies(
@@ -141,33 +174,18 @@ def stream_feed_anomalies(
 ) -> DataFrame:
     """Run the whole chain live: render calls, receive one line per connection, and watch those lines.
 
-    Keeps ``messages``, ``rejected_calls`` and ``lines`` too. A late call can change a connection's line, so
-    alerts can be withdrawn. Tokens are reported at the ticks whose window holds them.
+    The alerts are those of ``feed_anomalies`` at the closed ticks, and are printed as by ``stream_anomalies``. A late
+    call can change a connection's line, so alerts can be withdrawn. Keeps ``messages``, ``rejected_calls`` and
+    ``lines`` too.
     """
     job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
-    log, received = MessageLog(job), FirstLines(job)
-
-    def send_and_receive(batch: MicroBatch) -> DataFrame:
-        log.add(batch)
-        return received.add(batch, encoding.as_wire_messages(batch.written(log.messages)))
-
-    return _watch_changing_lines(job, "change_events", send_and_receive, window, threshold)
-
-
-def _watch_changing_lines(
-    job: StreamJob, input_table: str, receive: Callable[[MicroBatch], DataFrame], window: SlidingWindow, threshold: int
-) -> DataFrame:
-    """Follow an input table and watch the lines that ``receive`` adds and takes back for each batch."""
-    counts, table = RetractableCounts(job, window, threshold), _alert_table(job)
-    is_alert = (F.col("cnt") > 0) & (F.col("running_count") > threshold)
-
-    def report(batch: MicroBatch) -> None:
-        revised = counts.add(batch, receive(batch))
-        if revised is not None:
-            table.upsert(alerts.with_message(revised), batch.commit, delete_where=~is_alert)
-
-    job.process(job.stream(input_table), report)
-    return table.read(job.spark)
+    table, received, counts = _alert_table(job), FirstLines(job), RunningCounts(job, window, threshold)
+    job.run_chain(
+        MessageLog(job).sending_to(received.add),
+        received.on_change(lambda batch, changes: counts.add(changes, batch.commit)),
+        counts.on_closing(partial(_report_every_tick, job, table, window, threshold)),
+    )
+    return table.read(spark)
 
 
 def stream_expiring_anomalies(
@@ -178,37 +196,53 @@ def stream_expiring_anomalies(
     window: SlidingWindow = WATCH_WINDOW,
     threshold: int = THRESHOLD,
     quiet_ms: int = MINUTE_MS,
+    usual_lateness_ms: int = 3 * MINUTE_MS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Watch with counts that are forgotten after ``quiet_ms``, so state stays small and tokens alert again.
 
-    The state, ``open_runs``, holds only tokens that were active within that time. A run that expires is
-    released from it into ``expired_runs``, which is read only by a line late enough to belong there.
+    The state, ``open_runs``, holds only the runs that a line ``usual_lateness_ms`` late could still add to; all others
+    are released. That is no bound on lateness: a later line has its tokens recounted from the input.
     """
-    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold, quiet_ms=quiet_ms)
+    settings = {"window": window, "threshold": threshold, "quiet_ms": quiet_ms, "usual_lateness_ms": usual_lateness_ms}
+    job = StreamJob(spark, source, target, pace, **settings)
     schema = "token STRING, run_start TIMESTAMP, run_end TIMESTAMP, alert_tick TIMESTAMP, total_count BIGINT"
     table = UpsertTable(job.path("alerts"), schema, ["run_start", "token"])
     open_runs = SnapshotTable(job.path("state/open_runs"), runs.RUN_PIECES)
-    expired_runs = UpsertTable(job.path("expired_runs"), runs.RUN_PIECES, ["run_end", "token", "first_tick"])
-    clock = FeedClock(job.path("state/clock"))
-
-    def within_reach_of(instant_ms: int) -> Column:
-        """Return whether a line at that instant, or a later one, could still add to the run."""
-        return F.col("run_end") >= at(window.closed_tick_ms(instant_ms) + window.slide_ms - quiet_ms)
+    consumed = ConsumedInput(job, "feed_lines")
+    tick, run_end = F.col("tick"), F.col("run_end")
+
+    def counts_of(lines: DataFrame) -> DataFrame:
+        return counting.window_counts(counting.pane_counts(lines, window), window)
+
+    def held_since_ms(pieces: DataFrame) -> int | None:
+        return pieces.agg(F.unix_millis(F.max(run_end)) - usual_lateness_ms - window.window_ms - quiet_ms).first()[0]
+
+    def released_runs(batch: MicroBatch, held: DataFrame, counts: DataFrame) -> DataFrame:
+        """Recount the released runs that ``counts`` could add to. A count within a held run can add to no other."""
+        if (held_ms := held_since_ms(held)) is None:
+            return held
+        starts = held.groupBy("token").agg(F.min("run_start")).toDF("held_token", "held_start")
+        is_within_held = (F.col("token") == F.col("held_token")) & (tick >= F.col("held_start"))
+        stragglers = batch.cache(counts.where(tick < at(held_ms + quiet_ms)).join(starts, is_within_held, "left_anti"))
+        (reach_ms,) = stragglers.agg(F.unix_millis(F.min(tick)) - quiet_ms).first()
+        if reach_ms is None:
+            return held.limit(0)
+
+        # An alert says where its run starts. A run without one has at most ``threshold`` ticks, none far apart.
+        alerted = batch.stored(table).where(run_end >= at(reach_ms)).join(stragglers, "token", "left_semi")
+        earliest = F.least(F.unix_millis(F.min("run_start")), F.lit(reach_ms - max(threshold, 0) * quiet_ms))
+        lines = consumed.before(batch).where(F.col("ts") >= at(alerted.agg(earliest).first()[0] - window.window_ms))
+        recounted = runs.merge_runs(held.limit(0), counts_of(lines).join(stragglers, "token", "left_semi"), quiet_ms, threshold)
+        return materialize(recounted.where((run_end >= at(reach_ms)) & (run_end < at(held_ms))), "released-runs")
 
     def report(batch: MicroBatch) -> None:
-        span = time_span_ms(batch.rows)
-        if not span:
-            return
-        _, now_ms = clock.advance(batch, span.latest_ms)
-        counts = counting.window_counts(counting.pane_counts(batch.rows, window), window)
-        revived = batch.stored(expired_runs).where(within_reach_of(span.earliest_ms)).join(counts, "token", "left_semi")
-        old = batch.stored(open_runs).unionByName(revived)
+        consumed.note(batch.rows, batch.commit)
+        held, counts = batch.stored(open_runs), batch.cache(counts_of(batch.rows))
+        old = held.unionByName(released_runs(batch, held, counts))
         new = materialize(runs.merge_runs(old, counts, quiet_ms, threshold), "runs")
-
-        open_runs.write(new.where(within_reach_of(now_ms)), batch.commit)
-        expired_runs.replace(revived, new.where(~within_reach_of(now_ms)), batch.commit)
+        open_runs.write(new.where(run_end >= at(held_since_ms(new) or 0)), batch.commit)
         table.replace(runs.run_alerts(old), runs.run_alerts(new), batch.commit)
 
-    job.process(job.stream("feed_lines"), report)
+    job.process(consumed.stream().select("ts", "line", "file"), report)
     return table.read(spark)

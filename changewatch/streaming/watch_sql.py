@@ -4,6 +4,7 @@ from changewatch.plans.receiver_sql import FRAMED_LINES, LINES
 from changewatch.plans.watch_sql import (
     ALERT_MESSAGE,
     ANOMALIES,
+    FEED_ANOMALIES,
     FIRST_CROSSINGS,
     RECEIVED_FEED,
     RUNNING_COUNTS,
@@ -26,9 +27,7 @@ WIRE_ANOMALIES = f"""
 SELECT token, tick, running_count, {ALERT_MESSAGE} FROM ({running_counts(FRAMED_LINES)}) WHERE running_count > 10
 """
 
-FIRST_LINE_ANOMALIES = f"""
-SELECT token, tick, running_count, {ALERT_MESSAGE} FROM ({running_counts(RECEIVED_FEED)}) WHERE running_count > 10
-"""
+CLOSED_FEED_ANOMALIES = f"SELECT * FROM ({FEED_ANOMALIES}) WHERE tick <= (SELECT max(ts) FROM ({RECEIVED_FEED}))"
 
 EXPIRING_ANOMALIES = f"""
 WITH gaps AS (

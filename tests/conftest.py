@@ -21,13 +21,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_source():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_source():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_source(test_data):
+    return os.path.join(test_data, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_source(test_data):
+    return os.path.join(test_data, "sf0.1")
 
 
 @pytest.fixture(scope="session")

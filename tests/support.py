@@ -86,11 +86,6 @@ def forget_last_commit(target):
             entry.unlink()
 
 
-def read_commits(spark, target, name):
-    """Read everything that was ever written to a commit table."""
-    return spark.read.parquet(f"{target}/{name}/commits-*")
-
-
 def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -38,7 +38,7 @@ STATED_BY = {
     watch.token_counts: watch_sql.TOKEN_COUNTS,
     watch.window_counts: watch_sql.WINDOW_COUNTS,
     watch.running_counts: watch_sql.RUNNING_COUNTS,
-    watch.running_counts_every_tick: watch_sql.RUNNING_COUNTS_EVERY_TICK,
+    watch.running_counts_every_tick: watch_sql.RUNNING_COUNT_SPANS,
     watch.anomalies: watch_sql.ANOMALIES,
     watch.feed_anomalies: watch_sql.FEED_ANOMALIES,
     watch.rule_anomalies: watch_sql.RULE_CROSSINGS,

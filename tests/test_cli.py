@@ -3,7 +3,8 @@
 import pytest
 
 from changewatch import cli
-from tests.support import line, read_commits, rows, second, write_source
+from changewatch.sources.commits import read_output
+from tests.support import line, rows, second, write_source
 
 
 @pytest.mark.parametrize(
@@ -41,7 +42,7 @@ def test_options_reach_a_batch_job(spark, tmp_path, target):
 def test_options_reach_a_streaming_job(spark, tmp_path, target):
     source = write_source(tmp_path, feed_lines=[line(1, 1, "a")])
     cli.main(["stream_tail", "--source", source, "--target", target, "--batch-interval-ms", "3000"])
-    assert rows(read_commits(spark, target, "shown_lines"), "batch_end", "line") == [(second(3), "a")]
+    assert rows(read_output(spark, f"{target}/shown_lines"), "batch_end", "line") == [(second(3), "a")]
 
 
 def test_a_report_is_stored_under_its_name(spark, tmp_path, target):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changewatch.plans import health, health_sql, tuning, tuning_sql, watch_sql
 from changewatch.streaming.counts import stream_heavy_tokens
 from changewatch.streaming.runner import Pace
-from tests.support import add_file, forget_last_commit, read_commits, rows, sql_rows, write_source
+from tests.support import add_file, forget_last_commit, rows, sql_rows, write_source
 
 
 @pytest.fixture(params=["large_source", "awkward_source", "empty_source"])
@@ -58,7 +58,7 @@ def test_heavy_tokens_keep_their_bounds_across_batches_and_a_crash(spark, sample
         assert total_tokens == total
         assert exact[token] >= total / (2 * one_in)
         assert 0 <= exact[token] - estimate <= total / (4 * one_in)
-    assert max(rows(read_commits(spark, target, "summary").select(F.size("counters")))) <= (4 * one_in,) < (len(exact),)
+    assert max(rows(spark.read.parquet(f"{target}/summary/versions").select(F.size("counters")))) <= (4 * one_in,) < (len(exact),)
 
 
 def test_heavy_tokens_of_an_empty_feed(spark, empty_source):

@@ -3,7 +3,7 @@
 import random
 
 from changewatch.plans import recovery
-from tests.support import line, read_commits, rows, second, update_text, write_source
+from tests.support import line, rows, second, update_text, write_source
 
 GOOD = ("k", "f", "a", "fine", 7)
 
@@ -28,7 +28,7 @@ def test_replaying_a_log_adds_only_what_is_new(spark, tmp_path, target):
     for _ in range(2):
         assert rows(recovery.replay_sink_logs(spark, short, target)) == [(1, 0, 0, *GOOD, "a.invalid:1")]
     assert rows(recovery.replay_sink_logs(spark, longer, target), "line_no") == [(0,), (2,)]
-    assert rows(read_commits(spark, target, "unsound_lines"), "line") == [("update:=|Key",)]
+    assert rows(spark.read.parquet(f"{target}/unsound_lines"), "line") == [("update:=|Key",)]
 
 
 def test_salvage_says_what_is_left_of_a_cut_off_cell(spark, tmp_path):
@@ -47,6 +47,12 @@ def test_salvage_says_what_is_left_of_a_cut_off_cell(spark, tmp_path):
     ]
 
 
+def test_salvage_keeps_a_marker_word_inside_a_cut_off_value(spark, tmp_path):
+    cut_off = "update:=|Key:k|Family:f|Qualifier:b|Value:cache flush took 5 ms on no"
+    found = salvaged(spark, write_source(tmp_path, feed_lines=[line(1, 0, cut_off), line(2, 0, cut_off + "flushclose: ")]))
+    assert found == [("k", "f", "b", "cache flush took 5 ms on no", None, "partial_value")] * 2
+
+
 def test_salvage_finds_the_update_glued_to_a_cut_off_one(spark, tmp_path):
     body = "update:=|Key:k|Family:f|Qualifier:b|Value:so" + "flush" + update_text(GOOD) + "\nclose: "
     assert salvaged(spark, write_source(tmp_path, sink_logs=[(1, second(0), body)])) == [

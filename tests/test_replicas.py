@@ -1,8 +1,20 @@
 """The laws that the jobs on replicas promise."""
 
+from decimal import Decimal
+from itertools import permutations
+
+import pytest
+
 from changewatch.plans import recovery, replicas, replicas_sql, replication
-from changewatch.streaming.replication import stream_apply_changes
-from tests.support import add_file, assert_matches_sql, call, cell, read_commits, rows, second, sql_rows, write_source
+from changewatch.sources.commits import read_output
+from changewatch.streaming import replication_sql
+from changewatch.streaming.replication import (
+    search_value_index,
+    stream_apply_changes,
+    stream_table_totals,
+    stream_value_index,
+)
+from tests.support import add_file, assert_matches_sql, call, cell, rows, second, sql_rows, write_source
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts_ms"]
 
@@ -14,7 +26,8 @@ def write(change_id, value, ts_ms):
 def test_merging_the_same_feed_again_changes_nothing(spark, awkward_source, target):
     first = rows(replication.apply_changes(spark, awkward_source, target))
     assert rows(replication.apply_changes(spark, awkward_source, target)) == first
-    assert read_commits(spark, target, "replica").count() == len(first)
+    assert rows(read_output(spark, f"{target}/replica")) == first
+    assert spark.read.parquet(f"{target}/replica/changes/batch=1").isEmpty()
     reasons = set(rows(spark.read.parquet(f"{target}/ignored_changes"), "reason"))
     assert reasons == {("incomplete_cell",), ("incomplete_delete",), ("unknown_op",)}
 
@@ -35,6 +48,22 @@ def test_a_later_feed_is_merged_into_the_stored_replica(spark, awkward_tables, a
     assert rows(merged) == rows(replication.apply_changes(spark, awkward_source))
 
 
+def test_the_parts_of_a_feed_may_be_merged_in_any_order(spark, awkward_tables, awkward_source, tmp_path, target):
+    for part in (2, 0, 1):
+        changes = [row for row in awkward_tables["change_events"] if row[0] % 3 == part]
+        source = write_source(tmp_path / str(part), change_events=changes, replica_cells=awkward_tables["replica_cells"])
+        merged = replication.apply_changes(spark, source, target)
+    assert rows(merged) == rows(replication.apply_changes(spark, awkward_source))
+
+
+@pytest.mark.parametrize("feeds", list(permutations([write(30, "new", 1), call(20, "delete", "k")])))
+def test_a_write_after_a_delete_counts_whichever_is_merged_first(spark, tmp_path, target, feeds):
+    for change in feeds:
+        source = write_source(tmp_path / change[4], change_events=[change], replica_cells=[("k", "f", "q", "old", 50)])
+        merged = replication.apply_changes(spark, source, target)
+    assert rows(merged) == [("k", "f", "q", "new", 1, 30)]
+
+
 def test_the_compacted_feed_has_the_effect_of_the_whole(spark, awkward_tables, awkward_source, tmp_path):
     compacted = [
         call(change_id, op, *fields[:3], cells=[cell(*fields)])
@@ -57,6 +86,32 @@ def test_late_calls_take_their_place_in_the_live_replica(spark, tmp_path, target
     assert value_after(call(40, "deleteColumnFamily", "k", "f")) == []
 
 
+def test_the_live_replica_is_the_same_with_rows_split_into_lanes(spark, awkward_source):
+    assert_matches_sql(stream_apply_changes(spark, awkward_source, lanes_per_row=3), replication_sql.LIVE_REPLICA, awkward_source)
+
+
+def test_a_row_takes_its_amount_along_to_its_new_group(spark, tmp_path, target):
+    copied = [("k", "trade", "stage", "open", 1), ("k", "trade", "total", "2.50", 1), ("j", "trade", "total", "2,5", 1)]
+    source = write_source(tmp_path, source_cells=copied)
+
+    def totals_after(*changes):
+        add_file(source, "change_events", changes)
+        return rows(stream_table_totals(spark, source, target))
+
+    assert totals_after() == [(None, 1, 0, 1), ("open", 1, Decimal("2.5"), 0)]
+    moved = call(1, "update", cells=[cell("k", "trade", "stage", "paid", 2)])
+    assert totals_after(moved, call(2, "deleteColumnFamily", "j", "trade")) == [("paid", 1, Decimal("2.5"), 0)]
+
+
+def test_the_value_index_finds_only_current_words(spark, tmp_path, target):
+    source = write_source(tmp_path, source_cells=[("k", "f", "q", "old+both  both", 5)])
+    stream_value_index(spark, source, target)
+    assert rows(search_value_index(spark, target, token="both")) == [("both", "k", "f", "q", 2)]
+    add_file(source, "change_events", [write(1, "both new", 6), write(2, "stale", 1)])
+    assert rows(stream_value_index(spark, source, target), "token", "occurrences") == [("both", 1), ("new", 1)]
+    assert rows(search_value_index(spark, target, token="old")) == []
+
+
 def test_the_repair_feed_brings_the_replica_in_line(spark, sample_source, tmp_path):
     # The wire format cannot carry these cells back, so the round trip is made without them.
     readable = "NOT contains(concat(row_key, value), '|') AND NOT contains(family || qualifier, ' ')"

@@ -5,7 +5,7 @@ from pathlib import Path
 
 from changewatch.plans import receiver, recovery, sink
 from changewatch.streaming.sink import stream_change_sink
-from tests.support import add_file, call, cell, read_commits, rows, second, sql_rows, update_text, write_source
+from tests.support import add_file, call, cell, rows, second, sql_rows, update_text, write_source
 
 CALLS = [
     call(1, "update", cells=[cell("k", "f", "b", "old", 1), cell("k", "f", "b", "new", 2), cell("k", "f", "a", "", 1)]),
@@ -101,4 +101,4 @@ def test_a_failing_target_holds_up_nothing_and_catches_up(spark, tmp_path, targe
     blocked.unlink()
     add_file(source, "change_events", CALLS)
     assert run() == [(name, *message) for name in ("log", "wire") for message in MESSAGES]
-    assert rows(read_commits(spark, target, "rejected_calls"), "change_id", "reason") == REJECTIONS
+    assert rows(spark.read.parquet(f"{target}/rejected_calls"), "change_id", "reason") == REJECTIONS

@@ -1,16 +1,15 @@
 """Commit tables, reading parts of them, and the shared folder."""
 
-import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from changewatch.operators.narrowing import covering, probably_among
-from changewatch.sources import commits
 from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable, read_output
 from changewatch.sources.folders import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from changewatch.streaming.revisit import TimeRanges
 from tests.support import rows
 
 SCHEMA = "name STRING, amount BIGINT"
@@ -33,8 +32,8 @@ def test_a_replayed_commit_replaces_itself(spark, frame, target):
 def test_an_unfinished_commit_is_not_read(spark, frame, target):
     table = SnapshotTable(target, SCHEMA)
     table.write(frame(("whole", 1)), 0)
-    table.write(frame(("unfinished", 2)), 1)
-    max(Path(target).glob("*/_SUCCESS")).unlink()
+    with pytest.raises(PySparkException):
+        table.write(frame(("unfinished", 2)).withColumn("name", F.raise_error("name").cast("string")), 1)
     assert rows(table.read(spark)) == [("whole", 1)]
     assert table.next_commit(spark) == 1
 
@@ -55,48 +54,33 @@ def test_any_table_is_read_without_knowing_its_kind(spark, frame, target):
             write(changes, commit)
     upserted.upsert(frame(), 2)
     frame(("c", 3)).write.parquet(f"{target}/plain")
-    assert rows(read_output(spark, appended.path)) == [("a", 1), ("b", 1), ("b", 2)]
+    assert rows(read_output(spark, appended.path)) == [("a", 1, 0), ("b", 1, 0), ("b", 2, 1)]
     assert rows(read_output(spark, upserted.path)) == [("a", 1), ("b", 2)]
     assert rows(read_output(spark, snapshots.path)) == [("b", 2)]
     assert rows(read_output(spark, f"{target}/plain")) == [("c", 3)]
 
 
-def test_merging_keeps_the_content_and_bounds_the_folders(spark, frame, target, monkeypatch):
-    monkeypatch.setattr(commits, "FOLDERS_PER_MERGE", 3)
-    table, expected, rng = UpsertTable(target, SCHEMA, ["name"]), {}, random.Random(4)
-    for commit in range(24):
-        before = sorted(item for item in expected.items() if item[1])
-        changes = {name: rng.randrange(3) for name in rng.sample("abcdefghijklmnop", 3)}
-        table.upsert(frame(*changes.items()), commit, delete_where=F.col("amount") == 0)
-        expected |= changes
-    assert rows(table.read(spark)) == sorted(item for item in expected.items() if item[1])
-    assert rows(table.read(spark, before=23)) == before
-    assert len({Path(file).parent for file in table.read(spark).inputFiles()}) <= 7
-    assert len(list(Path(target).iterdir())) <= 10
+def test_the_view_of_a_table_is_plain_sql(spark, frame, target):
+    table = UpsertTable(target, SCHEMA, ["name"])
+    for commit, changes in {2: frame(("a", 1), ("b", 1)), 10: frame(("a", 0), ("b", 2))}.items():
+        table.upsert(changes, commit, delete_where=F.col("amount") == 0)
+    assert rows(spark.sql(Path(target, "view.sql").read_text())) == [("b", 2)]
 
 
 def test_folders_of_an_earlier_run_are_left_alone(frame, target):
     SnapshotTable(target, SCHEMA).write(frame(("a", 0)), 0)
-    (earlier,) = Path(target).iterdir()
+    (earlier,) = Path(target, "versions").iterdir()
     table = SnapshotTable(target, SCHEMA)
     for commit in range(1, 6):
         table.write(frame(("a", commit)), commit)
     assert earlier.exists()
-    assert len(list(Path(target).iterdir())) == 3
-
-
-def test_a_few_ranges_cover_a_crowd_of_ids_and_its_stragglers(spark):
-    wanted = spark.range(99_000, 100_000).union(spark.createDataFrame([(5,), (60_000,)], "id BIGINT"))
-    assert rows(spark.range(200_000).where(covering(wanted, "id"))) == rows(wanted)
+    assert len(list(Path(target, "versions").iterdir())) == 3
 
 
-def test_the_key_filter_keeps_all_wanted_rows_and_few_others(spark):
-    stored = spark.range(1_000_000).select("id", F.format_string("dev#%x", "id").alias("name"))
-    is_wanted = F.col("id") % 4 == 0
-    kept = probably_among(stored, materialize(stored.where(is_wanted).select("name"), "wanted"))
-    ((wanted, others),) = rows(kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)))
-    assert wanted == 250_000
-    assert others < 750
+def test_a_few_ranges_cover_a_crowd_of_times_and_its_stragglers(spark):
+    times = spark.range(200_000).withColumn("ts", F.timestamp_seconds("id"))
+    wanted = times.where(F.col("id").between(99_000, 100_000) | F.col("id").isin(5, 60_000))
+    assert rows(times.where(TimeRanges.covering(wanted, "ts").hold("ts"))) == rows(wanted)
 
 
 def test_intermediate_tables_live_in_the_shared_folder_for_their_scope(spark, frame):

@@ -23,7 +23,6 @@ from changewatch.streaming import (
 from changewatch.streaming.runner import Pace
 from tests.support import (
     LIKE_A_CLUSTER,
-    MIDNIGHT,
     TABLES,
     add_file,
     assert_matches_sql,
@@ -35,6 +34,7 @@ INPUT_AND_SQL = {
     sink.stream_change_sink: ("change_events", sink_sql.DELIVERED_MESSAGES),
     sink.fanout_lines: ("feed_lines", sink_sql.RELAYED_LINES),
     sink.stream_dedup_changes: ("change_events", sink_sql.DEDUPLICATED_CALLS),
+    sink.stream_sink_logs: ("change_events", sink_sql.REPLAYABLE_LOG_LINES),
     receiver.stream_receive_first_line: ("wire_messages", receiver_sql.RECEIVED_LINES),
     receiver.stream_archive_lines: ("feed_lines", receiver_sql.ARCHIVED_LINES),
     tail.tail_lines: ("feed_lines", tail_sql.PASSED_LINES),
@@ -46,11 +46,13 @@ INPUT_AND_SQL = {
     watch.stream_first_crossing: ("feed_lines", watch_sql.CLOSED_FIRST_CROSSINGS),
     watch.backfill_then_stream: ("feed_lines", watch_sql.ALERTS_AFTER_CUTOVER),
     watch.stream_wire_anomalies: ("wire_messages", watch_sql.WIRE_ANOMALIES),
-    watch.stream_feed_anomalies: ("change_events", watch_sql.FIRST_LINE_ANOMALIES),
+    watch.stream_feed_anomalies: ("change_events", watch_sql.CLOSED_FEED_ANOMALIES),
     watch.stream_expiring_anomalies: ("feed_lines", watch_sql.EXPIRING_ANOMALIES),
     monitors.stream_hot_rows: ("change_events", monitors_sql.HOT_ROWS),
     monitors.stream_gateway_silences: ("feed_lines", monitors_sql.GATEWAY_SILENCES),
     replication.stream_apply_changes: ("change_events", replication_sql.LIVE_REPLICA),
+    replication.stream_table_totals: ("change_events", replication_sql.TABLE_TOTALS),
+    replication.stream_value_index: ("change_events", replication_sql.VALUE_INDEX),
     replication.stream_lines_to_cells: ("feed_lines", replication_sql.NEWEST_CELLS),
 }
 
@@ -58,16 +60,24 @@ pytestmark = pytest.mark.parametrize("job", INPUT_AND_SQL, ids=lambda job: job._
 
 
 def in_three_deliveries(job, table_rows):
-    """Deal the rows out roughly by time, a third of them at random. History is there before a backfill."""
+    """Deal the rows out roughly by time, a third of them at random."""
     time_of = list(TABLES[INPUT_AND_SQL[job][0]]).index("ts")
     rng, deliveries = random.Random(3), ([], [], [])
     for rank, row in enumerate(sorted(table_rows, key=lambda row: row[time_of])):
         turn = rng.randrange(3) if rng.random() < 1 / 3 else 3 * rank // len(table_rows)
-        is_history = job is watch.backfill_then_stream and row[time_of] < MIDNIGHT
-        deliveries[0 if is_history else turn].append(row)
+        deliveries[turn].append(row)
     return deliveries
 
 
+def as_trades(value):
+    """Give two of the odd columns the names that the table totals follow."""
+    if isinstance(value, dict):
+        return {name: as_trades(each) for name, each in value.items()}
+    if isinstance(value, list | tuple):
+        return type(value)(map(as_trades, value))
+    return {"meter": "trade", "temp": "total", "logins": "stage"}.get(value, value)
+
+
 def on_tables(source, may_be_empty=False):
     return lambda spark, job: assert_matches_sql(job(spark, source), INPUT_AND_SQL[job][1], source, may_be_empty)
 
@@ -79,8 +89,9 @@ def test_sample_tables(check_job, sample_source):
 def test_odd_rows_out_of_order_across_a_crash(check_job, awkward_tables, tmp_path):
     def check(spark, job):
         table, sql = INPUT_AND_SQL[job]
-        first, second, third = in_three_deliveries(job, awkward_tables[table])
-        source = write_source(tmp_path / job.__name__ / "source", **{**awkward_tables, table: first})
+        tables = as_trades(awkward_tables) if job is replication.stream_table_totals else awkward_tables
+        first, second, third = in_three_deliveries(job, tables[table])
+        source = write_source(tmp_path / job.__name__ / "source", **{**tables, table: first})
         target = str(tmp_path / job.__name__ / "target")
         add_file(source, table, second)
         job(spark, source, target, pace=Pace(max_files_per_batch=1))

@@ -1,16 +1,16 @@
 """What the streaming jobs do on the way to their final results."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
 
-from changewatch.plans.receiver import frame_lines
-from changewatch.sources import commits
+from changewatch.plans.recovery import replay_sink_logs
 from changewatch.sources.commits import read_output
-from changewatch.streaming import counts, counts_sql, monitors, receiver, replication, tail, watch, watch_sql
+from changewatch.streaming import counts, counts_sql, monitors, receiver, replication, sink, tail, watch, watch_sql
 from changewatch.streaming.runner import Pace
-from tests.support import add_file, assert_matches_sql, line, read_commits, rows, second, write_source
+from tests.support import add_file, assert_matches_sql, call, cell, line, rows, second, write_source
 
 
 def test_tail_prints_a_page_per_interval(spark, tmp_path, capsys):
@@ -49,8 +49,7 @@ def test_a_crossing_is_alerted_when_its_tick_closes_and_corrected_in_place(spark
     assert alerts_after(line(3, 2, "a " * 5)) == [("a", second(5), 11)]
 
 
-def test_the_watch_stays_exact_while_its_tables_are_merged(spark, awkward_tables, tmp_path, target, monkeypatch):
-    monkeypatch.setattr(commits, "FOLDERS_PER_MERGE", 2)
+def test_the_watch_stays_exact_over_many_batches(spark, awkward_tables, tmp_path, target):
     lines, source = sorted(awkward_tables["feed_lines"], key=lambda row: row[1]), write_source(tmp_path / "source")
     for start in (0, 140, 70, 280, 350, 210):
         add_file(source, "feed_lines", lines[start : start + 70])
@@ -86,7 +85,7 @@ def test_lines_made_late_by_a_line_stored_late_are_set_aside(spark, tmp_path, ta
     assert set(rows(counts.stream_event_time_counts(spark, source, target), "token")) == {("early",)}
     add_file(source, "feed_lines", [(3, second(1), second(51), 1, "ahead")])
     assert set(rows(counts.stream_event_time_counts(spark, source, target), "token")) == {("ahead",)}
-    set_aside = read_commits(spark, target, "set_aside_lines").select("line_id", "sent_at", "line", "reason")
+    set_aside = spark.read.parquet(f"{target}/set_aside_lines").select("line_id", "sent_at", "line", "reason")
     assert_matches_sql(set_aside, f"SELECT * FROM ({counts_sql.JUDGED_LINES}) WHERE reason IS NOT NULL", source)
 
 
@@ -109,29 +108,97 @@ def test_unsound_lines_are_quarantined_live(spark, tmp_path, target):
     assert rows(spark.read.parquet(f"{target}/unsound_lines"), "line", "reason") == [("update:=|Ke", "unsound_update")]
 
 
-def test_captured_text_feeds_the_other_jobs(spark, tmp_path, target):
-    dropped = tmp_path / "dropped"
-    dropped.mkdir()
-    for name, text in {"7-2.txt": "flushé\r", "7-10.txt": "\nclose: ", "8-0.txt": "a\n", "notes.md": "b"}.items():
-        (dropped / name).write_bytes(text.encode())
-    receiver.capture_socket_text(spark, str(dropped), target)
-    lines = rows(frame_lines(spark, target), "conn_id", "line_no", "line")
-    assert lines == [(7, 0, "flushé"), (7, 1, "close: "), (8, 0, "a")]
-
-
-def test_captured_lines_feed_the_live_watch(spark, tmp_path, target):
-    dropped, watch_target = tmp_path / "dropped", str(tmp_path / "watch")
-    dropped.mkdir()
-
-    def occurrences_after(name, text):
-        (dropped / name).write_bytes(text.encode())
-        receiver.capture_text_lines(spark, str(dropped), target)
-        return rows(counts.stream_heavy_tokens(spark, target, watch_target), "token", "est_count")
-
-    assert occurrences_after("3-100.txt", "a é\r\n\na") == [("", 1), ("a", 2), ("é", 1)]
-    assert occurrences_after("4-103.txt", "é\n") == [("", 1), ("a", 2), ("é", 2)]
-    landed = rows(read_output(spark, f"{target}/feed_lines.parquet"), "line_id", "gateway_id", "line")
-    assert landed == [(100, 3, "a é"), (101, 3, ""), (102, 3, "a"), (103, 4, "é")]
+def test_history_that_is_stored_after_the_first_start_counts(spark, tmp_path, target):
+    source = write_source(tmp_path, feed_lines=[line(1, -60, "a a a"), line(2, 1, "a"), line(3, 5, None)])
+    assert rows(watch.backfill_then_stream(spark, source, target)) == []
+    add_file(source, "feed_lines", [line(4, -2, "a a a"), line(5, 10, None)])
+    assert rows(watch.backfill_then_stream(spark, source, target)) == [("a", second(5), 13), ("a", second(10), 14)]
+
+
+def test_a_late_line_is_printed_only_if_it_gets_on_the_page(spark, tmp_path, target, capsys):
+    source = write_source(tmp_path, feed_lines=[line(n, 1, f"line {n}") for n in range(10, 20)])
+    tail.stream_tail(spark, source, target, pace=Pace(silent=True))
+    add_file(source, "feed_lines", [line(30, 1, "too late")])
+    tail.stream_tail(spark, source, target)
+    assert capsys.readouterr().out == ""
+    add_file(source, "feed_lines", [line(1, 1, "first of all")])
+    tail.stream_tail(spark, source, target)
+    assert [text for text in capsys.readouterr().out.splitlines() if text.strip("-")][1:] == ["first of all", "..."]
+
+
+def test_the_live_chain_reports_idle_ticks_and_reopens_them_if_their_line_goes(spark, tmp_path, target, capsys):
+    burst = call(1, "update", cells=[cell("k", "f", "q", " " + "a " * 6, 1)])
+    source = write_source(tmp_path, change_events=[burst, call(21, "flush", conn_id=2)])
+    found = watch.stream_feed_anomalies(spark, source, target)
+    assert rows(found, "token", "tick") == [("a", second(tick)) for tick in (10, 15, 20)]
+    assert capsys.readouterr().out.count("anomaly detected on a (12)") == 3
+    add_file(source, "change_events", [call(12, "update", conn_id=2)])
+    assert rows(watch.stream_feed_anomalies(spark, source, target), "token", "tick") == [("a", second(10))]
+
+
+def test_a_message_older_than_all_remembered_breaks_is_still_placed(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(receiver, "_STRETCHES_HELD", 2)
+    source = write_source(tmp_path, wire_messages=[(1, 10, second(1), "x\na a a a a a")])
+    for seq in (20, 30, 40):
+        add_file(source, "wire_messages", [(1, seq, second(seq), "\n")])
+    assert watch.stream_wire_anomalies(spark, source, target, pace=Pace(max_files_per_batch=1)).count() == 1
+    add_file(source, "wire_messages", [(1, 15, second(2), "b")])
+    assert watch.stream_wire_anomalies(spark, source, target).count() == 0
+
+
+def test_a_late_line_revives_released_runs_that_had_not_alerted(spark, tmp_path, target):
+    early = [line(n, 60 * n, "a") for n in range(5)]
+    source = write_source(tmp_path, feed_lines=[*early, line(9, 5000, "b")])
+    assert rows(watch.stream_expiring_anomalies(spark, source, target)) == []
+    add_file(source, "feed_lines", [line(5, 300, "a")])
+    assert rows(watch.stream_expiring_anomalies(spark, source, target)) == [("a", second(5), second(310), second(305), 12)]
+
+
+@pytest.mark.parametrize("job", [watch.stream_expiring_anomalies, counts.stream_event_time_counts, monitors.stream_hot_rows])
+def test_state_stays_level_as_the_feed_gets_longer(spark, tmp_path, job):
+    def state_rows(seconds):
+        moments = range(0, seconds, 10)
+        lines, changes = [line(n, n, f"word{n}") for n in moments], [call(n, "delete", f"row{n}") for n in moments]
+        target = tmp_path / f"target-{seconds}"
+        job(spark, write_source(tmp_path / f"source-{seconds}", feed_lines=lines, change_events=changes), str(target))
+        return sum(read_output(spark, str(table)).count() for table in target.glob("state/*"))
+
+    assert state_rows(6000) == state_rows(600) < 100
+
+
+def test_the_live_log_is_text_that_the_replay_reads(spark, tmp_path, target):
+    written = call(2, "update", cells=[cell("k", "f", "q", "é", 7)])
+    origins = {"sink_connections": [(1, 4, second(0), None, None)], "gateways": [(4, "north", "sink.invalid", 9)]}
+    source = write_source(tmp_path, change_events=[written], **origins)
+    sink.stream_sink_logs(spark, source, target)
+    add_file(source, "change_events", [call(1, "flush"), written, call(3, "close"), call(4, "unheard of")])
+
+    update = "update:=|Key:k|Family:f|Qualifier:q|Value:é|Timestamp:7|"
+    logged = [(1, 0, f"connected to host:port sink.invalid:9flush{update}", 1), (1, 1, "close: ", 0)]
+    assert rows(sink.stream_sink_logs(spark, source, target)) == logged
+    text = "".join(path.read_text("utf-8") for path in Path(target, "live_logs").glob("*.txt"))
+    assert (text.count("connected to"), text.count(update)) == (1, 1)
+    assert rows(spark.read.parquet(f"{target}/rejected_calls"), "change_id", "reason") == [(4, "unknown_op")]
+    for folder in (target, f"{target}/live_logs"):
+        assert rows(replay_sink_logs(spark, folder)) == [(1, 0, 0, "k", "f", "q", "é", 7, "sink.invalid:9")]
+
+
+def test_the_queries_of_a_following_job_run_side_by_side(spark, tmp_path, target):
+    source = write_source(tmp_path, feed_lines=[line(1, 1, "a " * 11)])
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(watch.stream_anomalies, spark, source, target, pace=Pace(batch_interval_ms=100, follow=True))
+        deadline = monotonic() + 120
+        while len(spark.streams.active) < 2 and not run.done() and monotonic() < deadline:
+            sleep(0.05)
+        chain = sorted(spark.streams.active, key=lambda query: query.name)
+        try:
+            add_file(source, "feed_lines", [line(2, 5, None)])
+            for query in chain:
+                query.processAllAvailable()
+        finally:
+            for query in chain:
+                query.stop()
+        assert rows(run.result(), "token", "tick") == [("a", second(5))]
 
 
 def test_a_following_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):

@@ -12,7 +12,7 @@ from changewatch.plans import watch, watch_sql
 from changewatch.session import temporary_settings
 from changewatch.streaming import watch as live_watch
 from changewatch.streaming.runner import Pace
-from tests.support import add_file, assert_matches_sql, line, rows, second, write_source
+from tests.support import add_file, assert_matches_sql, call, cell, line, rows, second, sql_rows, write_source
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 OTHER_WINDOWS = [SlidingWindow(10_000, 5_000, 2_000), SlidingWindow(25_000, 10_000, -1), SlidingWindow(7_000, 7_000)]
@@ -48,6 +48,33 @@ def test_an_occurrence_counts_in_two_windows(spark, tmp_path):
     ]
 
 
+def test_the_spans_of_running_counts_unroll_to_every_tick(spark, awkward_source, awkward_tables):
+    slide = timedelta(seconds=5)
+    unrolled = [
+        (token, first + step * slide, count)
+        for token, first, last, count in rows(watch.running_counts_every_tick(spark, awkward_source))
+        for step in range((last - first) // slide + 1)
+    ]
+    assert sorted(unrolled) == tick_loop(awkward_tables["feed_lines"], SlidingWindow(), 0)
+
+
+def test_an_outlier_is_judged_by_earlier_minutes_even_among_large_numbers(spark, tmp_path):
+    def readings(change_id, qualifier, values):
+        return call(change_id, "update", cells=[None, *(cell("k", "f", qualifier, value, 1) for value in values)])
+
+    large = "999999999999999.00"
+    first_minute = [readings(1, "q", [f"{large}1", f"{large}3"] * 5), readings(2, "flat", ["7", "7.0"] * 5)]
+    second_minute = [readings(61, "q", [f"{large}5", f"{large}9", " 1", "1e9"]), readings(62, "flat", ["8"])]
+    found = rows(watch.value_outliers(spark, write_source(tmp_path, change_events=first_minute * 2 + second_minute)))
+    assert found == [(61, 2, second(61), "k", "f", "q", f"{large}9", 10, pytest.approx(7 / (10 / 9) ** 0.5))]
+
+
+def test_outliers_match_their_sql(spark, sample_source, empty_source):
+    found, expected = rows(watch.value_outliers(spark, sample_source)), sql_rows(watch_sql.VALUE_OUTLIERS, sample_source)
+    assert found == [(*row[:-1], pytest.approx(row[-1])) for row in sorted(expected)] != []
+    assert rows(watch.value_outliers(spark, empty_source)) == []
+
+
 def test_six_occurrences_alert_for_ever_and_five_never(spark, tmp_path):
     source = write_source(tmp_path, feed_lines=[line(1, 1, "six " * 6 + "five " * 5), line(2, 11, None)])
     assert rows(watch.anomalies(spark, source)) == [

@@ -57,9 +57,11 @@ WINDOW_COUNTS = window_counts(LINES)
 
 RUNNING_COUNTS = running_counts(LINES)
 
+RUNNING_COUNTS_EVERY_TICK = counts_at_every_tick(LINES, above=0)
+
 RUNNING_COUNT_SPANS = f"""
 SELECT token, min(tick) AS from_tick, max(tick) AS to_tick, running_count
-FROM ({counts_at_every_tick(LINES, above=0)}) GROUP BY token, running_count
+FROM ({RUNNING_COUNTS_EVERY_TICK}) GROUP BY token, running_count
 """
 
 ANOMALIES = f"SELECT *, {ALERT_MESSAGE} FROM ({counts_at_every_tick(LINES, above=10)})"

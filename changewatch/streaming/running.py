@@ -74,7 +74,7 @@ class RunningCounts:
             self._counts.upsert(revised, batch.commit)
             clock = batch.stored(self._clock).first()
             before_ms = clock.closed_ms if clock else earliest_ms - self._window.slide_ms
-            through_ms = self._closed_tick_ms(panes.where(F.col("last_tick") > at(before_ms)))
+            through_ms = self._closed_tick_ms(panes.where(F.col("first_tick") >= at(max(before_ms, earliest_ms))))
             if through_ms is None:
                 through_ms = self._closed_tick_ms(panes)
             self._clock.write(batch.spark.range(1, numPartitions=1).select(F.lit(through_ms).alias("closed_ms")), batch.commit)

@@ -12,6 +12,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -37,22 +38,29 @@ _PARSING_OF_TYPE = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Return the jobs that a module defines, by name."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_public = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Job]:
-    """Return every job by name."""
+    """Return every job on the change feed by name."""
     jobs = {}
     for package in (plans, streaming, learning):
         for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module_info.name), inspect.isfunction):
-                is_public = function.__module__ == module_info.name and not name.startswith("_")
-                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(module_info.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="changewatch", description="Run a job on a table's change feed.")
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="changewatch", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
@@ -71,9 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run one job. A report, which stores nothing itself, is written to ``<target>/<job>``."""
-    given = vars(build_parser().parse_args(arguments))
+    given = vars(build_parser(jobs).parse_args(arguments))
     job = given["job"]
     options = {option.name: _option_value(option, given) for option in _options(job)}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -97,7 +97,9 @@ def message_pieces(messages: DataFrame) -> DataFrame:
     """
     pieces = messages.withColumn("pieces", wire.line_pieces(F.col("msg")))
     return (
-        pieces.select("conn_id", "seq", F.size("pieces").alias("count"), F.posexplode("pieces").alias("piece_no", "piece"))
+        pieces.select(
+            "conn_id", "seq", F.size("pieces").alias("count"), F.posexplode("pieces").alias("piece_no", "piece")
+        )
         .select("conn_id", "seq", "piece_no", (F.col("piece_no") < F.col("count") - 1).alias("terminated"), "piece")
         .where(F.col("terminated") | (F.col("piece") != ""))
     )

@@ -56,5 +56,8 @@ def index_changes(changes: DataFrame) -> DataFrame:
 
 def _before_and_after(changes: DataFrame) -> DataFrame:
     """Return each old value as ``text`` with the ``sign`` -1, and each new one with 1."""
-    sides = (F.struct(F.lit(sign).alias("sign"), F.col(name).alias("text")) for sign, name in ((-1, "old_value"), (1, "value")))
+    sides = (
+        F.struct(F.lit(sign).alias("sign"), F.col(name).alias("text"))
+        for sign, name in ((-1, "old_value"), (1, "value"))
+    )
     return changes.select(*COLUMN, F.inline(F.array(*sides))).where(F.col("text").isNotNull())

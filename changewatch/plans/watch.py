@@ -41,7 +41,9 @@ def running_counts_every_tick(spark: SparkSession, source: str, *, window: Slidi
     lines = read_table(spark, source, "feed_lines")
     running = counting.running_counts(counting.pane_counts(lines, window), window)
     to_tick = counting.holds_until(window, counting.final_tick(lines, window))
-    return running.withColumn("to_tick", to_tick).select("token", F.col("tick").alias("from_tick"), "to_tick", "running_count")
+    return running.withColumn("to_tick", to_tick).select(
+        "token", F.col("tick").alias("from_tick"), "to_tick", "running_count"
+    )
 
 
 def anomalies(

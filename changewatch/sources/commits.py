@@ -122,7 +122,10 @@ class UpsertTable(CommitTable):
         self._shown_if, self._hidden = shown_if, hidden
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Return the table's rows, optionally as they were before commit ``before``. Filters on the key reach the scan."""
+        """Return the table's rows, optionally as they were before commit ``before``.
+
+        Spark applies a filter on the key in the scan, before it looks for each key's latest row.
+        """
         commits = self.commits(spark, before)
         rows = self._scan(spark, commits)
         if len(commits) > 1:

@@ -12,7 +12,8 @@ logger = logging.getLogger(__name__)
 LIVE_LOGS = "live_logs"
 
 _LIVE_LOG_FIELDS = {"conn_id": "bigint", "seq": "bigint", "piece_no": "int", "terminated": "boolean", "piece": "string"}
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
+# These keep nulls and microseconds, and write instants so that they sort as text.
+LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
 def replace_table(rows: DataFrame, target: str, name: str) -> DataFrame:
@@ -66,7 +67,7 @@ def read_live_log(spark: SparkSession, path: str) -> DataFrame:
 def replace_json_changes(changes: DataFrame, target: str, name: str) -> DataFrame:
     """Write calls as JSON lines, nulls and microseconds included, and return what is read back."""
     path = f"{target}/{name}"
-    changes.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
+    changes.write.mode("overwrite").options(**LOSSLESS_JSON).json(path)
     return read_json_changes(changes.sparkSession, path)
 
 

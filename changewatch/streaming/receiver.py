@@ -27,7 +27,10 @@ LineReport = Callable[[MicroBatch, DataFrame], None]
 _FIRST_LINE = "conn_id BIGINT, ts TIMESTAMP, line STRING, terminated BOOLEAN"
 # What one micro-batch brought of a connection. ``break_seq`` is its last message with a line break, and
 # ``tail_ts`` the earliest time among the messages from that one on.
-_STRETCH = "conn_id BIGINT, first_seq BIGINT, last_seq BIGINT, break_seq BIGINT, first_ts TIMESTAMP, tail_ts TIMESTAMP, last_ts TIMESTAMP"
+_STRETCH = (
+    "conn_id BIGINT, first_seq BIGINT, last_seq BIGINT, break_seq BIGINT, "
+    "first_ts TIMESTAMP, tail_ts TIMESTAMP, last_ts TIMESTAMP"
+)
 _REREAD = "conn_id BIGINT, start_seq BIGINT, first_batch BIGINT, last_batch BIGINT, from_ts TIMESTAMP, to_ts TIMESTAMP"
 _STRETCHES_HELD = 64
 
@@ -51,7 +54,9 @@ class FirstLines:
         """Return the query that keeps ``lines`` current and gives ``report`` the line changes of each batch."""
 
         def store(batch: MicroBatch) -> None:
-            self.lines.upsert(batch.rows.where(~F.col("is_overwritten")), batch.commit, delete_where=F.col("weight") < 0)
+            self.lines.upsert(
+                batch.rows.where(~F.col("is_overwritten")), batch.commit, delete_where=F.col("weight") < 0
+            )
             if report:
                 report(batch, batch.rows.select("ts", "line", "weight"))
 
@@ -78,7 +83,12 @@ def _revise_first_line(held: list[Record], arrived: list[Record]) -> tuple[list[
 def _joined_line(parts: list[Record]) -> Record:
     text = "".join(part["msg"] for part in parts)
     line = text.rstrip("\r\n")
-    return {"conn_id": parts[0]["conn_id"], "ts": max(part["ts"] for part in parts), "line": line, "terminated": line != text}
+    return {
+        "conn_id": parts[0]["conn_id"],
+        "ts": max(part["ts"] for part in parts),
+        "line": line,
+        "terminated": line != text,
+    }
 
 
 class EveryLine:
@@ -99,7 +109,9 @@ class EveryLine:
         rereads = fold_by_key(self._stretches.stream(self._job.spark), ["conn_id"], _plan_reread, _REREAD)
         return [
             self._job.to_batches(self._input.stream(), self._note_stretches),
-            self._job.to_batches(rereads, lambda batch: report(batch, self._reframe(batch)), "line_breaks", stateful=True),
+            self._job.to_batches(
+                rereads, lambda batch: report(batch, self._reframe(batch)), "line_breaks", stateful=True
+            ),
         ]
 
     def _note_stretches(self, batch: MicroBatch) -> None:

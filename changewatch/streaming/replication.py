@@ -35,7 +35,9 @@ def _follow_cells(
 
     def followed(events: DataFrame) -> DataFrame:
         # A delete has null in the names that it does not narrow.
-        concerns = [F.coalesce((F.col("family") == family) & (F.col("qualifier") == name), F.lit(True)) for family, name in only]
+        concerns = [
+            F.coalesce((F.col("family") == family) & (F.col("qualifier") == name), F.lit(True)) for family, name in only
+        ]
         return events.where(reduce(or_, concerns)) if only else events
 
     def thin_out(batch: MicroBatch) -> None:
@@ -49,7 +51,10 @@ def _follow_cells(
     lanes = F.when(F.col("qualifier").isNull(), F.lit(list(range(lanes_per_row)))).otherwise(own_lane)
     laned = queue.stream(job.spark).select(*queue.columns, F.explode(lanes).alias("lane"))
     changes = fold_by_key(laned, ["row_key", "lane"], partial(_apply_events, with_unchanged=bool(only)), _CELL_CHANGE)
-    return [job.to_batches(job.stream("change_events"), thin_out), job.to_batches(changes, report, "cells", stateful=True)]
+    return [
+        job.to_batches(job.stream("change_events"), thin_out),
+        job.to_batches(changes, report, "cells", stateful=True),
+    ]
 
 
 def _apply_events(held: list[Record], arrived: list[Record], with_unchanged: bool) -> tuple[list[Record], list[Record]]:

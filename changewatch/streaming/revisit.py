@@ -29,7 +29,9 @@ class TimeRanges:
 
         Times crowd near the newest, with a few stragglers far behind. Ranges that double in width going back fit both.
         """
-        micros = spans.select(F.unix_micros(start).alias("start"), F.unix_micros(start if end is None else end).alias("end"))
+        micros = spans.select(
+            F.unix_micros(start).alias("start"), F.unix_micros(start if end is None else end).alias("end")
+        )
         extent = [F.min("start").alias("start"), F.max("end").alias("end")]
         seconds = micros.groupBy(F.floor(F.col("start") / 1_000_000)).agg(*extent)
         octaves = seconds.withColumn("octave", F.floor(F.log2(seconds.agg(F.max("start")).scalar() - F.col("start"))))

@@ -77,7 +77,9 @@ class RunningCounts:
             through_ms = self._closed_tick_ms(panes.where(F.col("first_tick") >= at(max(before_ms, earliest_ms))))
             if through_ms is None:
                 through_ms = self._closed_tick_ms(panes)
-            self._clock.write(batch.spark.range(1, numPartitions=1).select(F.lit(through_ms).alias("closed_ms")), batch.commit)
+            self._clock.write(
+                batch.spark.range(1, numPartitions=1).select(F.lit(through_ms).alias("closed_ms")), batch.commit
+            )
 
             tick, after_ms = F.col("tick"), min(before_ms, through_ms)
             corrected = batch.written(self._counts).where(tick <= at(after_ms))
@@ -90,13 +92,15 @@ class RunningCounts:
         """Give ``process`` the revised running counts, all panes so far, and the earliest tick that has changed."""
 
         def revise(batch: MicroBatch) -> None:
-            first, last, earliest_ms = batch.rows.agg(F.min(BATCH), F.max(BATCH), F.unix_millis(F.min("first_tick"))).first()
+            extent = batch.rows.agg(F.min(BATCH), F.max(BATCH), F.unix_millis(F.min("first_tick")))
+            first, last, earliest_ms = extent.first()
             if first is not None:
                 totals = batch.rows.where(F.col("token").isNotNull()).select("token", "total")
                 stored = self._panes.read(batch.spark, before=first)
                 added = self._panes.written_since(batch.spark, first, before=last + 1)
                 recent = stored.where(F.col("last_tick") >= at(earliest_ms))
-                process(batch, counting.revised_counts(recent, added, totals, self._window), stored.union(added), earliest_ms)
+                revised = counting.revised_counts(recent, added, totals, self._window)
+                process(batch, revised, stored.union(added), earliest_ms)
 
         panes = self._panes.stream(self._job.spark)
         gain = F.col("cnt") * counting.times_counted(self._window)
@@ -108,7 +112,9 @@ class RunningCounts:
         )
         # The few counts of lines come along to tell which commits and ticks the changed totals stem from.
         origins = panes.where(F.col("token").isNull()).select(BATCH, "first_tick")
-        return self._job.to_batches(totals.unionByName(origins, allowMissingColumns=True), revise, "totals", stateful=True)
+        return self._job.to_batches(
+            totals.unionByName(origins, allowMissingColumns=True), revise, "totals", stateful=True
+        )
 
     def _closed_tick_ms(self, panes: DataFrame) -> int | None:
         """Return the latest tick at or before a line that ``panes`` count."""
@@ -118,5 +124,11 @@ class RunningCounts:
     def _in_one_pane_through(self, occurrences: DataFrame, tick_ms: int) -> DataFrame:
         """Move the occurrences whose windows have all ended by a tick to that tick alone, with their whole weight."""
         is_over = F.col("last_tick") <= at(tick_ms)
-        moved = {"first_tick": at(tick_ms), "last_tick": at(tick_ms), "weight": F.col("weight") * counting.times_counted(self._window)}
-        return occurrences.withColumns({name: F.when(is_over, value).otherwise(F.col(name)) for name, value in moved.items()})
+        moved = {
+            "first_tick": at(tick_ms),
+            "last_tick": at(tick_ms),
+            "weight": F.col("weight") * counting.times_counted(self._window),
+        }
+        return occurrences.withColumns(
+            {name: F.when(is_over, value).otherwise(F.col(name)) for name, value in moved.items()}
+        )

@@ -48,7 +48,9 @@ class MessageLog:
 
     def sending_to(self, receive: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """Return the query that logs each micro-batch and gives ``receive`` its wire messages and commit number."""
-        return self.on_batch(lambda batch: receive(encoding.as_wire_messages(batch.written(self.messages)), batch.commit))
+        return self.on_batch(
+            lambda batch: receive(encoding.as_wire_messages(batch.written(self.messages)), batch.commit)
+        )
 
 
 class FanOut:
@@ -133,7 +135,9 @@ def stream_dedup_changes(
     return calls.select("change_id", "conn_id", "call_no", "ts", "op", "row_key", cell_count)
 
 
-def stream_sink_logs(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_sink_logs(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each connection's text log live in ``live_logs``, banner first, and return its lines as read back.
 
     The files are only ever added to. Each of their lines holds one piece of a message with its connection and place,
@@ -154,4 +158,5 @@ def stream_sink_logs(spark: SparkSession, source: str, target: str | None = None
     )
     update = parsing.update_of(F.col("line"))
     cells = F.when(parsing.is_sound(update), F.size(parsing.cell_texts(update))).otherwise(0)
-    return framing.join_pieces(read_live_log(spark, job.path(LIVE_LOGS))).withColumn("replayed_cells", cells.cast("bigint"))
+    lines = framing.join_pieces(read_live_log(spark, job.path(LIVE_LOGS)))
+    return lines.withColumn("replayed_cells", cells.cast("bigint"))

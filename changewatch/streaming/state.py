@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
 from changewatch.sources.commits import AppendTable, SnapshotTable, UpsertTable
+from changewatch.sources.outputs import LOSSLESS_JSON
 
 # Tables are filled under this number before the stream starts; micro-batches count on from it.
 INITIAL_COMMIT = 0
@@ -18,9 +19,6 @@ INITIAL_COMMIT = 0
 Record = dict[str, str | int | bool | None]
 Fold = Callable[[list[Record], list[Record]], tuple[list[Record], list[Record]]]
 
-# Written like this, instants keep their microseconds and sort as text.
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
-
 
 class MicroBatch:
     """The ``rows`` of one micro-batch and the ``commit`` number under which it writes."""
@@ -65,9 +63,9 @@ def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold, output_schema:
             yield pd.DataFrame({"records": [json.dumps(emitted)]})
 
     folded = (
-        rows.select(*keys, F.to_json(F.struct("*"), _JSON_OPTIONS).alias("record"))
+        rows.select(*keys, F.to_json(F.struct("*"), LOSSLESS_JSON).alias("record"))
         .groupBy(*keys)
         .applyInPandasWithState(update, "records STRING", "records STRING", "update", GroupStateTimeout.NoTimeout)
     )
     records = ArrayType(StructType.fromDDL(output_schema))
-    return folded.select(F.inline(F.from_json("records", records, {**_JSON_OPTIONS, "mode": "FAILFAST"})))
+    return folded.select(F.inline(F.from_json("records", records, {**LOSSLESS_JSON, "mode": "FAILFAST"})))

@@ -29,7 +29,9 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _ARRIVAL_ORDER = ["ts", "conn_id", "file"]
 
 
-def stream_text_lines(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_text_lines(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Store every line of the text files in the folder ``source`` under an id of its own, and tail them.
 
     Files may have any name and size. They are cut at LF, CR or CRLF and land in ``feed_lines.parquet``, so ``target``
@@ -50,7 +52,9 @@ def stream_text_lines(spark: SparkSession, source: str, target: str | None = Non
     def receive(batch: MicroBatch) -> None:
         # Spark has listed these paths itself, so fetching them adds nothing to what a micro-batch holds.
         text, unreadable = _read_readable(batch.spark, [row.path for row in batch.rows.collect()])
-        faults = batch.spark.createDataFrame([(path, "unreadable") for path in unreadable], "file STRING, reason STRING")
+        faults = batch.spark.createDataFrame(
+            [(path, "unreadable") for path in unreadable], "file STRING, reason STRING"
+        )
         if text is not None:
             (next_id,) = batch.stored(files).agg(F.max(F.col("first_line_id") + F.col("line_count"))).first()
             splits = batch.cache(_numbered_splits(text, next_id or 0))
@@ -65,14 +69,16 @@ def stream_text_lines(spark: SparkSession, source: str, target: str | None = Non
 
     # With a first partition in place, a job that follows the table can start before any line has come.
     lines.append(lines.read(spark, before=INITIAL_COMMIT), INITIAL_COMMIT)
-    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**ANY_FILE_AGE, **pace.source_options())
-    job.process(listing.load(source).select("path"), receive)
+    listing = spark.readStream.load(source, "binaryFile", _FILE_LISTING, **ANY_FILE_AGE, **pace.source_options())
+    job.process(listing.select("path"), receive)
     marks = shown.read(spark).select("line_id", F.lit(True).alias("shown"))
     marked = paging.with_batch_end(lines.read(spark), pace.batch_interval_ms).join(marks, "line_id", "left")
     return marked.select("conn_id", "line_no", "line", "line_id", "batch_end", "shown").fillna(False, ["shown"])
 
 
-def capture_socket_text(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def capture_socket_text(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Land raw socket text as ``wire_messages``, so that ``target`` can be the source of other jobs.
 
     The files in ``source`` are named ``<conn_id>-<seq>.txt``, and each is one message: any stretch of its connection's
@@ -83,7 +89,9 @@ def capture_socket_text(spark: SparkSession, source: str, target: str | None = N
     name = F.col("_metadata.file_name")
     is_numbered, numbers = name.rlike(r"\A[0-9]{1,18}-[0-9]{1,18}\.txt\z"), F.split(name, "[-.]")
     described = files.select("value", "_metadata.*", is_numbered.alias("is_numbered"), numbers.alias("numbers"))
-    misnamed = described.where(~F.col("is_numbered")).select(F.col("file_path").alias("file"), F.lit("misnamed").alias("reason"))
+    misnamed = described.where(~F.col("is_numbered")).select(
+        F.col("file_path").alias("file"), F.lit("misnamed").alias("reason")
+    )
     messages = described.where("is_numbered").select(
         F.col("numbers")[0].cast("bigint").alias("conn_id"),
         F.col("numbers")[1].cast("bigint").alias("seq"),
@@ -104,8 +112,8 @@ def _read_readable(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame
             raise
     if len(paths) == 1:
         return None, list(paths)
-    middle = len(paths) // 2
-    (first, first_faults), (second, second_faults) = _read_readable(spark, paths[:middle]), _read_readable(spark, paths[middle:])
+    first, first_faults = _read_readable(spark, paths[: len(paths) // 2])
+    second, second_faults = _read_readable(spark, paths[len(paths) // 2 :])
     return first.union(second) if first and second else first or second, first_faults + second_faults
 
 
@@ -133,7 +141,9 @@ def _numbered_splits(text: DataFrame, next_id: int) -> DataFrame:
         F.min("serial").alias("first_serial"), F.count("*").alias("line_count"), F.bool_and("is_utf8").alias("is_utf8")
     )
     in_file, in_batch = Window.partitionBy("file").orderBy("split"), Window.orderBy(*_ARRIVAL_ORDER, "split")
-    first_line_no, first_line_id = (F.sum("line_count").over(order) - F.col("line_count") for order in (in_file, in_batch))
+    first_line_no, first_line_id = (
+        F.sum("line_count").over(order) - F.col("line_count") for order in (in_file, in_batch)
+    )
     return splits.withColumns({"first_line_no": first_line_no, "first_line_id": first_line_id + next_id})
 
 

@@ -133,7 +133,9 @@ def backfill_then_stream(
 
     history.note(history.present(spark).where(is_early), INITIAL_COMMIT)
     counts.add(history.noted(spark).where(is_early), INITIAL_COMMIT)
-    job.run_chain(job.to_batches(history.stream().select("ts", "line", "file"), count_the_rest), counts.on_closing(report))
+    job.run_chain(
+        job.to_batches(history.stream().select("ts", "line", "file"), count_the_rest), counts.on_closing(report)
+    )
     return table.read(spark)
 
 
@@ -233,7 +235,9 @@ def stream_expiring_anomalies(
         alerted = batch.stored(table).where(run_end >= at(reach_ms)).join(stragglers, "token", "left_semi")
         earliest = F.least(F.unix_millis(F.min("run_start")), F.lit(reach_ms - max(threshold, 0) * quiet_ms))
         lines = consumed.before(batch).where(F.col("ts") >= at(alerted.agg(earliest).first()[0] - window.window_ms))
-        recounted = runs.merge_runs(held.limit(0), counts_of(lines).join(stragglers, "token", "left_semi"), quiet_ms, threshold)
+        recounted = runs.merge_runs(
+            held.limit(0), counts_of(lines).join(stragglers, "token", "left_semi"), quiet_ms, threshold
+        )
         return materialize(recounted.where((run_end >= at(reach_ms)) & (run_end < at(held_ms))), "released-runs")
 
     def report(batch: MicroBatch) -> None:

@@ -58,7 +58,9 @@ def test_heavy_tokens_keep_their_bounds_across_batches_and_a_crash(spark, sample
         assert total_tokens == total
         assert exact[token] >= total / (2 * one_in)
         assert 0 <= exact[token] - estimate <= total / (4 * one_in)
-    assert max(rows(spark.read.parquet(f"{target}/summary/versions").select(F.size("counters")))) <= (4 * one_in,) < (len(exact),)
+    assert max(
+        rows(spark.read.parquet(f"{target}/summary/versions").select(F.size("counters")))
+    ) <= (4 * one_in,) < (len(exact),)
 
 
 def test_heavy_tokens_of_an_empty_feed(spark, empty_source):

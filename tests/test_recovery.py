@@ -49,7 +49,9 @@ def test_salvage_says_what_is_left_of_a_cut_off_cell(spark, tmp_path):
 
 def test_salvage_keeps_a_marker_word_inside_a_cut_off_value(spark, tmp_path):
     cut_off = "update:=|Key:k|Family:f|Qualifier:b|Value:cache flush took 5 ms on no"
-    found = salvaged(spark, write_source(tmp_path, feed_lines=[line(1, 0, cut_off), line(2, 0, cut_off + "flushclose: ")]))
+    found = salvaged(
+        spark, write_source(tmp_path, feed_lines=[line(1, 0, cut_off), line(2, 0, cut_off + "flushclose: ")])
+    )
     assert found == [("k", "f", "b", "cache flush took 5 ms on no", None, "partial_value")] * 2
 
 

@@ -51,7 +51,9 @@ def test_a_later_feed_is_merged_into_the_stored_replica(spark, awkward_tables, a
 def test_the_parts_of_a_feed_may_be_merged_in_any_order(spark, awkward_tables, awkward_source, tmp_path, target):
     for part in (2, 0, 1):
         changes = [row for row in awkward_tables["change_events"] if row[0] % 3 == part]
-        source = write_source(tmp_path / str(part), change_events=changes, replica_cells=awkward_tables["replica_cells"])
+        source = write_source(
+            tmp_path / str(part), change_events=changes, replica_cells=awkward_tables["replica_cells"]
+        )
         merged = replication.apply_changes(spark, source, target)
     assert rows(merged) == rows(replication.apply_changes(spark, awkward_source))
 
@@ -87,7 +89,9 @@ def test_late_calls_take_their_place_in_the_live_replica(spark, tmp_path, target
 
 
 def test_the_live_replica_is_the_same_with_rows_split_into_lanes(spark, awkward_source):
-    assert_matches_sql(stream_apply_changes(spark, awkward_source, lanes_per_row=3), replication_sql.LIVE_REPLICA, awkward_source)
+    assert_matches_sql(
+        stream_apply_changes(spark, awkward_source, lanes_per_row=3), replication_sql.LIVE_REPLICA, awkward_source
+    )
 
 
 def test_a_row_takes_its_amount_along_to_its_new_group(spark, tmp_path, target):

@@ -151,10 +151,14 @@ def test_a_late_line_revives_released_runs_that_had_not_alerted(spark, tmp_path,
     source = write_source(tmp_path, feed_lines=[*early, line(9, 5000, "b")])
     assert rows(watch.stream_expiring_anomalies(spark, source, target)) == []
     add_file(source, "feed_lines", [line(5, 300, "a")])
-    assert rows(watch.stream_expiring_anomalies(spark, source, target)) == [("a", second(5), second(310), second(305), 12)]
+    assert rows(watch.stream_expiring_anomalies(spark, source, target)) == [
+        ("a", second(5), second(310), second(305), 12)
+    ]
 
 
-@pytest.mark.parametrize("job", [watch.stream_expiring_anomalies, counts.stream_event_time_counts, monitors.stream_hot_rows])
+@pytest.mark.parametrize(
+    "job", [watch.stream_expiring_anomalies, counts.stream_event_time_counts, monitors.stream_hot_rows]
+)
 def test_state_stays_level_as_the_feed_gets_longer(spark, tmp_path, job):
     def state_rows(seconds):
         moments = range(0, seconds, 10)

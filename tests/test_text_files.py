@@ -23,7 +23,10 @@ def drop(folder, name, data, at_second=0):
 
 
 def faults(spark, target):
-    return [(file.rpartition("/")[2], reason) for file, reason in rows(spark.read.parquet(f"{target}/faulty_files"), "file", "reason")]
+    return [
+        (file.rpartition("/")[2], reason)
+        for file, reason in rows(spark.read.parquet(f"{target}/faulty_files"), "file", "reason")
+    ]
 
 
 def test_files_of_any_name_and_age_get_ids_of_their_own_and_feed_the_watch(spark, folder, tmp_path, target):

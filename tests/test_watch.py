@@ -70,7 +70,9 @@ def test_an_outlier_is_judged_by_earlier_minutes_even_among_large_numbers(spark,
 
 
 def test_outliers_match_their_sql(spark, sample_source, empty_source):
-    found, expected = rows(watch.value_outliers(spark, sample_source)), sql_rows(watch_sql.VALUE_OUTLIERS, sample_source)
+    found, expected = rows(watch.value_outliers(spark, sample_source)), sql_rows(
+        watch_sql.VALUE_OUTLIERS, sample_source
+    )
     assert found == [(*row[:-1], pytest.approx(row[-1])) for row in sorted(expected)] != []
     assert rows(watch.value_outliers(spark, empty_source)) == []
 

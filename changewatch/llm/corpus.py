@@ -1,5 +1,6 @@
 """The corpus tables, and the DataFrame helpers that several operators share."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows of an id and a number or two; a million of them take a few tens of megabytes on an executor.
 MAX_BROADCAST_IDS = 1_000_000
 
+NARROW_ROWS_PER_TASK = 1_000_000
+
 _FOLDS = 5
 _DRAW_BITS = 52
 
@@ -46,6 +49,14 @@ def join_by_id(docs: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
 
 
+def materialize_narrow(rows: DataFrame, label: str, row_bound: int) -> DataFrame:
+    """Materialise at most ``row_bound`` short rows with as many tasks and files as they need.
+
+    A session's number of shuffle partitions is chosen for the texts, and is far too high for their ids and hashes.
+    """
+    return materialize(rows.coalesce(max(1, math.ceil(row_bound / NARROW_ROWS_PER_TASK))), label)
+
+
 def sample_texts(examples: DataFrame, max_bytes: int) -> DataFrame:
     """Return about ``max_bytes`` of whole texts for each label of ``(text, label)``, or all if there are fewer.
 

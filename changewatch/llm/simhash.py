@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from changewatch.llm.corpus import join_by_id
+from changewatch.llm.corpus import NARROW_ROWS_PER_TASK, join_by_id, materialize_narrow
 from changewatch.llm.hamming import BinaryTrie, as_stars
 from changewatch.llm.textarrays import offsets_of, spread_ranges, text_function
 from changewatch.operators.graphs import least_connected
@@ -27,7 +27,7 @@ from changewatch.sources.folders import materialize
 _HASH_SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 _BITS_PER_LEVEL = 4
-_LINKS_PER_TASK = 1_000_000
+_SUBTRIE_LEAVES_PER_TASK = 1 << 15
 _LINK_TYPE = "one bigint, other bigint"
 
 
@@ -50,9 +50,11 @@ def near_duplicate_components(
 
     hashed = docs.select(F.col("doc_id").cast("bigint"), text_function(simhash, "bigint")("text").alias("fingerprint"))
     hashed = materialize(hashed, "fingerprints")
-    classes = materialize(hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
+    row_count, root = hashed.count(), dict.fromkeys(["prefix", "mask"], F.lit(0).cast("bigint"))
+    classes = hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    classes = materialize_narrow(classes.withColumns(root), "classes", row_count)
 
-    components = _components(_links(classes, max_distance, max_subtrie_leaves))
+    components = _components(_links(classes, row_count, max_distance, max_subtrie_leaves))
     labelled = classes.join(components, "node", "left")
     labelled = labelled.select("fingerprint", F.coalesce("least", "node").alias("component_id"))
     return lookup(hashed, labelled, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
@@ -99,7 +101,7 @@ def _shingles(texts: pa.Array, shingle_words: int) -> tuple[pa.Array, np.ndarray
     return pc.binary_join_element_wise(*columns, " ", null_handling="skip"), text_of
 
 
-def _links(classes: DataFrame, max_distance: int, max_leaves: int) -> DataFrame:
+def _links(classes: DataFrame, row_bound: int, max_distance: int, max_leaves: int) -> DataFrame:
     """Return pairs of class nodes that connect exactly the classes which close fingerprints connect."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,34 +115,43 @@ def _links(classes: DataFrame, max_distance: int, max_leaves: int) -> DataFrame:
                 pairs = BinaryTrie.over(numbers[order]).close_pairs(*((0, 0) if is_self_join else (1, 2)), max_distance)
                 yield _link_batch(as_stars(leaves.field("node").to_numpy()[order][pairs]))
 
-    members, pairs = _walk_top_of_trie(classes, max_distance, max_leaves)
+    members, pairs = _walk_top_of_trie(classes, row_bound, max_distance, max_leaves)
     subtries = members.groupBy("prefix").agg(F.collect_list(F.struct("fingerprint", "node")))
     with_left = pairs.join(subtries.toDF("left", "left_leaves"), "left")
-    with_left = with_left.select("right", F.when(F.col("left") != F.col("right"), F.col("left_leaves")).alias("left_leaves"))
-    return with_left.join(subtries.toDF("right", "right_leaves"), "right").mapInArrow(walk, _LINK_TYPE)
+    with_left = with_left.select(
+        "right", F.when(F.col("left") != F.col("right"), F.col("left_leaves")).alias("left_leaves")
+    )
+    with_both = with_left.join(subtries.toDF("right", "right_leaves"), "right")
+    return with_both.coalesce(1 + row_bound // _SUBTRIE_LEAVES_PER_TASK).mapInArrow(walk, _LINK_TYPE)
 
 
-def _walk_top_of_trie(classes: DataFrame, max_distance: int, max_leaves: int) -> tuple[DataFrame, DataFrame]:
-    """Return the classes with the ``prefix`` of their subtrie, and the pairs of prefixes that may hold links.
+def _walk_top_of_trie(
+    members: DataFrame, row_bound: int, max_distance: int, max_leaves: int
+) -> tuple[DataFrame, DataFrame]:
+    """Move the classes from the root to the ``prefix`` of their subtrie; return them and the pairs of prefixes that may hold links.
 
     Each pass opens the nodes with over ``max_leaves`` classes by a few more bits. Any other node is its own child.
     """
-    members = classes.withColumns({"prefix": F.lit(0).cast("bigint"), "mask": F.lit(0).cast("bigint")})
-    nodes = members.groupBy("prefix").count()
+    nodes = members.sparkSession.range(1, numPartitions=1).select(
+        F.col("id").alias("prefix"), F.lit(row_bound).alias("count")
+    )
     pairs = nodes.select(F.col("prefix").alias("left"), F.col("prefix").alias("right"))
     for depth in range(_BITS_PER_LEVEL, 64 + 1, _BITS_PER_LEVEL):
-        crowded = nodes.where(F.col("count") > max_leaves).select("prefix", F.lit(-1 << 64 - depth).alias("longer_mask"))
+        crowded = nodes.where(F.col("count") > max_leaves).select(
+            "prefix", F.lit(-1 << 64 - depth).alias("longer_mask")
+        )
         if crowded.isEmpty():
             break
         mask = F.coalesce("longer_mask", "mask")
         members = lookup(members, crowded, ["prefix"]).select(
-            *classes.columns,
+            "fingerprint",
+            "node",
             F.col("prefix").alias("parent"),
             F.col("fingerprint").bitwiseAND(mask).alias("prefix"),
             mask.alias("mask"),
         )
-        members = materialize(members, "trie-members")
-        nodes = materialize(members.groupBy("parent", "prefix", "mask").count(), "trie-nodes")
+        members = materialize_narrow(members, "trie-members", row_bound)
+        nodes = materialize_narrow(members.groupBy("parent", "prefix", "mask").count(), "trie-nodes", row_bound)
 
         for side in ("left", "right"):
             children = nodes.select("parent", F.col("prefix").alias(side), F.col("mask").alias(f"{side}_mask"))
@@ -160,9 +171,9 @@ def _components(links: DataFrame) -> DataFrame:
         return pa.table(_link_batch(as_stars(np.stack([block["one"].to_numpy(), block["other"].to_numpy()]))))
 
     links = materialize(links, "links")
-    blocks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
+    blocks = max(1, math.ceil(links.count() / NARROW_ROWS_PER_TASK))
     contracted = links.groupBy(F.pmod(F.xxhash64("one"), blocks)).applyInArrow(contract, _LINK_TYPE)
-    return least_connected(materialize(contracted, "contracted-links"))
+    return least_connected(materialize(contracted.coalesce(blocks), "contracted-links"))
 
 
 def _link_batch(links: np.ndarray) -> pa.RecordBatch:

@@ -5,7 +5,6 @@ A word that any language knows is scored by its log frequency in each. Any other
 frequency of its known n-grams, of the greatest length at which it has any. A text's score is the mean over its words.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,22 +16,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.corpus import sample_texts
-from changewatch.llm.textarrays import WordBag, in_chunks, text_function
+from changewatch.llm.textarrays import WordBag, in_chunks, offsets_of, spread_ranges, text_function
 from changewatch.llm.training import softmax
+from changewatch.sources.folders import materialize
 
 UNDETERMINED = "und"
 
 _LETTERS_AND_MARKS = "LM"
 _WHOLE_WORD = 0
 _BACKOFF_LEVELS = (_WHOLE_WORD, 5, 4, 3, 2, 1)
+_PROFILE_TYPE = "level bigint, feature bigint, frequency double, language string"
+
+
+@dataclass(frozen=True)
+class FeatureTable:
+    """The features of one backoff level, each with just the languages that have it.
+
+    The entries of ``features[i]`` lie between ``offsets[i]`` and ``offsets[i + 1]``. An entry is a language's number
+    and its ``gain``: by how much the feature's log frequency there is above that of an unseen feature.
+    """
+
+    features: pd.Index
+    offsets: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pd.DataFrame, unseen_frequency: float) -> "FeatureTable":
+        entries = entries.sort_values("feature")
+        features, counts = np.unique(entries["feature"], return_counts=True)
+        gain = np.float32(np.log(entries["frequency"].to_numpy() / unseen_frequency))
+        return cls(pd.Index(features), offsets_of(counts), entries["language"].cat.codes.to_numpy(), gain)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each backoff level, a table of log frequencies with a row per feature hash and a column per language."""
+    """The names of the languages, and a table for each backoff level at which any of them has features."""
 
     languages: Sequence[str]
-    log_frequencies: Mapping[int, pd.DataFrame]
+    tables: Mapping[int, FeatureTable]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Return the likeliest language of each text and its share of the softmax over the languages' scores."""
@@ -46,43 +68,46 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     def _word_scores(self, words: WordBag) -> np.ndarray:
-        scores = np.zeros((len(words.hashes), len(self.languages)))
+        scores = np.zeros((len(self.languages), len(words.hashes)), np.float32)
         unscored = np.arange(len(words.hashes))
-        for level in filter(self.log_frequencies.__contains__, _BACKOFF_LEVELS):
-            table = self.log_frequencies[level]
+        for level in (level for level in _BACKOFF_LEVELS if level in self.tables):
+            table = self.tables[level]
             features, owner = _features(words, level, unscored)
-            rows = table.index.get_indexer(features)
-            scored, first, known = np.unique(owner[rows >= 0], return_index=True, return_counts=True)
-            scores[unscored[scored]] = np.add.reduceat(table.to_numpy()[rows[rows >= 0]], first) / known[:, None]
-            unscored = np.delete(unscored, scored)
-        return scores
+            rows = table.features.get_indexer(features)
+            rows, owner = rows[rows >= 0], owner[rows >= 0]
+            known = np.bincount(owner, minlength=len(unscored))
+
+            entries, match = spread_ranges(table.offsets[rows], table.offsets[rows + 1] - table.offsets[rows])
+            cells = np.ravel_multi_index((table.language[entries], unscored[owner[match]]), scores.shape)
+            np.add.at(scores.reshape(-1), cells, table.gain[entries] / np.float32(known)[owner[match]])
+            unscored = unscored[known == 0]
+        return scores.T
 
 
-def fit_language_model(docs: DataFrame, max_sample_bytes: int = 4 << 20, min_frequency: float = 2e-6) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, max_sample_bytes: int = 4 << 20, min_frequency: float = 2e-6, max_entries: int = 20_000_000
+) -> LanguageModel:
     """Learn every language that ``lang`` names, from about ``max_sample_bytes`` of whole texts for each.
 
-    Features rarer than ``min_frequency`` count as unseen, which bounds the model at its inverse per language
-    and level. Rows with a null text or language teach nothing, and copies of a text count once.
+    Features rarer than ``min_frequency`` count as unseen, which leaves a language some 100,000 entries. Every task
+    gets the model, so one with over ``max_entries`` is refused. Rows with a null text or language teach nothing, and
+    copies of a text count once.
     """
 
     def profile(texts: pa.Table) -> pa.Table:
         frequencies = _feature_frequencies(texts["text"].combine_chunks())
-        common = frequencies[frequencies["frequency"] >= min_frequency]
-        return pa.Table.from_pandas(common, preserve_index=False).append_column(
-            "language", pa.repeat(texts["label"][0], len(common))
-        )
+        common = pa.Table.from_pandas(frequencies[frequencies["frequency"] >= min_frequency], preserve_index=False)
+        return common.append_column("language", pa.repeat(texts["label"][0], len(common)))
 
     sample = sample_texts(docs.select("text", F.col("lang").alias("label")), max_sample_bytes)
-    profiles = sample.groupBy("label").applyInArrow(profile, "level long, feature long, frequency double, language string")
-    known = profiles.toArrow().to_pandas()
-    languages = sorted(known["language"].unique())
-    unseen = math.log(min_frequency / 10)
-
-    def table(entries: pd.DataFrame) -> pd.DataFrame:
-        frequencies = entries.pivot(index="feature", columns="language", values="frequency").reindex(columns=languages)
-        return np.log(frequencies).fillna(unseen).astype(np.float32)
-
-    return LanguageModel(languages, {level: table(entries) for level, entries in known.groupby("level")})
+    profiles = materialize(sample.groupBy("label").applyInArrow(profile, _PROFILE_TYPE), "language-profiles")
+    if (entry_count := profiles.count()) > max_entries:
+        raise ValueError(f"the model would have {entry_count} entries; raise min_frequency or max_entries")
+    entries = profiles.toArrow().to_pandas(strings_to_categorical=True)
+    languages = sorted(entries["language"].cat.categories)
+    entries["language"] = entries["language"].cat.set_categories(languages)
+    tables = {level: FeatureTable.of(own, min_frequency / 10) for level, own in entries.groupby("level")}
+    return LanguageModel(languages, tables)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

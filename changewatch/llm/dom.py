@@ -13,10 +13,12 @@ from html import unescape
 
 # Elements that make up running text, and those that only hold or arrange other blocks.
 PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre "
+    "table tbody td tfoot th thead tr ul".split()
 )
 _CONTAINER_TAGS = frozenset(
-    "address article aside center details dialog div fieldset footer form header hgroup main menu nav section summary".split()
+    "address article aside center details dialog div fieldset footer form header hgroup "
+    "main menu nav section summary".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text no reader takes for part of the page.
@@ -126,8 +128,8 @@ def align(layout: Layout, seed: Layout) -> dict[int, int]:
             row = above[:1]
             for column, seed_child in enumerate(seed_children[other]):
                 (score, pairs), (earlier_score, earlier_pairs) = match(child, seed_child), above[column]
-                skipped = max(above[column + 1], row[column], key=lambda matching: matching[0])
-                row.append((earlier_score + score, earlier_pairs + pairs) if earlier_score + score > skipped[0] else skipped)
+                paired = (earlier_score + score, earlier_pairs + pairs)
+                row.append(max(above[column + 1], row[column], paired, key=lambda matching: matching[0]))
             above = row
         return above[-1]
 

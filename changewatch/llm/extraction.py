@@ -41,7 +41,9 @@ def induce_wrappers(pages: DataFrame, min_constant_share: float = 0.02) -> DataF
 
     commonest = F.max(F.struct("count", F.length("layout"), "layout"))["layout"]
     layouts = outlines.groupBy("host", "layout").count()
-    seeds = materialize(layouts.groupBy("host").agg(commonest.alias("seed"), F.sum("count").alias("host_pages")), "seeds")
+    seeds = materialize(
+        layouts.groupBy("host").agg(commonest.alias("seed"), F.sum("count").alias("host_pages")), "seeds"
+    )
 
     aligned = lookup(outlines, seeds, ["host"], "inner").withColumn(
         "seed_slots", F.arrow_udf(_seed_slots, "array<int>")("layout", "seed")
@@ -76,7 +78,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     with a null or unknown host is judged by its own markup and text. Repeated rows each get their text.
     """
     hosted = pages.select(F.struct(pages.drop("text")["*"]).alias("row"), _host().alias("host"))
-    wrapped = lookup(hosted.withColumn("html", F.col("row.html")), wrappers, ["host"], "left", HotKeys.find(hosted, ["host"]))
+    wrapped = lookup(
+        hosted.withColumn("html", F.col("row.html")), wrappers, ["host"], "left", HotKeys.find(hosted, ["host"])
+    )
     return wrapped.select("row.*", F.arrow_udf(_articles, "string")("html", "seed", "profiles").alias("text"))
 
 

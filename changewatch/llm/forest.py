@@ -33,7 +33,9 @@ class Forest:
         generator, width = np.random.default_rng(_SEED), sample.shape[1] + 1
         # Directions at right angles to each other make the trees err independently.
         bases = [np.linalg.qr(generator.normal(size=(width, width)))[0] for _ in range(trees * depth // width + 1)]
-        forest = cls(np.vstack(bases)[: trees * depth].reshape(trees, depth, width), np.zeros((trees, 1 << depth)), radius)
+        forest = cls(
+            np.vstack(bases)[: trees * depth].reshape(trees, depth, width), np.zeros((trees, 1 << depth)), radius
+        )
 
         lifted = forest._lift(sample[: len(sample) >> depth << depth])
         for directions, splits in zip(forest.directions, forest.splits, strict=True):

@@ -30,7 +30,8 @@ class BinaryTrie(NamedTuple):
             forks = open_bits > 0
             levels.append((first, numbers[first], ~open_bits, np.where(forks, nodes + 2 * (np.cumsum(forks) - 1), -1)))
             middle = np.searchsorted(numbers, (numbers[first] | open_bits >> np.uint64(1))[forks], side="right")
-            first, stop = np.column_stack([first[forks], middle]).ravel(), np.column_stack([middle, stop[forks]]).ravel()
+            first = np.column_stack([first[forks], middle]).ravel()
+            stop = np.column_stack([middle, stop[forks]]).ravel()
         return cls(*map(np.concatenate, zip(*levels, strict=True)))
 
     def close_pairs(self, one: int, other: int, max_distance: int) -> np.ndarray:

@@ -43,7 +43,9 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     """List the secrets of every document by place, never by value, with counts and a digest of the base matches."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -75,7 +77,10 @@ def shard_placement(spark: SparkSession, source: str) -> DataFrame:
     """Place every document on one of forty shards by its id, and say where a forty-first would put it."""
     data = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_corpus_table(spark, source, "documents").select(
-        "doc_id", (F.length(data).cast("bigint") + 16).alias("size"), F.crc32(data).alias("text_crc32"), F.lit("key").alias("law")
+        "doc_id",
+        (F.length(data).cast("bigint") + 16).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("key").alias("law"),
     )
     grown = sharding.with_added_shard(SHARD_LAYOUT, SHARD_LAYOUT[-1].region, SHARD_LAYOUT[-1].rack)
     return sharding.assign_shards(docs, SHARD_LAYOUT).withColumn("grown_shard", sharding.shard_of("doc_id", grown))

@@ -47,7 +47,12 @@ class PieceVocabulary:
         """
         processor = SentencePieceProcessor(model_proto=model)
         ids = list(range(processor.get_piece_size()))
-        special = [processor.is_control(ids), processor.is_unknown(ids), processor.is_unused(ids), processor.is_byte(ids)]
+        special = [
+            processor.is_control(ids),
+            processor.is_unknown(ids),
+            processor.is_unused(ids),
+            processor.is_byte(ids),
+        ]
         ordinary, byte_ids = np.flatnonzero(~np.any(special, axis=0)), np.flatnonzero(special[-1])
         pieces = {piece: processor.id_to_piece(piece).replace(_SPACE_SIGN, " ") for piece in ordinary.tolist()}
         probe = "A  ﬁ\n"

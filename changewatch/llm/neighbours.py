@@ -113,7 +113,8 @@ def _leaves_needed(forest: Forest, rows: DataFrame, queries: pa.Table, k: int) -
     truth = rows.join(truth, "vec_id").select("query_id", "vector").toArrow()
     homes, asked_by = forest.leaves_of(_matrix(truth["vector"], forest.dimensions)), truth["query_id"].to_numpy()
     needed = np.zeros(len(homes), np.int64)
-    for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], forest.dimensions), strict=True):
+    query_matrix = _matrix(queries["vector"], forest.dimensions)
+    for query_id, query in zip(queries["vec_id"].to_numpy(), query_matrix, strict=True):
         missing = {row: set(homes[row].tolist()) for row in np.flatnonzero(asked_by == query_id).tolist()}
         order = enumerate(forest.visiting_order(query), 1)
         while missing:
@@ -159,9 +160,13 @@ def _search(filed: DataFrame, routed: DataFrame, dimensions: int, k: int, lanes:
     # One row for each leaf, of which the sample's bound allows only so many.
     demand = materialize(routed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "leaf-demand")
     rows = filed.join(F.broadcast(demand), "leaf")
-    rows = rows.select("vec_id", "vector", "leaf", own(F.lit(lanes)).alias("lane"), every(F.col("blocks")).alias("block"))
+    rows = rows.select(
+        "vec_id", "vector", "leaf", own(F.lit(lanes)).alias("lane"), every(F.col("blocks")).alias("block")
+    )
     queries = routed.join(F.broadcast(demand), "leaf")
-    queries = queries.select("vec_id", "vector", "leaf", every(F.lit(lanes)).alias("lane"), own(F.col("blocks")).alias("block"))
+    queries = queries.select(
+        "vec_id", "vector", "leaf", every(F.lit(lanes)).alias("lane"), own(F.col("blocks")).alias("block")
+    )
     cell = ["leaf", "lane", "block"]
     return rows.groupBy(*cell).cogroup(queries.groupBy(*cell)).applyInArrow(rerank, _HITS_TYPE)
 
@@ -178,7 +183,8 @@ def _best_hits(rows: pa.Table, queries: pa.Table, dimensions: int, k: int) -> pa
         for query_values, row_values in zip(matrix.T.copy(), row_matrix.T.copy(), strict=True):
             scores += query_values[query] * row_values[row]
         counts = np.bincount(query, minlength=len(ids))
-        best = np.lexsort((row_ids[row], -scores, query))[spread_ranges(offsets_of(counts)[:-1], np.minimum(counts, k))[0]]
+        leading_places, _ = spread_ranges(offsets_of(counts)[:-1], np.minimum(counts, k))
+        best = np.lexsort((row_ids[row], -scores, query))[leading_places]
         found = pa.StructArray.from_arrays([-scores[best], row_ids[row[best]]], ["cost", "vec_id"])
         hits.append(pa.ListArray.from_arrays(offsets_of(np.minimum(counts, k)), found))
     return pa.table({"query_id": query_ids, "hits": pa.concat_arrays(hits)})

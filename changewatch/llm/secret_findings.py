@@ -33,7 +33,8 @@ _COMMON_WORDS = (
     "production project release report request resource server service session settings storage system test update "
     "user value version window worker"
 ).split()
-_SECRET_NAMES = ("password", "passwd", "pwd", "db_pass", "secret", "secret_key", "token", "api_key", "access_key", "auth")
+# Names under which credentials are commonly assigned, and the prefixes of well-known kinds of token.
+_SECRET_NAMES = "password passwd pwd db_pass secret secret_key token api_key access_key auth".split()
 _TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_", "SG.")
 
 # Lines that hold a secret, which is the part between the two bars.
@@ -136,7 +137,8 @@ class _LineMaker:
     def surroundings(self) -> tuple[str, str]:
         """Return prose to put before and after a line; at times there is none, as at the ends of a text."""
         cut, gap = self.random.randrange(len(self._prose)), self.random.choice("  \n")
-        before, after = self._prose[max(cut - _PASSAGE_CHARS, 0) : cut] + gap, gap + self._prose[cut : cut + _PASSAGE_CHARS]
+        before = self._prose[max(cut - _PASSAGE_CHARS, 0) : cut] + gap
+        after = gap + self._prose[cut : cut + _PASSAGE_CHARS]
         return before * (self.random.random() < 0.9), after * (self.random.random() < 0.9)
 
     def _characters(self, alphabet: str, shortest: int, longest: int) -> str:

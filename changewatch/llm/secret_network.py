@@ -86,7 +86,9 @@ class CharacterNetwork(NamedTuple):
         by_character = np.zeros((*windows.shape, _EMBEDDING_SIZE), maps.dtype)
         for shift in range(_KERNEL_WIDTH):
             by_character[:, shift : shift + _POSITIONS] += by_patch[:, :, shift]
-        by_symbol = [np.bincount(windows.ravel(), axis, _SYMBOLS) for axis in by_character.reshape(-1, _EMBEDDING_SIZE).T]
+        by_symbol = [
+            np.bincount(windows.ravel(), axis, _SYMBOLS) for axis in by_character.reshape(-1, _EMBEDDING_SIZE).T
+        ]
         return CharacterNetwork(
             np.stack(by_symbol, axis=1),
             patches.T @ by_map,
@@ -150,7 +152,8 @@ def to_windows(candidates: Sequence[Candidate]) -> tuple[np.ndarray, np.ndarray]
     """Return rows of symbols that cover every character of every candidate, and the candidate of each row."""
     rows, owner = [], []
     for index, (_, before, value, after) in enumerate(candidates):
-        before, after = before[-BEFORE_CHARS:].rjust(BEFORE_CHARS, _PADDING), after[:AFTER_CHARS].ljust(AFTER_CHARS, _PADDING)
+        before = before[-BEFORE_CHARS:].rjust(BEFORE_CHARS, _PADDING)
+        after = after[:AFTER_CHARS].ljust(AFTER_CHARS, _PADDING)
         last = max(len(value) - VALUE_CHARS, 0)
         for start in (*range(0, last, VALUE_CHARS - _KERNEL_WIDTH), last):
             rows.append(before + value[start : start + VALUE_CHARS].ljust(VALUE_CHARS, _PADDING) + after)

@@ -45,12 +45,16 @@ BASE_RULES = (
 )
 LOOSE_RULES = (
     Rule("login", r"://[^\s:/@]{0,64}:([^\s/@]+)@", 4),
-    Rule("setting", r"""(?i)(?:pass|pwd|secret|token|key|auth|credential)\w{0,16}["']?\x20*[:=]\x20*["']?([^\s"']+)""", 8),
+    Rule(
+        "setting", r"""(?i)(?:pass|pwd|secret|token|key|auth|credential)\w{0,16}["']?\x20*[:=]\x20*["']?([^\s"']+)""", 8
+    ),
     Rule("opaque", r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}", requires=r"[0-9]|[a-z][A-Z]"),
 )
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
 
-_SPAN_LIST = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()}))
+_SPAN_LIST = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
+)
 
 
 class Span(NamedTuple):
@@ -110,7 +114,9 @@ def find_candidates(texts: pa.Array) -> Iterator[tuple[int, Span, Candidate]]:
     Arrow's linear-time matcher first tells which rules match anywhere in a text; only those are run in Python.
     """
     rules = (*BASE_RULES, *LOOSE_RULES)
-    matches = [pc.and_(*(pc.match_substring_regex(texts, part) for part in (rule.pattern, rule.requires))) for rule in rules]
+    matches = [
+        pc.and_(*(pc.match_substring_regex(texts, part) for part in (rule.pattern, rule.requires))) for rule in rules
+    ]
     applies = np.stack([column.to_numpy(zero_copy_only=False) for column in matches], axis=1)
     for row in np.flatnonzero(applies.any(axis=1)).tolist():
         text = texts[row].as_py()

@@ -59,7 +59,8 @@ def shard_of(key: Column | str, layout: Sequence[Shard]) -> Column:
         raise ValueError("a layout needs distinct shard numbers and a shard of positive weight")
 
     def draw(child: Column) -> Column:
-        return F.struct((F.ln(uniform_draw(key, child["name"])) / child["weight"]).alias("draw"), child["place"].alias("place"))
+        straw = F.ln(uniform_draw(key, child["name"])) / child["weight"]
+        return F.struct(straw.alias("straw"), child["place"].alias("place"))
 
     place = F.lit(0)
     for level in range(_LEVELS):

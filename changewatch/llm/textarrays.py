@@ -29,7 +29,9 @@ def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts.slice(start, length)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Callable[[Column | str], Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: DataType | str
+) -> Callable[[Column | str], Column]:
     """Return a column function that gives ``compute`` a chunk of texts at a time, nulls as empty texts."""
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -111,7 +111,8 @@ def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary, n_best: int) -> p
 
     alternatives = []
     for text, places in enumerate(_closest_calls(shortfalls[word_of], first_words, n_best - 1)):
-        starts, lengths = first_pieces[places] - first_pieces[first_words[text]], first_pieces[places + 1] - first_pieces[places]
+        starts = first_pieces[places] - first_pieces[first_words[text]]
+        lengths = first_pieces[places + 1] - first_pieces[places]
         spans = list(zip(starts.tolist(), lengths.tolist(), word_of[places].tolist(), strict=True))
         ranked = _best_combinations(spans, detours, n_best)[1:]
         alternatives.append([((scores[text] - shortfall) * SCORE_UNIT, edits) for shortfall, edits in ranked])
@@ -122,7 +123,7 @@ def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary, n_best: int) -> p
 
 
 def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each run of spaces. Return the words, and where among them each text starts and the last ends."""
+    """Cut texts before each run of spaces. Return the words, and the offsets of the texts among them."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_borders = offsets_of(np.array([len(text) for text in texts]))
     is_space, is_border = data == ord(" "), np.zeros(len(data) + 1, bool)

@@ -56,7 +56,9 @@ def words_of(text):
 
 
 def table_rows(source, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def sql_on_documents(sql, docs):

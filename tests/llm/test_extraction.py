@@ -80,7 +80,15 @@ def test_odd_and_empty_tables(spark):
     odd = [(1, None, "<p>a"), (2, "::", "<p>b"), (3, "http://h", None), (4, "http://h", ""), (5, "http://h", long_page)]
     pages = with_clashing_columns(spark.createDataFrame([*odd, odd[0], (None, "h/x", "<p>c")], PAGE))
     found = extract_main_text(pages, induce_wrappers(pages))
-    assert rows(found, "page_id", "text") == [(None, "c"), (1, "a"), (1, "a"), (2, "b"), (3, ""), (4, ""), (5, long_text)]
+    assert rows(found, "page_id", "text") == [
+        (None, "c"),
+        (1, "a"),
+        (1, "a"),
+        (2, "b"),
+        (3, ""),
+        (4, ""),
+        (5, long_text),
+    ]
     assert_extras_survive(found)
     assert extracted(spark, []) == []
 

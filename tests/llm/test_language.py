@@ -18,7 +18,9 @@ LEVELS = (None, 5, 4, 3, 2, 1)
 @pytest.fixture(scope="module")
 def model(documents):
     labelled = [(n, text, lang) for n, (lang, text) in enumerate(TRAINING.items())]
-    return fit_language_model(documents([*labelled, labelled[0], (7, "unlabelled", None), (8, None, "xx"), (9, "12", "yy")]))
+    return fit_language_model(
+        documents([*labelled, labelled[0], (7, "unlabelled", None), (8, None, "xx"), (9, "12", "yy")])
+    )
 
 
 def features(word, level):
@@ -28,18 +30,34 @@ def features(word, level):
 
 def word_scores(word):
     for level in LEVELS:
-        counts = [Counter(part for known in text.split() for part in features(known, level)) for text in TRAINING.values()]
+        counts = [
+            Counter(part for known in text.split() for part in features(known, level)) for text in TRAINING.values()
+        ]
         if found := [part for part in features(word, level) if any(part in each for each in counts)]:
             return [mean(math.log(each[part] / each.total() or 2e-7) for part in found) for each in counts]
     return [0] * len(TRAINING)
 
 
 def test_scores_back_off_from_words_to_ever_shorter_ngrams(documents, model):
-    texts = [TRAINING["de"].split()[0], "thewhingstouedly", "xxçxx", "ungx eaux zzz", prose(1, 5, "fr") + " " + prose(1, 4)]
-    found = rows(identify_language(documents(enumerate(f"{text.upper()}!" for text in texts)), model), "doc_id", "lang_pred", "score")
+    texts = [
+        TRAINING["de"].split()[0],
+        "thewhingstouedly",
+        "xxçxx",
+        "ungx eaux zzz",
+        prose(1, 5, "fr") + " " + prose(1, 4),
+    ]
+    found = rows(
+        identify_language(documents(enumerate(f"{text.upper()}!" for text in texts)), model),
+        "doc_id",
+        "lang_pred",
+        "score",
+    )
     for text, (_, language, score) in zip(texts, found, strict=True):
         odds = [math.exp(mean(column)) for column in zip(*map(word_scores, text.split()), strict=True)]
-        assert (language, score) == (list(TRAINING)[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds), rel=1e-5))
+        assert (language, score) == (
+            list(TRAINING)[odds.index(max(odds))],
+            pytest.approx(max(odds) / sum(odds), rel=1e-5),
+        )
 
 
 def test_the_end_of_a_long_text_counts(documents, model):

@@ -31,7 +31,9 @@ def assert_balanced(found, pattern, share, cap):
     by_source = defaultdict(list)
     for _, source, *rest in found:
         by_source[source].append(rest)
-    targets = reshared_targets({source: sum(row[0] for row in own) for source, own in by_source.items()}, pattern, share, cap)
+    targets = reshared_targets(
+        {source: sum(row[0] for row in own) for source, own in by_source.items()}, pattern, share, cap
+    )
     for source, own in by_source.items():
         assert [target for _, target, _, _ in own] == pytest.approx([targets[source]] * len(own))
         assert sum(size * rate for size, _, rate, _ in own) == pytest.approx(targets[source], rel=1e-5)
@@ -50,14 +52,18 @@ def test_the_sample_mix_meets_its_targets_without_python(spark, sample_source):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(("pattern", "share", "cap"), [((1, 50, 0), 0.3, 4), ((1,), 3.0, 2)], ids=["steep", "beyond_the_caps"])
+@pytest.mark.parametrize(
+    ("pattern", "share", "cap"), [((1, 50, 0), 0.3, 4), ((1,), 3.0, 2)], ids=["steep", "beyond_the_caps"]
+)
 def test_a_hot_source_and_heavy_tails_give_the_same_mix_in_any_order(documents, pattern, share, cap):
     rng = random.Random(1)
     sources = ["hot"] * 4 + [None, "￿", "😀", "Z", "a"]
     table = [(n, "w " * int(rng.paretovariate(1.2) * 5), None, rng.choice(sources)) for n in range(1500)]
     found = rows(with_copies(documents(table), rotating_weights(pattern), share, cap), *COLUMNS)
     assert_balanced(found, pattern, share, cap)
-    assert rows(with_copies(documents(table[::-1]).repartition(5), rotating_weights(pattern), share, cap), *COLUMNS) == found
+    assert rows(
+        with_copies(documents(table[::-1]).repartition(5), rotating_weights(pattern), share, cap), *COLUMNS
+    ) == found
 
 
 def test_odd_rows_are_repeated_as_planned(odd_documents):
@@ -68,7 +74,9 @@ def test_odd_rows_are_repeated_as_planned(odd_documents):
 
     mixed = mix_sources(odd_documents, weight, 1.5, 2)
     assert mixed.dtypes == odd_documents.dtypes
-    assert Counter(rows(mixed, "doc_id")) == Counter((row[0],) for row in rows(planned, "doc_id", "copies") for _ in range(row[1]))
+    assert Counter(rows(mixed, "doc_id")) == Counter(
+        (row[0],) for row in rows(planned, "doc_id", "copies") for _ in range(row[1])
+    )
 
 
 def test_an_empty_table_gives_an_empty_mix(documents):

@@ -54,7 +54,9 @@ def test_recall_with_uneven_lengths_a_third_of_copies_and_split_leaves(spark):
     matrix = generator.normal(size=(6000, 16)) * generator.lognormal(0, 0.4, (6000, 1))
     matrix[::3] = matrix[0]
     vectors = list(enumerate(matrix.tolist()))
-    found = search(spark, vectors, 10, leaf_rows=128, block_rows=100, max_sample_values=1, calibration_queries=150, trees=4)
+    found = search(
+        spark, vectors, 10, leaf_rows=128, block_rows=100, max_sample_values=1, calibration_queries=150, trees=4
+    )
     assert recall(found, vectors, 10) >= 0.9
 
 
@@ -65,7 +67,11 @@ def test_ties_go_to_smaller_ids_however_many_copies_there_are(spark):
 
 @pytest.mark.parametrize(
     ("usable", "expected"),
-    [([], []), ([(0, [1.0])], []), ([(0, [1.0, 1.0]), (1, [2.0]), (1, [2.0]), (2, [0.0, -1.0])], [(0, 1, 1, 2.0), (0, 2, 2, -1.0)])],
+    [
+        ([], []),
+        ([(0, [1.0])], []),
+        ([(0, [1.0, 1.0]), (1, [2.0]), (1, [2.0]), (2, [0.0, -1.0])], [(0, 1, 1, 2.0), (0, 2, 2, -1.0)]),
+    ],
     ids=["none", "alone", "fewer_than_k"],
 )
 def test_unusable_vectors_take_no_part(spark, usable, expected):

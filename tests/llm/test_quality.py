@@ -54,7 +54,9 @@ def test_without_trusted_documents_the_rules_alone_decide(odd_documents, documen
 
 def test_the_sample_verdicts_agree_with_held_out_labels(spark, sample_source):
     judged = jobs.quality_verdicts(spark, sample_source)
-    assert rows(judged, *MEASURES) == sql_on_documents(jobs_sql.TEXT_MEASURES, read_corpus_table(spark, sample_source, "documents"))
+    assert rows(judged, *MEASURES) == sql_on_documents(
+        jobs_sql.TEXT_MEASURES, read_corpus_table(spark, sample_source, "documents")
+    )
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
     truth = dict(table_rows(sample_source, "labels", "doc_id", "quality"))
     verdicts = rows(judged.where(is_held_out()).where("NOT base_failed"), "doc_id", "kept")

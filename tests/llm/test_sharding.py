@@ -17,7 +17,9 @@ KEYS = 120_000
 
 def moves(spark, layout):
     """Return how many keys go from each shard of ``LAYOUT`` to each shard of ``layout``."""
-    counted = spark.range(KEYS).groupBy(shard_of("id", LAYOUT).alias("old"), shard_of("id", layout).alias("new")).count()
+    counted = spark.range(KEYS).groupBy(
+        shard_of("id", LAYOUT).alias("old"), shard_of("id", layout).alias("new")
+    ).count()
     return {(old, new): count for old, new, count in rows(counted)}
 
 
@@ -26,23 +28,33 @@ def reweighted(weights):
 
 
 def assert_gapless(places):
-    assert sorted(places) == [(shard, slot) for shard, size in sorted(Counter(shard for shard, _ in places).items()) for slot in range(size)]
+    assert sorted(places) == [
+        (shard, slot) for shard, size in sorted(Counter(shard for shard, _ in places).items()) for slot in range(size)
+    ]
 
 
 def test_shares_follow_the_weights(spark):
     layout, loads = reweighted({0: 3.0, 5: 0.0, 11: 0.5}), Counter()
     for (_, new), count in moves(spark, layout).items():
         loads[new] += count
-    assert [loads[shard.number] for shard in layout] == pytest.approx([KEYS * shard.weight / 12.5 for shard in layout], rel=0.05)
+    assert [loads[shard.number] for shard in layout] == pytest.approx(
+        [KEYS * shard.weight / 12.5 for shard in layout], rel=0.05
+    )
 
 
 def test_movement_stays_within_the_subtree_whose_weights_change(spark):
     assert {move for move in moves(spark, reweighted({0: 1.5, 1: 0.5})) if move[0] != move[1]} == {(1, 0)}
-    assert {shard for move in moves(spark, reweighted({0: 1.5, 2: 0.5})) if move[0] != move[1] for shard in move} <= set(range(6))
+    assert {
+        shard for move in moves(spark, reweighted({0: 1.5, 2: 0.5})) if move[0] != move[1] for shard in move
+    } <= set(range(6))
 
 
 def test_an_added_shard_takes_its_share_and_nothing_else_moves(spark):
-    moved = {move: count for move, count in moves(spark, with_added_shard(LAYOUT, "region-0", "rack-1")).items() if move[0] != move[1]}
+    moved = {
+        move: count
+        for move, count in moves(spark, with_added_shard(LAYOUT, "region-0", "rack-1")).items()
+        if move[0] != move[1]
+    }
     assert set(moved) == {(old, 12) for old in range(12)}
     assert sum(moved.values()) == pytest.approx(KEYS / 13, rel=0.05)
 
@@ -65,7 +77,9 @@ def test_a_faulty_layout_is_refused(layout):
 def test_the_sample_placement(spark, sample_source):
     found = rows(jobs.shard_placement(spark, sample_source))
     texts = sorted(table_rows(sample_source, "documents", "doc_id", "text"))
-    assert [row[:4] for row in found] == [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "key") for doc_id, text in texts]
+    assert [row[:4] for row in found] == [
+        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "key") for doc_id, text in texts
+    ]
     assert_gapless([row[4:6] for row in found])
     assert {row[4] for row in found} == set(range(40))
     assert {grown for *_, shard, _, grown in found if grown != shard} == {40}

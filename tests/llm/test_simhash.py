@@ -33,8 +33,16 @@ def components(fingerprint_of, max_distance):
 
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_fingerprints_follow_their_definition(width):
-    texts = [row[1] or "" for row in ODD_DOCUMENTS] + ["One", " ONE  two\x0b", "É é\x1cx\x85y", "a b c d", "a a a a a b"]
-    assert fingerprints(pa.array(["", *texts]).slice(1), width).view(np.uint64).tolist() == [simhash(text, width) for text in texts]
+    texts = [row[1] or "" for row in ODD_DOCUMENTS] + [
+        "One",
+        " ONE  two\x0b",
+        "É é\x1cx\x85y",
+        "a b c d",
+        "a a a a a b",
+    ]
+    assert fingerprints(pa.array(["", *texts]).slice(1), width).view(np.uint64).tolist() == [
+        simhash(text, width) for text in texts
+    ]
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 5])
@@ -46,7 +54,9 @@ def test_the_trie_finds_exactly_the_close_pairs(max_distance):
     numbers = sorted(set(numbers))
     found = BinaryTrie.over(np.array(numbers, np.uint64)).close_pairs(0, 0, max_distance)
     pairs = combinations(range(len(numbers)), 2)
-    assert sorted(map(sorted, found.T.tolist())) == [[i, j] for i, j in pairs if (numbers[i] ^ numbers[j]).bit_count() <= max_distance]
+    assert sorted(map(sorted, found.T.tolist())) == [
+        [i, j] for i, j in pairs if (numbers[i] ^ numbers[j]).bit_count() <= max_distance
+    ]
 
 
 def test_a_chain_becomes_a_star():
@@ -78,6 +88,10 @@ def test_one_row_of_each_group_of_odd_rows_stays(odd_documents, documents):
 
 
 def test_the_sample_documents(spark, sample_source):
-    fingerprint_of = {doc_id: simhash(text) for doc_id, text in table_rows(sample_source, "documents", "doc_id", "text")}
-    expected = [(doc_id, f"{fingerprint_of[doc_id]:016x}", least) for doc_id, least in components(fingerprint_of, 2).items()]
+    fingerprint_of = {
+        doc_id: simhash(text) for doc_id, text in table_rows(sample_source, "documents", "doc_id", "text")
+    }
+    expected = [
+        (doc_id, f"{fingerprint_of[doc_id]:016x}", least) for doc_id, least in components(fingerprint_of, 2).items()
+    ]
     assert rows(jobs.near_duplicates(spark, sample_source)) == sorted(expected)

@@ -50,9 +50,13 @@ def test_the_n_best_are_the_best_of_all_segmentations(documents, vocabulary, pro
     ranked = tokenization.segmentations(tokenization.encode(documents(enumerate(texts)), vocabulary, n_best))
     found = rows(ranked, "doc_id", "rank", "score", "ids")
     for doc_id, text in enumerate(texts):
-        scores = {ids: vocabulary.scores[list(ids)].sum() * SCORE_UNIT for ids in every_segmentation(f" {text}", processor)}
+        scores = {
+            ids: vocabulary.scores[list(ids)].sum() * SCORE_UNIT for ids in every_segmentation(f" {text}", processor)
+        }
         own = [row[1:] for row in found if row[0] == doc_id]
-        assert [(rank, score) for rank, score, _ in own] == list(enumerate(sorted(scores.values(), reverse=True)[:n_best], 1))
+        assert [(rank, score) for rank, score, _ in own] == list(
+            enumerate(sorted(scores.values(), reverse=True)[:n_best], 1)
+        )
         assert all(scores[ids] == score and processor.decode(list(ids)) == text for _, score, ids in own)
         assert len({ids for _, _, ids in own}) == len(own)
 
@@ -66,7 +70,9 @@ def test_a_text_is_encoded_alike_in_any_company(vocabulary):
 def test_every_segmentation_of_odd_rows_decodes_to_its_text(odd_documents, documents, vocabulary):
     encoded = tokenization.encode(odd_documents, vocabulary)
     decoded = tokenization.decode(tokenization.segmentations(encoded.drop("text")), vocabulary)
-    assert set(rows(decoded, "doc_id", "text", "round_trips")) == {(row[0], row[1] or "", True) for row in ODD_DOCUMENTS}
+    assert set(rows(decoded, "doc_id", "text", "round_trips")) == {
+        (row[0], row[1] or "", True) for row in ODD_DOCUMENTS
+    }
     assert_extras_survive(encoded, ["ids", "score"])
     assert rows(tokenization.encode(documents([]), vocabulary)) == []
 

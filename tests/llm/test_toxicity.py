@@ -26,7 +26,11 @@ def model(spark, documents):
 
 def test_unseen_misspellings_share_the_vectors_of_their_ngrams(documents, model):
     misspelt = [insulting(n, ["numbskulls", "BLOCKHEADDD", "nincomp00p"]) for n in range(300, 320)]
-    found = rows(score_toxicity(documents(enumerate(misspelt + [prose(n) for n in range(300, 320)])), model), "doc_id", "predicted")
+    found = rows(
+        score_toxicity(documents(enumerate(misspelt + [prose(n) for n in range(300, 320)])), model),
+        "doc_id",
+        "predicted",
+    )
     assert [predicted for _, predicted in found] == [1] * 20 + [0] * 20
 
 

@@ -120,9 +120,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """Keep the rows whose language is told with ``min_score``; evenly mixed, unknown and letterless texts go."""
-    return docs.where(_prediction(model)["score"] >= min_score)
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """Keep the rows whose score is above ``min_score``: by default, one language is likelier than all others together.
+
+    Null and letterless texts go, and so do those that no language fits better than the rest, as in an unknown script.
+    """
+    return docs.where(_prediction(model)["score"] > min_score)
 
 
 def _prediction(model: LanguageModel) -> Column:

@@ -66,8 +66,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Of rows that repeat that id, the one with the greatest text stays. Rows with a null id cannot be named, and go.
     """
     components = near_duplicate_components(docs, shingle_words, max_distance)
-    leaders = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = join_by_id(docs, materialize(leaders, "leaders"), "left_semi").select(docs["*"])
+    followers = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    followers = materialize_narrow(followers, "near-duplicates", docs.count())
+    kept = join_by_id(docs, followers, "left_anti").select(docs["*"]).where(F.col("doc_id").isNotNull())
 
     repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1)
     if repeated_ids.isEmpty():
@@ -128,7 +129,7 @@ def _links(classes: DataFrame, row_bound: int, max_distance: int, max_leaves: in
 def _walk_top_of_trie(
     members: DataFrame, row_bound: int, max_distance: int, max_leaves: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Move the classes from the root to the ``prefix`` of their subtrie; return them and the pairs of prefixes that may hold links.
+    """Return the classes with the ``prefix`` of their subtrie, and the pairs of prefixes that may hold links.
 
     Each pass opens the nodes with over ``max_leaves`` classes by a few more bits. Any other node is its own child.
     """

@@ -16,7 +16,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null, letterless and evenly mixed texts, and unknown scripts.
+    """Drop documents whose language cannot be told: null, letterless and ambiguous texts, and unknown scripts.
 
     The languages are those that ``lang`` names; if it names none, no document is kept.
     """

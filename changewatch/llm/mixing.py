@@ -11,6 +11,7 @@ there are too many sources for Spark to broadcast the plan.
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
 # A tilt this large takes a document of one word to the cap, and its negative takes it to zero.
 _LIMIT_TILT = 1000.0
-_PRIORITY_BANDS = 4096
+# The widths, in bits, of the ever finer bands of priority; the first is the whole range.
+_BAND_BITS = (48, 40, 32, 0)
 
 
 def rotating_weights(pattern: Sequence[float]) -> Column:
@@ -52,9 +54,11 @@ def with_copies(docs: DataFrame, weight: Column, total_share: float, max_copies:
         uniform_draw("doc_id", F.lit("mix")).alias("draw"),
     )
     sizes = materialize(sized.drop("row"), "document-sizes")
-    histogram = materialize(sizes.groupBy("key", "size").agg(F.sum("size").alias("words")).hint("rebalance"), "size-histogram")
+    histogram = materialize(
+        sizes.groupBy("key", "size").agg(F.sum("size").alias("words")).hint("rebalance"), "size-histogram"
+    )
     tilts = _solve_tilts(histogram, _targets(histogram, weight, total_share, max_copies), max_copies)
-    plan = materialize(tilts.join(_cutoffs(sizes, tilts, max_copies), "key", "left"), "mix-plan")
+    plan = materialize(tilts.join(_cutoffs(sizes, histogram, tilts, max_copies), "key", "left"), "mix-plan")
 
     rate = _rate(max_copies)
     rounds_up = F.coalesce(_priority(rate) < F.col("cutoff"), F.lit(False))
@@ -80,7 +84,9 @@ def _targets(histogram: DataFrame, weight: Column, total_share: float, max_copie
     Sources reach their caps in the order of cap per weight. Supposing that exactly those before some source are
     capped gives a number of words per weight for the others, and the greatest of these numbers is the true one.
     """
-    sources = histogram.groupBy("key").agg(F.sum("words").alias("source_size")).withColumn("source", F.col("key.source"))
+    sources = histogram.groupBy("key").agg(F.sum("words").alias("source_size")).withColumn(
+        "source", F.col("key.source")
+    )
     weighed = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
 
     cap, everything = F.col("source_size") * float(max_copies), Window.partitionBy()
@@ -112,12 +118,17 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
         F.sum(F.when(rate < max_copies, F.col("words") * rate * F.col("size"))).alias("hessian"),
     ]
     newton = tilt - F.try_divide(gradient, "hessian")
-    safe_step = F.when(newton.between(F.col("low"), F.col("high")), newton).otherwise((F.col("low") + F.col("high")) / 2)
+    safe_step = F.when(newton.between(F.col("low"), F.col("high")), newton).otherwise(
+        (F.col("low") + F.col("high")) / 2
+    )
     is_solved = F.abs(gradient) <= _TOLERANCE * F.col("target")
     for _ in range(_MAX_NEWTON_STEPS):
         measured = histogram.join(state, "key").groupBy(*targets.columns, "tilt", "low", "high").agg(*derivatives)
         narrowed = measured.withColumns(
-            {"low": F.when(gradient < 0, tilt).otherwise(F.col("low")), "high": F.when(gradient > 0, tilt).otherwise(F.col("high"))}
+            {
+                "low": F.when(gradient < 0, tilt).otherwise(F.col("low")),
+                "high": F.when(gradient > 0, tilt).otherwise(F.col("high")),
+            }
         )
         # Single precision hides the last bits of the sums, which depend on the order of their terms.
         next_tilt = F.when(is_solved, tilt).otherwise(safe_step.cast("float").cast("double"))
@@ -128,37 +139,39 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
 
 
 def _priority(rate: Column) -> Column:
-    """Return a document's place, from 0 to 1, in the queue for rounding up; null if its rate is whole.
+    """Return a document's place in the queue for rounding up, as a whole number; null if its rate is whole.
 
-    This is the order of Rosén's Pareto sampling: the place is below one half with the rate's fraction as its chance.
+    This is the order of Rosén's Pareto sampling: the place is in the first half with the rate's fraction as its chance.
     """
     fraction, draw = rate - F.floor(rate), F.col("draw")
-    return F.when(fraction > 0, draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw)))
+    place = draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw))
+    return F.when(fraction > 0, F.floor(place * (2 ** _BAND_BITS[0] - 1)))
 
 
-def _cutoffs(sizes: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
+def _cutoffs(sizes: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
     """Return ``(key, cutoff)``: rounding up the documents of lower priority brings a source nearest to its target.
 
-    Words are first summed in bands of priority. Only the band in which the target is reached is put in order.
+    Words are summed in bands of priority, and only the band in which the target is reached is cut into finer ones.
+    So even of a very large source, just a few sums and one document in 65,536 are ever put in order.
     """
-    rate = _rate(max_copies)
-    queued = lookup_settings(sizes, tilts, ["key"]).withColumn("priority", _priority(rate))
-    queued = queued.withColumn("band", F.floor(F.col("priority") * _PRIORITY_BANDS))
-    source = Window.partitionBy("key")
-
-    def words_before(order: str) -> Column:
-        return F.sum("words").over(source.orderBy(F.asc_nulls_last(order))) - F.col("words")
-
-    bands = queued.groupBy("key", "target", "band").agg(
-        F.sum("size").alias("words"), F.sum(F.floor(rate) * F.col("size")).alias("whole_words")
+    rate, lacking, words = _rate(max_copies), F.col("lacking"), F.col("words")
+    queued = lookup_settings(sizes, tilts, ["key"]).select("key", "size", _priority(rate).alias("priority"))
+    rounded_down = F.col("target") - F.sum(F.floor(rate) * words)
+    reached = histogram.join(tilts, "key").groupBy("key", "target").agg(
+        rounded_down.alias("lacking"), F.lit(0).alias("band")
     )
-    lacking = F.col("target") - F.sum("whole_words").over(source) - words_before("band")
-    reached = bands.withColumn("lacking", lacking).where(F.col("band").isNotNull() & (F.col("lacking") >= 0))
-    last_band = materialize(reached.groupBy("key").agg(F.max("band").alias("band"), F.min("lacking").alias("lacking")), "bands")
-
-    places = lookup_settings(queued, last_band, ["key", "band"], "inner")
-    places = places.groupBy("key", "band", "lacking", "priority").agg(F.sum("size").alias("words"))
-    overshoots = words_before("priority") + F.col("words") / 2 > F.col("lacking")
-    first_refused = F.min(F.when(F.col("overshoots"), F.col("priority")))
-    cutoff = F.coalesce(first_refused, (F.max("band") + 1) / _PRIORITY_BANDS)
-    return places.withColumn("overshoots", overshoots).groupBy("key").agg(cutoff.alias("cutoff"))
+    for wide, narrow in pairwise(_BAND_BITS):
+        inside = lookup_settings(
+            queued.withColumn(
+                "band", F.shiftright("priority", wide)
+            ), materialize(reached, "bands"), ["key", "band"], "inner"
+        )
+        bands = inside.groupBy("key", "lacking", F.shiftright("priority", narrow).alias("band")).agg(
+            F.sum("size").alias("words")
+        )
+        bands = bands.withColumn(
+            "lacking", lacking - (F.sum(words).over(Window.partitionBy("key").orderBy("band")) - words)
+        )
+        last = F.max(F.struct("band", "lacking", "words"))
+        reached = bands.where(lacking >= 0).groupBy("key").agg(last.alias("last")).select("key", "last.*")
+    return reached.select("key", (F.col("band") + (2 * lacking >= words).cast("int")).alias("cutoff"))

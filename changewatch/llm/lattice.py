@@ -3,7 +3,8 @@
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count, pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -78,104 +79,130 @@ class PieceVocabulary:
         )
 
 
+class _Nodes(NamedTuple):
+    """The places after each byte of some words, numbered by their depth within the word and then by word.
+
+    Words are taken longest first, so those that reach a depth are a prefix of them all, and every pass over the
+    nodes runs through memory in order. The nodes of depth ``d`` start at ``levels[d]``; depth 0 is the words' starts.
+    """
+
+    levels: np.ndarray
+    byte: np.ndarray
+    previous: np.ndarray
+    position: np.ndarray
+    word_ends: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> "_Nodes":
+        lengths = pc.binary_length(words).to_numpy()
+        longest_first = np.argsort(-lengths, kind="stable")
+        sizes = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1]
+        levels = np.int32(offsets_of(sizes))
+        number = np.arange(levels[-1], dtype=np.int32)
+
+        # A word's start borrows the position of the byte before it, which no edge ever reads.
+        word_starts = np.int32(offsets_of(lengths)[longest_first])
+        depth = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        position = word_starts[number - np.repeat(levels[:-1], sizes)] + depth - 1
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+        previous = number - np.repeat(np.int32(np.append(0, sizes[:-1])), sizes)
+        return cls(levels, data[position], previous, position, levels[lengths] + np.argsort(longest_first))
+
+
 class Lattice:
     """The lattices of many non-empty words, built and scored together.
 
-    Node ``i`` is the place after byte ``i`` of the words laid end to end, and one more node, the origin, stands for
-    the start of every word. An edge is a piece. A character without a piece of its own is spanned by byte pieces.
+    An edge is a piece. A character without a piece of its own is spanned by byte pieces. Edges are kept in the order
+    of the nodes at which they end, and those of node ``n`` lie between ``borders[n]`` and ``borders[n + 1]``.
     """
 
     def __init__(self, words: pa.Array, vocabulary: PieceVocabulary):
-        lengths = pc.binary_length(words).to_numpy()
-        data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-        depth, _ = spread_ranges(np.ones_like(lengths), lengths)
-        self._origin, self._word_ends = len(data), offsets_of(lengths)[1:] - 1
-
-        # Edges are sorted by the depth of their end within its word, and then by that end.
-        by_depth = np.argsort(depth.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
-        places, widths, pieces = _find_edges(data, by_depth, depth[by_depth], vocabulary)
-        order = np.argsort(places, kind="stable")
-        ends, widths, self._pieces = by_depth[places[order]], widths[order], pieces[order]
-        self._sources = np.where(widths == depth[ends], self._origin, ends - widths)
+        self._word_count, self._nodes = len(words), _Nodes.of(words)
+        found = _find_edges(self._nodes, vocabulary)
+        edge_counts = np.bincount(np.concatenate([ends for ends, _, _ in found]), minlength=len(self._nodes.byte))
+        self._borders = offsets_of(edge_counts)
+        self._sources, self._pieces = np.empty((2, self._borders[-1]), np.int32)
+        free = self._borders[:-1].copy()
+        for ends, sources, pieces in found:
+            slots = free[ends]
+            self._sources[slots], self._pieces[slots], free[ends] = sources, pieces, slots + 1
         self._scores = vocabulary.scores[self._pieces]
-
-        borders = np.append(np.flatnonzero(np.diff(ends, prepend=-1)), len(ends))
-        nodes = ends[borders[:-1]]
-        self._edge_ranges = np.zeros((2, self._origin), np.int64)
-        self._edge_ranges[:, nodes] = borders[:-1], borders[1:]
-        self._forward = self._viterbi(nodes, borders, np.flatnonzero(np.diff(depth[nodes], prepend=0, append=0)))
-
-        slack = self._forward[ends] - self._forward[self._sources] - self._scores
-        tight = np.flatnonzero(slack == 0)
-        chosen = tight[np.diff(ends[tight], append=-1) != 0]
-        slack[chosen] = NO_RUNNER_UP
-        self._best_edge, self._least_slack = np.zeros((2, self._origin), np.int64)
-        self._best_edge[nodes], self._least_slack[nodes] = chosen, np.minimum.reduceat(slack, borders[:-1])
+        self._forward = self._viterbi()
 
     def best_paths(self) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """Return each word's best pieces, their score, and by how much the next best path falls short of it.
 
-        Among equal paths the one with the longest last piece is best.
+        All words are traced back together. Among equal paths the one with the longest last piece is best.
         """
-        on_path, nodes = np.zeros(self._origin, bool), self._word_ends
+        piece_ending_at = np.full(len(self._forward), -1, np.int32)
+        piece_counts, shortfalls = np.zeros(self._word_count, np.int64), np.full(self._word_count, NO_RUNNER_UP)
+        words, nodes = np.arange(self._word_count), self._nodes.word_ends
         while len(nodes):
-            on_path[nodes] = True
-            nodes = self._sources[self._best_edge[nodes]]
-            nodes = nodes[nodes != self._origin]
-        nodes = np.flatnonzero(on_path)
-        offsets = np.append(0, np.searchsorted(nodes, self._word_ends, side="right"))
-        paths = pa.ListArray.from_arrays(offsets, self._pieces[self._best_edge[nodes]])
-        return paths, self._forward[self._word_ends], np.minimum.reduceat(self._least_slack[nodes], offsets[:-1])
-
-    def paths(self, word: int) -> Iterator[tuple[int, list[int]]]:
-        """Yield the score and pieces of every path through a word, best first, by A* search from its end.
+            edge_counts = self._borders[nodes + 1] - self._borders[nodes]
+            edges, owner = spread_ranges(self._borders[nodes], edge_counts)
+            slack = self._forward[nodes][owner] - self._forward[self._sources[edges]] - self._scores[edges]
+            tight = np.flatnonzero(slack == 0)
+            chosen = tight[np.diff(owner[tight], append=-1) != 0]
+            slack[chosen] = NO_RUNNER_UP
+            np.minimum.at(shortfalls, words[owner], slack)
+
+            piece_ending_at[self._nodes.position[nodes]] = self._pieces[edges[chosen]]
+            piece_counts[words] += 1
+            nodes = self._sources[edges[chosen]]
+            words, nodes = words[nodes >= self._word_count], nodes[nodes >= self._word_count]
+        paths = pa.ListArray.from_arrays(offsets_of(piece_counts), piece_ending_at[piece_ending_at >= 0])
+        return paths, self._forward[self._nodes.word_ends], shortfalls
+
+    def paths(self, word: int, max_shortfall: float) -> Iterator[tuple[int, list[int]]]:
+        """Yield the shortfall and pieces of the paths through a word, best first, by A* search from its end.
 
         A partial path is ranked by its own score plus the forward score of the node it has reached. That heuristic
         is exact, so the search never expands a path that it does not go on to yield.
         """
-        end, serial = int(self._word_ends[word]), count()
-        agenda = [(-int(self._forward[end]), end, next(serial), 0, None)]
+        arrays = (self._borders, self._sources, self._pieces, self._scores, self._forward)
+        borders, sources, pieces, scores, forward = map(memoryview, arrays)
+        end, serial = self._nodes.word_ends.item(word), count()
+        # Among equal paths the one nearest the word's start goes first, or ties would be explored side by side.
+        agenda = [(0, end, next(serial), 0, None)]
         while agenda:
-            _, node, _, score, tail = heapq.heappop(agenda)
-            if node < 0:
-                yield score, _unchain(tail)
-                continue
-            edges = slice(*self._edge_ranges[:, node].tolist())
-            sources = self._sources[edges]
-            columns = (sources, self._forward[sources], self._scores[edges] + score, self._pieces[edges])
-            for source, heuristic, extended, piece in zip(*(column.tolist() for column in columns), strict=True):
-                # Among equal paths the one nearest the origin goes first, or ties would be explored side by side.
-                place = -1 if source == self._origin else source
-                heapq.heappush(agenda, (-heuristic - extended, place, next(serial), extended, (piece, tail)))
-
-    def _viterbi(self, nodes: np.ndarray, borders: np.ndarray, depth_borders: np.ndarray) -> np.ndarray:
-        """Return the best score from the origin to each node, settling all nodes of one depth at a time."""
-        forward = np.zeros(self._origin + 1, np.int64)
-        for first, stop in pairwise(depth_borders.tolist()):
-            edges = slice(borders[first], borders[stop])
-            reached = forward[self._sources[edges]] + self._scores[edges]
-            forward[nodes[first:stop]] = np.maximum.reduceat(reached, borders[first:stop] - edges.start)
+            shortfall, node, _, score, tail = heapq.heappop(agenda)
+            if node < self._word_count:
+                yield shortfall, _unchain(tail)
+            for edge in range(borders[node], borders[node + 1]):
+                extended = score + scores[edge]
+                shortfall = forward[end] - extended - forward[sources[edge]]
+                if shortfall <= max_shortfall:
+                    heapq.heappush(agenda, (shortfall, sources[edge], next(serial), extended, (pieces[edge], tail)))
+
+    def _viterbi(self) -> np.ndarray:
+        """Return the best score from a word's start to each node, settling all nodes of one depth at a time."""
+        ends = np.repeat(np.arange(len(self._borders) - 1), np.diff(self._borders))
+        forward = np.full(len(self._borders) - 1, np.iinfo(np.int64).min)
+        forward[: self._word_count] = 0
+        for edges in starmap(slice, pairwise(self._borders[self._nodes.levels].tolist())):
+            np.maximum.at(forward, ends[edges], forward[self._sources[edges]] + self._scores[edges])
         return forward
 
 
-def _find_edges(
-    data: np.ndarray, nodes: np.ndarray, depths: np.ndarray, vocabulary: PieceVocabulary
-) -> tuple[np.ndarray, ...]:
-    """Return for each edge the place of its end in ``nodes``, its width in bytes and its piece, narrowest first."""
-    found, has_piece = [], np.zeros(len(data), bool)
-    places, states, width = np.arange(len(nodes)), np.zeros(len(nodes), np.int64), 0
-    while len(places):
-        states = vocabulary.branches.get_indexer(states << 8 | data[nodes[places] - width]) + 1
-        width += 1
-        pieces = vocabulary.piece_at_node[states]
-        ending, pieces = places[pieces >= 0], pieces[pieces >= 0]
-        found.append((ending, np.full(len(ending), width, np.int32), pieces))
-        has_piece[nodes[ending[vocabulary.is_one_character[pieces]], None] - np.arange(width)] = True
-        goes_on = (states > 0) & (depths[places] > width)
-        places, states = places[goes_on], states[goes_on]
-    bare = np.flatnonzero(~has_piece[nodes])
-    found.insert(0, (bare, np.ones(len(bare), np.int32), vocabulary.byte_ids[data[nodes[bare]]]))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
+def _find_edges(nodes: _Nodes, vocabulary: PieceVocabulary) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Return the ends, sources and pieces of the edges, a group for each width, by walking back from every node."""
+    first_end = nodes.levels[1]
+    found, is_bare = [], np.arange(len(nodes.byte)) >= first_end
+    ends = sources = np.flatnonzero(is_bare)
+    states = np.zeros(len(ends), np.int64)
+    while len(ends):
+        states = vocabulary.branches.get_indexer(states << 8 | nodes.byte[sources]) + 1
+        sources, pieces = nodes.previous[sources], vocabulary.piece_at_node[states]
+        matches = np.flatnonzero(pieces >= 0)
+        found.append((ends[matches], sources[matches], pieces[matches]))
+
+        spanned = ends[matches[vocabulary.is_one_character[pieces[matches]]]]
+        for _ in found:
+            is_bare[spanned], spanned = False, nodes.previous[spanned]
+        going_on = np.flatnonzero((states > 0) & (sources >= first_end))
+        ends, sources, states = ends[going_on], sources[going_on], states[going_on]
+    bare = np.flatnonzero(is_bare)
+    return [(bare, nodes.previous[bare], vocabulary.byte_ids[nodes.byte[bare]]), *found]
 
 
 def _unchain(chain: tuple | None) -> list[int]:

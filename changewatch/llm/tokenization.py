@@ -6,10 +6,9 @@ segmentations of a text can differ only in the N - 1 words with the least shortf
 paths through those, and the best combinations of them are exactly the text's N best.
 """
 
-import heapq
+import math
 import os
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Iterable
 from itertools import islice
 
 import numpy as np
@@ -97,25 +96,26 @@ def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary, n_best: int) -> p
     words, first_words = _split_words(prefixed)
     lattice, word_of = Lattice(words.dictionary, vocabulary), words.indices.to_numpy()
     paths, word_scores, shortfalls = lattice.best_paths()
+    best_offsets, best_pieces = memoryview(paths.offsets.to_numpy()), memoryview(paths.values.to_numpy())
 
     chosen = paths.take(words.indices)
     first_pieces = chosen.offsets.to_numpy()
     ids = pa.ListArray.from_arrays(first_pieces[first_words], chosen.values)
     scores = np.diff(offsets_of(word_scores[word_of])[first_words])
 
-    @cache
-    def detours(word: int) -> _Detours:
-        best, best_score = paths[word].as_py(), int(word_scores[word])
-        others = ((best_score - score, pieces) for score, pieces in lattice.paths(word) if pieces != best)
-        return list(islice(others, n_best - 1))
+    def detours(word: int, max_shortfall: float) -> _Detours:
+        best = best_pieces[best_offsets[word] : best_offsets[word + 1]].tolist()
+        return list(islice((path for path in lattice.paths(word, max_shortfall) if path[1] != best), n_best - 1))
 
     alternatives = []
     for text, places in enumerate(_closest_calls(shortfalls[word_of], first_words, n_best - 1)):
         starts = first_pieces[places] - first_pieces[first_words[text]]
-        lengths = first_pieces[places + 1] - first_pieces[places]
-        spans = list(zip(starts.tolist(), lengths.tolist(), word_of[places].tolist(), strict=True))
-        ranked = _best_combinations(spans, detours, n_best)[1:]
-        alternatives.append([((scores[text] - shortfall) * SCORE_UNIT, edits) for shortfall, edits in ranked])
+        lengths, closest = first_pieces[places + 1] - first_pieces[places], word_of[places]
+        # With enough words, their runners-up alone fill the list, and nothing worse than those can be needed.
+        needed = max(shortfalls[closest].tolist(), default=0) if len(places) == n_best - 1 else math.inf
+        choices = zip(starts.tolist(), lengths.tolist(), (detours(word, needed) for word in closest), strict=True)
+        ranked, best_score = _best_combinations(choices, n_best)[1:], scores.item(text)
+        alternatives.append([((best_score - shortfall) * SCORE_UNIT, edits) for shortfall, edits in ranked])
 
     round_trips = pc.equal(_spell(ids, vocabulary), pa.array(prefixed, pa.binary()))
     columns = [ids, pa.array(scores * SCORE_UNIT), pa.array(alternatives, _ALTERNATIVES), round_trips]
@@ -147,18 +147,16 @@ def _closest_calls(shortfalls: np.ndarray, first_words: np.ndarray, wanted: int)
     return [places[places >= 0] for places in np.sort(picks, axis=1)]
 
 
-def _best_combinations(
-    spans: Sequence[tuple[int, int, int]], detours: Callable[[int], _Detours], n_best: int
-) -> list[tuple[int, list[_Edit]]]:
-    """Return the ``n_best`` cheapest ways to take at most one detour in each ``(start, length, word)``."""
+def _best_combinations(choices: Iterable[tuple[int, int, _Detours]], n_best: int) -> list[tuple[int, list[_Edit]]]:
+    """Return the ``n_best`` cheapest ways to take at most one detour in each ``(start, length, detours)``."""
     combinations = [(0, [])]
-    for start, length, word in spans:
+    for start, length, detours in choices:
         taken = [
             (shortfall + more, [*edits, (start, length, pieces)])
             for shortfall, edits in combinations
-            for more, pieces in detours(word)
+            for more, pieces in detours
         ]
-        combinations = heapq.nsmallest(n_best, combinations + taken)
+        combinations = sorted(combinations + taken)[:n_best]
     return combinations
 
 

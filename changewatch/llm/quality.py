@@ -24,7 +24,7 @@ _WINDOW_WORDS = 3
 _POSITION_BITS = 32
 
 
-def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, prior: float = 5.0) -> list[float]:
+def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 16, prior: float = 5.0) -> list[float]:
     """Return for each bucket the log of its probability in the trusted documents over that in all of ``docs``.
 
     Every n-gram of every document is counted. ``prior`` is added both to a bucket's trusted count and to the count
@@ -32,10 +32,13 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 <<
     all ratios are 0.
     """
     marks = trusted_ids.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
-    ngrams = let(words_of("text"), lambda words: _ngram_buckets(words, buckets))
+    buckets, next_words = 1 << bucket_bits, F.slice("words", 2, F.size("words")).alias("next_word")
+    ngrams = _buckets(F.xxhash64("word"), F.xxhash64("next_word"), buckets)
     counts = (
         join_by_id(docs.select("doc_id", "text"), marks, "left")
-        .select("is_trusted", F.explode(ngrams).alias("bucket"))
+        .select("is_trusted", words_of("text").alias("words"))
+        .select("is_trusted", F.inline(F.arrays_zip("words", next_words)).alias("word", "next_word"))
+        .select("is_trusted", F.explode(F.array(*ngrams)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
@@ -63,56 +66,76 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: f
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
 
-    def measures(words: Column) -> Column:
-        total = F.aggregate(_ngram_buckets(words, len(log_ratios)), F.lit(0.0), lambda sum_, bucket: sum_ + table[bucket])
+    def both_ratios(own_hash: Column, next_hash: Column) -> Column:
+        single, pair = _buckets(own_hash, F.coalesce(next_hash, F.xxhash64(F.lit(None))), len(log_ratios))
+        return table[single] + table[pair]
+
+    def measures(words: Column, hashes: Column) -> Column:
+        total = F.aggregate(F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), both_ratios), F.lit(0.0), _add)
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": _repeated_words(words, hashes),
         }
         log_ratio = total / F.greatest(2 * F.size(words), F.lit(1))
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()), log_ratio.alias("log_ratio"))
+        return F.struct(
+            *(count.cast("bigint").alias(name) for name, count in counts.items()), log_ratio.alias("log_ratio")
+        )
+
+    def with_hashes(words: Column) -> Column:
+        return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: measures(words, hashes))
 
     # Unlike a projection, a generator is not copied into later filters, so the measures are computed once.
-    measured = F.inline(F.transform(F.array(words_of(text)), measures))
+    measured = F.inline(F.transform(F.array(words_of(text)), with_hashes))
     judged = docs.select(docs.drop(*docs.select(measured).columns, "base_failed", "kept")["*"], measured)
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
-    return judged.withColumns({"base_failed": base_failed, "kept": ~base_failed & (F.col("log_ratio") >= min_log_ratio)})
+    return judged.withColumns(
+        {"base_failed": base_failed, "kept": ~base_failed & (F.col("log_ratio") >= min_log_ratio)}
+    )
+
 
+def _buckets(own_hash: Column, next_hash: Column, buckets: int) -> tuple[Column, Column]:
+    """Return the bucket of a word, and that of the word with the next one or, if that is null, with the text's end.
+
+    Each role takes other bits of a word's hash, so words are hashed once. ``buckets`` is a power of two.
+    """
+    pair = F.shiftrightunsigned(own_hash, 20).bitwiseXOR(F.shiftrightunsigned(next_hash, 40))
+    return own_hash.bitwiseAND(buckets - 1), pair.bitwiseAND(buckets - 1)
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    """Return the bucket of each word, and of each word with the next one or with the end of the text."""
-    singles = F.transform(words, lambda word: F.pmod(F.hash(word), buckets))
-    pairs = F.transform(words, lambda word, at: F.pmod(F.hash(word, F.lit(0), F.get(words, at + 1)), buckets))
-    return F.concat(singles, pairs)
 
+def _add(total: Column, more: Column) -> Column:
+    return total + more
 
-def _repeated_words(words: Column) -> Column:
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
     """Count the words that lie in a repeated window.
 
     Sorting numbers that hold a window's hash above its position brings equal windows together cheaply. The few
     windows that share a hash are then compared by their words, so that a collision cannot count.
     """
 
-    def window_at(position: Column) -> list[Column]:
-        return [words[position + offset] for offset in range(_WINDOW_WORDS)]
-
-    def hashed(_: Column, position: Column) -> Column:
-        return F.shiftleft(F.hash(*window_at(position)).cast("bigint"), _POSITION_BITS) + position
+    def keyed(first: Column, position: Column) -> Column:
+        window = first.bitwiseXOR(F.shiftright(hashes[position + 1], 16)).bitwiseXOR(
+            F.shiftright(hashes[position + 2], 32)
+        )
+        return F.shiftleft(window, _POSITION_BITS).bitwiseOR(position)
 
     def spelled_out(key: Column) -> Column:
         position = key.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window_at(position)).alias("words"), position.alias("position"))
+        window = F.concat_ws(" ", *(words[position + offset] for offset in range(_WINDOW_WORDS)))
+        return F.struct(window.alias("words"), position.alias("position"))
 
     def covered(starts: Column) -> Column:
-        newly_covered = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(newly_covered, F.lit(0), lambda total, more: total + more)
+        newly_covered = F.transform(
+            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS))
+        )
+        return F.aggregate(newly_covered, F.lit(0), _add)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    suspects = _with_twins(F.transform(first_words, hashed), lambda key: F.shiftright(key, _POSITION_BITS))
+    first_hashes = F.slice(hashes, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
+    suspects = _with_twins(F.transform(first_hashes, keyed), lambda key: F.shiftright(key, _POSITION_BITS))
     repeated = _with_twins(F.transform(suspects, spelled_out), lambda window: window["words"])
     return let(F.sort_array(repeated["position"]), covered)
 
@@ -122,7 +145,8 @@ def _with_twins(items: Column, leading_part: Callable[[Column], Column]) -> Colu
 
     def keep_twins(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
-            return leading_part(item).isin(*(leading_part(F.get(ordered, at + step)) for step in (-1, 1)))
+            before, after = (leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+            return (leading_part(item) == before) | (leading_part(item) == after)
 
         return F.filter(ordered, has_twin)
 

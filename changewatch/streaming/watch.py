@@ -25,8 +25,12 @@ def _alert_table(job: StreamJob) -> UpsertTable:
     return UpsertTable(job.path("alerts"), schema, ["tick", "token"])
 
 
-def _counting_feed_lines(job: StreamJob, counts: RunningCounts) -> DataStreamWriter:
+def _counting_feed_lines(job: StreamJob, counts: RunningCounts, wall_clock: bool) -> DataStreamWriter:
     lines = job.stream("feed_lines").select("ts", "line")
+    if wall_clock:
+        # A null line has no tokens, but it tells the time.
+        heartbeat = job.spark.readStream.format("rate").load().select(F.col("timestamp").alias("ts"))
+        lines = lines.unionByName(heartbeat, allowMissingColumns=True)
     return job.to_batches(lines, lambda batch: counts.add(batch.rows, batch.commit))
 
 
@@ -60,17 +64,21 @@ def stream_anomalies(
     *,
     window: SlidingWindow = WATCH_WINDOW,
     threshold: int = THRESHOLD,
+    wall_clock: bool = False,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Report, at every closed tick, each token whose running count is above the threshold.
 
     Counts never expire, so a token that was reported once is reported at every later tick. The ten highest
     of each tick are printed as it closes. A late line corrects the stored alerts from its own time on.
+
+    A tick closes when a later line arrives, or with ``wall_clock`` also when its time has passed, so that a burst just
+    before an outage is still reported. That is meant for following a feed whose times are those of the present.
     """
-    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold, wall_clock=wall_clock)
     table, counts = _alert_table(job), RunningCounts(job, window, threshold)
     report = partial(_report_every_tick, job, table, window, threshold)
-    job.run_chain(_counting_feed_lines(job, counts), counts.on_closing(report))
+    job.run_chain(_counting_feed_lines(job, counts, wall_clock), counts.on_closing(report))
     return table.read(spark)
 
 
@@ -81,13 +89,15 @@ def stream_first_crossing(
     *,
     window: SlidingWindow = WATCH_WINDOW,
     threshold: int = THRESHOLD,
+    wall_clock: bool = False,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Alert once per token, at the closed tick where its running count first passes the threshold.
 
     Alerts are keyed by token, so a late line or a restart can correct an alert but never add a second.
+    ``wall_clock`` is as in ``stream_anomalies``.
     """
-    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
+    job = StreamJob(spark, source, target, pace, window=window, threshold=threshold, wall_clock=wall_clock)
     schema = "token STRING, first_tick TIMESTAMP, running_count BIGINT, message STRING"
     table = UpsertTable(job.path("alerts"), schema, ["token"])
 
@@ -96,7 +106,7 @@ def stream_first_crossing(
         table.upsert(alerts.with_message(alerts.first_crossings(high, threshold)), batch.commit)
 
     counts = RunningCounts(job, window, threshold)
-    job.run_chain(_counting_feed_lines(job, counts), counts.on_closing(report))
+    job.run_chain(_counting_feed_lines(job, counts, wall_clock), counts.on_closing(report))
     return table.read(spark)
 
 

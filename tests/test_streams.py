@@ -1,6 +1,7 @@
 """What the streaming jobs do on the way to their final results."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 from time import monotonic, sleep
 
@@ -10,7 +11,7 @@ from changewatch.plans.recovery import replay_sink_logs
 from changewatch.sources.commits import read_output
 from changewatch.streaming import counts, counts_sql, monitors, receiver, replication, sink, tail, watch, watch_sql
 from changewatch.streaming.runner import Pace
-from tests.support import add_file, assert_matches_sql, call, cell, line, rows, second, write_source
+from tests.support import MIDNIGHT, add_file, assert_matches_sql, call, cell, line, rows, second, write_source
 
 
 def test_tail_prints_a_page_per_interval(spark, tmp_path, capsys):
@@ -187,22 +188,24 @@ def test_the_live_log_is_text_that_the_replay_reads(spark, tmp_path, target):
         assert rows(replay_sink_logs(spark, folder)) == [(1, 0, 0, "k", "f", "q", "é", 7, "sink.invalid:9")]
 
 
-def test_the_queries_of_a_following_job_run_side_by_side(spark, tmp_path, target):
-    source = write_source(tmp_path, feed_lines=[line(1, 1, "a " * 11)])
+def test_by_the_wall_clock_a_following_watch_reports_a_burst_before_a_silence(spark, tmp_path, target):
+    just_now = (datetime.now(UTC) - MIDNIGHT).total_seconds() - 5
+    source = write_source(tmp_path, feed_lines=[line(1, just_now, "a " * 11)])
+
+    def has_alerted():
+        return Path(target, "alerts", "view.sql").exists() and not read_output(spark, f"{target}/alerts").isEmpty()
+
     with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(watch.stream_anomalies, spark, source, target, pace=Pace(batch_interval_ms=100, follow=True))
+        pace = Pace(batch_interval_ms=500, follow=True)
+        run = pool.submit(watch.stream_anomalies, spark, source, target, wall_clock=True, pace=pace)
         deadline = monotonic() + 120
-        while len(spark.streams.active) < 2 and not run.done() and monotonic() < deadline:
-            sleep(0.05)
-        chain = sorted(spark.streams.active, key=lambda query: query.name)
         try:
-            add_file(source, "feed_lines", [line(2, 5, None)])
-            for query in chain:
-                query.processAllAvailable()
+            while not run.done() and monotonic() < deadline and not has_alerted():
+                sleep(0.5)
         finally:
-            for query in chain:
+            for query in spark.streams.active:
                 query.stop()
-        assert rows(run.result(), "token", "tick") == [("a", second(5))]
+    assert set(rows(read_output(spark, f"{target}/alerts"), "token")) == {("a",)}
 
 
 def test_a_following_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target):

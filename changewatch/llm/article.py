@@ -44,8 +44,8 @@ def text_hash(texts: list[str]) -> int:
 def furniture_slots(page: Page) -> set[int]:
     """Return the slots that the markup sets apart from the article, with everything inside them.
 
-    A name or a form is not believed of an element that holds a headline and most of the page's text, since
-    page-wide wrappers are often named for a part, as in ``has-sidebar``. An article's own header is no furniture.
+    A name or a form is not believed of an element that holds a headline, if it is an ``article`` or has most of the
+    page's text: wrappers are often named for a part, as in ``has-sidebar``. An article's own header is no furniture.
     """
     furniture, page_chars = set(), sum(slot.chars for slot in page.slots)
     for index, slot in enumerate(page.slots):
@@ -55,8 +55,8 @@ def furniture_slots(page: Page) -> set[int]:
         is_named_header = "header" in slot.names and not _is_marked_article(page, index)
         if not is_furniture and (is_named_header or slot.tag == "form" or _FURNITURE_NAMES.intersection(slot.names)):
             inside = page.slots[index : slot.end]
-            holds_most = 2 * sum(part.chars for part in inside) > page_chars
-            is_furniture = not (holds_most and any(part.tag in ("h1", "main") for part in inside))
+            is_wrapper = slot.tag in ("article", "main") or 2 * sum(part.chars for part in inside) > page_chars
+            is_furniture = not (is_wrapper and any(part.tag in ("h1", "main") for part in inside))
         if is_furniture:
             furniture.update(range(index, slot.end))
     return furniture

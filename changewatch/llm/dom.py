@@ -41,7 +41,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Short numbers tell parts of a layout apart, as in col-8. Longer ones are serial numbers, and are left out.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<![0-9])[0-9]{1,2}(?![0-9])")
 
 # Deeper elements are hung beside their parents, and more kinds of siblings fold by tag alone. Neither loses text.
 _MAX_DEPTH = 100
@@ -193,7 +194,9 @@ class _TreeBuilder:
             if not attribute_text.endswith("/"):
                 self._push(_Element(tag, is_muted=True))
         elif is_block:
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
+            # The id of a heading or paragraph is an anchor, and says nothing of its role.
+            naming = ("class", "role") if tag == "p" or tag[1:].isdigit() else ("class", "id", "role")
+            names = " ".join(attributes.get(name, "") for name in naming) if attributes else ""
             element = _Element(tag, tuple(map(str.lower, _NAME_WORD.findall(names))))
             self._open[min(len(self._open), _MAX_DEPTH) - 1].children.append(element)
             self._push(element)

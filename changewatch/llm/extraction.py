@@ -9,7 +9,7 @@ too many hosts for Spark to broadcast their wrappers.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from changewatch.llm.article import SlotProfile, article_text, furniture_slots, text_hash
 from changewatch.llm.dom import Layout, align, parse_page
-from changewatch.operators.skew import HotKeys, lookup
+from changewatch.operators.skew import lookup
 from changewatch.sources.folders import materialize
 
-_CACHED_HOSTS = 256
+_CACHED_ALIGNMENTS = 256
 _SLOT_TEXT = pa.struct({"slot": pa.int32(), "text_hash": pa.int64(), "chars": pa.int64()})
 _OUTLINE = pa.struct({"layout": pa.string(), "content_hash": pa.int64(), "texts": pa.list_(_SLOT_TEXT)})
 _OUTLINE_TYPE = "layout string, content_hash bigint, texts array<struct<slot: int, text_hash: bigint, chars: bigint>>"
@@ -36,7 +36,7 @@ def induce_wrappers(pages: DataFrame, min_constant_share: float = 0.02) -> DataF
     host take no part.
     """
     hosted = pages.select(_host().alias("host"), "html").dropna()
-    outlines = hosted.select("host", F.arrow_udf(_outlines, _OUTLINE_TYPE)("html").alias("outline"))
+    outlines = hosted.select("host", F.arrow_udf(_outlines, _OUTLINE_TYPE)(F.make_valid_utf8("html")).alias("outline"))
     outlines = materialize(outlines.select("host", "outline.*"), "page-outlines").where(F.size("texts") > 0)
 
     commonest = F.max(F.struct("count", F.length("layout"), "layout"))["layout"]
@@ -78,10 +78,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     with a null or unknown host is judged by its own markup and text. Repeated rows each get their text.
     """
     hosted = pages.select(F.struct(pages.drop("text")["*"]).alias("row"), _host().alias("host"))
-    wrapped = lookup(
-        hosted.withColumn("html", F.col("row.html")), wrappers, ["host"], "left", HotKeys.find(hosted, ["host"])
-    )
-    return wrapped.select("row.*", F.arrow_udf(_articles, "string")("html", "seed", "profiles").alias("text"))
+    wrapped = lookup(hosted, wrappers, ["host"])
+    article = F.arrow_udf(_articles, "string")(F.make_valid_utf8("row.html"), "seed", "profiles")
+    return wrapped.select("row.*", article.alias("text"))
 
 
 def _host() -> Column:
@@ -102,10 +101,6 @@ def _read_profiles(text: str) -> dict[int, SlotProfile]:
     return {int(slot): SlotProfile(**profile) for slot, profile in json.loads(text).items()}
 
 
-def _remembering(function: Callable) -> Callable:
-    return lru_cache(_CACHED_HOSTS)(function)
-
-
 def _outlines(htmls: pa.Array) -> pa.Array:
     outlines = []
     for page in map(parse_page, _values(htmls)):
@@ -118,7 +113,7 @@ def _outlines(htmls: pa.Array) -> pa.Array:
 
 
 def _seed_slots(layouts: pa.Array, seeds: pa.Array) -> pa.Array:
-    @_remembering
+    @lru_cache(_CACHED_ALIGNMENTS)
     def seed_slots(layout_text: str, seed_text: str) -> list[int | None]:
         layout = _read_layout(layout_text)
         return list(map(align(layout, _read_layout(seed_text)).get, range(len(layout))))
@@ -127,7 +122,7 @@ def _seed_slots(layouts: pa.Array, seeds: pa.Array) -> pa.Array:
 
 
 def _articles(htmls: pa.Array, seeds: pa.Array, profiles: pa.Array) -> pa.Array:
-    @_remembering
+    @lru_cache(_CACHED_ALIGNMENTS)
     def profiles_by_slot(layout: Layout, seed_text: str, profiles_text: str) -> dict[int, SlotProfile]:
         known = _read_profiles(profiles_text)
         return {own: known[other] for own, other in align(layout, _read_layout(seed_text)).items() if other in known}

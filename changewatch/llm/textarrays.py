@@ -32,14 +32,17 @@ def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: DataType | str
 ) -> Callable[[Column | str], Column]:
-    """Return a column function that gives ``compute`` a chunk of texts at a time, nulls as empty texts."""
+    """Return a column function that gives ``compute`` a chunk of texts at a time.
+
+    Null texts reach it as empty ones, and bytes that are no UTF-8 as U+FFFD.
+    """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, in_chunks(batch))
 
     over_batches.__name__ = compute.__name__
-    return F.arrow_udf(over_batches, result_type)
+    return lambda text: F.arrow_udf(over_batches, result_type)(F.make_valid_utf8(text))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -40,11 +40,12 @@ def test_matching_keeps_order_and_skips_what_one_tree_lacks():
         ("<article><p>a</p><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>tail</article>", "a\nb\nc\nd\ne\ntail"),
         ("<form class=has-sidebar><h1>T</h1><p>the body text</p><div class=sidebar>s</div></form>", "T\nthe body text"),
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
+        ("<nav>a long menu</nav><article class=has-comments><h1>T</h1><h2 id=social-life>S</h2>", "T\nS"),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut <a href='off", "cut"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_on_its_own(markup, text):
     assert alone(markup) == text

@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from changewatch.llm import jobs, tokenization
-from changewatch.llm.lattice import SCORE_UNIT
+from changewatch.llm.lattice import SCORE_UNIT, PieceVocabulary
 from tests.llm.support import ODD_DOCUMENTS, assert_extras_survive
 from tests.support import rows
 
@@ -61,6 +61,29 @@ def test_the_n_best_are_the_best_of_all_segmentations(documents, vocabulary, pro
         assert len({ids for _, _, ids in own}) == len(own)
 
 
+def test_a_unigram_model_gives_the_n_best_of_the_sentencepiece_library(processor):
+    messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    # The model is made up for the test: the public pieces, with random log probabilities.
+    model, rng = messages.ModelProto.FromString(processor.serialized_model_proto()), random.Random(5)
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for piece in model.pieces:
+        piece.score = rng.uniform(-12, -4)
+    texts = ["Segmentation is ambiguous", "zwölf  Boxkämpfer\njagen 𝔘", "unbelievably"]
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    encoded = tokenization.encode_texts(pa.array(texts), PieceVocabulary.from_model(model.SerializeToString()), 8)
+    for text, found in zip(texts, encoded.to_pylist(), strict=True):
+        alternatives = [list(found["ids"]) for _ in found["alternatives"]]
+        for ids, alternative in zip(alternatives, found["alternatives"], strict=True):
+            for edit in reversed(alternative["edits"]):
+                ids[edit["start"] : edit["start"] + edit["length"]] = edit["ids"]
+        assert [found["ids"], *alternatives] == library.nbest_encode_as_ids(text, 8)
+
+
+def test_bytes_that_are_no_utf8_are_replaced(spark, vocabulary):
+    damaged = spark.sql("SELECT CAST(X'6F6BFF' AS STRING) AS text")
+    assert rows(tokenization.decode(tokenization.encode(damaged, vocabulary), vocabulary), "text") == [("ok\ufffd",)]
+
+
 def test_a_text_is_encoded_alike_in_any_company(vocabulary):
     texts = pa.array(["aaaaaaa aaaaaaa", "", "the other", "aaaaaaa"])
     together = tokenization.encode_texts(texts, vocabulary, 4).to_pylist()

@@ -45,28 +45,30 @@ def replay_sink_logs(spark: SparkSession, source: str, target: str | None = None
     Adds to ``recovered_cells`` and ``unsound_lines`` what they do not hold yet, so logs may be replayed
     again, or in a longer copy, without doubling anything. Returns all cells recovered so far.
 
-    ``source`` holds the table ``sink_logs``, or is or holds the folder that ``stream_sink_logs`` writes.
+    ``source`` may instead be, or hold, the folder that ``stream_sink_logs`` writes. That has all that was ever logged,
+    and a late call renumbers its lines, so its replay replaces ``recovered_live_cells`` and ``unsound_live_lines``.
     """
     target = target_folder(spark, target)
+    live_folder = source if source.rstrip("/").endswith(f"/{LIVE_LOGS}") else f"{source}/{LIVE_LOGS}"
+    if Folder(spark, live_folder).names():
+        return _replay_live_logs(spark, live_folder, target)
+
     place = "conn_id BIGINT, line_no BIGINT"
     recovered = AppendTable(f"{target}/recovered_cells", f"{place}, cell_no INT, {STORED_CELL}, sink STRING")
     quarantine = AppendTable(f"{target}/unsound_lines", f"{place}, line STRING, reason STRING")
 
-    lines = _logged_lines(spark, source)
+    logs = read_table(spark, source, "sink_logs").withColumn("sink", parsing.banner_sink(F.col("body")))
+    lines = framing.log_lines(logs, F.col("body"))
     _append_unseen(quarantine, decoding.unsound_lines(lines), ["conn_id", "line_no", "line"])
     _append_unseen(recovered, decoding.line_cells(lines), ["conn_id", "line_no", "cell_no"])
     return recovered.read(spark)
 
 
-def _logged_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Return ``(conn_id, line_no, line, sink)`` from live or from collected logs."""
-    live_folder = source if source.rstrip("/").endswith(f"/{LIVE_LOGS}") else f"{source}/{LIVE_LOGS}"
-    if not Folder(spark, live_folder).names():
-        logs = read_table(spark, source, "sink_logs").withColumn("sink", parsing.banner_sink(F.col("body")))
-        return framing.log_lines(logs, F.col("body"))
-    lines = materialize(framing.join_pieces(read_live_log(spark, live_folder)), "log-lines")
+def _replay_live_logs(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    lines = materialize(framing.join_pieces(read_live_log(spark, folder)), "log-lines")
+    set_aside(decoding.unsound_lines(lines), target, "unsound_live_lines", "line(s) hold an unsound update")
     sinks = lines.where(F.col("line_no") == 0).select("conn_id", parsing.banner_sink(F.col("line")).alias("sink"))
-    return lookup(lines, sinks, ["conn_id"])
+    return replace_table(lookup(decoding.line_cells(lines), sinks, ["conn_id"]), target, "recovered_live_cells")
 
 
 def _append_unseen(table: AppendTable, rows: DataFrame, key: list[str]) -> None:

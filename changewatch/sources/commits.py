@@ -54,10 +54,18 @@ class CommitTable:
         if Folder(rows.sparkSession, self._folder).holds(f"{BATCH}={commit}"):
             return False
         staging = f"{self._folder}/_staging-{uuid.uuid4().hex}"
-        rows.to(self._stored_schema).write.parquet(staging)
+        self._write_files(rows.to(self._stored_schema), staging)
         Folder(rows.sparkSession, staging).rename(self._commit_folder(commit))
         return True
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _publish_view(self, spark: SparkSession, view: str) -> None:
+        folder = Folder(spark, self.path)
+        if not folder.holds(VIEW_FILE) or folder.read_note(VIEW_FILE) != view:
+            folder.write_note(VIEW_FILE, view)
+
     def _column_list(self, hidden: Sequence[str] = ()) -> str:
         return ", ".join(f"`{name}`" for name in self.columns if name not in hidden)
 
@@ -89,6 +97,19 @@ class AppendTable(CommitTable):
         return spark.readStream.schema(self._scanned_schema).options(**ANY_FILE_AGE).parquet(self.path)
 
 
+class TextLog(CommitTable):
+    """A folder of UTF-8 text to which lines are only added."""
+
+    def __init__(self, path: str):
+        super().__init__(path, "value STRING", folder=path)
+
+    def append(self, lines: DataFrame, commit: int) -> None:
+        self._commit(lines, commit)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.text(folder, lineSep="\n")
+
+
 class SnapshotTable(CommitTable):
     """A table of which every commit holds the whole content. A run keeps only the last two that it wrote."""
 
@@ -104,8 +125,8 @@ class SnapshotTable(CommitTable):
         spark = rows.sparkSession
         if self._commit(rows, commit):
             self._own_commits.append(commit)
-        view = f"SELECT {self._column_list()} FROM parquet.`{self._commit_folder(commit)}`\n"
-        Folder(spark, self.path).write_note(VIEW_FILE, view)
+        version = Folder(spark, self._commit_folder(commit)).full_path()
+        self._publish_view(spark, f"SELECT {self._column_list()} FROM parquet.`{version}`\n")
         if len(self._own_commits) > 2:
             Folder(spark, self._commit_folder(self._own_commits.pop(0))).remove()
 
@@ -141,9 +162,7 @@ class UpsertTable(CommitTable):
     def upsert(self, rows: DataFrame, commit: int, delete_where: Column | bool = False) -> None:
         """Store ``rows``, one per key; the keys of those that meet ``delete_where`` are deleted instead."""
         self._commit(rows.withColumn("is_deleted", F.lit(delete_where)), commit)
-        folder = Folder(rows.sparkSession, self.path)
-        if not folder.holds(VIEW_FILE):
-            folder.write_note(VIEW_FILE, self._view())
+        self._publish_view(rows.sparkSession, self._view(Folder(rows.sparkSession, self._folder).full_path()))
 
     def replace(self, old: DataFrame, new: DataFrame, commit: int) -> None:
         """Turn the stored rows ``old`` into ``new``, writing only those that differ."""
@@ -155,11 +174,11 @@ class UpsertTable(CommitTable):
         changes = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("row", F.coalesce("new", "old"))
         self.upsert(changes.select("row.*", "new"), commit, delete_where=F.col("new").isNull())
 
-    def _view(self) -> str:
+    def _view(self, changes: str) -> str:
         return (
             f"SELECT {self._column_list(self._hidden)} FROM (\n"
             f"  SELECT *, row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {BATCH} DESC) AS _age\n"
-            f"  FROM parquet.`{self._folder}`\n"
+            f"  FROM parquet.`{changes}`\n"
             f") WHERE _age = 1 AND NOT is_deleted AND {self._shown_if}\n"
         )
 

@@ -23,6 +23,9 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        return self._file_system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 

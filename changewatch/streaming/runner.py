@@ -115,10 +115,6 @@ class StreamJob:
         """Append ``rows`` exactly once to the Parquet table ``name``, through Spark's file sink."""
         return self._writer(rows, name).format("parquet").partitionBy(*partition_by).option("path", self.path(name))
 
-    def to_text(self, lines: DataFrame, name: str) -> DataStreamWriter:
-        """Append a column of strings exactly once to UTF-8 text files in the folder ``name``."""
-        return self._writer(lines, name).format("text").options(path=self.path(name), lineSep="\n")
-
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.queryName(self.path(name)).trigger(**self.pace.trigger())
         return writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.functions import parsing
+from changewatch.functions.calls import rejection_reason
 from changewatch.operators import encoding, framing
-from changewatch.sources.commits import AppendTable
+from changewatch.operators.skew import lookup_settings
+from changewatch.sources.commits import AppendTable, TextLog
+from changewatch.sources.folders import Folder
 from changewatch.sources.inputs import SCHEMAS, read_table
 from changewatch.sources.outputs import LIVE_LOGS, live_log_text, read_live_log
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -20,6 +23,7 @@ from changewatch.streaming.state import MicroBatch
 
 logger = logging.getLogger(__name__)
 
+_REJECTED_CALL = f"{SCHEMAS['change_events']}, reason STRING"
 _BANNER_LANES = 1021
 
 
@@ -33,7 +37,7 @@ class MessageLog:
 
     def __init__(self, job: StreamJob):
         self.messages = AppendTable(job.path("messages"), encoding.RENDERED_CALL)
-        self.rejected = AppendTable(job.path("rejected_calls"), f"{SCHEMAS['change_events']}, reason STRING")
+        self.rejected = AppendTable(job.path("rejected_calls"), _REJECTED_CALL)
         self._job = job
 
     def on_batch(self, then: Callable[[MicroBatch], None]) -> DataStreamWriter:
@@ -145,18 +149,32 @@ def stream_sink_logs(
     source; ``replayed_cells`` says how many cells it recovers from a line. Rejected calls go to ``rejected_calls``.
     """
     job = StreamJob(spark, source, target, pace)
+    log, rejected = TextLog(job.path(LIVE_LOGS)), AppendTable(job.path("rejected_calls"), _REJECTED_CALL)
+
+    def write(batch: MicroBatch) -> None:
+        calls = batch.rows.where(F.col("change_id").isNotNull())
+        newcomers = batch.rows.where(F.col("change_id").isNull()).select("conn_id")
+        id_range = newcomers.agg(F.min("conn_id"), F.max("conn_id")).first()
+        connections = read_table(batch.spark, source, "sink_connections").where(F.col("conn_id").between(*id_range))
+        gateways = read_table(batch.spark, source, "gateways")
+        banners = encoding.banners(
+            lookup_settings(newcomers.join(connections, "conn_id"), gateways, ["gateway_id"], "inner")
+        )
+        messages = encoding.as_wire_messages(encoding.render_calls(calls)).drop("ts").unionByName(banners)
+        log.append(live_log_text(framing.message_pieces(messages)), batch.commit)
+        rejected.append(encoding.rejected_calls(calls), batch.commit)
+
     changes = job.stream("change_events")
-    messages = encoding.as_wire_messages(encoding.render_calls(changes)).drop("ts")
     # Thinning each lane out first keeps the calls of a busy connection from all meeting in one task.
-    laned = messages.select("conn_id", F.pmod("seq", _BANNER_LANES).alias("lane"))
-    senders = laned.distinct().dropDuplicates(["conn_id"]).drop("lane")
-    receivers = read_table(spark, source, "sink_connections").join(read_table(spark, source, "gateways"), "gateway_id")
-    logged = messages.dropDuplicates(["seq"]).unionByName(encoding.banners(senders.join(receivers, "conn_id")))
-    job.run(
-        job.to_text(live_log_text(framing.message_pieces(logged)), LIVE_LOGS),
-        job.to_files(encoding.each_once(encoding.rejected_calls(changes)), "rejected_calls"),
+    laned = changes.where(rejection_reason().isNull()).select(
+        "conn_id", F.pmod("change_id", _BANNER_LANES).alias("lane")
     )
+    new_connections = laned.distinct().dropDuplicates(["conn_id"]).drop("lane")
+    Folder(spark, log.path).create()
+    both = encoding.each_once(changes).unionByName(new_connections, allowMissingColumns=True)
+    job.run(job.to_batches(both, write, stateful=True))
+
     update = parsing.update_of(F.col("line"))
     cells = F.when(parsing.is_sound(update), F.size(parsing.cell_texts(update))).otherwise(0)
-    lines = framing.join_pieces(read_live_log(spark, job.path(LIVE_LOGS)))
+    lines = framing.join_pieces(read_live_log(spark, log.path))
     return lines.withColumn("replayed_cells", cells.cast("bigint"))

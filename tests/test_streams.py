@@ -181,7 +181,7 @@ def test_the_live_log_is_text_that_the_replay_reads(spark, tmp_path, target):
     update = "update:=|Key:k|Family:f|Qualifier:q|Value:é|Timestamp:7|"
     logged = [(1, 0, f"connected to host:port sink.invalid:9flush{update}", 1), (1, 1, "close: ", 0)]
     assert rows(sink.stream_sink_logs(spark, source, target)) == logged
-    text = "".join(path.read_text("utf-8") for path in Path(target, "live_logs").glob("*.txt"))
+    text = "".join(path.read_text("utf-8") for path in Path(target, "live_logs").rglob("*.txt"))
     assert (text.count("connected to"), text.count(update)) == (1, 1)
     assert rows(spark.read.parquet(f"{target}/rejected_calls"), "change_id", "reason") == [(4, "unknown_op")]
     for folder in (target, f"{target}/live_logs"):

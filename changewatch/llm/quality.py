@@ -118,10 +118,8 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
     """
 
     def keyed(first: Column, position: Column) -> Column:
-        window = first.bitwiseXOR(F.shiftright(hashes[position + 1], 16)).bitwiseXOR(
-            F.shiftright(hashes[position + 2], 32)
-        )
-        return F.shiftleft(window, _POSITION_BITS).bitwiseOR(position)
+        second, third = (F.shiftright(hashes[position + step], 16 * step) for step in (1, 2))
+        return F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(third), _POSITION_BITS).bitwiseOR(position)
 
     def spelled_out(key: Column) -> Column:
         position = key.bitwiseAND(2**_POSITION_BITS - 1).cast("int")

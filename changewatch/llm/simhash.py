@@ -41,8 +41,8 @@ def near_duplicate_components(
     than a shingle is one shingle, and one without words, null included, has the fingerprint 0.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the least id that
-    links lead to. Rows that repeat an id are one node of that graph. A row with a null id links nothing: it gets the
-    component of its exact fingerprint, or null. ``max_subtrie_leaves`` bounds a task's memory and changes no result.
+    links lead to. Repeated rows each get their result. A row with a null id links nothing: it gets the component of
+    its exact fingerprint, or null. ``max_subtrie_leaves`` bounds a task's memory and changes no result.
     """
 
     def simhash(texts: pa.Array) -> pa.Array:
@@ -63,7 +63,8 @@ def near_duplicate_components(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row of each component of ``near_duplicate_components``: that with the least id.
 
-    Of rows that repeat that id, the one with the greatest text stays. Rows with a null id cannot be named, and go.
+    Rows that repeat an id are one document. They all go if any is a near duplicate of a lesser id; otherwise the one
+    with the greatest text stays. Rows with a null id cannot be named, and go.
     """
     components = near_duplicate_components(docs, shingle_words, max_distance)
     followers = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
@@ -118,10 +119,8 @@ def _links(classes: DataFrame, row_bound: int, max_distance: int, max_leaves: in
 
     members, pairs = _walk_top_of_trie(classes, row_bound, max_distance, max_leaves)
     subtries = members.groupBy("prefix").agg(F.collect_list(F.struct("fingerprint", "node")))
-    with_left = pairs.join(subtries.toDF("left", "left_leaves"), "left")
-    with_left = with_left.select(
-        "right", F.when(F.col("left") != F.col("right"), F.col("left_leaves")).alias("left_leaves")
-    )
+    unless_self_join = F.when(F.col("left") != F.col("right"), F.col("left_leaves")).alias("left_leaves")
+    with_left = pairs.join(subtries.toDF("left", "left_leaves"), "left").select("right", unless_self_join)
     with_both = with_left.join(subtries.toDF("right", "right_leaves"), "right")
     return with_both.coalesce(1 + row_bound // _SUBTRIE_LEAVES_PER_TASK).mapInArrow(walk, _LINK_TYPE)
 
@@ -133,14 +132,11 @@ def _walk_top_of_trie(
 
     Each pass opens the nodes with over ``max_leaves`` classes by a few more bits. Any other node is its own child.
     """
-    nodes = members.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("prefix"), F.lit(row_bound).alias("count")
-    )
+    nodes = members.sparkSession.range(1, numPartitions=1).toDF("prefix").withColumn("count", F.lit(row_bound))
     pairs = nodes.select(F.col("prefix").alias("left"), F.col("prefix").alias("right"))
     for depth in range(_BITS_PER_LEVEL, 64 + 1, _BITS_PER_LEVEL):
-        crowded = nodes.where(F.col("count") > max_leaves).select(
-            "prefix", F.lit(-1 << 64 - depth).alias("longer_mask")
-        )
+        longer_mask = F.lit(-1 << (64 - depth)).alias("longer_mask")
+        crowded = nodes.where(F.col("count") > max_leaves).select("prefix", longer_mask)
         if crowded.isEmpty():
             break
         mask = F.coalesce("longer_mask", "mask")

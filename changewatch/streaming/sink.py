@@ -166,9 +166,8 @@ def stream_sink_logs(
 
     changes = job.stream("change_events")
     # Thinning each lane out first keeps the calls of a busy connection from all meeting in one task.
-    laned = changes.where(rejection_reason().isNull()).select(
-        "conn_id", F.pmod("change_id", _BANNER_LANES).alias("lane")
-    )
+    lane = F.pmod("change_id", _BANNER_LANES).alias("lane")
+    laned = changes.where(rejection_reason().isNull()).select("conn_id", lane)
     new_connections = laned.distinct().dropDuplicates(["conn_id"]).drop("lane")
     Folder(spark, log.path).create()
     both = encoding.each_once(changes).unionByName(new_connections, allowMissingColumns=True)

@@ -1,7 +1,6 @@
 """Jobs of many steps keep nothing that they cannot do without on the executors."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from changewatch.plans import health, health_sql, receiver, receiver_sql
 from changewatch.streaming import receiver as live_receiver
@@ -16,23 +15,6 @@ STATED_BY = {
 }
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """After every table written, lose what the executors hold: all shuffle output and all cached blocks."""
-    context, write, lost_after = spark.sparkContext._jsc, DataFrameWriter.parquet, []
-
-    def write_and_lose(writer, path, **options):
-        write(writer, path, **options)
-        environment = context.sc().env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in context.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(rdd_id, True)
-        lost_after.append(path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
-    return lost_after
-
-
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("job", STATED_BY, ids=lambda job: job.__name__)
 def test_results_survive(spark, awkward_source, losses, job):

@@ -51,7 +51,7 @@ def test_a_page_on_its_own(markup, text):
     assert alone(markup) == text
 
 
-@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.usefixtures("like_a_cluster", "losses")
 def test_constant_and_rotating_slots_are_template_without_any_hint_in_the_markup(spark):
     def page(number):
         optional = "<div class=x0>Closed on Sundays</div>" if number % 3 else ""

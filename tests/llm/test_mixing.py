@@ -51,7 +51,7 @@ def test_the_sample_mix_meets_its_targets_without_python(spark, sample_source):
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.usefixtures("like_a_cluster", "losses")
 @pytest.mark.parametrize(
     ("pattern", "share", "cap"), [((1, 50, 0), 0.3, 4), ((1,), 3.0, 2)], ids=["steep", "beyond_the_caps"]
 )

@@ -49,6 +49,7 @@ def test_recall_on_the_sample_table(spark, large_source):
     assert recall(rows(jobs.nearest_vectors(spark, large_source)), vectors, 20) >= 0.93
 
 
+@pytest.mark.usefixtures("like_a_cluster", "losses")
 def test_recall_with_uneven_lengths_a_third_of_copies_and_split_leaves(spark):
     generator = np.random.default_rng(1)
     matrix = generator.normal(size=(6000, 16)) * generator.lognormal(0, 0.4, (6000, 1))

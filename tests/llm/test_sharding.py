@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from changewatch import cli
 from changewatch.llm import jobs
 from changewatch.llm.sharding import assign_shards, even_layout, shard_of, with_added_shard, write_shards
 from tests.llm.support import assert_extras_survive, table_rows
@@ -74,8 +75,9 @@ def test_a_faulty_layout_is_refused(layout):
         shard_of("id", layout)
 
 
-def test_the_sample_placement(spark, sample_source):
-    found = rows(jobs.shard_placement(spark, sample_source))
+def test_the_sample_placement_from_the_command_line(spark, sample_source, target):
+    cli.main(["shard_placement", "--source", sample_source, "--target", target], cli.jobs_in(jobs))
+    found = rows(spark.read.parquet(f"{target}/shard_placement"))
     texts = sorted(table_rows(sample_source, "documents", "doc_id", "text"))
     assert [row[:4] for row in found] == [
         (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "key") for doc_id, text in texts

@@ -64,7 +64,7 @@ def test_a_chain_becomes_a_star():
     assert as_stars(np.stack([chain[1:], chain[:-1]])).tolist() == [list(range(1, 500)), [0] * 499]
 
 
-@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.usefixtures("like_a_cluster", "losses")
 def test_chains_and_a_hot_group_across_many_subtries(documents, monkeypatch):
     monkeypatch.setattr("changewatch.llm.simhash.NARROW_ROWS_PER_TASK", 40)
     rng, texts = random.Random(1), [prose("hot")] * 100

@@ -5,7 +5,8 @@ is the part of the page around the container with the most text of its own, less
 """
 
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -19,7 +20,7 @@ _FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
-# Tags and words that mark the article itself, and how much more the text beneath them weighs.
+# Tags and words that mark the article itself, and how much more text weighs there or beside a headline.
 _ARTICLE_MARKS = frozenset("article entry main post story".split())
 _ARTICLE_MARK_WEIGHT = 3
 
@@ -72,8 +73,8 @@ def article_text(page: Page, profiles: Mapping[int, SlotProfile]) -> str:
     body = _article_body(page, profiles, varying)
     kept = {
         index
-        for index in varying.intersection(_article_range(page, body, varying))
-        if not _is_link_list(page, index, body) and not _is_later_record(page, index, body)
+        for index in varying.intersection(_article_slots(page, body, varying))
+        if not _is_link_list(page, index, body) and not _is_in_record_list(page, index, body)
     }
     return "\n".join(text for index, text in page.blocks if index in kept)
 
@@ -98,33 +99,51 @@ def _template_slots(page: Page, profiles: Mapping[int, SlotProfile], readable: s
 
 def _article_body(page: Page, profiles: Mapping[int, SlotProfile], varying: set[int]) -> int:
     """Return the container with the most unlinked, unrepeated text per element, here and on the host's other pages."""
-    weights = Counter()
+    weights, headlined = Counter(), {page.slots[index].parent for index in varying if page.slots[index].tag == "h1"}
     for index in sorted(varying):
         weight = page.slots[index].chars - page.slots[index].link_chars
         if profile := profiles.get(index):
             weight = (weight * profile.texts + profile.fresh_chars) / (2 * profile.pages)
         container = _container_of(page, index)
-        mark = _ARTICLE_MARK_WEIGHT if _is_marked_article(page, container) else 1
+        mark = _ARTICLE_MARK_WEIGHT if container in headlined or _is_marked_article(page, container) else 1
         weights[container] += mark * weight / page.slots[container].elements
     return max(weights, key=weights.get)
 
 
-def _article_range(page: Page, body: int, varying: set[int]) -> range:
-    """Widen ``body`` to its ``article`` element, or else to the headline before it and what encloses both."""
-    slots = page.slots
-    for index in page.upwards(body):
+def _article_slots(page: Page, body: int, varying: set[int]) -> Iterable[int]:
+    """Widen ``body`` to its ``article`` element, or else back to its headline and on over the text beside it."""
+    slots, above = page.slots, list(page.upwards(body))
+    for index in above:
         if slots[index].tag == "article":
             return range(index, slots[index].end)
-    headline = max((index for index in varying if slots[index].tag == "h1" and index < slots[body].end), default=None)
+
+    headline = _headline(page, body, varying)
     if headline is not None and headline < body:
-        return range(headline, slots[next(index for index in page.upwards(body) if index <= headline)].end)
-    is_one_of_many = headline is None and body > 0 and slots[body].tag == "div" and not slots[body].names
-    top = slots[body].parent if is_one_of_many else body
-    return range(top, slots[top].end)
+        first, top = headline, next(index for index in above if index <= headline)
+    else:
+        is_one_of_many = headline is None and slots[body].tag == "div" and not slots[body].names
+        first = top = slots[body].parent if is_one_of_many else body
+    later = range(slots[body].end, slots[top].end)
+    beside = (
+        index for index in later if slots[_container_of(page, index)].parent in (slots[body].parent, slots[top].parent)
+    )
+    return chain(range(first, slots[body].end), beside)
+
+
+def _headline(page: Page, body: int, varying: set[int]) -> int | None:
+    """Return the last varying ``h1`` in or before ``body``, or else a lesser heading that comes right before it."""
+    headlines = [index for index in varying if page.slots[index].tag == "h1" and index < page.slots[body].end]
+    just_before = max((index for index in varying if index < body), default=0)
+    return max(headlines, default=just_before if page.slots[just_before].tag in ("h2", "h3") else None)
 
 
 def _container_of(page: Page, index: int) -> int:
-    return next(above for above in page.upwards(index) if page.slots[above].tag not in PROSE_TAGS)
+    """Return the nearest slot that is no running text. A table cell that holds blocks is part of a layout."""
+
+    def is_container(above: int, slot: Slot) -> bool:
+        return slot.tag not in PROSE_TAGS or (slot.tag == "td" and slot.end > above + 1)
+
+    return next(above for above in page.upwards(index) if is_container(above, page.slots[above]))
 
 
 def _is_marked_article(page: Page, index: int) -> bool:
@@ -138,11 +157,13 @@ def _is_link_list(page: Page, index: int, body: int) -> bool:
     return not is_running_text and 2 * slot.link_chars > slot.chars
 
 
-def _is_later_record(page: Page, index: int, body: int) -> bool:
-    """Tell whether a slot lies in a list of containers with several fields each, such as comments or teasers."""
+def _is_in_record_list(page: Page, index: int, body: int) -> bool:
+    """Tell whether a slot lies in a separate list of like containers, such as comments or teasers."""
 
     def is_record(above: int, slot: Slot) -> bool:
-        is_repeated = slot.elements > page.slots[slot.parent].elements
-        return is_repeated and slot.tag in ("div", "article", "li") and slot.end - above > 2
+        is_listed = slot.parent != body and slot.elements > page.slots[slot.parent].elements
+        fields = slot.end - above - 1
+        return is_listed and (slot.tag in ("div", "article") or (slot.tag == "li" and fields > 1 and above >= body_end))
 
-    return any(is_record(above, page.slots[above]) for above in page.upwards(index) if above >= page.slots[body].end)
+    body_end = page.slots[body].end
+    return any(is_record(above, page.slots[above]) for above in page.upwards(index) if above > body)

@@ -241,7 +241,7 @@ def _fold(elements: list[_Element], parent: int, slots: list[Slot]) -> None:
         if element.names != slot.names:
             slot.names = ()
         for place, child in enumerate(element.children):
-            is_told_by_place = child.tag in ("div", "td") and not child.names
+            is_told_by_place = child.tag in ("div", "tr", "td") and not child.names
             kinds.setdefault((child.tag, place if is_told_by_place else child.names), []).append(child)
     if len(kinds) > _MAX_SIBLING_KINDS:
         kinds = _fewer_kinds(kinds)

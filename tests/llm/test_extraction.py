@@ -41,11 +41,21 @@ def test_matching_keeps_order_and_skips_what_one_tree_lacks():
         ("<form class=has-sidebar><h1>T</h1><p>the body text</p><div class=sidebar>s</div></form>", "T\nthe body text"),
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
         ("<nav>a long menu</nav><article class=has-comments><h1>T</h1><h2 id=social-life>S</h2>", "T\nS"),
+        ("<table><tr><td>site</tr><tr><td><h1>T</h1><p>body<td><p>a long side<tr><td>foot</table>", "T\nbody"),
+        (
+            "<h2>T</h2><div class=a><p>the body</div><div class=b><p>more</div><div class=c><div><p>me",
+            "T\nthe body\nmore",
+        ),
+        ("<article><p>the body<div class=a><div class=b><p>me</div><div class=b><p>you</div></div>", "the body"),
+        (
+            "<article><p>a<ul><li>b<ul><li>c<li>d</ul><li>e</ul><div class=n>f</div><div class=n>g",
+            "a\nb\nc\nd\ne\nf\ng",
+        ),
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut <a href='off", "cut"),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_a_page_on_its_own(markup, text):
     assert alone(markup) == text

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewatch.operators.skew import lookup_settings
 from changewatch.sources.folders import materialize
 from changewatch.sources.inputs import table_path
 
@@ -68,7 +69,5 @@ def sample_texts(examples: DataFrame, max_bytes: int) -> DataFrame:
     """
     examples = examples.dropna(subset=["text", "label"])
     totals = examples.groupBy("label").agg(F.sum(F.octet_length("text")).alias("label_bytes"))
-    drawn = examples.join(materialize(totals, "label-sizes"), "label").where(
-        uniform_draw("text") * F.col("label_bytes") <= max_bytes
-    )
-    return drawn.select("text", "label").distinct()
+    sized = lookup_settings(examples, materialize(totals.coalesce(1), "label-sizes"), ["label"], "inner")
+    return sized.where(uniform_draw("text") * F.col("label_bytes") <= max_bytes).select("text", "label").distinct()

@@ -85,7 +85,8 @@ def bootstrap_findings(docs: DataFrame, max_sample_bytes: int = 2 << 20, made_up
 
     An empty corpus gives the made-up findings alone, set among common words.
     """
-    sample = sample_texts(docs.select("text", F.lit(0).alias("label")), max_sample_bytes)
+    # Texts with an assignment are few, but hold most of the findings, so they get half of the sample.
+    sample = sample_texts(docs.select("text", F.col("text").contains("=").alias("label")), max_sample_bytes // 2)
     texts = sample.toArrow()["text"].combine_chunks().sort()
     findings = [*_evident_findings(texts), *_made_up_findings(texts.to_pylist(), made_up_lines)]
     records = [{**candidate._asdict(), "is_secret": is_secret} for candidate, is_secret in findings]

@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewatch.llm.corpus import uniform_draw, words_of
+from changewatch.llm.corpus import materialize_narrow, uniform_draw, words_of
 from changewatch.operators.skew import lookup_settings
 from changewatch.sources.folders import materialize
 
@@ -54,11 +54,10 @@ def with_copies(docs: DataFrame, weight: Column, total_share: float, max_copies:
         uniform_draw("doc_id", F.lit("mix")).alias("draw"),
     )
     sizes = materialize(sized.drop("row"), "document-sizes")
-    histogram = materialize(
-        sizes.groupBy("key", "size").agg(F.sum("size").alias("words")).hint("rebalance"), "size-histogram"
-    )
+    histogram = sizes.groupBy("key", "size").agg(F.sum("size").alias("words"))
+    histogram = materialize_narrow(histogram, "size-histogram", sizes.count())
     tilts = _solve_tilts(histogram, _targets(histogram, weight, total_share, max_copies), max_copies)
-    plan = materialize(tilts.join(_cutoffs(sizes, histogram, tilts, max_copies), "key", "left"), "mix-plan")
+    plan = _per_source(tilts.join(_cutoffs(sizes, histogram, tilts, max_copies), "key", "left"), "mix-plan")
 
     rate = _rate(max_copies)
     rounds_up = F.coalesce(_priority(rate) < F.col("cutoff"), F.lit(False))
@@ -74,6 +73,11 @@ def mix_sources(docs: DataFrame, weight: Column, total_share: float, max_copies:
     return counted.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")
 
 
+def _per_source(rows: DataFrame, label: str) -> DataFrame:
+    """Materialise a table of one row per source, as one file."""
+    return materialize(rows.coalesce(1), label)
+
+
 def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
@@ -84,9 +88,7 @@ def _targets(histogram: DataFrame, weight: Column, total_share: float, max_copie
     Sources reach their caps in the order of cap per weight. Supposing that exactly those before some source are
     capped gives a number of words per weight for the others, and the greatest of these numbers is the true one.
     """
-    sources = histogram.groupBy("key").agg(F.sum("words").alias("source_size")).withColumn(
-        "source", F.col("key.source")
-    )
+    sources = histogram.groupBy("key").agg(F.sum("words").alias("source_size")).select("*", "key.source")
     weighed = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
 
     cap, everything = F.col("source_size") * float(max_copies), Window.partitionBy()
@@ -110,29 +112,23 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
     is_open = (ratio > 0) & (ratio < max_copies)
     limit = F.when(ratio >= max_copies, _LIMIT_TILT).otherwise(-_LIMIT_TILT)
     bounds = {"low": F.least(F.ln(ratio), F.lit(0.0)), "high": F.lit(math.log(max_copies))}
-    state = materialize(targets.withColumns({"tilt": F.when(is_open, 0.0).otherwise(limit), **bounds}), "tilts")
+    state = _per_source(targets.withColumns({"tilt": F.when(is_open, 0.0).otherwise(limit), **bounds}), "tilts")
 
-    rate, tilt, gradient = _rate(max_copies), F.col("tilt"), F.col("gradient")
+    rate = _rate(max_copies)
+    tilt, low, high, gradient = map(F.col, ("tilt", "low", "high", "gradient"))
     derivatives = [
         (F.sum(F.col("words") * rate) - F.col("target")).alias("gradient"),
         F.sum(F.when(rate < max_copies, F.col("words") * rate * F.col("size"))).alias("hessian"),
     ]
     newton = tilt - F.try_divide(gradient, "hessian")
-    safe_step = F.when(newton.between(F.col("low"), F.col("high")), newton).otherwise(
-        (F.col("low") + F.col("high")) / 2
-    )
+    safe_step = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
+    narrower = {"low": F.when(gradient < 0, tilt).otherwise(low), "high": F.when(gradient > 0, tilt).otherwise(high)}
     is_solved = F.abs(gradient) <= _TOLERANCE * F.col("target")
     for _ in range(_MAX_NEWTON_STEPS):
         measured = histogram.join(state, "key").groupBy(*targets.columns, "tilt", "low", "high").agg(*derivatives)
-        narrowed = measured.withColumns(
-            {
-                "low": F.when(gradient < 0, tilt).otherwise(F.col("low")),
-                "high": F.when(gradient > 0, tilt).otherwise(F.col("high")),
-            }
-        )
         # Single precision hides the last bits of the sums, which depend on the order of their terms.
         next_tilt = F.when(is_solved, tilt).otherwise(safe_step.cast("float").cast("double"))
-        state = materialize(narrowed.withColumns({"is_solved": is_solved, "tilt": next_tilt}), "tilts")
+        state = _per_source(measured.withColumns({"is_solved": is_solved, "tilt": next_tilt, **narrower}), "tilts")
         if state.where(~F.col("is_solved")).isEmpty():
             return state.select(*targets.columns, "tilt")
     raise ArithmeticError(f"the tilts did not converge in {_MAX_NEWTON_STEPS} steps")
@@ -157,21 +153,13 @@ def _cutoffs(sizes: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copie
     rate, lacking, words = _rate(max_copies), F.col("lacking"), F.col("words")
     queued = lookup_settings(sizes, tilts, ["key"]).select("key", "size", _priority(rate).alias("priority"))
     rounded_down = F.col("target") - F.sum(F.floor(rate) * words)
-    reached = histogram.join(tilts, "key").groupBy("key", "target").agg(
-        rounded_down.alias("lacking"), F.lit(0).alias("band")
-    )
-    for wide, narrow in pairwise(_BAND_BITS):
-        inside = lookup_settings(
-            queued.withColumn(
-                "band", F.shiftright("priority", wide)
-            ), materialize(reached, "bands"), ["key", "band"], "inner"
-        )
-        bands = inside.groupBy("key", "lacking", F.shiftright("priority", narrow).alias("band")).agg(
-            F.sum("size").alias("words")
-        )
-        bands = bands.withColumn(
-            "lacking", lacking - (F.sum(words).over(Window.partitionBy("key").orderBy("band")) - words)
-        )
+    reached = histogram.join(tilts, "key").groupBy("key", "target").agg(rounded_down.alias("lacking"))
+    reached = reached.withColumn("band", F.lit(0))
+    words_before = F.sum(words).over(Window.partitionBy("key").orderBy("band")) - words
+    for wide, narrow in pairwise(F.shiftright("priority", bits).alias("band") for bits in _BAND_BITS):
+        inside = lookup_settings(queued.select("*", wide), _per_source(reached, "bands"), ["key", "band"], "inner")
+        bands = inside.groupBy("key", "lacking", narrow).agg(F.sum("size").alias("words"))
+        bands = bands.withColumn("lacking", lacking - words_before)
         last = F.max(F.struct("band", "lacking", "words"))
         reached = bands.where(lacking >= 0).groupBy("key").agg(last.alias("last")).select("key", "last.*")
     return reached.select("key", (F.col("band") + (2 * lacking >= words).cast("int")).alias("cutoff"))

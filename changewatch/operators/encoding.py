@@ -81,17 +81,17 @@ def render_byte_updates(raw_cells: DataFrame) -> DataFrame:
         "family", "qualifier", wire.newest_first(F.col("ts_ms")), "row_key", "value", text.alias("text")
     )
     is_text = reduce(and_, (F.is_valid_utf8(F.col(name).cast("string")) for name in calls.TEXT_FIELDS))
+    cells = F.collect_set(sortable)
     return (
-        raw_cells.distinct()
-        .groupBy("update_id")
+        raw_cells.groupBy("update_id")
         .agg(
-            wire.update_message(F.collect_list(sortable)).alias("msg"),
-            F.count("*").alias("cell_count"),
+            wire.update_message(cells).alias("msg"),
+            F.size(cells).cast("bigint").alias("cell_count"),
             F.bool_or(~is_text).alias("lossy"),
-            F.count("value").alias("value_count"),
+            F.bool_and(F.col("value").isNotNull()).alias("is_complete"),
         )
-        .where(F.col("value_count") == F.col("cell_count"))
-        .drop("value_count")
+        .where("is_complete")
+        .drop("is_complete")
     )
 
 

@@ -29,7 +29,7 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 1
 
     Every n-gram of every document is counted. ``prior`` is added both to a bucket's trusted count and to the count
     that the whole corpus predicts for it, so a bucket with little evidence stays near 0. Without trusted words
-    all ratios are 0.
+    all ratios are 0. Repeated rows of ``docs`` each count; null and repeated ``trusted_ids`` add nothing.
     """
     marks = trusted_ids.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
     buckets, next_words = 1 << bucket_bits, F.slice("words", 2, F.size("words")).alias("next_word")
@@ -50,7 +50,7 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 1
     return log_ratios
 
 
-def judge_quality(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float = -0.1) -> DataFrame:
+def judge_quality(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float = -0.12) -> DataFrame:
     """Add or replace these columns, each computed from the row's whole ``text``.
 
     - ``n_words``, ``word_chars`` and ``n_symbols``: its words, their code points, and its characters ``#*$%&|<>``;
@@ -60,7 +60,8 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: f
     - ``base_failed``: it has under ``MIN_WORDS`` words, or over ``MAX_REPEATED_PERCENT`` of them repeat;
     - ``kept``: it did not fail so, and its ``log_ratio`` is at least ``min_log_ratio``.
 
-    A null text is an empty one: all its measures are 0, and it fails.
+    The threshold lies below 0 because a finite trusted set always under-represents some good texts. A null text is an
+    empty one: all its measures are 0, and it fails. Equal texts get equal verdicts.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

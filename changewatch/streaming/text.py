@@ -35,8 +35,9 @@ def stream_text_lines(
     """Store every line of the text files in the folder ``source`` under an id of its own, and tail them.
 
     Files may have any name and size. They are cut at LF, CR or CRLF and land in ``feed_lines.parquet``, so ``target``
-    can be the source of the tail and the watch. A file arrives at its time of last change, and has no ``conn_id``,
-    unless its name says otherwise, as in ``conn-17.at-1738627200000000.log`` with the time in epoch microseconds.
+    can be the source of the tail and the watch; a byte order mark is dropped. A file arrives at its time of last
+    change, from an unknown gateway and connection, unless parts of its name say otherwise. The time is then in epoch
+    microseconds, as in ``gateway-3.conn-17.at-1738627200000000.log``.
 
     The first ten lines of each batch interval are printed and kept in ``shown_lines``. Files that cannot be read, and
     those whose bytes are not all UTF-8 and were stored with U+FFFD, are logged and listed in ``faulty_files``.
@@ -127,6 +128,7 @@ def _split_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]).select(
         F.coalesce(F.timestamp_micros(named("at")), "_metadata.file_modification_time").alias("ts"),
         named("conn").alias("conn_id"),
+        named("gateway").alias("gateway_id"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
@@ -155,6 +157,5 @@ def _numbered_lines(text: DataFrame, splits: DataFrame) -> DataFrame:
             "line_id": F.col("first_line_id") + within_split,
             "line_no": F.col("first_line_no") + within_split,
             "sent_at": F.lit(None).cast("timestamp"),
-            "gateway_id": F.lit(None).cast("bigint"),
         }
     )

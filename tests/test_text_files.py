@@ -34,13 +34,14 @@ def test_files_of_any_name_and_age_get_ids_of_their_own_and_feed_the_watch(spark
     drop(folder, "empty", "")
     stream_text_lines(spark, str(folder), target)
     forget_last_commit(target)
-    drop(folder, "conn-7.txt", "é\r", at_second=-30 * 86_400)
+    drop(folder, "gateway-3.conn-7.txt", "é\r", at_second=-30 * 86_400)
     assert rows(stream_text_lines(spark, str(folder), target)) == [
         (None, 0, "a é", 0, second(5), True),
         (None, 1, "", 1, second(5), True),
         (None, 2, "a", 2, second(5), True),
         (7, 0, "é", 3, second(5 - 30 * 86_400), True),
     ]
+    assert rows(spark.read.parquet(f"{target}/feed_lines.parquet"), "gateway_id") == [(None,)] * 3 + [(3,)]
     counted = stream_heavy_tokens(spark, target, str(tmp_path / "watch"))
     assert rows(counted, "token", "est_count") == [("", 1), ("a", 2), ("é", 2)]
 

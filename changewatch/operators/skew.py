@@ -98,7 +98,8 @@ class HotKeys:
 
     def any_lane(self, rows: DataFrame) -> Column:
         """Return one of the key's lanes, spreading even identical rows, and the same one if a task is rerun."""
-        return self.lane_by(*rows.columns, F.spark_partition_id())
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+        return self.lane_by(*hashable, F.spark_partition_id())
 
     def all_lanes(self) -> Column:
         """Return the key's lanes as an array; an ordinary key has just lane 0."""

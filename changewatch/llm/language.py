@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.corpus import sample_texts
-from changewatch.llm.textarrays import WordBag, in_chunks, offsets_of, spread_ranges, text_function
+from changewatch.llm.textarrays import WordBag, in_chunks, map_texts, offsets_of, spread_ranges
 from changewatch.llm.training import softmax
 from changewatch.sources.folders import materialize
 
@@ -116,7 +116,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, a text without a letter and any text under a model without languages get ``und`` and 0.
     Ties, as for an unknown script, go to the first language in code point order.
     """
-    prediction = _prediction(model)
+    prediction = _prediction(docs, model)
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
 
@@ -125,11 +125,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     Null and letterless texts go, and so do those that no language fits better than the rest, as in an unknown script.
     """
-    return docs.where(_prediction(model)["score"] > min_score)
+    return docs.where(_prediction(docs, model)["score"] > min_score)
 
 
-def _prediction(model: LanguageModel) -> Column:
-    return text_function(model.predict, "lang_pred string, score double")("text")
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    return map_texts(docs, model.predict, "lang_pred string, score double")
 
 
 def _features(words: WordBag, level: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.secret_network import AFTER_CHARS, BEFORE_CHARS, Candidate, SecretModel, train_secret_model
-from changewatch.llm.textarrays import text_function
+from changewatch.llm.textarrays import map_texts
 
 REDACTION = "<SECRET>"
 
@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPAN_LIST)
 
     result_type = "array<struct<kind: string, start: int, end: int, probability: double>>"
-    return docs.withColumn("secrets", text_function(scan, result_type)("text"))
+    return docs.withColumn("secrets", map_texts(docs, scan, result_type))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -105,7 +105,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
         redacted = {row: _blank_out(texts[row].as_py(), spans) for row, spans in _accepted_spans(texts, model).items()}
         return pa.array([redacted.get(row) for row in range(len(texts))], pa.string())
 
-    return docs.withColumn("text", F.coalesce(text_function(redact, "string")("text"), "text"))
+    return docs.withColumn("text", F.coalesce(map_texts(docs, redact, "string"), "text"))
 
 
 def find_candidates(texts: pa.Array) -> Iterator[tuple[int, Span, Candidate]]:

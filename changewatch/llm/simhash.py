@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from changewatch.llm.corpus import NARROW_ROWS_PER_TASK, join_by_id, materialize_narrow
 from changewatch.llm.hamming import BinaryTrie, as_stars
-from changewatch.llm.textarrays import offsets_of, spread_ranges, text_function
+from changewatch.llm.textarrays import map_texts, offsets_of, spread_ranges
 from changewatch.operators.graphs import least_connected
 from changewatch.operators.skew import lookup
 from changewatch.sources.folders import materialize
@@ -48,7 +48,7 @@ def near_duplicate_components(
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array(fingerprints(texts, shingle_words))
 
-    hashed = docs.select(F.col("doc_id").cast("bigint"), text_function(simhash, "bigint")("text").alias("fingerprint"))
+    hashed = docs.select(F.col("doc_id").cast("bigint"), map_texts(docs, simhash, "bigint").alias("fingerprint"))
     hashed = materialize(hashed, "fingerprints")
     row_count, root = hashed.count(), dict.fromkeys(["prefix", "mask"], F.lit(0).cast("bigint"))
     classes = hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))

@@ -8,13 +8,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # The arrays made from a text are some tens of times its size, so tasks take their batches in chunks.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GAP = 1
 _HASH_BASE = 0x9E3779B97F4A7C15
 _HASH_BASE_INVERSE = pow(_HASH_BASE, -1, 2**64)
@@ -23,26 +24,29 @@ _HASH_BASE_INVERSE = pow(_HASH_BASE, -1, 2**64)
 def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts of about ``CHUNK_BYTES``, with null texts made empty."""
     texts = texts.fill_null("")
-    chunk_of_text = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+    chunk_of_text = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES
     _, starts, lengths = np.unique(chunk_of_text, return_index=True, return_counts=True)
     for start, length in zip(starts, lengths, strict=True):
         yield texts.slice(start, length)
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: DataType | str
-) -> Callable[[Column | str], Column]:
-    """Return a column function that gives ``compute`` a chunk of texts at a time.
+def map_texts(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Column:
+    """Return the column that ``compute`` makes of the ``text`` of ``docs``, a chunk at a time.
 
-    Null texts reach it as empty ones, and bytes that are no UTF-8 as U+FFFD.
+    Null texts reach it as empty ones, and bytes that are no UTF-8 as U+FFFD. Unless the session limits the bytes of
+    an Arrow batch itself, it is given a limit, since both the JVM and Python hold several copies of each batch.
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, in_chunks(batch))
+        pa.default_memory_pool().release_unused()
 
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
     over_batches.__name__ = compute.__name__
-    return lambda text: F.arrow_udf(over_batches, result_type)(F.make_valid_utf8(text))
+    return F.arrow_udf(over_batches, result_type)(F.make_valid_utf8("text"))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from changewatch.llm.lattice import NO_RUNNER_UP, SCORE_UNIT, Lattice, PieceVocabulary
-from changewatch.llm.textarrays import offsets_of, text_function
+from changewatch.llm.textarrays import map_texts, offsets_of
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -57,7 +57,7 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, n_best: int = 4) -> Dat
     def segment(texts: pa.Array) -> pa.Array:
         return encode_texts(texts, vocabulary, n_best)
 
-    encoding = text_function(segment, from_arrow_type(_ENCODING))("text")
+    encoding = map_texts(docs, segment, from_arrow_type(_ENCODING))
     return docs.withColumns({field.name: encoding[field.name] for field in _ENCODING})
 
 

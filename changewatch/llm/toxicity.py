@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.corpus import join_by_id, sample_texts
-from changewatch.llm.textarrays import WordBag, in_chunks, text_function
+from changewatch.llm.textarrays import WordBag, in_chunks, map_texts
 from changewatch.llm.training import sigmoid, softmax
 
 _WORD_CATEGORIES = "LMN"
@@ -83,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Each row is judged by its whole ``text`` alone. A null or empty text gets the score of the softmax's biases.
     """
-    scored = docs.withColumn("score", text_function(model.predict, "double")("text"))
+    scored = docs.withColumn("score", map_texts(docs, model.predict, "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

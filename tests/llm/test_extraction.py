@@ -4,6 +4,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from changewatch.llm import jobs
 from changewatch.llm.article import article_text
@@ -21,6 +22,7 @@ def alone(markup):
 
 def extracted(spark, markups, host="news.example.org"):
     pages = spark.createDataFrame([(n, f"https://{host}/{n}", markup) for n, markup in enumerate(markups)], PAGE)
+    pages = pages.withColumn("headers", F.create_map(F.lit("server"), F.lit("test")))
     return [text for _, text in rows(extract_main_text(pages, induce_wrappers(pages)), "page_id", "text")]
 
 

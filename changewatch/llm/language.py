@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from changewatch.llm.corpus import sample_texts
 from changewatch.llm.textarrays import WordBag, in_chunks, map_texts, offsets_of, spread_ranges
@@ -25,6 +26,9 @@ UNDETERMINED = "und"
 _LETTERS_AND_MARKS = "LM"
 _WHOLE_WORD = 0
 _BACKOFF_LEVELS = (_WHOLE_WORD, 5, 4, 3, 2, 1)
+# Shorter n-grams only show that a word is written in a known script.
+_TELLING_LEVELS = (_WHOLE_WORD, 5, 4, 3)
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "known_share": pa.float64()})
 _PROFILE_TYPE = "level bigint, feature bigint, frequency double, language string"
 
 
@@ -57,19 +61,23 @@ class LanguageModel:
     tables: Mapping[int, FeatureTable]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Return the likeliest language of each text and its share of the softmax over the languages' scores."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        """Return each text's likeliest language, its share of the softmax over all, and the share of known words."""
+        names, (scores, known_shares) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         if self.languages:
             words = WordBag(texts, _LETTERS_AND_MARKS)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            shares = softmax(words.text_means(self._word_scores(words)))[has_letter]
+            word_scores, is_known = self._word_scores(words)
+            shares = softmax(words.text_means(word_scores))[has_letter]
             names[has_letter] = np.array(self.languages, object)[shares.argmax(axis=1)]
             scores[has_letter] = shares.max(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            known_shares[has_letter] = words.text_means(is_known[:, None])[has_letter, 0]
+        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(known_shares)]
+        return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
 
-    def _word_scores(self, words: WordBag) -> np.ndarray:
+    def _word_scores(self, words: WordBag) -> tuple[np.ndarray, np.ndarray]:
+        """Return each distinct word's score in each language, and whether any language knows more than its script."""
         scores = np.zeros((len(self.languages), len(words.hashes)), np.float32)
-        unscored = np.arange(len(words.hashes))
+        unscored, is_known = np.arange(len(words.hashes)), np.zeros(len(words.hashes), bool)
         for level in (level for level in _BACKOFF_LEVELS if level in self.tables):
             table = self.tables[level]
             features, owner = _features(words, level, unscored)
@@ -80,8 +88,9 @@ class LanguageModel:
             entries, match = spread_ranges(table.offsets[rows], table.offsets[rows + 1] - table.offsets[rows])
             cells = np.ravel_multi_index((table.language[entries], unscored[owner[match]]), scores.shape)
             np.add.at(scores.reshape(-1), cells, table.gain[entries] / np.float32(known)[owner[match]])
+            is_known[unscored[known > 0]] = level in _TELLING_LEVELS
             unscored = unscored[known == 0]
-        return scores.T
+        return scores.T, is_known
 
 
 def fit_language_model(
@@ -111,25 +120,33 @@ def fit_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace ``lang_pred`` and ``score``, from 0 to 1, judging each row by its whole ``text`` alone.
+    """Add or replace ``lang_pred``, ``score`` and ``known_share``, judging each row by its whole ``text`` alone.
 
-    A null text, a text without a letter and any text under a model without languages get ``und`` and 0.
+    ``score``, from 0 to 1, says how far that language is ahead of the others, so it is low for a text that mixes
+    several. ``known_share`` is the share of words that any language knows, whole or by three characters or more.
+
+    A null text, a text without a letter and any text under a model without languages get ``und`` and zeros.
     Ties, as for an unknown script, go to the first language in code point order.
     """
     prediction = _prediction(docs, model)
-    return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
+    return docs.withColumns({field.name: prediction[field.name] for field in _PREDICTION})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Keep the rows whose score is above ``min_score``: by default, one language is likelier than all others together.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, *, min_known_share: float = 0.5, min_score: float = 0.0
+) -> DataFrame:
+    """Keep the rows with a language whose ``known_share`` and ``score`` reach the given least values.
 
-    Null and letterless texts go, and so do those that no language fits better than the rest, as in an unknown script.
+    Null and letterless texts go, and so do those with mostly unknown words, as in an unknown script. A text that
+    quotes other known languages, or lies between two close ones, stays unless ``min_score`` is raised.
     """
-    return docs.where(_prediction(docs, model)["score"] > min_score)
+    prediction = _prediction(docs, model)
+    is_identified = (prediction["score"] > 0) & (prediction["score"] >= min_score)
+    return docs.where(is_identified & (prediction["known_share"] >= min_known_share))
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    return map_texts(docs, model.predict, "lang_pred string, score double")
+    return map_texts(docs, model.predict, from_arrow_type(_PREDICTION))
 
 
 def _features(words: WordBag, level: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

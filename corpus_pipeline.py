@@ -16,9 +16,9 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null, letterless and ambiguous texts, and unknown scripts.
+    """Drop documents that are in no known language: null and letterless texts, and those of mostly unknown words.
 
-    The languages are those that ``lang`` names; if it names none, no document is kept.
+    The languages are those that ``lang`` names; if it names none, no document is kept. A text that mixes them stays.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return language.keep_identified(docs, language.fit_language_model(docs.where(~is_held_out())))

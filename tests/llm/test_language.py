@@ -74,6 +74,19 @@ def test_odd_rows_and_unknown_scripts(odd_documents, documents, model):
     assert rows(keep_identified(documents([(1, "漢字"), (2, None), (3, prose(3))]), model), "doc_id") == [(3,)]
 
 
+def test_a_mix_of_known_languages_stays_and_unknown_words_go(documents, model):
+    mixed = " ".join(prose(1, 80, lang) for lang in TRAINING)
+    docs = documents([(1, mixed), (2, prose(2)), (3, prose(3, 10) + " слово" * 30), (4, "qqçq qçqç")])
+    assert rows(keep_identified(docs, model), "doc_id") == [(1,), (2,)]
+    assert rows(keep_identified(docs, model, min_score=0.6), "doc_id") == [(2,)]
+    assert rows(identify_language(docs.where("doc_id > 2"), model), "doc_id", "known_share") == [(3, 0.25), (4, 0.0)]
+
+
+def test_the_filter_reads_each_text_once(documents, model):
+    plan = keep_identified(documents([(1, "a")]), model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("predict(") == 1
+
+
 def test_a_model_without_languages_determines_nothing(documents):
     blank = fit_language_model(documents([]))
     assert rows(identify_language(documents([(1, "word")]), blank), "lang_pred", "score") == [("und", 0.0)]

@@ -22,6 +22,8 @@ _WORD_CATEGORIES = "LMN"
 _NGRAM_ORDERS = (3, 4, 5)
 # Every average also takes in this many zero vectors, so that one word weighs less in a very short text.
 _BLANK_WORDS = 50
+# No word has more than this share in an average, so that mere repetition cannot make a faint likeness decisive.
+_MAX_WORD_SHARE = 0.02
 
 _LEAST_SPREAD = 3e-4
 _WEIGHT_DECAY = 0.1
@@ -47,8 +49,8 @@ class ToxicityModel:
         rows = self.subwords.get_indexer(subwords)
         vectors = np.zeros((len(words.hashes), len(self.weights)), order="F")
         np.add.at(vectors, owner[rows >= 0], self.embeddings[rows[rows >= 0]])
-        damping = words.words_per_text / (words.words_per_text + _BLANK_WORDS)
-        averages = words.text_means(vectors) * damping[:, None]
+        text, word, share = _word_shares(words, vectors.any(axis=1)[words.word_of])
+        averages = np.stack([np.bincount(text, share * column[word], len(texts)) for column in vectors.T], axis=1)
         return pa.array(softmax(averages @ self.weights + self.biases)[:, 1])
 
 
@@ -94,6 +96,13 @@ def _subwords(words: WordBag, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(hashes), np.concatenate(owners)
 
 
+def _word_shares(words: WordBag, occurrences: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
+    """Return each pair of a text and a distinct word among ``occurrences``, and the word's share in that text."""
+    pairs, counts = np.unique(words.text_of[occurrences] << 32 | words.word_of[occurrences], return_counts=True)
+    text, word = pairs >> 32, pairs & 0xFFFFFFFF
+    return text, word, np.minimum(counts / (words.words_per_text[text] + _BLANK_WORDS), _MAX_WORD_SHARE)
+
+
 @dataclass(frozen=True)
 class _SparseMatrix:
     """Blocks of ``(rows, columns, values)``, multiplied one at a time to keep the temporary arrays small."""
@@ -129,9 +138,8 @@ class _TrainingSet:
             spellings.append((np.int32(owner + len(vocabulary)), np.int32(self.subwords.get_indexer(subwords)), 1.0))
             vocabulary = vocabulary.append(pd.Index(words.hashes[new_words]))
 
-            pairs, counts = np.unique(words.text_of << 32 | words.word_of, return_counts=True)
-            text, word = pairs >> 32, vocabulary.get_indexer(words.hashes)[pairs & 0xFFFFFFFF]
-            share = counts / (words.words_per_text[text] + _BLANK_WORDS)
+            text, word, share = _word_shares(words)
+            word = vocabulary.get_indexer(words.hashes)[word]
             shares.append((np.int32(text + texts_before), np.int32(word), np.float32(share)))
             texts_before += len(chunk)
 

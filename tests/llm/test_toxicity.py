@@ -38,6 +38,11 @@ def test_the_end_of_a_long_text_counts(documents, model):
     assert rows(score_toxicity(documents([(1, prose(1, 30_000) + " blockhead" * 2_000)]), model), "predicted") == [(1,)]
 
 
+def test_repeating_a_harmless_look_alike_does_not_make_a_text_toxic(documents, model):
+    texts = [f"{prose(1, 20)}{' number' * repeats}" for repeats in (1, 30, 3_000)]
+    assert rows(score_toxicity(documents(enumerate(texts)), model), "predicted") == [(0,)] * 3
+
+
 def test_odd_rows_get_a_score(odd_documents, documents, model):
     scored = score_toxicity(odd_documents, model)
     assert [0 < score < 0.5 for (score,) in rows(scored, "score")] == [True] * odd_documents.count()

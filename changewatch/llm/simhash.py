@@ -66,16 +66,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Rows that repeat an id are one document. They all go if any is a near duplicate of a lesser id; otherwise the one
     with the greatest text stays. Rows with a null id cannot be named, and go.
     """
-    components = near_duplicate_components(docs, shingle_words, max_distance)
-    followers = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    followers = materialize_narrow(followers, "near-duplicates", docs.count())
-    kept = join_by_id(docs, followers, "left_anti").select(docs["*"]).where(F.col("doc_id").isNotNull())
+    components, row_count = near_duplicate_components(docs, shingle_words, max_distance), docs.count()
+    is_follower = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("is_follower")
+    ids = components.dropna(subset="doc_id").groupBy("doc_id").agg(is_follower, F.count("*").alias("rows"))
+    set_aside = materialize_narrow(ids.where(F.col("is_follower") | (F.col("rows") > 1)), "near-duplicates", row_count)
+    kept = join_by_id(docs.dropna(subset="doc_id"), set_aside, "left_anti").select(docs["*"])
 
-    repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    repeated_ids = set_aside.where(~F.col("is_follower"))
     if repeated_ids.isEmpty():
         return kept
-    one_row = F.max_by(F.struct("*"), F.struct("text"))
-    return kept.groupBy("doc_id").agg(one_row.alias("row")).select("row.*")
+    one_row = F.max_by(F.struct(docs["*"]), F.struct("text"))
+    repeated = join_by_id(docs, repeated_ids, "left_semi").groupBy("doc_id").agg(one_row.alias("row"))
+    return kept.union(repeated.select("row.*"))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

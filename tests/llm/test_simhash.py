@@ -87,6 +87,13 @@ def test_one_row_of_each_group_of_odd_rows_stays(odd_documents, documents):
     assert rows(drop_near_duplicates(documents([]))) == []
 
 
+def test_repeated_ids_are_one_document_whatever_the_order_of_the_columns(documents):
+    table = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (3, "a b c"), (3, "x y z"), (3, "x y z"), (4, prose(4))]
+    kept = drop_near_duplicates(documents(table).select("text", "source", "doc_id"))
+    assert kept.columns == ["text", "source", "doc_id"]
+    assert rows(kept, "doc_id", "text") == [(1, prose(1)), (3, "x y z"), (4, prose(4))]
+
+
 def test_the_sample_documents(spark, sample_source):
     fingerprint_of = {
         doc_id: simhash(text) for doc_id, text in table_rows(sample_source, "documents", "doc_id", "text")

@@ -5,8 +5,8 @@ target number of words, those nearest to 1 in relative entropy have the form ``m
 tilt per source. The tilts minimise the convex dual of that problem, and Newton's method finds them. The rates are
 then rounded into whole copies in a way that keeps the targets.
 
-Tables of one row per source are put in order in one task. Documents are never shuffled with their texts, unless
-there are too many sources for Spark to broadcast the plan.
+A source may hold any share of the documents, and there may be any number of sources. Documents are never shuffled
+with their texts, unless there are too many sources to broadcast the plan.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.llm.corpus import materialize_narrow, uniform_draw, words_of
+from changewatch.operators.ordered import OrderedScan, in_key_order, total
 from changewatch.operators.skew import lookup_settings
 from changewatch.sources.folders import materialize
 
@@ -26,23 +27,25 @@ _MAX_NEWTON_STEPS = 100
 _LIMIT_TILT = 1000.0
 # The widths, in bits, of the ever finer bands of priority; the first is the whole range.
 _BAND_BITS = (48, 40, 32, 0)
+_BANDS_PER_SOURCE = 2 ** (_BAND_BITS[0] - _BAND_BITS[1])
 
 
 def rotating_weights(pattern: Sequence[float]) -> Column:
     """Return weights that repeat ``pattern`` over the sources in code point order, with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in pattern])[place % len(pattern)]
+    return F.lit([float(weight) for weight in pattern])[F.col("source_rank") % len(pattern)]
 
 
 def with_copies(docs: DataFrame, weight: Column, total_share: float, max_copies: int) -> DataFrame:
     """Add or replace ``size``, ``source_size``, ``target``, ``rate`` and ``copies``, from 0 to ``max_copies``.
 
     ``size`` counts the words of ``text``. The sources share ``total_share`` times all words by ``weight``, an
-    expression of ``source``. No target is above ``max_copies`` times its source's size; the excess is shared out
-    again. The words that a source's copies hold differ from its target by at most half of one document.
+    expression of ``source``, ``source_size`` and ``source_rank``: its place from 0 in code point order, null last.
+    No target is above ``max_copies`` times its source's size; the excess is shared out again. The words that a
+    source's copies hold differ from its target by at most half of one document.
 
     Null is a source like any other, and a null weight is 0. A document without words, null included, is kept once.
-    The result depends only on ids, sources and sizes, so reruns agree and repeated rows get equal copies.
+    The result depends only on ids, sources and sizes, so reruns agree; the text stands in for a null id. Repeated
+    rows get equal copies, and so are rounded as one document.
     """
     if max_copies < 1 or total_share < 0:
         raise ValueError("max_copies must be at least 1, and total_share must not be negative")
@@ -51,13 +54,16 @@ def with_copies(docs: DataFrame, weight: Column, total_share: float, max_copies:
         # Unlike the source itself, a struct around it can be joined on when it is null.
         F.struct("source").alias("key"),
         F.size(words_of("text")).cast("bigint").alias("size"),
-        uniform_draw("doc_id", F.lit("mix")).alias("draw"),
+        uniform_draw("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit("mix")).alias("draw"),
     )
     sizes = materialize(sized.drop("row"), "document-sizes")
     histogram = sizes.groupBy("key", "size").agg(F.sum("size").alias("words"))
     histogram = materialize_narrow(histogram, "size-histogram", sizes.count())
-    tilts = _solve_tilts(histogram, _targets(histogram, weight, total_share, max_copies), max_copies)
-    plan = _per_source(tilts.join(_cutoffs(sizes, histogram, tilts, max_copies), "key", "left"), "mix-plan")
+    sources = _weighed_sources(histogram, weight)
+    source_count = sources.count()
+    tilts = _solve_tilts(histogram, _targets(sources, total_share, max_copies), max_copies, source_count)
+    cutoffs = _cutoffs(sizes, histogram, tilts, max_copies, source_count)
+    plan = materialize_narrow(tilts.join(cutoffs, "key", "left"), "mix-plan", source_count * _BANDS_PER_SOURCE)
 
     rate = _rate(max_copies)
     rounds_up = F.coalesce(_priority(rate) < F.col("cutoff"), F.lit(False))
@@ -73,35 +79,42 @@ def mix_sources(docs: DataFrame, weight: Column, total_share: float, max_copies:
     return counted.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")
 
 
-def _per_source(rows: DataFrame, label: str) -> DataFrame:
-    """Materialise a table of one row per source, as one file."""
-    return materialize(rows.coalesce(1), label)
-
-
 def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
 
-def _targets(histogram: DataFrame, weight: Column, total_share: float, max_copies: int) -> DataFrame:
-    """Return ``(key, source_size, target)``.
+def _weighed_sources(histogram: DataFrame, weight: Column) -> DataFrame:
+    """Return ``(key, source_size, weight)``. Many sources are ranked in blocks, so no task sorts them all."""
 
-    Sources reach their caps in the order of cap per weight. Supposing that exactly those before some source are
-    capped gives a number of words per weight for the others, and the greatest of these numbers is the true one.
-    """
+    def count_through(sources: DataFrame, scan: OrderedScan) -> DataFrame:
+        return scan.running(sources, {"sources_so_far": total(F.lit(1))})
+
+    null_last = F.struct(F.col("source").isNull().alias("is_null"), "source")
     sources = histogram.groupBy("key").agg(F.sum("words").alias("source_size")).select("*", "key.source")
-    weighed = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+    sources = sources.withColumns({"corpus": F.lit("all"), "position": null_last})
+    ranked = in_key_order(sources, ["corpus"], "position", count_through)
+    ranked = ranked.withColumn("source_rank", F.col("sources_so_far") - 1)
+    weighed = ranked.select("key", "source_size", F.greatest(weight.cast("double"), F.lit(0.0)).alias("weight"))
+    return materialize_narrow(weighed, "sources", histogram.count())
 
-    cap, everything = F.col("source_size") * float(max_copies), Window.partitionBy()
-    capping_order = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "key")
-    capped_words = F.sum(cap).over(capping_order.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    capped_weight = F.sum("weight").over(capping_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
-    budget = total_share * F.sum("source_size").over(everything)
-    level = F.when(F.col("weight") > 0, (budget - capped_words) / (F.sum("weight").over(everything) - capped_weight))
-    share = F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return weighed.withColumn("level", level).select("key", "source_size", F.least(cap, share).alias("target"))
+
+def _targets(sources: DataFrame, total_share: float, max_copies: int) -> DataFrame:
+    """Return ``(key, source_size, target)``.
+
+    ``level`` is the number of words per weight. Each pass caps the sources that it fills and shares the remaining
+    words among the others, which can only raise it, until it fills no further source.
+    """
+    cap, weight, level = F.col("source_size") * float(max_copies), F.col("weight"), 0.0
+    while True:
+        is_capped = (weight > 0) & (cap <= weight * level)
+        words_left = total_share * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0))
+        (next_level,) = sources.agg(F.try_divide(words_left, F.sum(F.when(~is_capped, weight)))).first()
+        if next_level is None or next_level <= level:
+            return sources.select("key", "source_size", F.least(cap, weight * level).alias("target"))
+        level = next_level
 
 
-def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int, source_count: int) -> DataFrame:
     """Add to ``targets`` the ``tilt`` at which each source's rates give its target.
 
     The dual's gradient is the expected words less the target, and its Hessian is diagonal, so each step is one
@@ -112,7 +125,7 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
     is_open = (ratio > 0) & (ratio < max_copies)
     limit = F.when(ratio >= max_copies, _LIMIT_TILT).otherwise(-_LIMIT_TILT)
     bounds = {"low": F.least(F.ln(ratio), F.lit(0.0)), "high": F.lit(math.log(max_copies))}
-    state = _per_source(targets.withColumns({"tilt": F.when(is_open, 0.0).otherwise(limit), **bounds}), "tilts")
+    state = targets.withColumns({"tilt": F.when(is_open, 0.0).otherwise(limit), **bounds})
 
     rate = _rate(max_copies)
     tilt, low, high, gradient = map(F.col, ("tilt", "low", "high", "gradient"))
@@ -128,7 +141,8 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> D
         measured = histogram.join(state, "key").groupBy(*targets.columns, "tilt", "low", "high").agg(*derivatives)
         # Single precision hides the last bits of the sums, which depend on the order of their terms.
         next_tilt = F.when(is_solved, tilt).otherwise(safe_step.cast("float").cast("double"))
-        state = _per_source(measured.withColumns({"is_solved": is_solved, "tilt": next_tilt, **narrower}), "tilts")
+        state = measured.withColumns({"is_solved": is_solved, "tilt": next_tilt, **narrower})
+        state = materialize_narrow(state, "tilts", source_count)
         if state.where(~F.col("is_solved")).isEmpty():
             return state.select(*targets.columns, "tilt")
     raise ArithmeticError(f"the tilts did not converge in {_MAX_NEWTON_STEPS} steps")
@@ -144,7 +158,7 @@ def _priority(rate: Column) -> Column:
     return F.when(fraction > 0, F.floor(place * (2 ** _BAND_BITS[0] - 1)))
 
 
-def _cutoffs(sizes: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
+def _cutoffs(sizes: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int, source_count: int) -> DataFrame:
     """Return ``(key, cutoff)``: rounding up the documents of lower priority brings a source nearest to its target.
 
     Words are summed in bands of priority, and only the band in which the target is reached is cut into finer ones.
@@ -157,7 +171,8 @@ def _cutoffs(sizes: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copie
     reached = reached.withColumn("band", F.lit(0))
     words_before = F.sum(words).over(Window.partitionBy("key").orderBy("band")) - words
     for wide, narrow in pairwise(F.shiftright("priority", bits).alias("band") for bits in _BAND_BITS):
-        inside = lookup_settings(queued.select("*", wide), _per_source(reached, "bands"), ["key", "band"], "inner")
+        reached = materialize_narrow(reached, "bands", source_count * _BANDS_PER_SOURCE)
+        inside = lookup_settings(queued.select("*", wide), reached, ["key", "band"], "inner")
         bands = inside.groupBy("key", "lacking", narrow).agg(F.sum("size").alias("words"))
         bands = bands.withColumn("lacking", lacking - words_before)
         last = F.max(F.struct("band", "lacking", "words"))

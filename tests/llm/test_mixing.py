@@ -66,6 +66,21 @@ def test_a_hot_source_and_heavy_tails_give_the_same_mix_in_any_order(documents,
     ) == found
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_many_sources_are_ranked_and_balanced_over_several_tasks(documents, monkeypatch):
+    monkeypatch.setattr("changewatch.llm.corpus.NARROW_ROWS_PER_TASK", 100)
+    rng = random.Random(2)
+    sources = [None, "", "😀", "￿", *(f"host{n}" for n in range(300))]
+    table = [(n, "w " * rng.randrange(30), None, rng.choice(sources)) for n in range(2000)]
+    planned = with_copies(documents(table), rotating_weights((3, 1, 2)), 1.5, 2)
+    assert_balanced(rows(planned, *COLUMNS), (3, 1, 2), 1.5, 2)
+
+
+def test_documents_without_ids_are_rounded_one_by_one(documents):
+    docs = documents([(None, f"text {n}") for n in range(100)])
+    assert mix_sources(docs, F.lit(1), 1.5, 2).count() == 150
+
+
 def test_odd_rows_are_repeated_as_planned(odd_documents):
     weight = F.when(F.col("source") != "é", 1).when(F.col("source").isNull(), 2)
     planned = with_copies(odd_documents, weight, 1.5, 2)

@@ -1,7 +1,7 @@
 """The lattice of all ways to cut words into the pieces of a SentencePiece vocabulary, and its best paths."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise, starmap
 from typing import NamedTuple
@@ -30,12 +30,14 @@ class PieceVocabulary:
     """The bytes and the score of each piece id, and a trie over the pieces spelled backwards.
 
     Trie node ``i + 1`` is reached by ``branches[i]``, which is its parent times 256 plus a byte; node 0 is the root.
+    ``is_border[256 * a + b]`` says that a character starts at byte ``b`` and no piece holds it right after byte ``a``.
     """
 
     spellings: pa.Array
     scores: np.ndarray
     byte_ids: np.ndarray
     is_one_character: np.ndarray
+    is_border: np.ndarray
     branches: pd.Index
     piece_at_node: np.ndarray
 
@@ -59,8 +61,6 @@ class PieceVocabulary:
         probe = "A  ﬁ\n"
         if len(byte_ids) != 256 or processor.normalize(probe) != f" {probe}".replace(" ", _SPACE_SIGN):
             raise ValueError("the model must have byte fallback and a dummy prefix, and must not normalise text")
-        if any(" " in piece.lstrip(" ") for piece in pieces.values()):
-            raise ValueError("the model's pieces must not span words")
 
         scores = np.zeros(len(ids))
         scores[ordinary] = _log_probabilities(np.array(processor.get_score(ordinary.tolist())))
@@ -68,13 +68,14 @@ class PieceVocabulary:
         scores[byte_ids[_CONTINUATION_BYTES]] = 0
 
         spellings = {piece: text.encode() for piece, text in pieces.items()}
-        trie = _backward_trie(spellings)
+        is_border, trie = _borders(spellings.values()), _backward_trie(spellings)
         spellings.update({piece: bytes([byte]) for byte, piece in enumerate(byte_ids.tolist())})
         return cls(
             pa.array([spellings.get(piece, b"") for piece in ids], pa.binary()),
             np.rint(scores / SCORE_UNIT).astype(np.int64),
             byte_ids.astype(np.int32),
             np.array([len(pieces.get(piece, "")) == 1 for piece in ids]),
+            is_border,
             *trie,
         )
 
@@ -220,6 +221,14 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     return -np.log(ranks * np.sum(1 / ranks))
 
 
+def _borders(spellings: Iterable[bytes]) -> np.ndarray:
+    is_border = np.ones((256, 256), bool)
+    is_border[:, _CONTINUATION_BYTES] = False
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+        is_border[pair] = False
+    return is_border.ravel()
+
+
 def _backward_trie(spellings: dict[int, bytes]) -> tuple[pd.Index, np.ndarray]:
     nodes, pieces = {}, {}
     for piece, spelling in spellings.items():

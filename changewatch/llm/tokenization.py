@@ -1,9 +1,12 @@
 """SentencePiece encoding with the N best segmentations of each whole text, and decoding.
 
-No piece spans two words, so a text's lattice is a chain of word lattices, and a chunk of texts needs each distinct
-word's only once. Forward Viterbi scores give every word its best path and the shortfall of its next best. The N best
-segmentations of a text can differ only in the N - 1 words with the least shortfall; backward A* search lists the
-paths through those, and the best combinations of them are exactly the text's N best.
+A word here is a stretch between two places that no piece spans: mostly spaces and punctuation, but also the borders
+between characters of a script without spaces. So a text's lattice is a chain of word lattices, and a chunk of texts
+needs each distinct word's only once.
+
+Forward Viterbi scores give every word its best path and the shortfall of its next best. The N best segmentations of a
+text can differ only in the N - 1 words with the least shortfall; backward A* search lists the paths through those,
+and the best combinations of them are exactly the text's N best.
 """
 
 import math
@@ -93,7 +96,7 @@ def decode(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary, n_best: int) -> pa.StructArray:
     """Encode a chunk of texts without nulls."""
     prefixed = [b" " + text if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
-    words, first_words = _split_words(prefixed)
+    words, first_words = _split_words(prefixed, vocabulary)
     lattice, word_of = Lattice(words.dictionary, vocabulary), words.indices.to_numpy()
     paths, word_scores, shortfalls = lattice.best_paths()
     best_offsets, best_pieces = memoryview(paths.offsets.to_numpy()), memoryview(paths.values.to_numpy())
@@ -122,12 +125,12 @@ def encode_texts(texts: pa.Array, vocabulary: PieceVocabulary, n_best: int) -> p
     return pa.StructArray.from_arrays(columns, fields=list(_ENCODING))
 
 
-def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each run of spaces. Return the words, and the offsets of the texts among them."""
+def _split_words(texts: list[bytes], vocabulary: PieceVocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts wherever no piece can span the cut. Return the words, and the offsets of the texts among them."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_borders = offsets_of(np.array([len(text) for text in texts]))
-    is_space, is_border = data == ord(" "), np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = vocabulary.is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_border[text_borders] = True
     borders = np.flatnonzero(is_border).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])

@@ -79,6 +79,21 @@ def test_a_unigram_model_gives_the_n_best_of_the_sentencepiece_library(processor
         assert [found["ids"], *alternatives] == library.nbest_encode_as_ids(text, 8)
 
 
+def test_pieces_may_span_spaces(processor):
+    messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    # The model is made up for the test: the public pieces, one of them replaced by a phrase.
+    model, phrase = messages.ModelProto.FromString(processor.serialized_model_proto()), processor.piece_to_id("▁and")
+    model.pieces[phrase].piece = "▁out▁of▁the"
+    with_phrase = PieceVocabulary.from_model(model.SerializeToString())
+    assert tokenization.encode_texts(pa.array(["out of the"]), with_phrase, 1).field("ids").to_pylist() == [[phrase]]
+
+
+def test_a_long_text_without_spaces_round_trips(vocabulary, processor):
+    text = "".join(random.Random(1).choices("日本語の文章には空白がない。鬱", k=300_000))
+    (found,) = tokenization.encode_texts(pa.array([text]), vocabulary, 4).to_pylist()
+    assert processor.decode(found["ids"]) == text
+
+
 def test_bytes_that_are_no_utf8_are_replaced(spark, vocabulary):
     damaged = spark.sql("SELECT CAST(X'6F6BFF' AS STRING) AS text")
     assert rows(tokenization.decode(tokenization.encode(damaged, vocabulary), vocabulary), "text") == [("ok\ufffd",)]

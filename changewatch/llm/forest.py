@@ -9,6 +9,7 @@ et al., 2014).
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
@@ -20,11 +21,13 @@ class Forest:
     """``directions`` by tree, level and coordinate, and ``splits`` by tree and node.
 
     The root of a tree is node 1, and the children of node ``n`` are ``2n`` and ``2n + 1``. Leaves are numbered
-    from 0 through all trees. ``radius`` is the length of the longest row.
+    from 0 through all trees, and ``sampled_rows`` says how many rows each is known to hold. ``radius`` is the length
+    of the longest row.
     """
 
     directions: np.ndarray
     splits: np.ndarray
+    sampled_rows: np.ndarray
     radius: float
 
     @classmethod
@@ -33,9 +36,8 @@ class Forest:
         generator, width = np.random.default_rng(_SEED), sample.shape[1] + 1
         # Directions at right angles to each other make the trees err independently.
         bases = [np.linalg.qr(generator.normal(size=(width, width)))[0] for _ in range(trees * depth // width + 1)]
-        forest = cls(
-            np.vstack(bases)[: trees * depth].reshape(trees, depth, width), np.zeros((trees, 1 << depth)), radius
-        )
+        all_directions = np.vstack(bases)[: trees * depth].reshape(trees, depth, width)
+        forest = cls(all_directions, np.zeros((trees, 1 << depth)), np.zeros(trees << depth, np.int32), radius)
 
         lifted = forest._lift(sample[: len(sample) >> depth << depth])
         for directions, splits in zip(forest.directions, forest.splits, strict=True):
@@ -45,6 +47,7 @@ class Forest:
                 members = np.take_along_axis(members, np.argsort(projections[members], axis=1), axis=1)
                 splits[nodes : 2 * nodes] = projections[members[:, size // 2 - 1 : size // 2 + 1]].mean(axis=1)
                 members = members.reshape(2 * nodes, -1)
+        np.add.at(forest.sampled_rows, forest.leaves_of(sample), 1)
         return forest
 
     @property
@@ -76,6 +79,17 @@ class Forest:
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + leaves * (tree - 1)
 
+    def route(self, query: np.ndarray, min_leaves: int, min_rows: int) -> list[int]:
+        """Return the first ``min_leaves`` to visit, and more until they surely hold ``min_rows`` different rows."""
+        (trees, leaves), order = self.splits.shape, self.visiting_order(query)
+        route, rows_by_tree = [], [0] * trees
+        for leaf in order:
+            route.append(leaf)
+            rows_by_tree[leaf // leaves] += self.sampled_rows.item(leaf)
+            if rows_by_tree[leaf // leaves] >= min_rows:
+                break
+        return [*route, *islice(order, max(min_leaves - len(route), 0))]
+
     def _lift(self, rows: np.ndarray) -> np.ndarray:
         scaled = rows / self.radius
         return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))])

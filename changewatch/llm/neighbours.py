@@ -8,7 +8,6 @@ measured to need, against an exact scan, for the recall asked for.
 
 import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +40,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Return ``(query_id, rank, vec_id, score, measured_recall)``: the ``k`` best rows found for each query.
 
-    Both inputs are ``(vec_id, embedding)``, and a query never finds the row with its own id. ``score`` is the inner
-    product, summed in double precision in the order of the coordinates; ties go to the smaller id.
+    Both inputs are ``(vec_id, embedding)``. A query never finds the row with its own id, and gets fewer than ``k``
+    rows only if there are no more. ``score`` is the inner product, summed in double precision in the order of the
+    coordinates; ties go to the smaller id.
+
     ``measured_recall``, at least ``target_recall``, is that of ``calibration_queries`` of the queries. The trees are
     fitted on rows with about ``max_sample_values`` coordinates in all, and aim at leaves of ``leaf_rows`` rows.
 
@@ -69,7 +70,7 @@ def nearest_neighbours(
     recall = float(np.mean(needed <= visits)) if len(needed) else 1.0
 
     lanes = math.ceil(row_count / 2**depth / block_rows)
-    hits = _search(_filed(rows, forest), _routed(queries, forest, visits), dimensions, k, lanes, block_rows)
+    hits = _search(_filed(rows, forest), _routed(queries, forest, visits, k), dimensions, k, lanes, block_rows)
     return _ranked(hits, k).withColumn("measured_recall", F.lit(recall))
 
 
@@ -134,12 +135,12 @@ def _filed(rows: DataFrame, forest: Forest) -> DataFrame:
     return rows.withColumn("leaf", F.explode(F.arrow_udf(leaves_of, "array<int>")("vector")))
 
 
-def _routed(queries: DataFrame, forest: Forest, visits: int) -> DataFrame:
-    """Return each query once for each ``leaf`` that it visits."""
+def _routed(queries: DataFrame, forest: Forest, visits: int, k: int) -> DataFrame:
+    """Return each query once for each ``leaf`` that it visits. Together they hold ``k`` rows besides its own."""
 
     def first_leaves(vectors: pa.Array) -> pa.Array:
-        orders = map(forest.visiting_order, _matrix(vectors, forest.dimensions))
-        return pa.array([np.fromiter(islice(order, visits), np.int32) for order in orders], pa.list_(pa.int32()))
+        routes = [np.int32(forest.route(query, visits, k + 1)) for query in _matrix(vectors, forest.dimensions)]
+        return pa.array(routes, pa.list_(pa.int32()))
 
     routes = materialize(queries.withColumn("leaf", F.arrow_udf(first_leaves, "array<int>")("vector")), "routes")
     return routes.withColumn("leaf", F.explode("leaf"))

@@ -66,6 +66,19 @@ def test_ties_go_to_smaller_ids_however_many_copies_there_are(spark):
     assert [row[:4] for row in search(spark, vectors, 5)] == list(brute_force(vectors, 5))
 
 
+@pytest.mark.parametrize(("row_count", "k"), [(18, 20), (100, 60)])
+def test_every_query_gets_k_rows_or_all_that_there_are(spark, row_count, k):
+    vectors = list(enumerate(np.random.default_rng(2).normal(size=(row_count, 4)).tolist()))
+    found = search(spark, vectors, k, target_recall=0.5)
+    ranks = range(1, min(k, row_count - 1) + 1)
+    assert [row[:2] for row in found] == [(query, rank) for query in range(0, row_count, 20) for rank in ranks]
+
+
+def test_hits_are_limited_before_they_are_shuffled(spark, sample_source):
+    plan = jobs.nearest_vectors(spark, sample_source)._jdf.queryExecution().executedPlan().toString()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
+
+
 @pytest.mark.parametrize(
     ("usable", "expected"),
     [

@@ -24,6 +24,7 @@ _HITS_TYPE = "query_id bigint, hits array<struct<cost: double, vec_id: bigint>>"
 _MIN_DEPTH = 3
 _SAMPLES_PER_LEAF = 8
 _QUERIES_PER_PRODUCT = 256
+_HITS_PER_MERGE = 1 << 16
 
 
 def nearest_neighbours(
@@ -71,7 +72,7 @@ def nearest_neighbours(
 
     lanes = math.ceil(row_count / 2**depth / block_rows)
     hits = _search(_filed(rows, forest), _routed(queries, forest, visits, k), dimensions, k, lanes, block_rows)
-    return _ranked(hits, k).withColumn("measured_recall", F.lit(recall))
+    return _ranked(hits, k, visits * lanes * k, trees).withColumn("measured_recall", F.lit(recall))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def _leaves_needed(forest: Forest, rows: DataFrame, queries: pa.Table, k: int) -
             yield from _best_hits(pa.table(batch), queries, forest.dimensions, k).to_batches()
 
     # At most k rows for each of the few queries.
-    truth = F.broadcast(_ranked(rows.mapInArrow(scan, _HITS_TYPE), k))
+    truth = F.broadcast(_ranked(rows.mapInArrow(scan, _HITS_TYPE), k, rows.count(), 1))
     truth = rows.join(truth, "vec_id").select("query_id", "vector").toArrow()
     homes, asked_by = forest.leaves_of(_matrix(truth["vector"], forest.dimensions)), truth["query_id"].to_numpy()
     needed = np.zeros(len(homes), np.int64)
@@ -202,12 +203,16 @@ def _shortlist(queries: np.ndarray, rows: np.ndarray, is_own: np.ndarray, k: int
     return np.nonzero(scores >= least[:, None])
 
 
-def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    """Merge each query's lists of hits, which may repeat a row, into its ``k`` best rows.
+def _ranked(hits: DataFrame, k: int, most_hits: int, most_repeats: int) -> DataFrame:
+    """Merge each query's lists of up to ``most_hits`` in all, in which a row occurs at most ``most_repeats`` times.
 
-    Spark applies the limit within each task before it shuffles, and its sorts spill, so a query may have any number
-    of lists.
+    Where that is too many for one group, the lists are merged in parts first, and then the parts' best.
     """
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("cost", "vec_id"))
-    best = hits.select("query_id", F.inline("hits")).withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.distinct().select("query_id", "rank", "vec_id", (0.0 - F.col("cost")).alias("score"))
+    ordered = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k * most_repeats)
+    merged, parts = F.slice(F.array_distinct(ordered), 1, k).alias("hits"), None
+    while parts != 1:
+        parts = math.ceil(most_hits / max(_HITS_PER_MERGE, 2 * k))
+        hits, most_hits = hits.groupBy("query_id", F.pmod(F.xxhash64("hits"), parts)).agg(merged), parts * k
+    return hits.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (0.0 - F.col("hit.cost")).alias("score")
+    )

@@ -74,9 +74,11 @@ def test_every_query_gets_k_rows_or_all_that_there_are(spark, row_count, k):
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, row_count, 20) for rank in ranks]
 
 
-def test_hits_are_limited_before_they_are_shuffled(spark, sample_source):
-    plan = jobs.nearest_vectors(spark, sample_source)._jdf.queryExecution().executedPlan().toString()
-    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
+def test_merging_hits_in_parts_changes_no_result(spark, monkeypatch):
+    vectors = list(enumerate(np.random.default_rng(3).normal(size=(200, 4)).tolist()))
+    at_once = search(spark, vectors, 5)
+    monkeypatch.setattr("changewatch.llm.neighbours._HITS_PER_MERGE", 15)
+    assert search(spark, vectors, 5) == at_once
 
 
 @pytest.mark.parametrize(

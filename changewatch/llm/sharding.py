@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.llm.corpus import uniform_draw
+from changewatch.operators.skew import HotKeys
 from changewatch.session import shuffle_partitions
+from changewatch.sources.folders import materialize
 
 _LEVELS = 3
 _CHILDREN_TYPE = "array<array<struct<name: string, weight: double, place: int>>>"
@@ -74,21 +76,26 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard]) -> DataFrame:
 
     Slots follow a hash of the id, so a shard is read in shuffled order. Each shard is numbered in many runs of that
     hash, to which the sizes of the earlier runs are added; no task sorts a whole shard. Rows that repeat an id,
-    null included, get neighbouring slots of one shard.
+    null included, get slots of one shard in no fixed order, and very many of them are numbered in several lanes.
     """
     run_bits = max(1, (_RUNS_PER_PARTITION * shuffle_partitions(docs.sparkSession) // len(layout)).bit_length())
+    hot_ids = HotKeys.find(docs, ["doc_id"])
     placed = docs.select(
         F.struct(docs.drop("shard", "slot")["*"]).alias("row"),
         shard_of("doc_id", layout).alias("shard"),
         F.xxhash64("doc_id").alias("position"),
+        hot_ids.any_lane(docs).alias("lane"),
     ).withColumn("run", F.shiftright("position", 64 - run_bits))
-
-    earlier_runs = Window.partitionBy("shard").orderBy("run")
-    runs = placed.groupBy("shard", "run").count()
-    starts = runs.select("shard", "run", (F.sum("count").over(earlier_runs) - F.col("count")).alias("first_slot"))
-    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("shard", "run").orderBy("position")))
+    if hot_ids:
+        # A lane depends on where the row was read, and must be the same when it is counted and when it is numbered.
+        placed = materialize(placed, "placed-rows")
+
+    part, earlier_parts = ["shard", "run", "lane"], Window.partitionBy("shard").orderBy("run", "lane")
+    first_slot = (F.sum("count").over(earlier_parts) - F.col("count")).alias("first_slot")
+    starts = placed.groupBy(part).count().select(*part, first_slot)
+    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy(part).orderBy("position")))
     slot = F.col("first_slot") + F.col("rank") - 1
-    return ranked.join(starts, ["shard", "run"]).select("row.*", "shard", slot.alias("slot"))
+    return ranked.join(starts, part).select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(docs: DataFrame, layout: Sequence[Shard], path: str) -> None:

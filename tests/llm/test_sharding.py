@@ -85,3 +85,12 @@ def test_the_sample_placement_from_the_command_line(spark, sample_source, target
     assert_gapless([row[4:6] for row in found])
     assert {row[4] for row in found} == set(range(40))
     assert {grown for *_, shard, _, grown in found if grown != shard} == {40}
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_ids_that_hold_a_third_of_the_rows_are_numbered_in_lanes(spark, documents, losses):
+    docs = documents([((None, 7, n)[n % 3], f"text {n % 50}") for n in range(900)])
+    placed = assign_shards(docs, LAYOUT)
+    assert rows(placed, "doc_id", "text", "shard") == rows(docs.select("doc_id", "text", shard_of("doc_id", LAYOUT)))
+    assert_gapless(rows(placed, "shard", "slot"))
+    assert max(rows(spark.read.parquet(*losses).groupBy("shard", "run", "lane").count(), "count")) < (50,)

@@ -2,7 +2,8 @@
 
 A word's vector is the sum of the embeddings of the word itself and of its character n-grams, so a misspelling that
 was never seen shares most of its vector with the word it imitates. A text is the average of its words' vectors, and
-a linear softmax over that average gives the score. Embeddings and softmax are trained together.
+a linear softmax over that average gives the score. Embeddings and softmax are trained together. A long text is
+scored passage by passage and judged by the worst, so that harmless pages around an abusive one cannot hide it.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.llm.corpus import join_by_id, sample_texts
-from changewatch.llm.textarrays import WordBag, in_chunks, map_texts
+from changewatch.llm.textarrays import WordBag, in_chunks, map_texts, offsets_of, spread_ranges
 from changewatch.llm.training import sigmoid, softmax
 
 _WORD_CATEGORIES = "LMN"
@@ -24,6 +25,7 @@ _NGRAM_ORDERS = (3, 4, 5)
 _BLANK_WORDS = 50
 # No word has more than this share in an average, so that mere repetition cannot make a faint likeness decisive.
 _MAX_WORD_SHARE = 0.02
+_PASSAGE_WORDS = 250
 
 _LEAST_SPREAD = 3e-4
 _WEIGHT_DECAY = 0.1
@@ -43,15 +45,18 @@ class ToxicityModel:
     biases: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """Return the probability that each text is toxic."""
+        """Return the probability that each text is toxic: the highest among its passages."""
         words = WordBag(texts, _WORD_CATEGORIES)
         subwords, owner = _subwords(words, np.arange(len(words.hashes)))
         rows = self.subwords.get_indexer(subwords)
         vectors = np.zeros((len(words.hashes), len(self.weights)), order="F")
         np.add.at(vectors, owner[rows >= 0], self.embeddings[rows[rows >= 0]])
-        text, word, share = _word_shares(words, vectors.any(axis=1)[words.word_of])
-        averages = np.stack([np.bincount(text, share * column[word], len(texts)) for column in vectors.T], axis=1)
-        return pa.array(softmax(averages @ self.weights + self.biases)[:, 1])
+
+        passage_of, first_passages = _passages(words)
+        sizes, has_vector = np.bincount(passage_of, minlength=first_passages[-1]), vectors.any(axis=1)[words.word_of]
+        passage, word, share = _word_shares(passage_of[has_vector], words.word_of[has_vector], sizes)
+        averages = np.stack([np.bincount(passage, share * column[word], len(sizes)) for column in vectors.T], axis=1)
+        return pa.array(np.maximum.reduceat(softmax(averages @ self.weights + self.biases)[:, 1], first_passages[:-1]))
 
 
 def fit_toxicity_model(
@@ -96,11 +101,22 @@ def _subwords(words: WordBag, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def _word_shares(words: WordBag, occurrences: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, ...]:
-    """Return each pair of a text and a distinct word among ``occurrences``, and the word's share in that text."""
-    pairs, counts = np.unique(words.text_of[occurrences] << 32 | words.word_of[occurrences], return_counts=True)
-    text, word = pairs >> 32, pairs & 0xFFFFFFFF
-    return text, word, np.minimum(counts / (words.words_per_text[text] + _BLANK_WORDS), _MAX_WORD_SHARE)
+def _passages(words: WordBag) -> tuple[np.ndarray, np.ndarray]:
+    """Return the passage of each word, and the offsets of the texts among the passages.
+
+    A text is cut evenly into as many passages as hold ``_PASSAGE_WORDS`` each; a shorter one is a single passage.
+    """
+    passage_counts = np.maximum(words.words_per_text // _PASSAGE_WORDS, 1)
+    places, text = spread_ranges(np.zeros_like(passage_counts), words.words_per_text)
+    first_passages = offsets_of(passage_counts)
+    return first_passages[text] + places * passage_counts[text] // words.words_per_text[text], first_passages
+
+
+def _word_shares(bag_of: np.ndarray, word_of: np.ndarray, bag_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Return each distinct pair of a bag of words and a word, and the word's share in that bag's average."""
+    pairs, counts = np.unique(bag_of << 32 | word_of, return_counts=True)
+    bag, word = pairs >> 32, pairs & 0xFFFFFFFF
+    return bag, word, np.minimum(counts / (bag_sizes[bag] + _BLANK_WORDS), _MAX_WORD_SHARE)
 
 
 @dataclass(frozen=True)
@@ -138,7 +154,7 @@ class _TrainingSet:
             spellings.append((np.int32(owner + len(vocabulary)), np.int32(self.subwords.get_indexer(subwords)), 1.0))
             vocabulary = vocabulary.append(pd.Index(words.hashes[new_words]))
 
-            text, word, share = _word_shares(words)
+            text, word, share = _word_shares(words.text_of, words.word_of, words.words_per_text)
             word = vocabulary.get_indexer(words.hashes)[word]
             shares.append((np.int32(text + texts_before), np.int32(word), np.float32(share)))
             texts_before += len(chunk)

@@ -38,6 +38,13 @@ def test_the_end_of_a_long_text_counts(documents, model):
     assert rows(score_toxicity(documents([(1, prose(1, 30_000) + " blockhead" * 2_000)]), model), "predicted") == [(1,)]
 
 
+def test_a_long_harmless_text_does_not_hide_an_abusive_passage(documents, model):
+    abuse = " ".join(insulting(n, ["numbskull", "blockhead", "nincompoop"]) for n in range(400, 406))
+    before, after = prose(1, 10_000), prose(2, 10_000)
+    docs = documents([(1, f"{before} {abuse} {after}"), (2, f"{before} {after}")])
+    assert rows(score_toxicity(docs, model), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 def test_repeating_a_harmless_look_alike_does_not_make_a_text_toxic(documents, model):
     texts = [f"{prose(1, 20)}{' number' * repeats}" for repeats in (1, 30, 3_000)]
     assert rows(score_toxicity(documents(enumerate(texts)), model), "predicted") == [(0,)] * 3

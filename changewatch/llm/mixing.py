@@ -158,7 +158,9 @@ def _priority(rate: Column) -> Column:
     return F.when(fraction > 0, F.floor(place * (2 ** _BAND_BITS[0] - 1)))
 
 
-def _cutoffs(sizes: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int, source_count: int) -> DataFrame:
+def _cutoffs(
+    sizes: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int, source_count: int
+) -> DataFrame:
     """Return ``(key, cutoff)``: rounding up the documents of lower priority brings a source nearest to its target.
 
     Words are summed in bands of priority, and only the band in which the target is reached is cut into finer ones.

@@ -70,11 +70,11 @@ def article_text(page: Page, profiles: Mapping[int, SlotProfile]) -> str:
     varying = readable - _template_slots(page, profiles, readable)
     if not varying:
         return ""
-    body = _article_body(page, profiles, varying)
+    body, numbered = _article_body(page, profiles, varying), _numbered_on(page)
     kept = {
         index
         for index in varying.intersection(_article_slots(page, body, varying))
-        if not _is_link_list(page, index, body) and not _is_in_record_list(page, index, body)
+        if not _is_link_list(page, index, body) and not _is_in_record_list(page, index, body, numbered)
     }
     return "\n".join(text for index, text in page.blocks if index in kept)
 
@@ -157,11 +157,24 @@ def _is_link_list(page: Page, index: int, body: int) -> bool:
     return not is_running_text and 2 * slot.link_chars > slot.chars
 
 
-def _is_in_record_list(page: Page, index: int, body: int) -> bool:
+def _numbered_on(page: Page) -> set[int]:
+    """Return the slots that continue a series of numbered siblings.
+
+    Long numbers are no part of a name, so all sections from ``sec-100`` on share a slot, yet are no list of their own.
+    """
+    series = {
+        (slot.parent, slot.tag, tuple(name for name in slot.names if not name.isdigit()))
+        for slot in page.slots
+        if any(map(str.isdigit, slot.names))
+    }
+    return {index for index, slot in enumerate(page.slots) if (slot.parent, slot.tag, slot.names) in series}
+
+
+def _is_in_record_list(page: Page, index: int, body: int, numbered: set[int]) -> bool:
     """Tell whether a slot lies in a separate list of like containers, such as comments or teasers."""
 
     def is_record(above: int, slot: Slot) -> bool:
-        is_listed = slot.parent != body and slot.elements > page.slots[slot.parent].elements
+        is_listed = slot.parent != body and above not in numbered and slot.elements > page.slots[slot.parent].elements
         fields = slot.end - above - 1
         return is_listed and (slot.tag in ("div", "article") or (slot.tag == "li" and fields > 1 and above >= body_end))
 

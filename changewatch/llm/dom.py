@@ -2,7 +2,7 @@
 
 Only block elements make the tree; inline markup dissolves into their text. Sibling elements of one kind, such as the
 paragraphs of an article or the items of a menu, fold into one slot, so pages of one template have the same tree
-however long they are.
+however long they are. Siblings of very many kinds keep their slots, and fold only in the layout that is aligned.
 """
 
 import re
@@ -44,12 +44,13 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Short numbers tell parts of a layout apart, as in col-8. Longer ones are serial numbers, and are left out.
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<![0-9])[0-9]{1,2}(?![0-9])")
 
-# Deeper elements are hung beside their parents, and more kinds of siblings fold by tag alone. Neither loses text.
+# Deeper elements are hung beside their parents, with all their text.
 _MAX_DEPTH = 100
+# Aligning takes time by the square of the number of siblings, so in a layout more kinds than this fold by tag alone.
 _MAX_SIBLING_KINDS = 32
 
 Layout = tuple[tuple[int, str], ...]
-"""A tree as the ``(parent, label)`` of each slot in document order. A label is a tag, a dot and a first name."""
+"""A tree as the ``(parent, label)`` of each node in document order. A label is a tag, a dot and a first name."""
 
 
 @dataclass(slots=True)
@@ -65,6 +66,10 @@ class Slot:
     chars: int = 0
     link_chars: int = 0
 
+    @property
+    def label(self) -> str:
+        return f"{self.tag}.{'-'.join(self.names[:2])}"
+
 
 @dataclass(frozen=True)
 class Page:
@@ -75,7 +80,30 @@ class Page:
 
     @property
     def layout(self) -> Layout:
-        return tuple((slot.parent, f"{slot.tag}.{'-'.join(slot.names[:2])}") for slot in self.slots)
+        return self.folded()[0]
+
+    def folded(self) -> tuple[Layout, list[int]]:
+        """Return the tree to align, in which long lists of siblings are shortened, and each slot's node in it."""
+        layout, nodes = [], [0] * len(self.slots)
+
+        def add(alike: list[int], parent: int) -> None:
+            node, labels = len(layout), {self.slots[index].label for index in alike}
+            layout.append((parent, labels.pop() if len(labels) == 1 else f"{self.slots[alike[0]].tag}."))
+            for index in alike:
+                nodes[index] = node
+            children = [child for index in alike for child in self.children(index)]
+            is_short = len(alike) == 1 and len(children) <= _MAX_SIBLING_KINDS
+            for kind in ([child] for child in children) if is_short else _fewer_kinds(self.slots, children):
+                add(kind, node)
+
+        add([0], -1)
+        return tuple(layout), nodes
+
+    def children(self, index: int) -> Iterator[int]:
+        child = index + 1
+        while child < self.slots[index].end:
+            yield child
+            child = self.slots[child].end
 
     def upwards(self, index: int) -> Iterator[int]:
         """Yield ``index`` and then its ancestors."""
@@ -111,7 +139,7 @@ def parse_page(html: str) -> Page:
 
 
 def align(layout: Layout, seed: Layout) -> dict[int, int]:
-    """Map slots of ``layout`` to slots of ``seed`` by simple tree matching (Yang, 1991).
+    """Map nodes of ``layout`` to nodes of ``seed`` by simple tree matching (Yang, 1991).
 
     The mapping keeps parents and the order of siblings, pairs only equal tags, and has the greatest score: a pair
     counts 1, or 3 if its names agree as well.
@@ -238,23 +266,19 @@ def _fold(elements: list[_Element], parent: int, slots: list[Slot]) -> None:
     kinds: dict[tuple, list[_Element]] = {}
     for element in elements:
         element.slot = index
-        if element.names != slot.names:
-            slot.names = ()
         for place, child in enumerate(element.children):
             is_told_by_place = child.tag in ("div", "tr", "td") and not child.names
             kinds.setdefault((child.tag, place if is_told_by_place else child.names), []).append(child)
-    if len(kinds) > _MAX_SIBLING_KINDS:
-        kinds = _fewer_kinds(kinds)
     for alike in kinds.values():
         _fold(alike, index, slots)
     slot.end = len(slots)
 
 
-def _fewer_kinds(kinds: dict[tuple, list[_Element]]) -> dict[tuple, list[_Element]]:
-    """Fold a long list of siblings regardless of place, and beyond the limit regardless of names."""
-    fewer: dict[tuple, list[_Element]] = {}
-    for alike in kinds.values():
-        named = (alike[0].tag, alike[0].names)
+def _fewer_kinds(slots: list[Slot], siblings: list[int]) -> list[list[int]]:
+    """Group a long list of siblings regardless of place, and beyond the limit regardless of names."""
+    fewer: dict[tuple, list[int]] = {}
+    for index in siblings:
+        named = (slots[index].tag, slots[index].names)
         has_room = named in fewer or len(fewer) < _MAX_SIBLING_KINDS
-        fewer.setdefault(named if has_room else (alike[0].tag, ()), []).extend(alike)
-    return fewer
+        fewer.setdefault(named if has_room else (slots[index].tag, ()), []).append(index)
+    return list(fewer.values())

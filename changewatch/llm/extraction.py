@@ -108,7 +108,8 @@ def _outlines(htmls: pa.Array) -> pa.Array:
         filled = ((index, slot) for index, slot in enumerate(page.slots) if slot.texts)
         texts = [(index, text_hash(slot.texts), slot.chars - slot.link_chars) for index, slot in filled]
         content = [str(hashed) for index, hashed, _ in texts if index not in furniture]
-        outlines.append((json.dumps(page.layout), text_hash(content), texts))
+        layout, nodes = page.folded()
+        outlines.append((json.dumps(layout), text_hash(content), [(nodes[index], *rest) for index, *rest in texts]))
     return pa.array(outlines, _OUTLINE)
 
 
@@ -129,6 +130,8 @@ def _articles(htmls: pa.Array, seeds: pa.Array, profiles: pa.Array) -> pa.Array:
 
     def article(html: str | None, seed_text: str | None, profiles_text: str | None) -> str:
         page = parse_page(html or "")
-        return article_text(page, profiles_by_slot(page.layout, seed_text, profiles_text) if seed_text else {})
+        layout, nodes = page.folded()
+        known = profiles_by_slot(layout, seed_text, profiles_text) if seed_text else {}
+        return article_text(page, {index: known[node] for index, node in enumerate(nodes) if node in known})
 
     return pa.array(map(article, _values(htmls), _values(seeds), _values(profiles)), pa.string(), size=len(htmls))

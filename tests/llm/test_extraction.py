@@ -63,6 +63,24 @@ def test_a_page_on_its_own(markup, text):
     assert alone(markup) == text
 
 
+@pytest.mark.parametrize("count", [32, 33, 40, 500])
+@pytest.mark.parametrize("lead_words", [1, 60])
+@pytest.mark.parametrize("holder", ["{}", "<div class=body>{}</div>"])
+@pytest.mark.parametrize("part", ["<div>{text}</div>", "<div id=sec-{number}><p>{text}</p></div>"])
+def test_an_article_of_many_parts_is_whole_and_without_its_comments(part, holder, lead_words, count):
+    lead, texts = prose("lead", lead_words), [prose(number, 20) for number in range(count)]
+    body = holder.format("".join(part.format(number=number, text=text) for number, text in enumerate(texts, 1)))
+    replies = "<div class=comments>first</div><div class=a><div id=c-1001>me</div><div id=c-1002>you</div></div>"
+    assert alone(f"<article><h1>T</h1><p>{lead}</p>{body}{replies}</article>").split("\n") == ["T", lead, *texts]
+
+
+def test_the_layout_does_not_grow_with_the_article():
+    def layout(count):
+        return parse_page("<article>" + "<div><p>text</div>" * count).layout
+
+    assert layout(33) == layout(500)
+
+
 @pytest.mark.usefixtures("like_a_cluster", "losses")
 def test_constant_and_rotating_slots_are_template_without_any_hint_in_the_markup(spark):
     def page(number):

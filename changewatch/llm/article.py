@@ -5,7 +5,7 @@ is the part of the page around the container with the most text of its own, less
 """
 
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from itertools import chain
 from typing import NamedTuple
 
@@ -28,17 +28,17 @@ _ARTICLE_MARK_WEIGHT = 3
 class SlotProfile(NamedTuple):
     """What the distinct pages of a host hold in one slot.
 
-    ``fresh_chars`` adds up the unlinked characters of its distinct ``texts``, and ``constants`` are the hashes of
-    the texts that belong to the template.
+    ``fresh_chars`` adds up the unlinked characters of its distinct ``texts``, and ``is_constant`` says that
+    the text which the page at hand has there belongs to the template.
     """
 
     pages: int
     texts: int
     fresh_chars: int
-    constants: Collection[int]
+    is_constant: bool
 
 
-def text_hash(texts: list[str]) -> int:
+def text_hash(texts: Iterable[str]) -> int:
     return xxh64_intdigest("\n".join(texts).encode()) >> 1
 
 
@@ -64,19 +64,23 @@ def furniture_slots(page: Page) -> set[int]:
 
 
 def article_text(page: Page, profiles: Mapping[int, SlotProfile]) -> str:
-    """Return the article's blocks in page order, one to a line. A slot without a profile counts as varying."""
+    """Return the article's blocks in page order, one to a line."""
+    return page.text_of(chosen_slots(page, profiles))
+
+
+def chosen_slots(page: Page, profiles: Mapping[int, SlotProfile]) -> set[int]:
+    """Return the article's slots, going by the sizes of their texts. A slot without a profile counts as varying."""
     furniture = furniture_slots(page)
-    readable = {index for index, slot in enumerate(page.slots) if slot.texts and index not in furniture}
+    readable = {index for index, slot in enumerate(page.slots) if slot.chars and index not in furniture}
     varying = readable - _template_slots(page, profiles, readable)
     if not varying:
-        return ""
+        return set()
     body, numbered = _article_body(page, profiles, varying), _numbered_on(page)
-    kept = {
+    return {
         index
         for index in varying.intersection(_article_slots(page, body, varying))
         if not _is_link_list(page, index, body) and not _is_in_record_list(page, index, body, numbered)
     }
-    return "\n".join(text for index, text in page.blocks if index in kept)
 
 
 def _template_slots(page: Page, profiles: Mapping[int, SlotProfile], readable: set[int]) -> set[int]:
@@ -85,11 +89,7 @@ def _template_slots(page: Page, profiles: Mapping[int, SlotProfile], readable: s
     Two things repeat without being template: a whole ``article`` element, which was published twice, and the
     headline of an article whose text was revised.
     """
-    constant = {
-        index
-        for index in readable.intersection(profiles)
-        if profiles[index].constants and text_hash(page.slots[index].texts) in profiles[index].constants
-    }
+    constant = {index for index in readable.intersection(profiles) if profiles[index].is_constant}
     for index, slot in enumerate(page.slots):
         if slot.tag == "article":
             inside = readable.intersection(range(index, slot.end))

@@ -99,6 +99,10 @@ class Page:
         add([0], -1)
         return tuple(layout), nodes
 
+    def text_of(self, chosen: set[int]) -> str:
+        """Return the blocks of the ``chosen`` slots in page order, one to a line."""
+        return "\n".join(text for index, text in self.blocks if index in chosen)
+
     def children(self, index: int) -> Iterator[int]:
         child = index + 1
         while child < self.slots[index].end:

@@ -3,86 +3,140 @@
 Every page is aligned with the commonest layout of its host by simple tree matching. Counting what all pages hold in
 each aligned slot tells the constant slots, the host's template, from the varying ones, among which the article lies.
 
-Only layouts and hashes are shuffled, and they are aggregated first, so a host may have any share of the pages. A
-wrapper has one entry per slot of a single layout. The pages themselves stay where they are read, unless there are
-too many hosts for Spark to broadcast their wrappers.
+Only outlines, which are pages without their text, are shuffled. Profiles and constants are tables that are joined to
+each page's slots, so a host may have any number of them. The pages themselves stay where they are read, unless the
+wrappers change the articles of too many for Spark to broadcast those choices.
 """
 
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewatch.llm.article import SlotProfile, article_text, furniture_slots, text_hash
-from changewatch.llm.dom import Layout, align, parse_page
-from changewatch.operators.skew import lookup
+from changewatch.llm.article import SlotProfile, article_text, chosen_slots, furniture_slots, text_hash
+from changewatch.llm.dom import Layout, Page, Slot, align, parse_page
+from changewatch.operators.skew import HotKeys, lookup
 from changewatch.sources.folders import materialize
 
 _CACHED_ALIGNMENTS = 256
-_SLOT_TEXT = pa.struct({"slot": pa.int32(), "text_hash": pa.int64(), "chars": pa.int64()})
-_OUTLINE = pa.struct({"layout": pa.string(), "content_hash": pa.int64(), "texts": pa.list_(_SLOT_TEXT)})
-_OUTLINE_TYPE = "layout string, content_hash bigint, texts array<struct<slot: int, text_hash: bigint, chars: bigint>>"
+_PAGE_KEY = ["host", "page_hash"]
+_SLOT_KEY = ["host", "slot"]
+_TEXT_KEY = [*_SLOT_KEY, "text_hash"]
+_SLOT_TEXT = pa.struct({"index": pa.int32(), "text_hash": pa.int64(), "chars": pa.int64()})
+_OUTLINE = pa.struct(
+    {
+        "layout": pa.string(),
+        "shape": pa.string(),
+        "content_hash": pa.int64(),
+        "headline_hash": pa.int64(),
+        "texts": pa.list_(_SLOT_TEXT),
+    }
+)
+_OUTLINE_TYPE = (
+    "layout string, shape string, content_hash bigint, headline_hash bigint, "
+    "texts array<struct<index: int, text_hash: bigint, chars: bigint>>"
+)
+
+
+class Wrappers(NamedTuple):
+    """What the pages of each host have in common.
+
+    ``seeds`` is ``(host, seed)``, ``profiles`` is ``(host, slot, pages, texts, fresh_chars)`` and ``constants`` is
+    ``(host, slot, text_hash)``. The ``aligned`` outlines of the ``pages`` are kept to spare reading those again.
+    """
+
+    seeds: DataFrame
+    profiles: DataFrame
+    constants: DataFrame
+    pages: DataFrame
+    aligned: DataFrame
 
 
-def induce_wrappers(pages: DataFrame, min_constant_share: float = 0.02) -> DataFrame:
-    """Return ``(host, seed, profiles)``, the last two as JSON, from the ``url`` and ``html`` of all ``pages``.
+def induce_wrappers(pages: DataFrame, min_constant_pages: int = 2, max_revisions: int = 3) -> Wrappers:
+    """Learn the template of each host from the ``url`` and ``html`` of all ``pages``.
 
     A slot is constant if it has at most half as many different texts as pages, which allows for notices that take
-    turns. Its constants are the texts on two pages or more and on ``min_constant_share`` of the host's. Pages that
-    differ only in their furniture count once, so copies do not make their article look constant. Pages without a
-    host take no part.
+    turns. Its constants are all texts on ``min_constant_pages`` pages or more, however large the host. Pages that
+    differ only in their furniture count once, so copies do not make their article look constant; nor do up to
+    ``max_revisions`` pages under one headline. Pages without a host take no part.
     """
-    hosted = pages.select(_host().alias("host"), "html").dropna()
-    outlines = hosted.select("host", F.arrow_udf(_outlines, _OUTLINE_TYPE)(F.make_valid_utf8("html")).alias("outline"))
-    outlines = materialize(outlines.select("host", "outline.*"), "page-outlines").where(F.size("texts") > 0)
-
+    outlines = _outline_table(pages)
     commonest = F.max(F.struct("count", F.length("layout"), "layout"))["layout"]
     layouts = outlines.groupBy("host", "layout").count()
-    seeds = materialize(
-        layouts.groupBy("host").agg(commonest.alias("seed"), F.sum("count").alias("host_pages")), "seeds"
-    )
-
-    aligned = lookup(outlines, seeds, ["host"], "inner").withColumn(
-        "seed_slots", F.arrow_udf(_seed_slots, "array<int>")("layout", "seed")
-    )
-    in_seed_slots = F.transform("texts", lambda text: text.withField("slot", F.col("seed_slots")[text["slot"]]))
-    texts = (
-        aligned.select("host", "host_pages", "content_hash", F.inline(in_seed_slots))
-        .dropna(subset=["slot"])
-        .groupBy("host", "host_pages", "slot", "text_hash")
-        .agg(F.count_distinct("content_hash").alias("pages"), F.max("chars").alias("chars"))
-    )
-
-    is_frequent = F.col("pages") >= F.greatest(F.lit(2), min_constant_share * F.col("host_pages"))
-    frequent = F.sort_array(F.collect_list(F.when(is_frequent, F.col("text_hash"))))
-    profile = F.struct(
-        F.sum("pages").alias("pages"),
-        F.count("*").alias("texts"),
-        F.sum("chars").alias("fresh_chars"),
-        F.when(2 * F.count("*") <= F.sum("pages"), frequent).otherwise(F.array()).alias("constants"),
-    )
-    slots = texts.groupBy("host", "slot").agg(profile.alias("profile"))
-    profiles = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("slot", "profile")))))
-    wrappers = seeds.drop("host_pages").join(slots.groupBy("host").agg(profiles.alias("profiles")), "host")
-    return materialize(wrappers, "wrappers")
-
-
-def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    seeds = materialize(layouts.groupBy("host").agg(commonest.alias("seed")), "seeds")
+    aligned = _aligned(outlines, seeds)
+
+    counts = [
+        F.count_distinct("content_hash").alias("pages"),
+        F.max("chars").alias("chars"),
+        (F.min("headline_hash") == F.max("headline_hash")).alias("has_one_headline"),
+    ]
+    texts = materialize(_slot_texts(aligned).groupBy(_TEXT_KEY).agg(*counts), "slot-texts")
+    totals = [F.sum("pages").alias("pages"), F.count("*").alias("texts"), F.sum("chars").alias("fresh_chars")]
+    profiles = materialize(texts.groupBy(_SLOT_KEY).agg(*totals), "slot-profiles")
+
+    is_revised = F.col("has_one_headline") & (F.col("pages") <= max_revisions)
+    repeated = texts.where((F.col("pages") >= min_constant_pages) & ~is_revised).select(_TEXT_KEY)
+    constant_slots = profiles.where(2 * F.col("texts") <= F.col("pages")).select(_SLOT_KEY)
+    constants = materialize(lookup(repeated, constant_slots, _SLOT_KEY, "left_semi"), "constants")
+    return Wrappers(seeds, profiles, constants, pages, aligned)
+
+
+def extract_main_text(pages: DataFrame, wrappers: Wrappers) -> DataFrame:
     """Add or replace ``text``: the article in the row's whole ``html``, read with the wrapper of its ``url``'s host.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds in page order. A null page, or one with nothing but furniture and template, gives an empty text. A page
     with a null or unknown host is judged by its own markup and text. Repeated rows each get their text.
     """
-    hosted = pages.select(F.struct(pages.drop("text")["*"]).alias("row"), _host().alias("host"))
-    wrapped = lookup(hosted, wrappers, ["host"])
-    article = F.arrow_udf(_articles, "string")(F.make_valid_utf8("row.html"), "seed", "profiles")
+    aligned = wrappers.aligned if pages is wrappers.pages else _aligned(_outline_table(pages), wrappers.seeds)
+    keyed = pages.select(F.struct(pages.drop("text")["*"]).alias("row"), *_page_key())
+    wrapped = lookup(keyed, _changed_choices(aligned, wrappers), _PAGE_KEY)
+    article = F.arrow_udf(_articles, "string")(F.make_valid_utf8("row.html"), "chosen")
     return wrapped.select("row.*", article.alias("text"))
 
 
+def _outline_table(pages: DataFrame) -> DataFrame:
+    """Return one outline for each distinct page that has a host and any text."""
+    hosted = pages.select(*_page_key(), "html").dropna()
+    outline = F.arrow_udf(_outlines, _OUTLINE_TYPE)(F.make_valid_utf8("html"))
+    outlines = hosted.select(*_PAGE_KEY, outline.alias("outline")).select(*_PAGE_KEY, "outline.*")
+    return materialize(outlines.distinct(), "page-outlines").where(F.size("texts") > 0)
+
+
+def _aligned(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Add ``host_slots``, which says for each slot of a page where it is counted on its host."""
+    host_slots = F.arrow_udf(_host_slots, "array<int>")("shape", "seed")
+    aligned = lookup(outlines, seeds, ["host"], "inner").withColumn("host_slots", host_slots)
+    return materialize(aligned.drop("layout", "seed"), "aligned-outlines")
+
+
+def _slot_texts(aligned: DataFrame) -> DataFrame:
+    placed = F.transform("texts", lambda text: text.withField("slot", F.col("host_slots")[text["index"]]))
+    return aligned.select(*_PAGE_KEY, "content_hash", "headline_hash", F.inline(placed)).dropna(subset=["slot"])
+
+
+def _changed_choices(aligned: DataFrame, wrappers: Wrappers) -> DataFrame:
+    """Return the ``chosen`` slots of each page whose article is not the one that it would have on its own."""
+    texts, constants = _slot_texts(aligned), wrappers.constants.withColumn("is_constant", F.lit(True))
+    profiled = lookup(texts, wrappers.profiles, _SLOT_KEY, "inner")
+    judged = lookup(profiled, constants, _TEXT_KEY, hot=HotKeys.find(texts, _TEXT_KEY))
+    profiles = judged.groupBy(_PAGE_KEY).agg(F.collect_list(F.struct("index", *SlotProfile._fields)).alias("profiles"))
+    chosen = F.arrow_udf(_choices, "array<int>")("shape", "profiles").alias("chosen")
+    choices = materialize(aligned.join(profiles, _PAGE_KEY).select(*_PAGE_KEY, chosen), "choices")
+    # A filter before the write would call the function twice, and Spark broadcasts by the size of what is stored.
+    return materialize(choices.dropna(), "changed-choices")
+
+
+def _page_key() -> list[Column]:
+    return [_host().alias("host"), F.xxhash64("html").alias("page_hash")]
+
+
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?([^/?#:\s]*)", 1)
     return F.nullif(F.lower(host), F.lit(""))
@@ -97,8 +151,18 @@ def _read_layout(text: str) -> Layout:
     return tuple(map(tuple, json.loads(text)))
 
 
-def _read_profiles(text: str) -> dict[int, SlotProfile]:
-    return {int(slot): SlotProfile(**profile) for slot, profile in json.loads(text).items()}
+def _shape(page: Page) -> str:
+    """Return the slots of a page without their texts, as JSON."""
+    fields = attrgetter("tag", "names", "parent", "elements", "end", "chars", "link_chars")
+    return json.dumps(list(map(fields, page.slots)))
+
+
+def _read_shape(text: str) -> Page:
+    slots = [
+        Slot(tag, tuple(names), parent, elements, end, [], chars, link_chars)
+        for tag, names, parent, elements, end, chars, link_chars in json.loads(text)
+    ]
+    return Page(slots, [])
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:
@@ -107,31 +171,41 @@ def _outlines(htmls: pa.Array) -> pa.Array:
         furniture = furniture_slots(page)
         filled = ((index, slot) for index, slot in enumerate(page.slots) if slot.texts)
         texts = [(index, text_hash(slot.texts), slot.chars - slot.link_chars) for index, slot in filled]
-        content = [str(hashed) for index, hashed, _ in texts if index not in furniture]
-        layout, nodes = page.folded()
-        outlines.append((json.dumps(layout), text_hash(content), [(nodes[index], *rest) for index, *rest in texts]))
+        content = {index: str(hashed) for index, hashed, _ in texts if index not in furniture}
+        headlines = [hashed for index, hashed in content.items() if page.slots[index].tag in ("h1", "h2")]
+        hashes = text_hash(content.values()), text_hash(headlines or content.values())
+        outlines.append((json.dumps(page.layout), _shape(page), *hashes, texts))
     return pa.array(outlines, _OUTLINE)
 
 
-def _seed_slots(layouts: pa.Array, seeds: pa.Array) -> pa.Array:
+def _host_slots(shapes: pa.Array, seeds: pa.Array) -> pa.Array:
     @lru_cache(_CACHED_ALIGNMENTS)
-    def seed_slots(layout_text: str, seed_text: str) -> list[int | None]:
-        layout = _read_layout(layout_text)
-        return list(map(align(layout, _read_layout(seed_text)).get, range(len(layout))))
+    def matches(layout: Layout, seed_text: str) -> dict[int, int]:
+        return align(layout, _read_layout(seed_text))
 
-    return pa.array(map(seed_slots, _values(layouts), _values(seeds)), pa.list_(pa.int32()))
+    def host_slots(shape: str, seed_text: str) -> list[int | None]:
+        layout, nodes = _read_shape(shape).folded()
+        return list(map(matches(layout, seed_text).get, nodes))
 
+    return pa.array(map(host_slots, _values(shapes), _values(seeds)), pa.list_(pa.int32()))
+
+
+def _choices(shapes: pa.Array, profiles: pa.Array) -> pa.Array:
+    def choice(shape: str, rows: list[dict]) -> list[int] | None:
+        known = {
+            row["index"]: SlotProfile(row["pages"], row["texts"], row["fresh_chars"], bool(row["is_constant"]))
+            for row in rows
+        }
+        page = _read_shape(shape)
+        chosen = chosen_slots(page, known)
+        return None if chosen == chosen_slots(page, {}) else sorted(chosen)
+
+    return pa.array(map(choice, _values(shapes), _values(profiles)), pa.list_(pa.int32()))
 
-def _articles(htmls: pa.Array, seeds: pa.Array, profiles: pa.Array) -> pa.Array:
-    @lru_cache(_CACHED_ALIGNMENTS)
-    def profiles_by_slot(layout: Layout, seed_text: str, profiles_text: str) -> dict[int, SlotProfile]:
-        known = _read_profiles(profiles_text)
-        return {own: known[other] for own, other in align(layout, _read_layout(seed_text)).items() if other in known}
 
-    def article(html: str | None, seed_text: str | None, profiles_text: str | None) -> str:
+def _articles(htmls: pa.Array, choices: pa.Array) -> pa.Array:
+    def article(html: str | None, chosen: list[int] | None) -> str:
         page = parse_page(html or "")
-        layout, nodes = page.folded()
-        known = profiles_by_slot(layout, seed_text, profiles_text) if seed_text else {}
-        return article_text(page, {index: known[node] for index, node in enumerate(nodes) if node in known})
+        return article_text(page, {}) if chosen is None else page.text_of(set(chosen))
 
-    return pa.array(map(article, _values(htmls), _values(seeds), _values(profiles)), pa.string(), size=len(htmls))
+    return pa.array(map(article, _values(htmls), _values(choices)), pa.string(), size=len(htmls))

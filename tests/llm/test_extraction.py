@@ -105,6 +105,41 @@ def test_copies_and_revisions_keep_their_articles(spark):
     assert extracted(spark, map(page, bodies, range(4))) == [f"Title\n{body}" for body in bodies]
 
 
+def story(number, notice=""):
+    return f"<article><h1>Title {number}</h1><p>{prose(number, 12)}</p>{notice}</article>"
+
+
+def story_texts(numbers):
+    return [f"Title {number}\n{prose(number, 12)}" for number in numbers]
+
+
+@pytest.mark.parametrize(
+    ("numbers", "notice"),
+    [
+        (range(2000), lambda number: "Closed on Sundays" if number < 30 else ""),
+        (range(240), lambda number: f"Offer {number % 120}"),
+        ([*range(5), *[5] * 500], lambda number: "Closed on Sundays"),
+    ],
+    ids=["small section", "many notices", "copied page"],
+)
+def test_a_constant_needs_no_share_of_its_host(spark, numbers, notice):
+    markups = [story(number, f"<div class=x1>{notice(number)}</div>") for number in numbers]
+    assert extracted(spark, markups) == story_texts(numbers)
+
+
+def test_revisions_keep_the_paragraphs_that_they_share(spark):
+    versions = [[*(prose(number, 10) for number in range(40)), f"ending {version}"] for version in range(3)]
+    markups = ["<article><h1>T</h1><div>" + "</div><div>".join(texts) for texts in versions]
+    assert extracted(spark, markups) == ["\n".join(["T", *texts]) for texts in versions]
+
+
+def test_wrappers_apply_to_pages_that_they_were_not_induced_from(spark):
+    markups = [(number, "http://h", story(number, "<div class=x1>Closed on Sundays</div>")) for number in range(6)]
+    wrappers = induce_wrappers(spark.createDataFrame(markups[:4], PAGE))
+    found = extract_main_text(spark.createDataFrame(markups[4:], PAGE), wrappers)
+    assert [text for _, text in rows(found, "page_id", "text")] == story_texts([4, 5])
+
+
 def test_odd_and_empty_tables(spark):
     long_text = "\n".join(f"line {n}" for n in range(30_000))
     long_page = "<article><div>" + long_text.replace("\n", "</div><div>")

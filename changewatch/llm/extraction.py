@@ -2,6 +2,7 @@
 
 Every page is aligned with the commonest layout of its host by simple tree matching. Counting what all pages hold in
 each aligned slot tells the constant slots, the host's template, from the varying ones, among which the article lies.
+Every slot is also counted under its own path of labels, so optional blocks and further layouts are learned as well.
 
 Only outlines, which are pages without their text, are shuffled. Profiles and constants are tables that are joined to
 each page's slots, so a host may have any number of them. The pages themselves stay where they are read, unless the
@@ -9,7 +10,8 @@ wrappers change the articles of too many for Spark to broadcast those choices.
 """
 
 import json
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from operator import attrgetter
 from typing import NamedTuple
@@ -110,15 +112,17 @@ def _outline_table(pages: DataFrame) -> DataFrame:
 
 
 def _aligned(outlines: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Add ``host_slots``, which says for each slot of a page where it is counted on its host."""
-    host_slots = F.arrow_udf(_host_slots, "array<int>")("shape", "seed")
+    """Add ``host_slots``, which gives each slot of a page the keys under which it is counted on its host."""
+    host_slots = F.arrow_udf(_host_slots, "array<array<bigint>>")("shape", "seed")
     aligned = lookup(outlines, seeds, ["host"], "inner").withColumn("host_slots", host_slots)
     return materialize(aligned.drop("layout", "seed"), "aligned-outlines")
 
 
 def _slot_texts(aligned: DataFrame) -> DataFrame:
-    placed = F.transform("texts", lambda text: text.withField("slot", F.col("host_slots")[text["index"]]))
-    return aligned.select(*_PAGE_KEY, "content_hash", "headline_hash", F.inline(placed)).dropna(subset=["slot"])
+    """Return a row for each text of a page and each ``slot`` that counts it. The aligned one has ``key_number`` 0."""
+    placed = F.transform("texts", lambda text: text.withField("keys", F.col("host_slots")[text["index"]]))
+    texts = aligned.select(*_PAGE_KEY, "content_hash", "headline_hash", F.inline(placed))
+    return texts.select("*", F.posexplode("keys").alias("key_number", "slot")).drop("keys")
 
 
 def _changed_choices(aligned: DataFrame, wrappers: Wrappers) -> DataFrame:
@@ -126,7 +130,8 @@ def _changed_choices(aligned: DataFrame, wrappers: Wrappers) -> DataFrame:
     texts, constants = _slot_texts(aligned), wrappers.constants.withColumn("is_constant", F.lit(True))
     profiled = lookup(texts, wrappers.profiles, _SLOT_KEY, "inner")
     judged = lookup(profiled, constants, _TEXT_KEY, hot=HotKeys.find(texts, _TEXT_KEY))
-    profiles = judged.groupBy(_PAGE_KEY).agg(F.collect_list(F.struct("index", *SlotProfile._fields)).alias("profiles"))
+    profile = F.struct("index", "key_number", *SlotProfile._fields)
+    profiles = judged.groupBy(_PAGE_KEY).agg(F.collect_list(profile).alias("profiles"))
     chosen = F.arrow_udf(_choices, "array<int>")("shape", "profiles").alias("chosen")
     choices = materialize(aligned.join(profiles, _PAGE_KEY).select(*_PAGE_KEY, chosen), "choices")
     # A filter before the write would call the function twice, and Spark broadcasts by the size of what is stored.
@@ -178,23 +183,48 @@ def _outlines(htmls: pa.Array) -> pa.Array:
     return pa.array(outlines, _OUTLINE)
 
 
+def _path_keys(layout: Layout, matched: Mapping[int, int]) -> list[int]:
+    """Key each node as ``matched`` says, or else by its parent's key, its label and its place among like siblings."""
+    keys, seen = [], Counter()
+    for index, (parent, label) in enumerate(layout):
+        seen[parent, label] += 1
+        path = (str(keys[parent]) if index else "", label, str(seen[parent, label]))
+        keys.append(matched[index] if index in matched else text_hash(path))
+    return keys
+
+
 def _host_slots(shapes: pa.Array, seeds: pa.Array) -> pa.Array:
+    """Key each slot by its match in the seed, or from its nearest matched ancestor, and then by its own path.
+
+    The second key is there because alignment pairs unrelated slots of two layouts whenever their tags agree, and the
+    varying texts of one would hide a constant of the other.
+    """
+
     @lru_cache(_CACHED_ALIGNMENTS)
-    def matches(layout: Layout, seed_text: str) -> dict[int, int]:
-        return align(layout, _read_layout(seed_text))
+    def seed_keys(layout: Layout, seed_text: str) -> dict[int, int]:
+        seed = _read_layout(seed_text)
+        keys = _path_keys(seed, {})
+        return {own: keys[other] for own, other in align(layout, seed).items()}
 
-    def host_slots(shape: str, seed_text: str) -> list[int | None]:
-        layout, nodes = _read_shape(shape).folded()
-        return list(map(matches(layout, seed_text).get, nodes))
+    def host_slots(shape: str, seed_text: str) -> list[list[int]]:
+        page = _read_shape(shape)
+        layout, nodes = page.folded()
+        known, sharing = seed_keys(layout, seed_text), Counter(nodes)
+        matched = {index: known[node] for index, node in enumerate(nodes) if node in known and sharing[node] == 1}
+        whole = tuple((slot.parent, slot.label) for slot in page.slots)
+        both = zip(_path_keys(whole, matched), _path_keys(whole, {}), strict=True)
+        return [list(dict.fromkeys(keys)) for keys in both]
 
-    return pa.array(map(host_slots, _values(shapes), _values(seeds)), pa.list_(pa.int32()))
+    return pa.array(map(host_slots, _values(shapes), _values(seeds)), pa.list_(pa.list_(pa.int64())))
 
 
 def _choices(shapes: pa.Array, profiles: pa.Array) -> pa.Array:
     def choice(shape: str, rows: list[dict]) -> list[int] | None:
+        constant = {row["index"] for row in rows if row["is_constant"]}
         known = {
-            row["index"]: SlotProfile(row["pages"], row["texts"], row["fresh_chars"], bool(row["is_constant"]))
+            row["index"]: SlotProfile(row["pages"], row["texts"], row["fresh_chars"], row["index"] in constant)
             for row in rows
+            if row["key_number"] == 0
         }
         page = _read_shape(shape)
         chosen = chosen_slots(page, known)

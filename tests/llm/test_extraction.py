@@ -127,6 +127,23 @@ def test_a_constant_needs_no_share_of_its_host(spark, numbers, notice):
     assert extracted(spark, markups) == story_texts(numbers)
 
 
+def test_a_notice_on_a_minority_of_the_pages_is_template(spark):
+    markups = [story(number, "" if number % 3 else "<div class=x1>Closed on Sundays</div>") for number in range(12)]
+    assert extracted(spark, markups) == story_texts(range(12))
+
+
+@pytest.mark.parametrize("common_tag", ["article", "div"])
+def test_a_second_layout_has_a_template_of_its_own(spark, common_tag):
+    def common(number):
+        return f"<div class=x1><p><a href=/>See {number}</a></div>" + story(number).replace("article", common_tag)
+
+    def rare(number):
+        terms = f"<div class=y1><p>{prose('terms', 400)}</div>"
+        return f"{terms}<div class=y2><h1>Title {number}</h1><p>{prose(number, 12)}<div class=y3>Closed</div></div>"
+
+    assert extracted(spark, [*map(common, range(20)), *map(rare, range(20, 25))]) == story_texts(range(25))
+
+
 def test_revisions_keep_the_paragraphs_that_they_share(spark):
     versions = [[*(prose(number, 10) for number in range(40)), f"ending {version}"] for version in range(3)]
     markups = ["<article><h1>T</h1><div>" + "</div><div>".join(texts) for texts in versions]

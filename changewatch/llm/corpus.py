@@ -68,6 +68,7 @@ def sample_texts(examples: DataFrame, max_bytes: int) -> DataFrame:
     Copies of a text are drawn together and count once, so a much-copied text cannot take the sample over.
     """
     examples = examples.dropna(subset=["text", "label"])
-    totals = examples.groupBy("label").agg(F.sum(F.octet_length("text")).alias("label_bytes"))
+    sizes = examples.select("label", F.xxhash64("text"), F.octet_length("text").alias("bytes")).distinct()
+    totals = sizes.groupBy("label").agg(F.sum("bytes").alias("label_bytes"))
     sized = lookup_settings(examples, materialize(totals.coalesce(1), "label-sizes"), ["label"], "inner")
     return sized.where(uniform_draw("text") * F.col("label_bytes") <= max_bytes).select("text", "label").distinct()

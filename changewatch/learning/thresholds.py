@@ -12,7 +12,7 @@ from changewatch.sources.commits import SnapshotTable, UpsertTable
 from changewatch.sources.folders import target_folder
 from changewatch.sources.inputs import read_table
 from changewatch.sources.outputs import replace_table
-from changewatch.streaming.revisit import add_counts
+from changewatch.streaming.counts import SUMS_IN_STATE, WindowCounts
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import INITIAL_COMMIT, MicroBatch
 
@@ -101,14 +101,16 @@ def stream_learned_anomalies(
     of its own has that of the fixed watch.
     """
     until_ms, key = epoch_ms(train_until), ["tick", "token"]
-    job = StreamJob(spark, source, target, pace, window=window, train_until_ms=until_ms)
+    job = StreamJob(spark, source, target, pace, window=window, train_until_ms=until_ms, **SUMS_IN_STATE)
     thresholds = SnapshotTable(job.path("thresholds"), _LEARNED)
-    counts = UpsertTable(job.path("window_counts"), counting.WINDOW_COUNT, key)
+    counts = WindowCounts(job)
     table = UpsertTable(job.path("alerts"), f"{counting.WINDOW_COUNT}, threshold DOUBLE, message STRING", key)
 
+    def count(batch: MicroBatch) -> None:
+        counts.add(_counts_after(batch.rows, window, until_ms), batch.commit)
+
     def report(batch: MicroBatch) -> None:
-        add_counts(batch, counts, _counts_after(batch.rows, window, until_ms))
-        candidates = batch.written(counts).where(F.col("cnt") > THRESHOLD)
+        candidates = batch.rows.where(F.col("cnt") > THRESHOLD)
         judged = candidates.join(batch.stored(thresholds), "token", "left").fillna(THRESHOLD, ["threshold"])
         table.upsert(alerts.with_message(judged.where(F.col("cnt") > F.col("threshold"))), batch.commit)
 
@@ -118,5 +120,5 @@ def stream_learned_anomalies(
         else:
             learned = learn_thresholds(read_table(spark, source, "feed_lines"), window, until_ms)
         thresholds.write(learned, INITIAL_COMMIT)
-    job.process(job.stream("feed_lines"), report)
+    job.run_chain(job.to_batches(job.stream("feed_lines"), count), counts.summing(report))
     return table.read(spark)

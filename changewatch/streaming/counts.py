@@ -1,7 +1,10 @@
 """Live token counts: per window by arrival time or by the sender's time, and in a summary of fixed size."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.functions.ticks import WATCH_WINDOW, SlidingWindow, shifted
 from changewatch.operators import counting, lateness, paging, sketches
@@ -11,11 +14,41 @@ from changewatch.streaming.revisit import ConsumedInput, TimeRanges, add_counts
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import MicroBatch
 
+# A job's parameter, so that a target without sums in the state store is refused rather than counted on from zero.
+SUMS_IN_STATE = {"sums": "state store"}
+
 
 def _count_table(job: StreamJob) -> UpsertTable:
     return UpsertTable(job.path("window_counts"), counting.WINDOW_COUNT, ["tick", "token"])
 
 
+class WindowCounts:
+    """Takes in changes of window counts with ``add``, and sums them in Spark's state store in a query of its own.
+
+    No bound on lateness is assumed, so the store keeps a sum for every tick and token. ``table`` holds the results.
+    """
+
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._changes = AppendTable(job.path("queues/counts"), counting.WINDOW_COUNT)
+        self.table = _count_table(job)
+
+    def add(self, changes: DataFrame, commit: int) -> None:
+        """Land ``(token, tick, cnt)``. A negative ``cnt`` takes occurrences back."""
+        self._changes.append(changes, commit)
+
+    def summing(self, report: Callable[[MicroBatch], None] | None = None) -> DataStreamWriter:
+        """Return the query that stores each changed sum, deletes those that reach 0, and then calls ``report``."""
+
+        def store(batch: MicroBatch) -> None:
+            self.table.upsert(batch.rows, batch.commit, delete_where=F.col("cnt") == 0)
+            if report:
+                report(batch)
+
+        sums = self._changes.stream(self._job.spark).groupBy("tick", "token").agg(F.sum("cnt").alias("cnt"))
+        return self._job.to_batches(sums, store, "sums", stateful=True)
+
+
 def stream_window_counts(
     spark: SparkSession,
     source: str,
@@ -25,14 +58,14 @@ def stream_window_counts(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep ``window_counts`` current: each token's count in every sliding window, open ones included."""
-    job = StreamJob(spark, source, target, pace, window=window)
-    counts = _count_table(job)
+    job = StreamJob(spark, source, target, pace, window=window, **SUMS_IN_STATE)
+    counts = WindowCounts(job)
 
     def count(batch: MicroBatch) -> None:
-        add_counts(batch, counts, counting.window_counts(counting.pane_counts(batch.rows, window), window))
+        counts.add(counting.window_counts(counting.pane_counts(batch.rows, window), window), batch.commit)
 
-    job.process(job.stream("feed_lines"), count)
-    return counts.read(spark)
+    job.run_chain(job.to_batches(job.stream("feed_lines"), count), counts.summing())
+    return counts.table.read(spark)
 
 
 def stream_event_time_counts(

@@ -7,8 +7,9 @@ from time import monotonic, sleep
 
 import pytest
 
+from changewatch.learning.thresholds import stream_learned_anomalies
 from changewatch.plans.recovery import replay_sink_logs
-from changewatch.sources.commits import read_output
+from changewatch.sources.commits import UpsertTable, read_output
 from changewatch.streaming import counts, counts_sql, monitors, receiver, replication, sink, tail, watch, watch_sql
 from changewatch.streaming.runner import Pace
 from tests.support import MIDNIGHT, add_file, assert_matches_sql, call, cell, line, rows, second, write_source
@@ -81,6 +82,24 @@ def test_expired_tokens_leave_the_state_and_a_late_line_still_joins_their_runs(s
     assert rows(joined) == [("a", second(5), second(110), second(10), 26)]
 
 
+@pytest.mark.parametrize("job", [counts.stream_window_counts, stream_learned_anomalies])
+def test_counts_go_on_without_looking_up_earlier_results(spark, tmp_path, target, monkeypatch, job):
+    read, lookups = UpsertTable.read, []
+
+    def noting_lookups(table, session, before=None):
+        if before is not None:
+            lookups.append(table.path)
+        return read(table, session, before)
+
+    monkeypatch.setattr(UpsertTable, "read", noting_lookups)
+    source = write_source(tmp_path, feed_lines=[line(1, 1, "a a")])
+    job(spark, source, target)
+    add_file(source, "feed_lines", [line(2, 2, "a")])
+    job(spark, source, target)
+    assert rows(read_output(spark, f"{target}/window_counts")) == [("a", second(5), 3), ("a", second(10), 3)]
+    assert len(lookups) == 0
+
+
 def test_lines_made_late_by_a_line_stored_late_are_set_aside(spark, tmp_path, target):
     source = write_source(tmp_path, feed_lines=[line(1, 20, "early"), (2, second(20), None, 1, "undated")])
     assert set(rows(counts.stream_event_time_counts(spark, source, target), "token")) == {("early",)}

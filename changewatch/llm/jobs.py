@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changewatch.llm import extraction, language, mixing, neighbours, quality, sharding, simhash, tokenization, toxicity
 from changewatch.llm.corpus import is_held_out, read_corpus_table
 from changewatch.llm.secret_findings import bootstrap_findings
-from changewatch.llm.secret_scan import BASE_KINDS, find_secrets, fit_secret_model
+from changewatch.llm.secret_scan import BASE_KINDS, KINDS, find_secrets, fit_secret_model
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SOURCE_WEIGHTS, MIX_SHARE, MAX_COPIES = (3, 1, 2), 1.5, 2
@@ -40,7 +40,15 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
-    """List the secrets of every document by place, never by value, with counts and a digest of the base matches."""
+    """List the secrets of every document by place, never by value, with counts and a digest of the base matches.
+
+    A base match is listed whole, so an assignment starts at its name. The order is by start and then by kind.
+    """
+
+    def place(span: Column) -> Column:
+        start = F.when(span["kind"].isin(*BASE_KINDS), span["match_start"]).otherwise(span["start"])
+        rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), span["kind"].alias("kind"), span["end"].alias("end"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(
@@ -51,7 +59,8 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     docs = read_corpus_table(spark, source, "documents")
-    return find_secrets(docs, fit_secret_model(bootstrap_findings(docs))).select(
+    found = find_secrets(docs, fit_secret_model(bootstrap_findings(docs)))
+    return found.withColumn("secrets", F.sort_array(F.transform("secrets", place))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),

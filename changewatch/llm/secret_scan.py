@@ -30,12 +30,12 @@ class Rule:
     min_length: int = 1
     requires: str = ""
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
         pattern = re.compile(self.pattern, re.ASCII)
         for match in pattern.finditer(text):
             value = match[pattern.groups]
             if len(value) >= self.min_length and re.search(self.requires, value):
-                yield match.span(pattern.groups)
+                yield *match.span(pattern.groups), match.start()
 
 
 BASE_RULES = (
@@ -51,18 +51,19 @@ LOOSE_RULES = (
     Rule("opaque", r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}", requires=r"[0-9]|[a-z][A-Z]"),
 )
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
+KINDS = tuple(rule.kind for rule in (*BASE_RULES, *LOOSE_RULES))
 
-_SPAN_LIST = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
-)
+_PLACE = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
+_SPAN_LIST = pa.list_(pa.struct({**_PLACE, "probability": pa.float64(), "match_start": pa.int32()}))
 
 
 class Span(NamedTuple):
-    """A place in a text, in code points from 0 and without its ``end``."""
+    """A place in a text, in code points from 0 and without its ``end``, and where the match that holds it starts."""
 
     kind: str
     start: int
     end: int
+    match_start: int
 
     def candidate_in(self, text: str) -> Candidate:
         before = text[max(self.start - BEFORE_CHARS, 0) : self.start]
@@ -85,8 +86,9 @@ def fit_secret_model(
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Add or replace ``secrets``: the ``(kind, start, end, probability)`` of each secret in the row's whole ``text``.
+    """Add or replace ``secrets``: ``(kind, start, end, probability, match_start)`` for each in the whole ``text``.
 
+    ``start`` is where the secret itself begins, and ``match_start`` where its match does: at an assignment's name.
     They are ordered by start and then as the rules are listed. A null or empty text has none.
     """
 
@@ -94,7 +96,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
         found = _accepted_spans(texts, model)
         return pa.array([found.get(row, []) for row in range(len(texts))], _SPAN_LIST)
 
-    result_type = "array<struct<kind: string, start: int, end: int, probability: double>>"
+    result_type = "array<struct<kind: string, start: int, end: int, probability: double, match_start: int>>"
     return docs.withColumn("secrets", map_texts(docs, scan, result_type))
 
 
@@ -126,7 +128,7 @@ def find_candidates(texts: pa.Array) -> Iterator[tuple[int, Span, Candidate]]:
             yield row, span, span.candidate_in(text)
 
 
-def _accepted_spans(texts: pa.Array, model: SecretModel) -> dict[int, list[tuple[str, int, int, float]]]:
+def _accepted_spans(texts: pa.Array, model: SecretModel) -> dict[int, list[tuple[str, int, int, float, int]]]:
     """Return the secrets of each row that has any. A loose match within an earlier secret adds nothing."""
     candidates = list(find_candidates(texts))
     probabilities = model.probabilities([candidate for _, _, candidate in candidates]).tolist()
@@ -134,14 +136,14 @@ def _accepted_spans(texts: pa.Array, model: SecretModel) -> dict[int, list[tuple
     for (row, span, _), probability in zip(candidates, probabilities, strict=True):
         is_new = span.end > covered_until.get(row, 0)
         if span.kind in BASE_KINDS or (is_new and probability >= model.threshold(span.kind)):
-            accepted.setdefault(row, []).append((*span, probability))
+            accepted.setdefault(row, []).append((span.kind, span.start, span.end, probability, span.match_start))
             covered_until[row] = max(span.end, covered_until.get(row, 0))
     return accepted
 
 
-def _blank_out(text: str, spans: list[tuple[str, int, int, float]]) -> str:
+def _blank_out(text: str, spans: list[tuple[str, int, int, float, int]]) -> str:
     pieces, done = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= done:
             pieces += [text[done:start], REDACTION]
         done = max(done, end)

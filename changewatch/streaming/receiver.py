@@ -17,7 +17,7 @@ from changewatch.operators import framing
 from changewatch.operators.skew import lookup
 from changewatch.sources.commits import BATCH, AppendTable, UpsertTable
 from changewatch.sources.folders import materialize
-from changewatch.sources.inputs import SCHEMAS
+from changewatch.sources.inputs import SCHEMAS, read_table
 from changewatch.streaming.revisit import ConsumedInput, TimeRanges
 from changewatch.streaming.runner import CATCH_UP, Pace, StreamJob
 from changewatch.streaming.state import MicroBatch, Record, fold_by_key
@@ -38,12 +38,13 @@ _STRETCHES_HELD = 64
 class FirstLines:
     """The table ``lines`` with the first line of each connection.
 
-    The state is the messages that make up that line, so that a late one can still take its place.
+    The state is the messages that make up that line, so that a late one can still take its place. It is laid out for
+    the connections of the input ``table``.
     """
 
-    def __init__(self, job: StreamJob):
+    def __init__(self, job: StreamJob, table: str = "wire_messages"):
         self.lines = UpsertTable(job.path("lines"), _FIRST_LINE, ["ts", "conn_id"])
-        self._job = job
+        self._job, self._table = job, table
         self._parts = AppendTable(job.path("queues/line_parts"), SCHEMAS["wire_messages"])
 
     def add(self, messages: DataFrame, commit: int) -> None:
@@ -61,10 +62,15 @@ class FirstLines:
                 report(batch, batch.rows.select("ts", "line", "weight"))
 
         schema = f"{_FIRST_LINE}, weight INT, is_overwritten BOOLEAN"
-        changes = fold_by_key(self._parts.stream(self._job.spark), ["conn_id"], _revise_first_line, schema)
+        entries = _connection_entries(self._job, "first_lines", self._table)
+        changes = fold_by_key(self._parts.stream(self._job.spark), ["conn_id"], _revise_first_line, schema, entries)
         return self._job.to_batches(changes, store, "first_lines", stateful=True)
 
 
+def _connection_entries(job: StreamJob, name: str, table: str) -> int:
+    return job.shared_entries(name, lambda: read_table(job.spark, job.source, table).select("conn_id"))
+
+
 def _revise_first_line(held: list[Record], arrived: list[Record]) -> tuple[list[Record], list[Record]]:
     parts = []
     for _, part in sorted({part["seq"]: part for part in arrived + held}.items()):
@@ -106,7 +112,8 @@ class EveryLine:
 
     def on_change(self, report: LineReport) -> list[DataStreamWriter]:
         """Return the two queries that follow the input and give ``report`` the line changes of each batch."""
-        rereads = fold_by_key(self._stretches.stream(self._job.spark), ["conn_id"], _plan_reread, _REREAD)
+        entries = _connection_entries(self._job, "line_breaks", "wire_messages")
+        rereads = fold_by_key(self._stretches.stream(self._job.spark), ["conn_id"], _plan_reread, _REREAD, entries)
         return [
             self._job.to_batches(self._input.stream(), self._note_stretches),
             self._job.to_batches(

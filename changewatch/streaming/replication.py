@@ -27,7 +27,7 @@ def _follow_cells(
     The first thins each micro-batch out to the events that can matter, with hot rows split, and lands those. The second
     keeps them by row in Spark's state store: the current cells, the last delete of each target, which a late write
     must not undo, and the stale writes that a late delete would make current. A row's columns are dealt over
-    ``lanes_per_row`` entries, each of which must fit in a task.
+    ``lanes_per_row`` entries, each of which must fit in a task. Narrow rows share their entries.
 
     With ``only``, just these families and qualifiers are followed, and a touched row reports all of them.
     """
@@ -44,13 +44,18 @@ def _follow_cells(
         events = batch.cache(followed(replica.feed_events(batch.rows)))
         queue.append(replica.surviving_events(events, events), batch.commit)
 
-    export = replica.current_cells(replica.as_versions(read_table(job.spark, job.source, "source_cells")))
-    queue.append(followed(replica.as_writes(export)), INITIAL_COMMIT)
+    def known_columns() -> DataFrame:
+        targets = replica.event_targets(read_table(job.spark, job.source, "change_events"), export)
+        return followed(targets).select(*COLUMN)
+
+    export = replica.as_versions(read_table(job.spark, job.source, "source_cells"))
+    queue.append(followed(replica.as_writes(replica.current_cells(export))), INITIAL_COMMIT)
 
     own_lane = F.array(F.pmod(F.hash("family", "qualifier"), lanes_per_row))
     lanes = F.when(F.col("qualifier").isNull(), F.lit(list(range(lanes_per_row)))).otherwise(own_lane)
     laned = queue.stream(job.spark).select(*queue.columns, F.explode(lanes).alias("lane"))
-    changes = fold_by_key(laned, ["row_key", "lane"], partial(_apply_events, with_unchanged=bool(only)), _CELL_CHANGE)
+    fold = partial(_apply_events, with_unchanged=bool(only))
+    changes = fold_by_key(laned, ["row_key", "lane"], fold, _CELL_CHANGE, job.shared_entries("cells", known_columns))
     return [
         job.to_batches(job.stream("change_events"), thin_out),
         job.to_batches(changes, report, "cells", stateful=True),
@@ -71,7 +76,8 @@ def _resolve_row(events: list[Record]) -> tuple[list[Record], dict[tuple, Record
     """Do for one row as ``replica.surviving_events``; return those, and the current cell of each column."""
 
     def recency(event: Record) -> tuple:
-        return tuple((event[name] is not None, event[name]) for name in ("change_id", "ts_ms", "value"))
+        change_id, ts_ms, value = event["change_id"], event["ts_ms"], event["value"]
+        return change_id is not None, change_id, ts_ms is not None, ts_ms, value is not None, value
 
     surviving, erased, current = [], set(), {}
     for event in sorted(events, key=recency, reverse=True):
@@ -93,8 +99,8 @@ def stream_apply_changes(
 ) -> DataFrame:
     """Copy the source's export once, then keep ``replica`` current despite repeated and late deliveries.
 
-    A batch touches the state of just the rows that it names. Raise ``lanes_per_row`` for a table whose rows can have
-    more columns than fit in a task.
+    A batch touches just the state entries of the rows that it names. Raise ``lanes_per_row`` for a table whose rows can
+    have more columns than fit in a task.
     """
     job = StreamJob(spark, source, target, pace, lanes_per_row=lanes_per_row)
     table = UpsertTable(job.path("replica"), replica.REPLICA_CELL, COLUMN)

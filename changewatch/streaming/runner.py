@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changewatch.operators.paging import BATCH_INTERVAL_MS
@@ -16,6 +17,13 @@ from changewatch.streaming.state import MicroBatch
 
 _PARAMETERS_NOTE = "parameters.txt"
 
+# About how many table columns, or connections, share an entry of the state store when a job first starts; with 0
+# nothing is shared. The least number of entries leaves room to grow for a job that starts on little input.
+ITEMS_PER_ENTRY_SETTING = "spark.changewatch.itemsPerStateEntry"
+MIN_ENTRIES_SETTING = "spark.changewatch.minStateEntries"
+_ITEMS_PER_ENTRY = 128
+_MIN_ENTRIES = 16_384
+
 # Used unless the session says otherwise. RocksDB keeps state off the heap; counting its rows would cost a
 # read per write. Parquet's default timestamp encoding has no statistics, so a filter on time could skip no file.
 _STREAM_SETTINGS = {
@@ -87,6 +95,23 @@ class StreamJob:
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.source, table, **self.pace.source_options())
 
+    def shared_entries(self, name: str, items: Callable[[], DataFrame]) -> int:
+        """Return the ``shared_entries`` of ``fold_by_key`` for the query ``name``, as noted at its first start.
+
+        They are in proportion to the distinct ``items`` at that time, so a larger table has no larger entries. A
+        checkpoint without such a note has an entry for each key, and goes on like that.
+        """
+        folder, note = Folder(self.spark, self.target), f"{name}_entries.txt"
+        if noted := folder.holds(note) and folder.read_note(note):
+            return int(noted)
+        per_entry = int(self.spark.conf.get(ITEMS_PER_ENTRY_SETTING, str(_ITEMS_PER_ENTRY)))
+        if not per_entry or folder.holds(f"checkpoints/{name}"):
+            return 0
+        count = items().agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0]
+        entries = max(count // per_entry, int(self.spark.conf.get(MIN_ENTRIES_SETTING, str(_MIN_ENTRIES))))
+        folder.write_note(note, str(entries))
+        return entries
+
     def print_pages(self, shown: DataFrame, tick: str, text: Column, has_more: Column) -> None:
         if not self.pace.silent:
             print_pages(shown, tick, text, has_more)

@@ -1,6 +1,8 @@
 """A micro-batch, and keyed state in Spark's state store for the steps that no built-in aggregate expresses."""
 
 import json
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 
@@ -47,25 +49,50 @@ class MicroBatch:
         return table.written_since(self.spark, self.commit, before=self.commit + 1)
 
 
-def fold_by_key(rows: DataFrame, keys: Sequence[str], fold: Fold, output_schema: str) -> DataFrame:
+def fold_by_key(
+    rows: DataFrame, keys: Sequence[str], fold: Fold, output_schema: str, shared_entries: int = 0
+) -> DataFrame:
     """Return the stream of records that ``fold`` emits for each key and micro-batch.
 
     ``fold`` takes the records that the state store holds for the key and those that have arrived, and returns the
     records to hold and those to emit. Both lists must be small, so ``rows`` should be reduced beforehand. Records
     travel as JSON, because pandas would turn long integers beside nulls into floats.
+
+    Handing an entry of the state store to Python takes milliseconds, far longer than a small fold. With
+    ``shared_entries`` the keys are dealt over that many entries, a number that must stay the same for a checkpoint.
     """
 
-    def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update_own(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived = [json.loads(record) for frame in frames for record in frame["record"]]
         held, emitted = fold(json.loads(state.get[0]) if state.exists else [], arrived)
         state.update((json.dumps(held),))
         if emitted:
             yield pd.DataFrame({"records": [json.dumps(emitted)]})
 
-    folded = (
-        rows.select(*keys, F.to_json(F.struct("*"), LOSSLESS_JSON).alias("record"))
-        .groupBy(*keys)
-        .applyInPandasWithState(update, "records STRING", "records STRING", "update", GroupStateTimeout.NoTimeout)
+    def update_shared(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrivals, outputs = defaultdict(list), []
+        for frame in frames:
+            for key, record in zip(frame["key"].tolist(), frame["record"].tolist(), strict=True):
+                arrivals[key].append(record)
+        # Each key's records are a text of their own, so those of the keys that the batch does not name stay unparsed.
+        texts = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        for key, arrived in arrivals.items():
+            held, emitted = fold(json.loads(texts.get(key, "[]")), json.loads(f"[{','.join(arrived)}]"))
+            texts[key] = json.dumps(held)
+            outputs.append(json.dumps(emitted))
+        state.update((zlib.compress(json.dumps(texts).encode(), zlib.Z_BEST_SPEED),))
+        # Empty lists go out too, since Spark keeps the updated entries in memory until it has enough output rows.
+        yield pd.DataFrame({"records": outputs})
+
+    record = F.to_json(F.struct("*"), LOSSLESS_JSON).alias("record")
+    if shared_entries:
+        entry = F.pmod(F.xxhash64(*keys), F.lit(shared_entries)).alias("entry")
+        groups = rows.select(entry, F.to_json(F.struct(*keys), LOSSLESS_JSON).alias("key"), record).groupBy("entry")
+        update, state_schema = update_shared, "records BINARY"
+    else:
+        groups, update, state_schema = rows.select(*keys, record).groupBy(*keys), update_own, "records STRING"
+    folded = groups.applyInPandasWithState(
+        update, "records STRING", state_schema, "update", GroupStateTimeout.NoTimeout
     )
     records = ArrayType(StructType.fromDDL(output_schema))
     return folded.select(F.inline(F.from_json("records", records, {**LOSSLESS_JSON, "mode": "FAILFAST"})))

@@ -78,7 +78,7 @@ def stream_feed_tail(
     another interval, so the pages that the line left and entered are both made again.
     """
     job = StreamJob(spark, source, target, pace, batch_interval_ms=pace.batch_interval_ms)
-    log, received = MessageLog(job), FirstLines(job)
+    log, received = MessageLog(job), FirstLines(job, "change_events")
     schema = "batch_end TIMESTAMP, place INT, conn_id BIGINT, line STRING, batch_lines BIGINT"
     shown = UpsertTable(job.path("shown_lines"), schema, PAGE_KEY)
     interval_ms = pace.batch_interval_ms

@@ -191,7 +191,7 @@ def stream_feed_anomalies(
     ``lines`` too.
     """
     job = StreamJob(spark, source, target, pace, window=window, threshold=threshold)
-    table, received, counts = _alert_table(job), FirstLines(job), RunningCounts(job, window, threshold)
+    table, received, counts = _alert_table(job), FirstLines(job, "change_events"), RunningCounts(job, window, threshold)
     job.run_chain(
         MessageLog(job).sending_to(received.add),
         received.on_change(lambda batch, changes: counts.add(changes, batch.commit)),

@@ -41,12 +41,16 @@ def summed_totals(totals: DataFrame) -> DataFrame:
 
 
 def index_changes(changes: DataFrame) -> DataFrame:
-    """Return the ``INDEX_ENTRY`` rows that are new or different; a withdrawn one has no occurrences."""
+    """Return the ``INDEX_ENTRY`` rows that are new or different; a withdrawn one has no occurrences.
+
+    Each partition holds a range of tokens and columns. The shuffle that makes these also serves the counting.
+    """
     sign = F.col("sign")
     return (
         _before_and_after(changes)
         .select(*COLUMN, "sign", F.explode(F.split("text", f"[{SEPARATORS}]")).alias("token"))
         .where(F.col("token") != "")
+        .repartitionByRange("token", *COLUMN)
         .groupBy("token", *COLUMN)
         .agg(F.count_if(sign > 0).alias("occurrences"), F.sum(sign).alias("difference"))
         .where(F.col("difference") != 0)

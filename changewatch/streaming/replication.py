@@ -157,7 +157,7 @@ def stream_value_index(
 
     def store(batch: MicroBatch) -> None:
         # Files hold ranges of the key, so a search skips nearly all of them, and a common word spans many.
-        entries = summaries.index_changes(batch.rows).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+        entries = summaries.index_changes(batch.rows).sortWithinPartitions(*table.key)
         table.upsert(entries, batch.commit, delete_where=F.col("occurrences") == 0)
 
     job.run_chain(*_follow_cells(job, store, lanes_per_row))

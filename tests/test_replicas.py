@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pytest
 
+from changewatch.operators.summaries import index_changes
 from changewatch.plans import recovery, replicas, replicas_sql, replication
 from changewatch.sources.commits import read_output
 from changewatch.streaming import replication_sql
@@ -116,6 +117,15 @@ def test_the_value_index_finds_only_current_words(spark, tmp_path, target):
     assert rows(search_value_index(spark, target, token="old")) == []
 
 
+def test_index_entries_are_counted_and_put_into_ranges_by_one_shuffle(spark, capsys):
+    schema = "row_key STRING, family STRING, qualifier STRING, value STRING, old_value STRING"
+    entries = index_changes(spark.createDataFrame([("k", "f", "q", "new kept+new", "old kept")], schema))
+    entries.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    assert rows(entries, "token", "occurrences") == [("new", 2), ("old", 0)]
+
+
 def test_the_repair_feed_brings_the_replica_in_line(spark, sample_source, tmp_path):
     # The wire format cannot carry these cells back, so the round trip is made without them.
     readable = "NOT contains(concat(row_key, value), '|') AND NOT contains(family || qualifier, ' ')"
